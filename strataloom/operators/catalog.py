@@ -26,6 +26,7 @@ _KINDS = {
 _SIDE_EFFECTS = (
     "org.apache.spark.sql.catalyst.plans.logical.ScriptTransformation",
     "org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection",
+    "org.apache.spark.sql.catalyst.expressions.TryReflect",
 )
 
 
@@ -104,7 +105,7 @@ def run_readonly_sql(statement: str, database: Database, parameters: Mapping[str
         result = tables["table_0"].sparkSession.sql(query, dict(parameters or {}), **tables)
     except ParseException as error:
         raise RefusedStatementError(f"Not a single read-only query: {str(error).strip().splitlines()[0]}") from error
-    plan = result._jdf.queryExecution().optimizedPlan().toJSON()
+    plan = result._jdf.queryExecution().analyzed().toJSON()
     if any(f'"class":"{node}"' in plan for node in _SIDE_EFFECTS):
         raise RefusedStatementError("A read-only query may not run scripts or call JVM methods.")
     return result

@@ -64,7 +64,10 @@ def frequent_terms(phrases: DataFrame, share: float = 0.001) -> DataFrame:
     merged = phrases.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
         F.count("*").alias("phrases"), F.expr(f"approx_top_k_accumulate(term, {capacity})").alias("sketch")
     )
-    overall = merged.selectExpr("sum(phrases) AS total_phrases", f"approx_top_k_combine(sketch, {capacity}) AS sketch")
+    # Grouping by a constant gives no row for an empty corpus, where Spark could not combine zero sketches.
+    overall = merged.groupBy(F.lit("all")).agg(
+        F.sum("phrases").alias("total_phrases"), F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch")
+    )
     estimates = overall.selectExpr("total_phrases", f"inline(approx_top_k_estimate(sketch, {most_terms}))")
     frequent = estimates.filter(F.col("count") >= 0.75 * share * F.col("total_phrases"))
     return frequent.selectExpr("item AS term", "count AS approx_freq", "total_phrases")

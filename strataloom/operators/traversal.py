@@ -119,7 +119,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)`` ignoring direction; a component is named by its smallest vertex."""
     vertices, links = _with_integer_ids(edges)
-    labels = _lowest_ancestors(undirected(links))
+    labels = _lowest_ancestors(undirected(links), symmetric=True)
     labelled = vertices.join(labels, "id", "left").select("node", F.coalesce("label", "id").alias("label"))
     return _named_groups(labelled)
 
@@ -162,11 +162,12 @@ def _with_integer_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, numbered.filter("src != dst").selectExpr("src_id AS src", "dst_id AS dst")
 
 
-def _lowest_ancestors(edges: DataFrame) -> DataFrame:
+def _lowest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
     """``(id, label)``: the lowest id from which each vertex can be reached, its own included.
 
-    A vertex listens to its predecessors and also to the vertex that is its label. With ids in random order this
-    pointer jumping crosses a long path in a number of steps that grows with the logarithm of its length.
+    A vertex listens to its predecessors and also to the vertex that is its label. Where edges are ``symmetric`` it
+    tells that vertex what it has heard as well (Zhang et al., 2020). With ids in random order, this pointer jumping
+    crosses a long path in a number of steps that grows with the logarithm of its length.
     """
     edges = materialize(edges)
     lowest = [F.min("label").alias("label"), F.min("before").alias("before")]
@@ -177,6 +178,9 @@ def _lowest_ancestors(edges: DataFrame) -> DataFrame:
         channels = edges.union(labels.filter("label != id").select("label", "id"))
         heard = channels.join(labels.toDF("src", "label"), "src").selectExpr("dst", "label", "NULL")
         merged = labels.selectExpr("id", "label", "label AS before").union(heard).groupBy("id").agg(*lowest)
+        if symmetric:
+            told = merged.selectExpr("stack(2, id, label, before, before, label, NULL) AS (id, label, before)")
+            merged = told.groupBy("id").agg(*lowest)
         merged, changes = materialize_measured(merged, improved, step)
         labels = merged.drop("before")
         if not changes:

@@ -102,7 +102,7 @@ def chats_to_graphs(messages: DataFrame, output_folder: str, tools: Mapping[str,
     calls = routed.filter(F.col("route").isin(*chats.USABLE_ROUTES)).fillna(next(iter(tools)), ["tool"])
     results = (tool.extractor(calls.filter(F.col("tool") == name).select("conv_id", "text")) for name, tool in tools.items())
     documents = materialize(union_all(results))
-    triples = materialize(build_triples(documents, ["conv_id"]))
+    triples = materialize(build_triples(documents.filter("error IS NULL"), ["conv_id"]))
 
     reason = F.when(F.col("route").isin(*chats.USABLE_ROUTES), F.col("error")).otherwise(F.col("route"))
     outcomes = routed.join(documents.select("conv_id", "error"), "conv_id", "left").withColumn("reason", reason)

@@ -5,6 +5,7 @@ schema and is null for the others.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from strataloom.operators.relational import union_all
 from strataloom.sources.filesystem import require_folder, task_filesystem
 
 Reader = Callable[[SparkSession, Sequence[str], str], DataFrame]
@@ -24,6 +26,7 @@ SOURCE_FILE = "source_file"
 UNREADABLE = "unreadable"
 
 _MISFITS_SHOWN = 10
+_LONGEST_HEADER = 1 << 20
 
 # RFC 4180 with a header that must match the schema. Spark reads a quoted empty field as null unless some other text
 # stands for null, so a sequence of Unicode non-characters takes that role and only unquoted empty fields are null.
@@ -41,8 +44,17 @@ class SchemaMismatchError(ValueError):
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
-    """Comma-separated UTF-8 files. Spaces, line breaks and the difference between null and empty all survive."""
-    return _read_records(spark, paths, schema, "csv", {**_CSV_OPTIONS, **options})
+    """Comma-separated UTF-8 files. Spaces, line breaks and the difference between null and empty all survive.
+
+    Spark rewrites the line breaks inside values unless it is told how lines end, so that is read off each header.
+    """
+    by_ending = defaultdict(list)
+    for path, ending in _inspect_files(spark, paths, _line_ending).collect():
+        by_ending[ending].append(path)
+    return union_all(
+        _read_records(spark, own, schema, "csv", {**_CSV_OPTIONS, "lineSep": ending, **options})
+        for ending, own in by_ending.items()
+    )
 
 
 def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
@@ -103,16 +115,29 @@ def _check_footers(spark: SparkSession, paths: Sequence[str], declared: set[str]
             return f"{path} cannot be read: {error}"
         return None if found == declared else f"{path} lacks {sorted(declared - found)}, has {sorted(found - declared)}"
 
-    @F.pandas_udf("string")
-    def misfits(batch: pd.Series) -> pd.Series:
-        return batch.map(misfit)
-
-    findings = path_table(spark, paths).select(misfits("path").alias("finding")).dropna()
-    shown = [row.finding for row in findings.orderBy("finding").take(_MISFITS_SHOWN)]
+    findings = _inspect_files(spark, paths, misfit).dropna()
+    shown = [row.finding for row in findings.orderBy("path").take(_MISFITS_SHOWN)]
     if shown:
         raise SchemaMismatchError("Files do not fit the declared schema:\n" + "\n".join(shown))
 
 
+def _line_ending(path: str) -> str:
+    filesystem, location = task_filesystem(path)
+    with filesystem.open_input_stream(location) as stream:
+        ending = re.search(rb"\r\n?|\n", stream.read(_LONGEST_HEADER))
+    return ending[0].decode() if ending else "\n"
+
+
+def _inspect_files(spark: SparkSession, paths: Sequence[str], inspect: Callable[[str], str | None]) -> DataFrame:
+    """``(path, finding)``, with the files shared out among the executors."""
+
+    @F.pandas_udf("string")
+    def findings(batch: pd.Series) -> pd.Series:
+        return batch.map(inspect)
+
+    return path_table(spark, paths).withColumn("finding", findings.asNondeterministic()("path"))
+
+
 def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """File names as a table with the column ``path``, so that executors can share out the files."""
     return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

@@ -3,20 +3,22 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def data_dirs() -> list[str]:
-    """A small copy of the tables: the one with extra nulls and repeats where it exists."""
+def small_tables() -> str:
+    """A small data folder: the copy with extra nulls and repeats where there is one."""
     root = Path(os.environ["TEST_DATA_DIR"])
-    return [str(root / name) for name in ("sf0.01", "odd") if name == "sf0.01" or (root / name).is_dir()]
+    return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
 
 
 def at(minutes: float = 0, **more: float) -> datetime:
@@ -36,6 +38,18 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(_tuples((rows.select(*columns) if columns else rows).toArrow()))
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string") -> list:
+    """A column function's result for each value, in order."""
+    rows = table(spark, f"place int, value {kind}", list(enumerate(values)))
+    return rows.select("place", function(F.col("value")).alias("result")).toArrow().sort_by("place")["result"].to_pylist()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
