@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.phrases import word_tokens
-from strataloom.operators.relational import first_rows, lookup
+from strataloom.operators.relational import first_rows, lookup, most_supported
 from strataloom.runtime import materialize
 
 # Added to a word's total, so that a word seen once or twice is not taken for proof.
@@ -36,7 +36,7 @@ def predict_labels(examples: DataFrame, key: str, text: str, label: str, predict
         .groupBy("key", "favourite.label")
         .agg(F.sum(F.ceil(_FULL_VOTE * reliability**2)).alias("score"))
     )
-    elected = scores.groupBy("key").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("elected"))
+    elected = scores.groupBy("key").agg(most_supported("label", "score").alias("elected"))
 
     overall = _leading_labels(rows.withColumn("word", F.lit(""))).select("leaders").scalar()
     decided = rows.join(elected, "key", "left").withColumn("leaders", overall)

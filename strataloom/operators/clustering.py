@@ -1,13 +1,19 @@
 """K-means over the TF-IDF vectors of terms.
 
 MLlib keeps dense centres in one process, broadcasts them and fits one start at a time. A vocabulary has no such bound,
-so here the centres are a table with one row per token that is joined to the vectors, and all starts share every pass.
+so here terms are hashed into blocks of bounded size and all starts share every pass. An iteration is two shuffles: each
+block assigns its terms and sums their weights per token, then the sums of a token are added up and sent back to just
+the blocks that hold it. Figures per centre are arrays with one *cell* for each start and cluster.
 """
 
 import itertools
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,116 +21,175 @@ from strataloom.operators.relational import first_rows
 from strataloom.operators.terms import tfidf_terms
 from strataloom.runtime import materialize, materialize_counted, materialize_measured
 
+_ENTRIES_PER_BLOCK = 200_000
+
 # Weights and centres are multiples of one over this. Their sums and products are then exact in a double, so the
 # clusters do not depend on partitioning or on the order in which partial sums arrive.
 _GRID = float(2**22)
 
+# Every term has this extra token with weight 1, whose sums are the sizes of the clusters.
+_COUNTER = ""
+
 
 @dataclass(frozen=True)
 class KMeans:
     """Lloyd's algorithm from ``starts`` random choices of vectors, keeping the start of lowest cost.
 
-    It stops when in every start no more than the share ``tolerance`` of terms is nearer to another cluster's mean.
+    It stops when another iteration would lower no start's mean squared distance by more than ``tolerance``.
     """
 
     clusters: int = 5
     starts: int = 10
     seed: int = 42
-    tolerance: float = 0.002
+    tolerance: float = 5e-6
     max_iterations: int = 300
 
 
-def cluster_terms(terms: DataFrame, settings: KMeans = KMeans(), number_by: str = "term") -> DataFrame:
+@dataclass(frozen=True)
+class _Means:
+    """The number of terms in each cluster and the squared length of their mean, with a row per start."""
+
+    sizes: np.ndarray
+    lengths: np.ndarray
+
+    def gains(self) -> np.ndarray:
+        """Per start, by how much its mean squared distance lies below the mean squared length of the vectors."""
+        return (self.sizes * self.lengths).sum(axis=1) / self.sizes.sum(axis=1)
+
+
+class _Block:
+    """The entries ``(term, token, weight)`` of one block as a sparse matrix."""
+
+    def __init__(self, entries: pa.Table):
+        terms, tokens = (entries[name].combine_chunks().dictionary_encode() for name in ("term", "token"))
+        self.number = entries["block"][0]
+        self.terms, self._rows = terms.dictionary, terms.indices.to_numpy()
+        self._tokens, self._columns = tokens.dictionary, tokens.indices.to_numpy()
+        self._weights = entries["weight"].to_numpy()
+
+    def nearest(self, totals: pa.Table, means: _Means) -> np.ndarray:
+        """The nearest cluster of each term in each start."""
+        totals = totals.filter(pc.field("token") != _COUNTER)
+        coordinates = _matrix(totals["sums"], means.sizes.size) / np.maximum(means.sizes.ravel(), 1)
+        centres = np.zeros((len(self._tokens), means.sizes.size))
+        centres[pc.index_in(totals["token"], self._tokens).to_numpy()] = np.rint(coordinates * _GRID) / _GRID
+        dots = _sum_rows(self._weights[:, None] * centres[self._columns], self._rows)
+        return (means.lengths - 2 * dots.reshape(-1, *means.sizes.shape)).argmin(axis=2)
+
+    def sums(self, assigned: np.ndarray, clusters: int) -> pa.Table:
+        """Per token, the summed weights of the terms that are ``assigned`` to each cell."""
+        membership = (assigned[:, :, None] == np.arange(clusters)).reshape(len(assigned), -1)
+        sums = _sum_rows(self._weights[:, None] * membership[self._rows], self._columns)
+        return pa.table({"block": pa.repeat(self.number, len(sums)), "token": self._tokens, "sums": _packed(sums)})
+
+
+def cluster_terms(terms: DataFrame, settings: KMeans | None = None, number_by: str = "term") -> DataFrame:
     """Add ``cluster_id`` and ``cluster_size`` to rows with distinct ``term``.
 
     Clusters are numbered from 0 by their smallest ``number_by``. None is empty, so there are fewer than asked for if
     there are fewer distinct vectors.
     """
     terms = materialize(terms)
-    entry = F.struct("token", (F.rint(F.col("weight") * _GRID) / _GRID).alias("weight"))
-    weighted = tfidf_terms(terms).groupBy("term").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    vector_id = F.unhex(F.md5(F.to_json(F.struct("entries"))))
-    points = materialize(terms.join(weighted, "term", "left").withColumn("vector_id", vector_id))
-    vectors, vector_count = materialize_counted(points.groupBy("vector_id", "entries").agg(F.count("*").alias("copies")))
-
-    if vector_count <= settings.clusters:
-        chosen = vectors.selectExpr("vector_id", "vector_id AS cluster")
-    else:
-        chosen = _best_partition(vectors, settings)
-    clustered = points.join(chosen, "vector_id")
+    weights = tfidf_terms(terms).select("term", "token", (F.rint(F.col("weight") * _GRID) / _GRID).alias("weight"))
+    entries, count = materialize_counted(weights.union(terms.select("term", F.lit(_COUNTER), F.lit(1.0))))
+    blocks = max(math.ceil(count / _ENTRIES_PER_BLOCK), terms.sparkSession.sparkContext.defaultParallelism)
+    chosen = _partition(entries, blocks, settings or KMeans()) if count else terms.selectExpr("term", "0L AS cluster")
+
+    clustered = terms.join(chosen, "term")
     groups = clustered.groupBy("cluster").agg(F.min(number_by).alias("first"), F.count("*").alias("size"))
-    numbered = groups.agg(F.sort_array(F.collect_list(F.struct("first", "cluster", "size"))).alias("groups")).scalar()
+    numbered = groups.agg(F.sort_array(F.collect_list(F.struct("first", "cluster", "size")))).scalar()
     place = F.array_position(F.col("groups.cluster"), F.col("cluster")).cast("int") - 1
     return clustered.withColumn("groups", numbered).select(
         *terms.columns, place.alias("cluster_id"), F.col("groups.size")[place].alias("cluster_size")
     )
 
 
-def _best_partition(vectors: DataFrame, settings: KMeans, attempt: int = 0) -> DataFrame:
-    """``(vector_id, cluster)`` of the cheapest start in which no cluster ran empty."""
-    entries = vectors.select("vector_id", F.inline_outer("entries"))
-    cells = [(start, cluster) for start in range(settings.starts) for cluster in range(settings.clusters)]
-    sizes_sql = _array(f"sum(if(assigned[{start}] = {cluster}, copies, 0))" for start, cluster in cells)
-    moved_sql = _array(f"sum(if(assigned[{s}] <=> before[{s}], 0, copies))" for s in range(settings.starts))
-    sums_sql = _array(f"sum(if(assigned[{start}] = {cluster}, copies * weight, 0))" for start, cluster in cells)
-    lengths_sql = _array(f"sum(centre[{cell}] * centre[{cell}])" for cell in range(len(cells)))
-    dots_sql = _array(f"sum(coalesce(weight * centre[{cell}], 0))" for cell in range(len(cells)))
-    progress = F.expr(f"struct({sizes_sql}, array_max({moved_sql}) / sum(copies))")
-
-    state, sizes = materialize_measured(_first_centres(vectors, settings, attempt), F.expr(sizes_sql))
-    for step in itertools.count(1):
-        members = entries.join(state, "vector_id")
-        means = f"zip_with(sums, {_doubles(sizes)}, (total, size) -> rint(total / greatest(size, 1) * {_GRID}D) / {_GRID}D)"
-        sums = members.groupBy("token").agg(F.expr(sums_sql).alias("sums"))
-        centres, lengths = materialize_measured(sums.selectExpr("token", f"{means} AS centre"), F.expr(lengths_sql))
-        lengths = [length or 0.0 for length in lengths]
-
-        # A squared distance, less the vector's own squared length, which is the same for every centre.
-        distances = f"zip_with({dots_sql}, {_doubles(lengths)}, (dot, length) -> length - 2 * dot)"
-        nearest = f"""
-            transform(sequence(0, {settings.starts - 1}), start -> array_min(transform(
-                slice(distances, start * {settings.clusters} + 1, {settings.clusters}),
-                (distance, cluster) -> named_struct('distance', distance, 'cluster', cluster))).cluster)
-        """
-        compared = members.join(centres, "token", "left").groupBy("vector_id", "copies", "assigned")
-        following = compared.agg(F.expr(distances).alias("distances")).selectExpr(
-            "vector_id", "copies", f"{nearest} AS nearest", "assigned AS before"
-        )
-        following = following.withColumnRenamed("nearest", "assigned")
-        following, (following_sizes, moved_share) = materialize_measured(following, progress, step)
-        if step > 1 and (moved_share <= settings.tolerance or step > settings.max_iterations):
+def _partition(entries: DataFrame, blocks: int, settings: KMeans) -> DataFrame:
+    """``(term, cluster)`` of the cheapest start in which no cluster ran empty."""
+    picks = _random_picks(entries, settings)
+    starts, clusters = settings.starts, len(picks) // settings.starts
+    by_block = entries.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks))).groupBy("block")
+    sums_schema = "block bigint, token string, sums binary"
+
+    def sums_of_picks(rows: pa.Table) -> pa.Table:
+        block = _Block(rows)
+        assigned = np.full((len(block.terms), starts), -1)
+        for (start, cluster), row in zip(picks, pc.index_in(list(picks.values()), block.terms).to_pylist(), strict=True):
+            if row is not None:
+                assigned[row, start] = cluster
+        return block.sums(assigned, clusters)
+
+    def reassign(totals: DataFrame, means: _Means, step: int) -> tuple[DataFrame, _Means]:
+        def sums_of_nearest(rows: pa.Table, own_totals: pa.Table) -> pa.Table:
+            block = _Block(rows)
+            return block.sums(block.nearest(own_totals, means), clusters)
+
+        sums = by_block.cogroup(totals.groupBy("block")).applyInArrow(sums_of_nearest, sums_schema)
+        return _add_up(sums, blocks, (starts, clusters), step)
+
+    totals, means = _add_up(by_block.applyInArrow(sums_of_picks, sums_schema), blocks, (starts, clusters))
+    result_totals, result = reassign(totals, means, 1)
+    for step in itertools.count(2):
+        following_totals, following = reassign(result_totals, result, step)
+        if (following.gains() - result.gains()).max() <= settings.tolerance or step > settings.max_iterations:
             break
-        state, sizes = following.drop("before"), following_sizes
+        totals, means, result_totals, result = result_totals, result, following_totals, following
+
+    is_complete = result.sizes.all(axis=1)
+    if not is_complete.any():
+        return _partition(entries, blocks, replace(settings, seed=settings.seed + 1))
+    best = int(np.where(is_complete, result.gains(), -1).argmax())
+
+    def best_assignment(rows: pa.Table, own_totals: pa.Table) -> pa.Table:
+        block = _Block(rows)
+        return pa.table({"term": block.terms, "cluster": block.nearest(own_totals, means)[:, best]})
+
+    return materialize(by_block.cogroup(totals.groupBy("block")).applyInArrow(best_assignment, "term string, cluster long"))
+
+
+def _random_picks(entries: DataFrame, settings: KMeans) -> Mapping[tuple[int, int], str]:
+    """A term for each ``(start, cluster)``, those of one start having different vectors."""
+    fingerprints = entries.groupBy("term").agg(F.bit_xor(F.xxhash64("token", "weight")).alias("vector"))
+    vectors = fingerprints.groupBy("vector").agg(F.min("term").alias("term"))
+    draws = vectors.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(settings.starts - 1))))
+    lottery = F.xxhash64(F.lit(settings.seed), "start", "vector")
+    picks = first_rows(draws, ["start"], [lottery, "vector"], settings.clusters, "place")
+    return {(pick.start, pick.place - 1): pick.term for pick in picks.collect()}
+
 
-    best = _cheapest_start(sizes, lengths, settings)
-    if best is None:
-        return _best_partition(vectors, settings, attempt + 1)
-    return state.select("vector_id", F.col("assigned")[best].alias("cluster"))
+def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1) -> tuple[DataFrame, _Means]:
+    """Replace each block's sums by the token's totals over all blocks, and measure the means on the way."""
+    cells = math.prod(shape)
 
+    def add_bucket(rows: pa.Table) -> pa.Table:
+        tokens = rows["token"].combine_chunks().dictionary_encode()
+        totals = _sum_rows(_matrix(rows["sums"], cells), tokens.indices.to_numpy())
+        is_counter = pc.equal(tokens.dictionary, _COUNTER).to_numpy(zero_copy_only=False)
+        figures = [*totals[is_counter].sum(axis=0), *(totals[~is_counter] ** 2).sum(axis=0)]
+        reported_once = pa.concat_arrays([pa.array([figures]), pa.nulls(len(rows) - 1, pa.list_(pa.float64()))])
+        replies = {"sums": _packed(totals).take(tokens.indices), "figures": reported_once}
+        return pa.table({"block": rows["block"], "token": rows["token"], **replies})
 
-def _first_centres(vectors: DataFrame, settings: KMeans, attempt: int) -> DataFrame:
-    """Every vector with its ``assigned`` cluster per start, which so far only that start's random picks have."""
-    draws = vectors.select("vector_id", F.explode(F.sequence(F.lit(0), F.lit(settings.starts - 1))).alias("start"))
-    lottery = F.xxhash64(F.lit(settings.seed), F.lit(attempt), "start", "vector_id")
-    picks = first_rows(draws, ["start"], [lottery, "vector_id"], settings.clusters, "place")
-    assigned = _array(f"max(if(start = {start}, place - 1, NULL))" for start in range(settings.starts))
-    seeded = picks.groupBy("vector_id").agg(F.expr(assigned).alias("assigned"))
-    return vectors.select("vector_id", "copies").join(seeded, "vector_id", "left")
+    by_token = sums.groupBy(F.pmod(F.xxhash64("token"), F.lit(buckets)))
+    added = by_token.applyInArrow(add_bucket, "block bigint, token string, sums binary, figures array<double>")
+    over_buckets = F.expr(f"array({', '.join(f'sum(figures[{index}])' for index in range(2 * cells))})")
+    totals, figures = materialize_measured(added, over_buckets, step)
+    sizes, squares = np.reshape(figures, (2, *shape))
+    # Squares are too large to be exact, so the digits that depend on the order of addition are dropped.
+    return totals.drop("figures"), _Means(sizes, np.around(squares / np.maximum(sizes, 1) ** 2, 10))
 
 
-def _cheapest_start(sizes: Sequence[int], lengths: Sequence[float], settings: KMeans) -> int | None:
-    """The cost is a constant less the sum of size times squared length over the means, so the largest sum wins."""
-    gains = {}
-    for start in range(settings.starts):
-        cells = range(start * settings.clusters, (start + 1) * settings.clusters)
-        if all(sizes[cell] for cell in cells):
-            gains[start] = sum(sizes[cell] * lengths[cell] for cell in cells)
-    return max(gains, key=gains.get, default=None)
+def _sum_rows(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The sums of the rows of ``values`` that belong to group 0, 1, 2 and so on."""
+    width = values.shape[1]
+    return np.bincount((groups[:, None] * width + np.arange(width)).ravel(), values.ravel()).reshape(-1, width)
 
 
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
+def _packed(matrix: np.ndarray) -> pa.Array:
+    """Each row of doubles as one binary value, which Spark moves without looking at the elements."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
 
 
-def _doubles(values: Iterable[float]) -> str:
-    return _array(f"{float(value)!r}D" for value in values)
+def _matrix(packed: pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist())).reshape(-1, width)

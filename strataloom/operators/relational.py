@@ -30,6 +30,11 @@ def is_one_of(column: Column, values: Collection) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
+def most_supported(choice: str, support: str) -> Column:
+    """The aggregate for the ``choice`` with the highest ``support``; ties go to the smallest choice."""
+    return F.min(F.struct(-F.col(support), choice))[choice]
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has just been aggregated by those keys.
 

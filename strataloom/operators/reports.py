@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strataloom.functions.dates import utc_date
 from strataloom.functions.retail import line_total
-from strataloom.operators.conform import is_test_account
+from strataloom.operators.conform import exclude_test_accounts, is_test_account
 from strataloom.operators.relational import lookup
 
 # Orders carry no region, so the daily aggregate reports them all under one country code.
@@ -27,6 +27,19 @@ def daily_sales(lines: DataFrame, *measures: Column, country: str = REPORTING_CO
     )
 
 
+def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Enriched order lines summed up per order and date, which is all that :func:`daily_sales` needs.
+
+    Both sides shrink to a row per order before they are shuffled, so repeated headers never multiply the lines.
+    """
+    day = utc_date(F.col("order_date")).alias("order_date")
+    headers = exclude_test_accounts(orders).groupBy("order_id", day).agg(F.count("*").alias("copies"))
+    amounts = items.groupBy("order_id").agg(money_sum(line_total(F.col("quantity"), F.col("unit_price"))).alias("amount"))
+    return headers.join(amounts, "order_id").selectExpr(
+        "order_id", "order_date", "copies * amount AS gross_sales_line_total"
+    )
+
+
 def sales_by_country_category(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, units and sales per month, customer country and product category."""
     with_country = facts.join(customers.select("customer_sk", "country"), "customer_sk", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strataloom.functions.phrases import head_word
 from strataloom.functions.trees import ancestor_path, path_names, read_tree, tree_json
-from strataloom.operators.relational import lookup, number_rows, union_all
+from strataloom.operators.relational import lookup, most_supported, number_rows, union_all
 from strataloom.operators.terms import frequency_order
 
 Organizer = Callable[[DataFrame], DataFrame]
@@ -84,11 +84,6 @@ def _listed_terms(hierarchy: DataFrame) -> DataFrame:
     return hierarchy.filter("term != ''").withColumn("term", F.lower("term"))
 
 
-def _winner(choice: str) -> Column:
-    """The ``choice`` with most ``votes``; ties go to the smallest."""
-    return F.min(F.struct(-F.col("votes"), choice))[choice]
-
-
 def merge_hierarchies(hierarchy: DataFrame) -> DataFrame:
     """One place per root and lower-case term: the path under which most of that root's taxonomies list the term."""
     listed = _listed_terms(hierarchy).withColumn("root_path", ancestor_path(F.col("path"), 1))
@@ -99,7 +94,7 @@ def merge_hierarchies(hierarchy: DataFrame) -> DataFrame:
         F.count("*").alias("votes"), F.count_if(F.col("index") == 0).alias("first_ballots")
     )
     return tallies.groupBy("root_path", "term").agg(
-        _winner("path").alias("path"),
+        most_supported("path", "votes").alias("path"),
         F.max("votes").alias("votes"),
         F.sum("first_ballots").alias("taxonomy_count"),
         F.count("*").alias("path_count"),
@@ -112,7 +107,7 @@ def top_categories(hierarchy: DataFrame) -> DataFrame:
     name = F.get(path_names(ancestor_path(F.col("path"), 2)), 1).alias("category")
     ballots = below_root.select("taxonomy_id", "term", name).distinct()
     tallies = ballots.groupBy("term", "category").agg(F.count("*").alias("votes"))
-    return tallies.groupBy("term").agg(_winner("category").alias("category"))
+    return tallies.groupBy("term").agg(most_supported("category", "votes").alias("category"))
 
 
 def roll_up_mentions(hierarchy: DataFrame, vocabulary: DataFrame) -> DataFrame:

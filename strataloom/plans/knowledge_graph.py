@@ -56,7 +56,8 @@ def extract_documents(
 ) -> DataFrame:
     """Store and return a graph document per text, listing blank texts and failed extractions in ``rejected_texts``.
 
-    A rerun on the same folder extracts only the ``doc_id`` that are new or have failed.
+    A rerun on the same folder extracts only the ``doc_id`` that are new or have failed. For a slow extractor,
+    ``texts_per_instalment`` has its progress stored along the way.
     """
     store = KeyedTable(texts.sparkSession, f"{output_folder}/graph_documents", ["doc_id"])
     results = fill_missing(store, drop_blank_documents(texts.select("doc_id", "text")), extractor, texts_per_instalment)
@@ -66,9 +67,14 @@ def extract_documents(
     return results.filter("error IS NULL").select("doc_id", "nodes", "relationships")
 
 
-def texts_to_graph(texts: DataFrame, output_folder: str, extractor: Extractor = extract_by_patterns) -> DataFrame:
+def texts_to_graph(
+    texts: DataFrame,
+    output_folder: str,
+    extractor: Extractor = extract_by_patterns,
+    texts_per_instalment: int | None = None,
+) -> DataFrame:
     """Turn texts ``(doc_id, text)`` into one stored RDF graph and return its triples."""
-    return store_graph(extract_documents(texts, extractor, output_folder), output_folder)
+    return store_graph(extract_documents(texts, extractor, output_folder, texts_per_instalment), output_folder)
 
 
 def merge_into_store(store: StoredTable, triples: DataFrame) -> DataFrame:

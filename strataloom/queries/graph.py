@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataloom.functions.rdf import NAMESPACE
+from strataloom.functions.rdf import NAMESPACE, RDF_TYPE
 from strataloom.models import offline
 from strataloom.models.adapters import model_extractor
 from strataloom.models.calls import ModelStep
-from strataloom.operators import estimates, extraction, graph, traversal, triples
+from strataloom.operators import components, estimates, extraction, graph, traversal, triples
 from strataloom.plans import knowledge_graph
 from strataloom.runtime import materialize, scratch_folder, side_by_side
 from strataloom.sources.datasets import read_table, spread
@@ -143,6 +143,18 @@ def graph_schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.schema_summary(materialize(triples.build_triples(_documents(spark, data_dir))))
 
 
+def graph_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types and properties of entities on which documents disagree, with the value that most of them give."""
+    documents = _documents(spark, data_dir)
+    types = triples.node_triples(documents, ["doc_id"]).filter(F.col("predicate") == RDF_TYPE)
+    return graph.value_conflicts(types.union(triples.node_property_triples(documents, ["doc_id"])))
+
+
+def entity_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entities that failed to merge with their usual spelling because of case or stray spaces."""
+    return graph.spelling_variants(_documents(spark, data_dir))
+
+
 def graph_path_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the people employed by firms located in places that are part of it."""
     return graph.count_along_path(_links(spark, data_dir), EMPLOYMENT_PATH).withColumnRenamed("goal", "region_name")
@@ -150,7 +162,7 @@ def graph_path_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected component of every entity, to tell the main body of knowledge from islands."""
-    return traversal.connected_components(_links(spark, data_dir)).withColumnRenamed("node", "entity")
+    return components.connected_components(_links(spark, data_dir)).withColumnRenamed("node", "entity")
 
 
 def part_of_closure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,30 @@ FROM triples LEFT JOIN types s ON subject = s.id LEFT JOIN types o ON if(is_lite
 WHERE predicate NOT IN ({_TYPE}, {_LABEL}) GROUP BY ALL
 """
 
+VALUE_CONFLICTS = f"""
+WITH nodes AS (SELECT doc_id, unnest(nodes) AS n FROM graph_documents),
+claims(doc_id, subject, predicate, value) AS (
+    SELECT doc_id, {_iri("n.id")}, {_TYPE}, {_iri("n.type")} FROM nodes
+    UNION SELECT doc_id, {_iri("n.id")}, {_iri("p.key")}, p.value
+          FROM (SELECT *, unnest(map_entries(n.properties)) AS p FROM nodes))
+SELECT subject, predicate, count(*) AS value_count, first(value ORDER BY support DESC, value) AS best_value,
+       max(support) AS best_support, CAST(sum(support) AS BIGINT) AS total_support
+FROM (SELECT subject, predicate, value, count(*) AS support FROM claims
+      WHERE subject || predicate || value IS NOT NULL GROUP BY ALL)
+GROUP BY subject, predicate HAVING value_count > 1
+"""
+
+SPELLING_VARIANTS = """
+SELECT entity, mentions, first(entity) OVER (
+           PARTITION BY regexp_extract_all(lower(entity), '[^_]+') ORDER BY mentions DESC, entity) AS usual_spelling
+FROM (SELECT replace(name, ' ', '_') AS entity, count(*) AS mentions
+      FROM (SELECT unnest(list_concat([n.id FOR n IN nodes], flatten([[r.source, r.target] FOR r IN relationships])))
+                AS name
+            FROM graph_documents)
+      WHERE name != '' GROUP BY ALL)
+QUALIFY entity != usual_spelling
+"""
+
 ENTITY_LINKS = """
 SELECT DISTINCT replace(r.source, ' ', '_') AS src, r.type AS type, replace(r.target, ' ', '_') AS dst
 FROM (SELECT unnest(relationships) AS r FROM graph_documents) WHERE r.source != '' AND r.type != '' AND r.target != ''

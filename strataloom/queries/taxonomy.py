@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strataloom.functions.phrases import noun_phrases
 from strataloom.models import offline
 from strataloom.models.adapters import model_organizer
 from strataloom.operators import clustering, estimates, taxonomy, terms
@@ -52,6 +53,11 @@ def top_terms_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.top_terms_per_document(_texts(spark, data_dir))
 
 
+def parsed_noun_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent grammatical noun phrases of each document. Executors need spaCy and its English model."""
+    return terms.top_terms_per_document(_texts(spark, data_dir), find_phrases=noun_phrases())
+
+
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases that make up a thousandth of the corpus, found without building the vocabulary."""
     return estimates.frequent_terms(extract_phrases(spark, data_dir))

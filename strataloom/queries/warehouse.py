@@ -37,6 +37,10 @@ def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.enrich_orders(*read_tables(spark, data_dir, ORDER_TABLES).values(), RUN_TIME)
 
 
+def _order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.order_totals(*read_tables(spark, data_dir, ORDER_TABLES).values())
+
+
 def _customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_customers(read_table(spark, data_dir, "stg_customers_raw"), RUN_TIME)
 
@@ -98,7 +102,7 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_regional_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders and total sales per order date."""
-    return _new_run(spark, data_dir).daily_sales(_order_lines(spark, data_dir))
+    return _new_run(spark, data_dir).daily_sales(_order_totals(spark, data_dir))
 
 
 def sales_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +120,7 @@ def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_traffic_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's web sessions beside its orders and sales."""
     visits = sessions.summarize_sessions(_clicks(spark, data_dir), RUN_TIME)
-    return reports.traffic_and_sales(visits, reports.daily_sales(_order_lines(spark, data_dir)))
+    return reports.traffic_and_sales(visits, reports.daily_sales(_order_totals(spark, data_dir)))
 
 
 def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

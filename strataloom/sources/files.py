@@ -35,6 +35,7 @@ _CSV_OPTIONS = {
     "enforceSchema": "false",
     "multiLine": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "\ufdd0null\ufdd0",
 }
 

@@ -75,8 +75,14 @@ class SessionStream(StreamJob):
         self._lateness = lateness
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        stream.sparkSession.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
-        return super().start(stream, interval)
+        # A query copies the session's settings when it starts.
+        settings = stream.sparkSession.conf
+        before = settings.get(_MERGE_BEFORE_SHUFFLE)
+        settings.set(_MERGE_BEFORE_SHUFFLE, "true")
+        try:
+            return super().start(stream, interval)
+        finally:
+            settings.set(_MERGE_BEFORE_SHUFFLE, before)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("timestamp_utc")
@@ -106,8 +112,9 @@ class SessionStream(StreamJob):
     def all_sessions(self) -> DataFrame:
         """The finished sessions together with those that are still open in the stream's state."""
         state = self.spark.read.format("statestore").load(self.checkpoint_folder).select("value.*")
-        spans = state.select("cookie_id", "session_window.start", F.col("session_window.end") - F.lit(self._gap))
-        spans, earliest = materialize_measured(spans.toDF(*_SPAN), F.min(F.unix_micros("session_start_utc")))
+        last_view = F.timestamp_micros(F.unix_micros("session_window.end") - microseconds(self._gap))
+        spans = state.select("cookie_id", "session_window.start", last_view).toDF(*_SPAN)
+        spans, earliest = materialize_measured(spans, F.min(F.unix_micros("session_start_utc")))
         still_open = self._measure(spans, earliest)
         return self.sessions.read().unionByName(still_open) if self.sessions.exists() else still_open
 

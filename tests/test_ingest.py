@@ -107,11 +107,8 @@ def test_text_files_are_read_whole_and_blank_ones_listed(spark, folder, landing)
     documents = ingest.ingest_text_folder(spark, str(landing), folder)
     assert documents.count() == 2 and bag(documents, "doc_id", "text", "char_count")[-7, text, len(text)] == 1
     rejected = StoredTable(spark, f"{folder}/rejected_files").read()
-    assert {Path(path).name: reason for path, reason in bag(rejected)} == {
-        "2.txt": "blank",
-        "3.txt": "blank",
-        "4.txt": "not_utf8",
-    }
+    reasons = sorted((Path(path).name, reason) for path, reason in rejected.collect())
+    assert reasons == [("2.txt", "blank"), ("3.txt", "blank"), ("4.txt", "not_utf8")]
 
 
 def test_a_missing_folder_is_named(spark, folder):

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict, deque
 import pytest
 
 from strataloom.operators import traversal
+from strataloom.operators.components import connected_components, strong_components
 from strataloom.operators.estimates import two_hop_sizes
 from tests.support import bag, table
 
@@ -85,19 +86,20 @@ def test_a_deep_search_is_exact_where_a_hub_rules_out_shortcuts(spark):
 
 def test_connected_components_agree_with_brute_force(spark):
     edges = random_edges(count=110)
-    assert bag(traversal.connected_components(edge_table(spark, edges))) == mutual_groups(both_ways(edges))
+    assert bag(connected_components(edge_table(spark, edges))) == mutual_groups(both_ways(edges))
 
 
 def test_a_long_path_is_one_component(spark):
-    components = traversal.connected_components(edge_table(spark, chain(3_000)))
+    components = connected_components(edge_table(spark, chain(3_000)))
     assert bag(components, "component", "component_size") == Counter({("n00000", 3_001): 3_001})
 
 
-def test_strong_components_agree_with_brute_force(spark):
+@pytest.mark.parametrize("piece_limit", [0, 1_000], ids=["all pieces large", "all pieces small"])
+def test_strong_components_agree_with_brute_force(spark, piece_limit):
     ring = [*chain(120, "r"), ("r00120", "r00000"), ("r00005", "v1")]
     linked_pairs = [edge for a, b in chain(12, "p") for edge in ((a, b), (a, a + "'"), (a + "'", a))]
     edges = [*random_edges(), *ring, *linked_pairs]
-    assert bag(traversal.strong_components(edge_table(spark, edges))) == mutual_groups(edges)
+    assert bag(strong_components(edge_table(spark, edges), piece_limit)) == mutual_groups(edges)
 
 
 def test_page_rank_agrees_with_the_formula(spark):
@@ -129,7 +131,7 @@ def test_two_hop_sizes_are_close_even_around_a_hub(spark):
 
 @pytest.mark.parametrize(
     "algorithm",
-    [traversal.transitive_closure, traversal.connected_components, traversal.strong_components, traversal.page_rank],
+    [traversal.transitive_closure, connected_components, strong_components, traversal.page_rank],
 )
 def test_an_empty_graph_gives_no_rows(spark, algorithm):
     assert algorithm(edge_table(spark, [])).isEmpty()
