@@ -22,7 +22,7 @@ def tally(values: Column) -> Column:
         starts = F.array_compact(
             F.transform(items, lambda item, i: F.when(~item["value"].eqNullSafe(F.get(items, i - 1)["value"]), i))
         )
-        return bind(starts, lambda bounds: F.transform(bounds, lambda start, i: run(items, start, F.get(bounds, i + 1))))
+        return bind(starts, lambda cuts: F.transform(cuts, lambda start, i: run(items, start, F.get(cuts, i + 1))))
 
     def run(items: Column, start: Column, end: Column) -> Column:
         return F.struct(

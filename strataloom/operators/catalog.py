@@ -98,7 +98,7 @@ def run_readonly_sql(statement: str, database: Database, parameters: Mapping[str
         raise ValueError("The database has no tables.")
     tables = {f"table_{index}": table for index, table in enumerate(database.values())}
     definitions = ", ".join(
-        f"{_verbatim(quoted(name))} AS (SELECT * FROM {{{field}}})" for name, field in zip(database, tables, strict=True)
+        f"{_verbatim(quoted(name))} AS (SELECT * FROM {{table_{index}}})" for index, name in enumerate(database)
     )
     query = f"WITH {definitions} (\n{_verbatim(statement.strip().rstrip(';'))}\n)"
     try:

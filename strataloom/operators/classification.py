@@ -1,6 +1,6 @@
 """Learning a label from short texts, such as a category from product names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.phrases import word_tokens
@@ -38,14 +38,21 @@ def predict_labels(examples: DataFrame, key: str, text: str, label: str, predict
     )
     elected = scores.groupBy("key").agg(most_supported("label", "score").alias("elected"))
 
-    overall = _leading_labels(rows.withColumn("word", F.lit(""))).select("leaders").scalar()
+    overall = _label_counts(rows).orderBy(F.desc("count"), "label").limit(2).agg(_leaders()).scalar()
     decided = rows.join(elected, "key", "left").withColumn("leaders", overall)
     return decided.select("key", "own", F.coalesce("elected", favourite["label"])).toDF(key, label, prediction)
 
 
+def _label_counts(rows: DataFrame, *per: str) -> DataFrame:
+    return rows.dropna(subset="own").groupBy(*per, F.col("own").alias("label")).count()
+
+
+def _leaders() -> Column:
+    return F.collect_list(F.struct("label", "count")).alias("leaders")
+
+
 def _leading_labels(occurrences: DataFrame) -> DataFrame:
     """Per word the ``total`` of labelled examples and the two commonest labels as ``leaders``."""
-    counts = occurrences.dropna(subset="own").groupBy("word", F.col("own").alias("label")).count()
-    top_two = first_rows(counts, ["word"], [F.desc("count"), "label"], 2, "place")
-    leaders = top_two.groupBy("word").agg(F.collect_list(F.struct("label", "count")).alias("leaders"))
+    counts = _label_counts(occurrences, "word")
+    leaders = first_rows(counts, ["word"], [F.desc("count"), "label"], 2, "place").groupBy("word").agg(_leaders())
     return leaders.join(counts.groupBy("word").agg(F.sum("count").alias("total")), "word")

@@ -6,9 +6,8 @@ block assigns its terms and sums their weights per token, then the sums of a tok
 the blocks that hold it. Figures per centre are arrays with one *cell* for each start and cluster.
 """
 
-import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,6 +21,7 @@ from strataloom.operators.terms import tfidf_terms
 from strataloom.runtime import materialize, materialize_counted, materialize_measured
 
 _ENTRIES_PER_BLOCK = 200_000
+_SUMS = "block bigint, token string, sums binary"
 
 # Weights and centres are multiples of one over this. Their sums and products are then exact in a double, so the
 # clusters do not depend on partitioning or on the order in which partial sums arrive.
@@ -46,9 +46,10 @@ class KMeans:
 
 
 @dataclass(frozen=True)
-class _Means:
-    """The number of terms in each cluster and the squared length of their mean, with a row per start."""
+class _Centres:
+    """The clusters' summed weights per block and token, and per cell their sizes and their means' squared lengths."""
 
+    totals: DataFrame
     sizes: np.ndarray
     lengths: np.ndarray
 
@@ -58,29 +59,39 @@ class _Means:
 
 
 class _Block:
-    """The entries ``(term, token, weight)`` of one block as a sparse matrix."""
+    """The entries ``(term, token, weight)`` of one block as a sparse matrix; ``shape`` is starts by clusters."""
 
-    def __init__(self, entries: pa.Table):
+    def __init__(self, entries: pa.Table, shape: tuple[int, int]):
         terms, tokens = (entries[name].combine_chunks().dictionary_encode() for name in ("term", "token"))
-        self.number = entries["block"][0]
         self.terms, self._rows = terms.dictionary, terms.indices.to_numpy()
         self._tokens, self._columns = tokens.dictionary, tokens.indices.to_numpy()
         self._weights = entries["weight"].to_numpy()
+        self._number = entries["block"][0]
+        self._starts, self._clusters = shape
+
+    def picked(self, picks: Mapping[tuple[int, int], str]) -> np.ndarray:
+        """The cluster that each term was picked to found in each start, or -1."""
+        assigned = np.full((len(self.terms), self._starts), -1)
+        rows = pc.index_in(list(picks.values()), self.terms).to_pylist()
+        for (start, cluster), row in zip(picks, rows, strict=True):
+            if row is not None:
+                assigned[row, start] = cluster
+        return assigned
 
-    def nearest(self, totals: pa.Table, means: _Means) -> np.ndarray:
+    def nearest(self, totals: pa.Table, sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The nearest cluster of each term in each start."""
-        totals = totals.filter(pc.field("token") != _COUNTER)
-        coordinates = _matrix(totals["sums"], means.sizes.size) / np.maximum(means.sizes.ravel(), 1)
-        centres = np.zeros((len(self._tokens), means.sizes.size))
-        centres[pc.index_in(totals["token"], self._tokens).to_numpy()] = np.rint(coordinates * _GRID) / _GRID
+        totals = totals.filter(pc.not_equal(totals["token"], _COUNTER))
+        means = _matrix(totals["sums"], sizes.size) / np.maximum(sizes.ravel(), 1)
+        centres = np.zeros((len(self._tokens), sizes.size))
+        centres[pc.index_in(totals["token"], self._tokens).to_numpy()] = np.rint(means * _GRID) / _GRID
         dots = _sum_rows(self._weights[:, None] * centres[self._columns], self._rows)
-        return (means.lengths - 2 * dots.reshape(-1, *means.sizes.shape)).argmin(axis=2)
+        return (lengths - 2 * dots.reshape(-1, self._starts, self._clusters)).argmin(axis=2)
 
-    def sums(self, assigned: np.ndarray, clusters: int) -> pa.Table:
+    def sums(self, assigned: np.ndarray) -> pa.Table:
         """Per token, the summed weights of the terms that are ``assigned`` to each cell."""
-        membership = (assigned[:, :, None] == np.arange(clusters)).reshape(len(assigned), -1)
+        membership = (assigned[:, :, None] == np.arange(self._clusters)).reshape(len(assigned), -1)
         sums = _sum_rows(self._weights[:, None] * membership[self._rows], self._columns)
-        return pa.table({"block": pa.repeat(self.number, len(sums)), "token": self._tokens, "sums": _packed(sums)})
+        return pa.table({"block": pa.repeat(self._number, len(sums)), "token": self._tokens, "sums": _packed(sums)})
 
 
 def cluster_terms(terms: DataFrame, settings: KMeans | None = None, number_by: str = "term") -> DataFrame:
@@ -107,44 +118,40 @@ def cluster_terms(terms: DataFrame, settings: KMeans | None = None, number_by: s
 def _partition(entries: DataFrame, blocks: int, settings: KMeans) -> DataFrame:
     """``(term, cluster)`` of the cheapest start in which no cluster ran empty."""
     picks = _random_picks(entries, settings)
-    starts, clusters = settings.starts, len(picks) // settings.starts
+    shape = settings.starts, len(picks) // settings.starts
     by_block = entries.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks))).groupBy("block")
-    sums_schema = "block bigint, token string, sums binary"
 
     def sums_of_picks(rows: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        assigned = np.full((len(block.terms), starts), -1)
-        for (start, cluster), row in zip(picks, pc.index_in(list(picks.values()), block.terms).to_pylist(), strict=True):
-            if row is not None:
-                assigned[row, start] = cluster
-        return block.sums(assigned, clusters)
+        block = _Block(rows, shape)
+        return block.sums(block.picked(picks))
+
+    def with_nearest(centres: _Centres, report: Callable[[_Block, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        sizes, lengths = centres.sizes, centres.lengths
 
-    def reassign(totals: DataFrame, means: _Means, step: int) -> tuple[DataFrame, _Means]:
-        def sums_of_nearest(rows: pa.Table, own_totals: pa.Table) -> pa.Table:
-            block = _Block(rows)
-            return block.sums(block.nearest(own_totals, means), clusters)
+        def assign(rows: pa.Table, totals: pa.Table) -> pa.Table:
+            block = _Block(rows, shape)
+            return report(block, block.nearest(totals, sizes, lengths))
 
-        sums = by_block.cogroup(totals.groupBy("block")).applyInArrow(sums_of_nearest, sums_schema)
-        return _add_up(sums, blocks, (starts, clusters), step)
+        return by_block.cogroup(centres.totals.groupBy("block")).applyInArrow(assign, schema)
 
-    totals, means = _add_up(by_block.applyInArrow(sums_of_picks, sums_schema), blocks, (starts, clusters))
-    result_totals, result = reassign(totals, means, 1)
-    for step in itertools.count(2):
-        following_totals, following = reassign(result_totals, result, step)
-        if (following.gains() - result.gains()).max() <= settings.tolerance or step > settings.max_iterations:
+    # The result is the assignment to ``deciding``. Its means are ``resulting``, and ``following`` shows it has settled.
+    deciding = _add_up(by_block.applyInArrow(sums_of_picks, _SUMS), blocks, shape)
+    resulting = _add_up(with_nearest(deciding, _Block.sums, _SUMS), blocks, shape)
+    for step in range(1, settings.max_iterations):
+        following = _add_up(with_nearest(resulting, _Block.sums, _SUMS), blocks, shape, step)
+        if (following.gains() - resulting.gains()).max() <= settings.tolerance:
             break
-        totals, means, result_totals, result = result_totals, result, following_totals, following
+        deciding, resulting = resulting, following
 
-    is_complete = result.sizes.all(axis=1)
+    is_complete = resulting.sizes.all(axis=1)
     if not is_complete.any():
         return _partition(entries, blocks, replace(settings, seed=settings.seed + 1))
-    best = int(np.where(is_complete, result.gains(), -1).argmax())
+    best = np.where(is_complete, resulting.gains(), -1).argmax()
 
-    def best_assignment(rows: pa.Table, own_totals: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        return pa.table({"term": block.terms, "cluster": block.nearest(own_totals, means)[:, best]})
+    def best_clusters(block: _Block, assigned: np.ndarray) -> pa.Table:
+        return pa.table({"term": block.terms, "cluster": assigned[:, best]})
 
-    return materialize(by_block.cogroup(totals.groupBy("block")).applyInArrow(best_assignment, "term string, cluster long"))
+    return materialize(with_nearest(deciding, best_clusters, "term string, cluster bigint"))
 
 
 def _random_picks(entries: DataFrame, settings: KMeans) -> Mapping[tuple[int, int], str]:
@@ -157,7 +164,7 @@ def _random_picks(entries: DataFrame, settings: KMeans) -> Mapping[tuple[int, in
     return {(pick.start, pick.place - 1): pick.term for pick in picks.collect()}
 
 
-def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1) -> tuple[DataFrame, _Means]:
+def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1) -> _Centres:
     """Replace each block's sums by the token's totals over all blocks, and measure the means on the way."""
     cells = math.prod(shape)
 
@@ -171,12 +178,12 @@ def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1
         return pa.table({"block": rows["block"], "token": rows["token"], **replies})
 
     by_token = sums.groupBy(F.pmod(F.xxhash64("token"), F.lit(buckets)))
-    added = by_token.applyInArrow(add_bucket, "block bigint, token string, sums binary, figures array<double>")
+    added = by_token.applyInArrow(add_bucket, f"{_SUMS}, figures array<double>")
     over_buckets = F.expr(f"array({', '.join(f'sum(figures[{index}])' for index in range(2 * cells))})")
     totals, figures = materialize_measured(added, over_buckets, step)
     sizes, squares = np.reshape(figures, (2, *shape))
     # Squares are too large to be exact, so the digits that depend on the order of addition are dropped.
-    return totals.drop("figures"), _Means(sizes, np.around(squares / np.maximum(sizes, 1) ** 2, 10))
+    return _Centres(totals.drop("figures"), sizes, np.around(squares / np.maximum(sizes, 1) ** 2, 10))
 
 
 def _sum_rows(values: np.ndarray, groups: np.ndarray) -> np.ndarray:

@@ -33,8 +33,9 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     Both sides shrink to a row per order before they are shuffled, so repeated headers never multiply the lines.
     """
     day = utc_date(F.col("order_date")).alias("order_date")
+    amount = line_total(F.col("quantity"), F.col("unit_price"))
     headers = exclude_test_accounts(orders).groupBy("order_id", day).agg(F.count("*").alias("copies"))
-    amounts = items.groupBy("order_id").agg(money_sum(line_total(F.col("quantity"), F.col("unit_price"))).alias("amount"))
+    amounts = items.groupBy("order_id").agg(money_sum(amount).alias("amount"))
     return headers.join(amounts, "order_id").selectExpr(
         "order_id", "order_date", "copies * amount AS gross_sales_line_total"
     )
@@ -74,12 +75,12 @@ def reconcile_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def traffic_and_sales(sessions: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each day's sessions, by their start, beside that day's row of :func:`daily_sales`."""
-    traffic = sessions.groupBy(utc_date(F.col("session_start_utc")).alias("report_date")).agg(
+def traffic_and_sales(spans: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each day's session spans, by their start, beside that day's row of :func:`daily_sales`."""
+    traffic = spans.groupBy(utc_date(F.col("session_start_utc")).alias("report_date")).agg(
         F.count("*").alias("sessions"),
         F.count_distinct("cookie_id").alias("visitors"),
-        F.count_if(F.col("total_pages_viewed") == 1).alias("single_page_sessions"),
+        F.count_if("is_single_page").alias("single_page_sessions"),
         F.avg("session_duration_sec").alias("mean_duration_sec"),
     )
     dated_sales = sales.filter(F.col("order_date").isNotNull()).select(

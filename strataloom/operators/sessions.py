@@ -30,10 +30,12 @@ def sessionize(clicks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def session_spans(clicks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Start, end and duration of every session. Pages are not read, and only slots are shuffled."""
+    """Start, end and duration of every session, and whether it ``is_single_page``. Only slots are shuffled."""
     slots = _numbered_slots(_slotted_views(clicks, gap), gap)
     spans = slots.groupBy("cookie_id", "session_seq_id").agg(
-        F.min("first_view").alias("session_start_utc"), F.max("last_view").alias("session_end_utc")
+        F.min("first_view").alias("session_start_utc"),
+        F.max("last_view").alias("session_end_utc"),
+        (F.min("lowest_page") == F.max("highest_page")).eqNullSafe(True).alias("is_single_page"),
     )
     return _with_duration(spans)
 
@@ -68,7 +70,10 @@ def _slotted_views(clicks: DataFrame, gap: timedelta) -> DataFrame:
 
 def _numbered_slots(views: DataFrame, gap: timedelta) -> DataFrame:
     slots = views.groupBy("cookie_id", "slot").agg(
-        F.min("timestamp_utc").alias("first_view"), F.max("timestamp_utc").alias("last_view")
+        F.min("timestamp_utc").alias("first_view"),
+        F.max("timestamp_utc").alias("last_view"),
+        F.min("page_url").alias("lowest_page"),
+        F.max("page_url").alias("highest_page"),
     )
     in_time = Window.partitionBy("cookie_id").orderBy("slot")
     pause = F.unix_micros("first_view") - F.unix_micros(F.lag("last_view").over(in_time))

@@ -65,7 +65,8 @@ def tfidf_terms(terms: DataFrame) -> DataFrame:
     The weight is ``tf * (ln((1 + n) / (1 + df)) + 1)``, scaled so that each term's vector has length 1.
     """
     terms, term_count = materialize_counted(terms.select("term").distinct())
-    listed = terms.withColumn("words", word_tokens(F.col("term"))).withColumn("token", F.explode(F.array_distinct("words")))
+    split = terms.withColumn("words", word_tokens(F.col("term")))
+    listed = split.withColumn("token", F.explode(F.array_distinct("words")))
     tokens = listed.selectExpr("term", "token", "size(words) - size(array_remove(words, token)) AS tf")
     document_counts = tokens.groupBy("token").agg(F.count("*").alias("df"))
     raw = F.col("tf") * (F.ln((1 + term_count) / (1 + F.col("df"))) + 1)

@@ -28,7 +28,7 @@ def load_delivery(
     aggregate = warehouse.table("agg_regional_daily")
     if aggregate.has(label):
         return aggregate.read()
-    _require_others_finished(warehouse, label)
+    _require_last_finished(warehouse, label)
 
     def bronze(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         table = warehouse.table(name)
@@ -46,10 +46,9 @@ def load_delivery(
     fact.append(sales_fact(silver.read_labelled(label), warehouse.customers(), warehouse.products()), label)
 
     # One row per calendar day at most. Naming the months lets the scan skip all other partitions of the fact.
-    touched = dict(fact.read_labelled(label).select("order_date", "month_key").distinct().collect())
-    affected = fact.read().filter(
-        is_one_of(F.col("month_key"), set(touched.values())) & is_one_of(F.col("order_date"), touched)
-    )
+    day, month = F.unix_date("order_date"), F.col("month_key")
+    touched = dict(fact.read_labelled(label).select(day, month).distinct().collect())
+    affected = fact.read().filter(is_one_of(month, set(touched.values())) & is_one_of(day, touched))
     corrected = daily_sales(
         affected.withColumnRenamed("sales_amount", "gross_sales_line_total"),
         F.count("*").alias("fact_rows"),
@@ -59,8 +58,9 @@ def load_delivery(
     return aggregate.read()
 
 
-def _require_others_finished(warehouse: Warehouse, label: str) -> None:
-    begun = {commit.label for name in ("stg_orders", "stg_order_items") for commit in warehouse.table(name).commits()}
-    finished = {commit.label for commit in warehouse.table("agg_regional_daily").commits()}
-    if unfinished := sorted(other for other in begun - finished - {label} if other.startswith(_LABEL_PREFIX)):
-        raise RuntimeError(f"Load {unfinished[0]} again before {label}: it stopped half-way.")
+def _require_last_finished(warehouse: Warehouse, label: str) -> None:
+    for name in ("stg_orders", "stg_order_items"):
+        for last in warehouse.table(name).commits()[-1:]:
+            is_other_delivery = last.label.startswith(_LABEL_PREFIX) and last.label != label
+            if is_other_delivery and not warehouse.table("agg_regional_daily").has(last.label):
+                raise RuntimeError(f"Load {last.label} again before {label}: it stopped half-way.")

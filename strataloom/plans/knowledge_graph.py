@@ -81,8 +81,8 @@ def merge_into_store(store: StoredTable, triples: DataFrame) -> DataFrame:
     """Append the unseen triples, and return the whole store with each triple's ``origin``: stored, added or both."""
     offered = triples.select(*TRIPLE).distinct()
     stored = store.read() if store.exists() else offered.limit(0)
-    compared = offered.join(stored.withColumn("origin", F.lit("both")), list(TRIPLE), "left").fillna("added", ["origin"])
-    compared, unseen = materialize_measured(compared, F.count_if(F.col("origin") == "added"))
+    matched = offered.join(stored.withColumn("origin", F.lit("both")), list(TRIPLE), "left")
+    compared, unseen = materialize_measured(matched.fillna("added", ["origin"]), F.count_if(F.col("origin") == "added"))
     if unseen or not store.exists():
         store.append(compared.filter("origin = 'added'").drop("origin"))
     return store.read().join(compared, list(TRIPLE), "left").fillna("stored", ["origin"])
@@ -106,8 +106,8 @@ def chats_to_graphs(messages: DataFrame, output_folder: str, tools: Mapping[str,
     """
     routed = _routed_payloads(messages, {name: tool.signature for name, tool in tools.items()})
     calls = routed.filter(F.col("route").isin(*chats.USABLE_ROUTES)).fillna(next(iter(tools)), ["tool"])
-    results = (tool.extractor(calls.filter(F.col("tool") == name).select("conv_id", "text")) for name, tool in tools.items())
-    documents = materialize(union_all(results))
+    texts = {name: calls.filter(F.col("tool") == name).select("conv_id", "text") for name in tools}
+    documents = materialize(union_all(tool.extractor(texts[name]) for name, tool in tools.items()))
     triples = materialize(build_triples(documents.filter("error IS NULL"), ["conv_id"]))
 
     reason = F.when(F.col("route").isin(*chats.USABLE_ROUTES), F.col("error")).otherwise(F.col("route"))
@@ -121,12 +121,16 @@ def chats_to_graphs(messages: DataFrame, output_folder: str, tools: Mapping[str,
             "quarantine": outcomes.dropna(subset="reason").select("conv_id", "payload", "reason"),
         },
     )
+    return _graph_sizes(outcomes, stored)
+
+
+def _graph_sizes(outcomes: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     counted = {"triple_count": "triples", "vertex_count": "vertices", "edge_count": "edges"}
     marks = union_all(stored[table].select("conv_id", F.lit(1).alias(count)) for count, table in counted.items())
     sizes = marks.groupBy("conv_id").agg(*(F.count(count).alias(count) for count in counted))
-    status = F.when(F.col("reason").isNotNull(), "failed").when(F.col("triple_count") > 0, "built").otherwise("no_nodes")
+    status = F.when(F.col("reason").isNotNull(), "failed").when(F.col("triple_count") > 0, "built")
     summary = outcomes.join(sizes, "conv_id", "left").fillna(0, list(counted))
-    return summary.select("conv_id", "route", status.alias("status"), *counted)
+    return summary.select("conv_id", "route", status.otherwise("no_nodes").alias("status"), *counted)
 
 
 def _routed_payloads(messages: DataFrame, tools: Mapping[str, chats.ToolSignature]) -> DataFrame:

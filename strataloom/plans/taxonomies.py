@@ -58,8 +58,8 @@ def texts_to_taxonomies(
 
 def store_hierarchy(replies: DataFrame, output_folder: str) -> DataFrame:
     """Store and return the ``hierarchy`` of the valid replies, and put the others into ``quarantine``."""
-    invalid_reply = F.when(F.col("problem").isNotNull(), F.col("reply"))
-    trees = materialize(taxonomy.parse_replies(replies.select("taxonomy_id", "reply")).withColumn("reply", invalid_reply))
+    parsed = taxonomy.parse_replies(replies.select("taxonomy_id", "reply"))
+    trees = materialize(parsed.withColumn("reply", F.when(F.col("problem").isNotNull(), F.col("reply"))))
     invalid = trees.dropna(subset="problem").selectExpr("taxonomy_id", "reply", "problem AS reason")
     return write_tables(output_folder, {"hierarchy": taxonomy.flatten_trees(trees), "quarantine": invalid})["hierarchy"]
 

@@ -2,7 +2,7 @@
 
 import functools
 from collections.abc import Callable, Mapping
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,7 +163,8 @@ class Run:
     def stage_customer_changes(self, master: DataFrame, versions: DataFrame) -> DataFrame:
         """Store the customers that are new or differ from their current version, effective on the run's date."""
         snapshot = master.withColumn("effective_date", F.lit(self.time.date()))
-        return self.warehouse.staging("customer_changes").replace(dimensions.detect_changes(snapshot, versions, CUSTOMER))
+        changes = dimensions.detect_changes(snapshot, versions, CUSTOMER)
+        return self.warehouse.staging("customer_changes").replace(changes)
 
     def merge_customers(self, master: DataFrame) -> DataFrame:
         """Merge the master into ``dim_customer_scd2``. Expiries and inserts are one write, so they appear together."""
@@ -212,7 +213,8 @@ def load_warehouse(
         return warehouse.ingest(name, source_folders[name], run.label)
 
     def order_lines() -> DataFrame:
-        return run.enriched_orders(*side_by_side(spark, lambda: bronze("stg_orders"), lambda: bronze("stg_order_items")))
+        orders, items = side_by_side(spark, lambda: bronze("stg_orders"), lambda: bronze("stg_order_items"))
+        return run.enriched_orders(orders, items)
 
     def sales() -> None:
         lines, customers, products = side_by_side(
@@ -237,7 +239,7 @@ def backfill_customers(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     dimension = warehouse.table("dim_customer_scd2")
     versions, exported_on = warehouse.customers(), utc_date(F.col("exported_at"))
     if absorbed := dimension.notes(_ABSORBED_DATES):
-        raw = raw.filter(exported_on > date.fromisoformat(max(absorbed)))
+        raw = raw.filter(exported_on > F.lit(max(absorbed)).cast("date"))
     pending = sorted(day.isoformat() for (day,) in raw.select(exported_on).distinct().collect())
     if not pending:
         return versions

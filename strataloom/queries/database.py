@@ -78,7 +78,8 @@ def max_value_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_database_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per region and market segment, by the statement that the offline stand-in model gives for the question."""
     database = read_tables(spark, data_dir, ["orders", "customer", "nation", "region"])
-    answer = questions.answer_question(REGIONAL_ORDERS_QUESTION, database, offline.prepared_replies(PREPARED_STATEMENTS))
+    model = offline.prepared_replies(PREPARED_STATEMENTS)
+    answer = questions.answer_question(REGIONAL_ORDERS_QUESTION, database, model)
     if answer.rows is None:
         raise RuntimeError(f"This statement failed:\n{answer.statement}\n{answer.error}")
     return answer.rows.withColumn("sql_text", F.lit(answer.statement))

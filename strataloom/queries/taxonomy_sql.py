@@ -93,7 +93,8 @@ folded(taxonomy_id, names, text, level) AS (
     UNION ALL
     SELECT taxonomy_id, names[:level - 1],
            CASE WHEN max(len(names)) < level THEN min(text)
-                ELSE '{{' || string_agg(concat(to_json(names[level]), ':', text), ',' ORDER BY names[level]) || '}}' END,
+                ELSE '{{' || string_agg(concat(to_json(names[level]), ':', text), ',' ORDER BY names[level]) || '}}'
+           END,
            level - 1
     FROM folded WHERE level > 0 GROUP BY taxonomy_id, names[:level - 1], level)
 SELECT taxonomy_id, text AS taxonomy_json FROM folded WHERE level = 0

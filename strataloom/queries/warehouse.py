@@ -119,7 +119,7 @@ def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_traffic_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's web sessions beside its orders and sales."""
-    visits = sessions.summarize_sessions(_clicks(spark, data_dir), RUN_TIME)
+    visits = sessions.session_spans(_clicks(spark, data_dir))
     return reports.traffic_and_sales(visits, reports.daily_sales(_order_totals(spark, data_dir)))
 
 
@@ -201,7 +201,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer a table keyed by order id all order headers, then twice those that are not repeated; report each attempt."""
+    """The outcomes of offering a table keyed by order id all order headers, then twice the unrepeated ones."""
     orders = read_table(spark, data_dir, "stg_orders")
     unrepeated = lookup(orders, orders.groupBy("order_id").count().filter("count > 1"), "order_id", "left_anti")
     table = StoredTable(spark, scratch_folder(spark, "keyed-orders"))

@@ -169,8 +169,8 @@ FROM ({_FACT}) f
 
 FACT_WITH_OLD_AND_NEW_KEYS = f"""
 SELECT f.*, coalesce(c.sk, -1) AS new_customer_sk, coalesce(p.sk, -1) AS new_product_sk FROM ({_FACT}) f
-LEFT JOIN (SELECT customer_id, max(customer_sk) AS sk FROM ({MERGED_CUSTOMER_DIMENSION}) WHERE is_current GROUP BY ALL) c
-    USING (customer_id)
+LEFT JOIN (SELECT customer_id, max(customer_sk) AS sk FROM ({MERGED_CUSTOMER_DIMENSION})
+           WHERE is_current GROUP BY ALL) c USING (customer_id)
 LEFT JOIN (SELECT product_id, max(product_sk) AS sk FROM ({APPENDED_PRODUCT_DIMENSION}) GROUP BY ALL) p
     USING (product_id)
 """

@@ -21,7 +21,7 @@ _folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for intermediate data.
+    """This application's part of the folder that the cluster names for intermediate data, as a full URI.
 
     Only a single-machine session without that setting gets a temporary folder, which lasts until Python exits.
     """
@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return configured or context.getCheckpointDir()
+    return context.getCheckpointDir()
 
 
 def _temporary_folder(master: str) -> str:

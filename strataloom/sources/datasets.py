@@ -1,9 +1,11 @@
 """A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
-from collections.abc import Iterable
+import functools
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strataloom.runtime import side_by_side
 from strataloom.session import enable_skew_handling
 
 
@@ -12,9 +14,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return enable_skew_handling(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several tables of the folder, by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+def read_tables(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, DataFrame]:
+    """Several tables of the folder, by name. Their files are listed at the same time."""
+    reads = [functools.partial(read_table, spark, data_dir, name) for name in names]
+    return dict(zip(names, side_by_side(spark, *reads), strict=True))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

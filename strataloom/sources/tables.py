@@ -77,8 +77,8 @@ class StoredTable:
         return label is not None and any(commit.label == label for commit in self.commits())
 
     def notes(self, name: str) -> list[Any]:
-        """Everything that the published writes listed under ``name``."""
-        return [item for commit in self.commits() for item in self._details(commit)["notes"].get(name, ())]
+        """Everything that the published writes listed under ``name``. A replacement inherits the earlier notes."""
+        return self._notes_with({}).get(name, [])
 
     def read(self) -> DataFrame:
         """The table as published now; later writes do not change the returned DataFrame."""
@@ -108,6 +108,10 @@ class StoredTable:
             self.publish(self.stage(rows, REPLACE, label, notes))
         return self.read()
 
+    def compact(self) -> None:
+        """Fold all writes into one, so that readers list fewer folders and the older ones expire."""
+        self.replace(self.read())
+
     def stage(
         self, rows: DataFrame, mode: str, label: str | None = None, notes: Mapping[str, list] | None = None
     ) -> Commit:
@@ -120,7 +124,8 @@ class StoredTable:
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.format(self._file_format).partitionBy(self._partition_by)
         writer.save(f"{self._folder.path}/{commit.folder}")
-        details = {"schema": rows.schema.jsonValue(), "notes": dict(notes or {})}
+        kept_notes = self._notes_with(notes or {}) if mode == REPLACE else dict(notes or {})
+        details = {"schema": rows.schema.jsonValue(), "notes": kept_notes}
         self._folder.write_text(f"{commit.folder}/{_DETAILS}", json.dumps(details))
         return commit
 
@@ -141,6 +146,13 @@ class StoredTable:
     def _details(self, commit: Commit) -> dict[str, Any]:
         return json.loads(self._folder.read_text(f"{commit.folder}/{_DETAILS}"))
 
+    def _notes_with(self, new_notes: Mapping[str, list]) -> dict[str, list]:
+        merged = {}
+        for notes in [*(self._details(commit)["notes"] for commit in self._live()), new_notes]:
+            for name, items in notes.items():
+                merged.setdefault(name, []).extend(items)
+        return merged
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         root = self._folder.path
         if not commits:
@@ -167,7 +179,7 @@ class KeyedTable(StoredTable):
         """Insert or overwrite ``rows``, whose keys must differ, unless ``label`` has been published before."""
         self.append(rows, label)
         if len(self._live()) > self._compact_after:
-            self.replace(self.read())
+            self.compact()
 
     def read(self) -> DataFrame:
         """The latest row of every key."""

@@ -32,8 +32,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on ``stream``."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.prepare(stream).writeStream.option("checkpointLocation", self.checkpoint_folder).trigger(**trigger)
-        return writer.foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}")).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(lambda rows, number: self.store(rows, f"batch-{number}"))
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_folder).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the streaming query, with Spark's own state."""

@@ -42,8 +42,9 @@ class PageViewStream(StreamJob):
         views = dated.groupBy(*_VIEW, "view_date").agg(F.min("received_at").alias("received_at"))
         if not self.views.exists():
             return views
-        dates = [day for (day,) in dated.select("view_date").distinct().collect()]
-        stored = self.views.read().filter(F.col("view_date").isin(dates))
+        day = F.unix_date("view_date")
+        touched = [number for (number,) in dated.select(day).distinct().collect()]
+        stored = self.views.read().filter(day.isin(touched))
         return views.join(stored, [views[name].eqNullSafe(stored[name]) for name in _VIEW], "left_anti")
 
     def hourly_traffic(self) -> DataFrame:

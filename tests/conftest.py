@@ -17,16 +17,17 @@ cloudpickle.register_pickle_by_value(sys.modules["tests"])
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session far from UTC that refuses cross joins, so that a dependence on either shows."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

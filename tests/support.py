@@ -41,7 +41,8 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string") -> list:
     """A column function's result for each value, in order."""
     rows = table(spark, f"place int, value {kind}", list(enumerate(values)))
-    return rows.select("place", function(F.col("value")).alias("result")).toArrow().sort_by("place")["result"].to_pylist()
+    results = rows.select("place", function(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("place")["result"].to_pylist()
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -58,6 +59,11 @@ def run_duckdb(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """:func:`run_duckdb` as a list of tuples."""
+    return _tuples(run_duckdb(statement, data_dir))
+
+
 def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
     """Compare names, types and rows in any order. Only floating-point values may differ, in their last digits."""
     actual, expected = _comparable(rows.toArrow()), _comparable(run_duckdb(statement, data_dir))

@@ -8,7 +8,7 @@ import pytest
 from strataloom.operators import catalog
 from strataloom.plans import questions
 from strataloom.queries import database as queries
-from tests.support import bag, run_duckdb, table
+from tests.support import assert_matches_sql, bag, table
 
 
 @pytest.fixture(scope="module")
@@ -38,13 +38,13 @@ def test_all_columns_show_the_same_sample_rows(database):
 
 
 def test_the_description_covers_every_column_of_the_database(spark, data_dir):
-    nulls = {(row.table_name, row.column_name): row.null_count for row in queries.describe_tables(spark, data_dir).collect()}
-    expected = {
-        (name, column): count
+    expected = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {name}) "
+        "ON COLUMNS(*) INTO NAME column_name VALUE null_count)"
         for name in queries.TABLES
-        for column, count in run_duckdb(f"SELECT count(*) - count(COLUMNS(*)) FROM {name}", data_dir).to_pylist()[0].items()
-    }
-    assert nulls == expected
+    )
+    described = queries.describe_tables(spark, data_dir)
+    assert_matches_sql(described.select("table_name", "column_name", "null_count"), expected, data_dir)
 
 
 @pytest.mark.parametrize(
@@ -70,7 +70,8 @@ def test_anything_but_a_plain_query_is_refused_before_it_acts(spark, database, s
     with pytest.raises(catalog.RefusedStatementError):
         catalog.run_readonly_sql(statement, database)
     assert spark._jvm.System.getProperty("touched") is None
-    assert bag(catalog.list_tables(catalog.catalog_database(spark, "shop"))) == Counter([("sales", 3, 4), ("returns", 1, 0)])
+    afterwards = catalog.list_tables(catalog.catalog_database(spark, "shop"))
+    assert bag(afterwards) == Counter([("sales", 3, 4), ("returns", 1, 0)])
 
 
 def test_parameters_are_values_and_the_statement_keeps_its_order(database):

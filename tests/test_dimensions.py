@@ -102,7 +102,7 @@ def test_keys_as_of_agree_with_testing_every_version(spark, many_partitions):
         start = chance.choice(days)
         end = OPEN_END if sk < 12 else start + timedelta(days=chance.choice([-3, 0, 0, 1, 2, 5, 9, 40]))
         versions.append((sk, chance.choice([0, 0, 0, *range(30)]), None, start, end, False))
-    events = [(key, when) for key in [None, *range(32)] for when in [None, *days]]
-    found = dimensions.keys_as_of(table(spark, "id bigint, day date", events), "day", table(spark, VERSIONS, versions), CITY)
+    events = table(spark, "id bigint, day date", [(key, when) for key in [None, *range(32)] for when in [None, *days]])
+    found = dimensions.keys_as_of(events, "day", table(spark, VERSIONS, versions), CITY)
     expected = {(key, when): sk for sk, key, _, start, end, _ in versions for when in days if start <= when <= end}
     assert bag(found.dropna()) == Counter((*event, sk) for event, sk in expected.items())

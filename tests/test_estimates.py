@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from strataloom.operators import estimates
 from strataloom.queries import taxonomy, taxonomy_sql, warehouse, warehouse_sql
-from tests.support import at, bag, run_duckdb, table
+from tests.support import at, bag, sql_rows, table
+from tests.test_sessions import CLICKS
 
 
 def close_to(count):
@@ -16,7 +17,7 @@ def close_to(count):
 def test_rolling_visitors_span_calendar_days_and_count_empty_strings(spark):
     views = [("", 0, None), ("a", 0, None), ("a", 6, ""), ("a", 6, ""), ("b", 7, "/"), (None, 9, "/")]
     clicks = [(cookie, at(days=days), page) for cookie, days, page in views]
-    rolling = estimates.rolling_visitors(table(spark, "cookie_id string, timestamp_utc timestamp, page_url string", clicks))
+    rolling = estimates.rolling_visitors(table(spark, CLICKS, clicks))
     assert set(bag(rolling)) == {
         (date(2024, 1, 10), 2, 2, 0, 2),
         (date(2024, 1, 16), 2, 1, 1, 2),
@@ -31,7 +32,7 @@ def test_visitor_estimates_are_close(spark, data_dir):
                (SELECT count(DISTINCT cookie_id) FROM views w WHERE w.day BETWEEN v.day - 6 AND v.day)
         FROM views v GROUP BY day ORDER BY day
     """
-    expected = [tuple(row.values()) for row in run_duckdb(exact, data_dir).to_pylist()]
+    expected = sql_rows(exact, data_dir)
     found = sorted(bag(warehouse.approx_rolling_visitors(spark, data_dir)))
     assert found == [(*row[:2], *map(close_to, row[2:])) for row in expected]
 
@@ -41,7 +42,7 @@ def test_quantiles_are_durations_of_nearly_the_right_rank(spark, data_dir):
         SELECT CAST(session_start_utc AS DATE) AS day, list_sort(list(session_duration_sec)) AS durations
         FROM ({warehouse_sql.SESSIONS}) GROUP BY day
     """
-    days = {row["day"]: row["durations"] for row in run_duckdb(exact, data_dir).to_pylist()}
+    days = dict(sql_rows(exact, data_dir))
     rows = warehouse.approx_session_quantiles(spark, data_dir).collect()
     assert {row.start_date: row.sessions for row in rows} == {day: len(durations) for day, durations in days.items()}
     for day, count, *quantiles in rows:
@@ -56,7 +57,7 @@ def test_the_column_profile_is_exact_in_nulls_and_close_in_distinct_values(spark
         f"SELECT {index} AS place, count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {name}"
         for index, (name, column, *_) in enumerate(rows)
     )
-    expected = [tuple(row.values()) for row in run_duckdb(f"{exact} ORDER BY place", data_dir).to_pylist()]
+    expected = sql_rows(f"{exact} ORDER BY place", data_dir)
     assert len(rows) == 24 and [row[2:] for row in rows] == [(*row[1:3], close_to(row[3])) for row in expected]
 
 
@@ -70,7 +71,7 @@ def assert_frequent_terms(estimated, counts):
 
 
 def test_the_corpus_frequent_terms_are_found(spark, data_dir):
-    counts = {row["term"]: row["freq"] for row in run_duckdb(taxonomy_sql.VOCABULARY, data_dir).to_pylist()}
+    counts = dict(sql_rows(f"SELECT term, freq FROM ({taxonomy_sql.VOCABULARY})", data_dir))
     assert_frequent_terms(taxonomy.approx_frequent_terms(spark, data_dir), counts)
 
 

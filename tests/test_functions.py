@@ -25,7 +25,7 @@ CASES = {
         {None: None, "": "", "a": "", "a,  b ,c,d": "b", "a,\tb\xa0": "\tb\xa0"},
     ),
     "comma_list": (text.comma_list, {None: [], " , ,": [], "a, b ,,a": ["a", "b"]}),
-    "is_blank": (text.is_blank, {None: True, "": True, " \xa0 \r\n\x85": True, "​": False, "\x1c": False}),
+    "is_blank": (text.is_blank, {None: True, "": True, " \xa0\u2003\r\n\x85": True, "\u200b": False, "\x1c": False}),
     "strip": (text.strip, {None: None, "\xa0 a \n b\n\n": "a \n b", "  ": ""}),
     "standardize_category": (
         retail.standardize_category,
@@ -36,7 +36,7 @@ CASES = {
     "literal_term": (rdf.literal_term, {"": '""', 'a"\\\n\r\té': '"a\\"\\\\\\n\\r\té"'}),
     "json_string": (json_text.json_string, {"[é]\x1f\n/🔧": '"[é]\\u001F\\n/🔧"', "": '""', None: "null"}),
     "normalize_phrase": (phrases.normalize_phrase, {"The Pump": "the pump", "pump ": None, None: None}),
-    "word_tokens": (phrases.word_tokens, {"a red-hot x_1 éte": ["red", "hot", "x_1", "te"], "\U0001d400 b": []}),
+    "word_tokens": (phrases.word_tokens, {"a red-hot x_1 e\u0301te": ["red", "hot", "x_1", "te"], "\U0001d400 b": []}),
     "path_names": (trees.path_names, {"/": [""], "/a~1b//~01": ["a/b", "", "~1"]}),
     "salvage_json": (
         json_text.salvage_json,
@@ -116,7 +116,7 @@ def test_phrases_agree_with_reading_token_by_token(spark):
                 found, run = found + [" ".join(run)] * (len(run) > 1), []
         return found
 
-    pieces = ["a", "In", "of", "Pump", "İ", "é", "\U0001d400", "7", "-", " ", " ", " ", "\t", "\xa0", "\n", "_"]
+    pieces = ["a", "In", "of", "Pump", "İ", "e\u0301", "\U0001d400", "7", "-", " ", " ", " ", "\t", "\xa0", "\n", "_"]
     samples = [*random_texts(pieces, 5_000, 14), "word " * 100_000]
     assert evaluate(spark, phrases.stop_word_phrases, samples) == [by_hand(sample) for sample in samples]
 

@@ -99,7 +99,7 @@ def test_parquet_files_that_do_not_fit_are_refused(spark, folder, landing, load,
 
 
 def test_text_files_are_read_whole_and_blank_ones_listed(spark, folder, landing):
-    text = "﻿ é\r\n\rend \n"
+    text = "\ufeff e\u0301\r\n\rend \n"
     (landing / "deep").mkdir()
     contents = {"-7.txt": text.encode(), "deep/2.txt": b"", "3.txt": "\xa0\n".encode(), "4.txt": b"\xff", "notes": b"n"}
     for name, content in contents.items():

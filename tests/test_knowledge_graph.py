@@ -16,7 +16,7 @@ from strataloom.queries import graph as queries
 from strataloom.queries import graph_sql
 from strataloom.sources import schemas
 from strataloom.sources.tables import StoredTable
-from tests.support import at, bag, run_duckdb, table
+from tests.support import at, bag, sql_rows, table
 
 TRIPLES = "subject string, predicate string, object string, is_literal boolean"
 TEXTS = "doc_id bigint, text string"
@@ -33,7 +33,8 @@ def parse_turtle(text):
             subject, predicate, value = terms
             is_literal = value.startswith('"')
             plain = re.sub(r"\\(.)", lambda match: {"n": "\n", "r": "\r"}.get(match[1], match[1]), value[1:-1])
-            found.append((unquote(subject[1:-1]), unquote(predicate[1:-1]), plain if is_literal else unquote(plain), is_literal))
+            decoded = plain if is_literal else unquote(plain)
+            found.append((unquote(subject[1:-1]), unquote(predicate[1:-1]), decoded, is_literal))
             terms = terms[: ".;,".index(token)]
         else:
             terms.append(token)
@@ -42,7 +43,8 @@ def parse_turtle(text):
 
 
 def turtle_in(folder):
-    return Counter(triple for path in Path(folder).rglob("part-*") for triple in parse_turtle(path.read_bytes().decode()))
+    texts = [path.read_bytes().decode() for path in Path(folder).rglob("part-*")]
+    return Counter(triple for text in texts for triple in parse_turtle(text))
 
 
 def test_odd_documents_give_exactly_the_complete_triples(spark, folder):
@@ -76,7 +78,8 @@ def test_odd_documents_give_exactly_the_complete_triples(spark, folder):
 
 
 def test_a_hub_is_spread_over_several_statements(spark):
-    rows = [("hub", f"p{number % 3}", str(number), number % 2 == 0) for number in range(1_000)] + [("s", "p", "o", True)]
+    rows = [("hub", f"p{number % 3}", str(number), number % 2 == 0) for number in range(1_000)]
+    rows.append(("s", "p", "o", True))
     statements = triples.turtle_statements(table(spark, TRIPLES, rows), split_above=100).collect()
     assert max(row.triple_count for row in statements) < 150
     assert Counter(triple for row in statements for triple in parse_turtle(row.turtle)) == Counter(rows)
@@ -90,7 +93,7 @@ def test_each_exported_statement_parses_to_exactly_its_subjects_triples(spark, d
         assert (len(own), len({triple[1] for triple in own})) == (row.triple_count, row.predicate_count)
         parsed += own
     assert len({row.subject for row in statements}) == len(statements)
-    assert Counter(parsed) == Counter(tuple(row.values()) for row in run_duckdb(graph_sql.TRIPLES, data_dir).to_pylist())
+    assert Counter(parsed) == Counter(sql_rows(graph_sql.TRIPLES, data_dir))
 
 
 def test_only_a_whole_sentence_of_name_cue_and_name_counts(spark):
@@ -131,7 +134,8 @@ def test_merging_again_adds_nothing(spark, folder):
 
 
 def test_a_string_that_is_both_literal_and_iri_is_one_vertex_and_one_edge(spark):
-    rows = table(spark, TRIPLES, [("x/s", "x/a", "x/z", True), ("x/s", "x/a", "x/z", False), ("x/s", "w#b", "x/z", True)])
+    parallel = [("x/s", "x/a", "x/z", True), ("x/s", "x/a", "x/z", False), ("x/s", "w#b", "x/z", True)]
+    rows = table(spark, TRIPLES, parallel)
     assert bag(graph.graph_vertices(rows)) == Counter([("x/s", "s"), ("x/z", "x/z")])
     assert bag(graph.graph_edges(rows)) == Counter([("x/s", "x/z", "b", 2)])
     assert bag(graph.graph_edges(rows, short_labels=False), "label") == Counter([("x/a",)])

@@ -40,7 +40,8 @@ def test_the_vocabulary_settles_into_five_clusters(spark, data_dir):
 
 def test_top_terms_are_clustered_and_listed_by_rank(spark, data_dir):
     clustered = taxonomy.cluster_top_terms(spark, data_dir)
-    assert_matches_sql(clustered.select("term_rank", "term"), f"SELECT term_rank, term FROM ({taxonomy_sql.TOP_TERMS})", data_dir)
+    ranking = f"SELECT term_rank, term FROM ({taxonomy_sql.TOP_TERMS})"
+    assert_matches_sql(clustered.select("term_rank", "term"), ranking, data_dir)
     rows, positions = sorted(clustered.collect()), defaultdict(list)
     for row in rows:
         positions[row.cluster_id].append(row.pos)
@@ -67,8 +68,8 @@ def test_with_few_distinct_vectors_each_is_its_own_cluster(spark, expected):
 
 def test_a_prediction_never_uses_the_examples_own_label(spark):
     def predictions(rows):
-        predicted = predict_labels(table(spark, "id int, name string, known string", rows), "id", "name", "known", "guess")
-        return {row.id: row.guess for row in predicted.collect()}
+        labelled = table(spark, "id int, name string, known string", rows)
+        return {row.id: row.guess for row in predict_labels(labelled, "id", "name", "known", "guess").collect()}
 
     chance = random.Random(8)
     names = [None, "unique", *(" ".join(chance.sample(["aa", "bb", "cc", "dd", "ee"], 2)) for _ in range(10))]
@@ -82,7 +83,8 @@ def test_a_prediction_never_uses_the_examples_own_label(spark):
 
 
 KNOWN_PRODUCT_CATEGORIES = f"""
-SELECT product_id, nullif(nullif(category, ''), 'Uncategorized') AS known_category FROM ({warehouse_sql.LATEST_PRODUCTS})
+SELECT product_id, nullif(nullif(category, ''), 'Uncategorized') AS known_category
+FROM ({warehouse_sql.LATEST_PRODUCTS})
 """
 
 

@@ -12,7 +12,7 @@ from strataloom.models.calls import ModelStep
 from strataloom.plans.conversations import brief_questions
 from strataloom.queries import graph, graph_sql, taxonomy, taxonomy_sql
 from strataloom.sources.tables import KeyedTable
-from tests.support import assert_matches_sql, bag, run_duckdb, table
+from tests.support import assert_matches_sql, bag, sql_rows, table
 
 TEXTS = "doc_id bigint, text string"
 
@@ -37,7 +37,8 @@ class LoggingModel:
 def test_equal_texts_share_a_call_and_only_failures_are_tried_again(spark, tmp_path):
     model = LoggingModel(tmp_path / "log")
     texts = table(spark, TEXTS, list(enumerate(["a", "a", "boom", "\xa0", None])))
-    expected = [(0, "A", None), (1, "A", None), (2, None, "model_error"), (3, None, "empty_input"), (4, None, "empty_input")]
+    expected = [(0, "A", None), (1, "A", None), (2, None, "model_error")]
+    expected += [(3, None, "empty_input"), (4, None, "empty_input")]
     for instruction in ("Shout.", "Shout.", "Shout louder."):
         step = ModelStep(instruction, model, str(tmp_path / "replies"), concurrency=2)
         assert bag(step.apply(texts, "text").drop("text")) == Counter(expected)
@@ -93,8 +94,8 @@ def test_the_model_route_carries_every_relation_that_the_stand_in_finds(spark, d
         for row in graph.model_graph_extraction(spark, data_dir).collect()
         for link in json.loads(row.relationships)
     }
-    stated = run_duckdb(f"SELECT doc_id, source_name, relation, target_name FROM ({graph_sql.RELATIONS})", data_dir)
-    assert stated.num_rows and found >= {tuple(row.values()) for row in stated.to_pylist()}
+    stated = sql_rows(f"SELECT doc_id, source_name, relation, target_name FROM ({graph_sql.RELATIONS})", data_dir)
+    assert stated and found >= set(stated)
 
 
 def test_the_model_route_gives_every_document_a_tree_of_its_terms(spark, data_dir):

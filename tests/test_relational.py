@@ -68,7 +68,7 @@ def test_a_staged_view_does_not_follow_its_source(spark, tmp_path):
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
-    assert runtime.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert runtime.scratch_folder(spark, "x").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
 
 def test_a_cluster_never_gets_a_machine_local_folder(spark, monkeypatch):

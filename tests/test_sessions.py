@@ -54,7 +54,7 @@ def test_sessions_agree_with_a_walk_through_time_around_1970(spark, many_partiti
     summary = sessions.summarize_sessions(rows, gap=gap).drop("ingestion_dt")
     assert bag(summary) == Counter((f"{cookie}-{number}", cookie, *rest) for cookie, number, *rest in expected)
     spans = sessions.session_spans(rows, gap)
-    assert bag(spans) == Counter((*session[:4], session[5]) for session in expected)
+    assert bag(spans) == Counter((*session[:4], session[4] == 1, session[5]) for session in expected)
     assert bag(sessions.measure_spans(spans, rows, gap)) == Counter((session[0], *session[2:]) for session in expected)
 
 

@@ -65,7 +65,8 @@ def test_a_view_is_stored_once_however_late_its_repeat(spark, folder, feed):
 def test_streamed_sessions_equal_the_batch_sessions_of_the_timely_views(spark, folder, feed):
     chance = random.Random(9)
     delays = [timedelta(minutes=minutes) for minutes in (0, 0, 5, 120, 121, -1)]
-    log = sorted(((*click, click[1] + chance.choice(delays)) for click in random_clicks(900, at(0))), key=lambda r: r[3])
+    log = [(*click, click[1] + chance.choice(delays)) for click in random_clicks(900, at(0))]
+    log.sort(key=lambda row: row[3])
     timely = [row for row in log if row[0] is not None and timedelta(0) <= row[3] - row[1] <= timedelta(hours=2)]
     job = feed(SessionStream(spark, folder), {schemas.CLICKSTREAM: [log[:300], log[300:600], log[600:]]})
     assert bag(job.all_sessions()) == Counter((session[0], *session[2:]) for session in sessions_by_hand(timely))
@@ -83,10 +84,12 @@ def test_streamed_sales_equal_the_batch_aggregate(spark, folder, feed):
     chance = random.Random(10)
     days, kinds = [None, *(at(days=number) for number in range(12))], ["retail", "retail", None, "test"]
     prices = [None, None, Decimal("-1.25"), Decimal("99999999.99")]
-    orders = [[(chance.randrange(30), 1, chance.choice(days), chance.choice(kinds), at(0)) for _ in range(14)] for _ in "abc"]
-    items = [[(chance.randrange(30), 1, 2**31 - 1, chance.choice(prices), at(0)) for _ in range(14)] for _ in "abc"]
-    job = feed(DailySalesStream(spark, folder), {schemas.ORDERS: orders, schemas.ORDER_ITEMS: items}, order_events)
-    everything = table(spark, schemas.ORDERS, sum(orders, [])), table(spark, schemas.ORDER_ITEMS, sum(items, []))
+    orders = [(chance.randrange(30), 1, chance.choice(days), chance.choice(kinds), at(0)) for _ in range(42)]
+    items = [(chance.randrange(30), 1, 2**31 - 1, chance.choice(prices), at(0)) for _ in range(42)]
+    tables = {schemas.ORDERS: orders, schemas.ORDER_ITEMS: items}
+    deliveries = {schema: [rows[:14], rows[14:28], rows[28:]] for schema, rows in tables.items()}
+    job = feed(DailySalesStream(spark, folder), deliveries, order_events)
+    everything = [table(spark, schema, rows) for schema, rows in tables.items()]
     assert bag(job.daily_sales.read()) == bag(reports.daily_sales(conform.enrich_orders(*everything)))
 
 
@@ -108,16 +111,17 @@ def test_a_triple_keeps_its_earliest_time_even_if_that_arrives_last(spark, folde
 def test_messages_are_held_for_missing_turns_and_released_once(spark, folder, feed):
     big = 2**62 + 1
     arrivals = [
-        [(big, 2, "code", "TERMINATE"), (big, 3, "news", "late"), (2, 0, "news", "a"), (2, 3, "news", "d"), (3, 1, "code", "x")],
+        [(big, 2, "code", "TERMINATE"), (big, 3, "news", "late"), (2, 0, "news", "a"), (2, 3, "news", "d")],
         [(big, 0, "news", None), (2, 0, "news", "a"), (2, 1, "news", "b"), (4, 0, "graph", "g"), (4, 1, "news", "n")],
-        [(big, 1, "news", ""), (2, 2, "news", "c"), (3, -1, "code", "x"), (5, 0, "code", "open")],
+        [(big, 1, "news", ""), (2, 2, "news", "c"), (3, -1, "code", "x"), (3, 1, "code", "x"), (5, 0, "code", "open")],
         [(big, 0, "news", None), (2, 4, "news", "e")],
     ]
-    deliveries = [[(key, turn, app, "bot", text, at(0)) for key, turn, app, text in arrival * 2] for arrival in arrivals]
+    deliveries = [[(key, turn, app, "bot", text, at(0)) for key, turn, app, text in own * 2] for own in arrivals]
     job = feed(ConversationStream(spark, folder), {schemas.MESSAGES: deliveries})
     said = {big: [None, "", "TERMINATE"], 2: "abcd", 5: ["open"]}
     messages = [(key, turn, "message", "bot", text) for key, own in said.items() for turn, text in enumerate(own)]
-    assert bag(job.relayed.read()) == Counter([*messages, (big, 3, "stop", None, "token"), (2, 4, "stop", None, "limit")])
+    stops = [(big, 3, "stop", None, "token"), (2, 4, "stop", None, "limit")]
+    assert bag(job.relayed.read()) == Counter(messages + stops)
 
 
 def test_a_job_with_an_interval_keeps_running(spark, folder):

@@ -43,7 +43,7 @@ def test_invalid_replies_are_quarantined_with_their_reason(spark, folder):
 
 def test_trees_of_any_shape_survive_flattening_and_writing(spark, folder):
     chance = random.Random(6)
-    names = ["", "a", "a b", "a/b", "~", "~1", "0", '"', "\\", "\n", "é", "￮", "\U0001f527", "[x]", " "]
+    names = ["", "a", "a b", "a/b", "~", "~1", "0", '"', "\\", "\n", "é", "\uffee", "\U0001f527", "[x]", "\u2028"]
 
     def grow(levels):
         if not levels or chance.random() < 0.3:
@@ -62,7 +62,8 @@ def test_trees_of_any_shape_survive_flattening_and_writing(spark, folder):
 
 
 def test_the_audit_ignores_case_repeats_and_category_names(spark):
-    rows = [(1, ["A", "b", "b", "root", "", None], '{"root": ["a", "b ", ""]}'), (2, None, '{"r": ["X"]}'), (3, ["a"], "?")]
+    rows = [(1, ["A", "b", "b", "root", "", None], '{"root": ["a", "b ", ""]}'), (2, None, '{"r": ["X"]}')]
+    rows.append((3, ["a"], "not a tree"))
     trees = taxonomy.parse_replies(table(spark, "taxonomy_id bigint, terms array<string>, reply string", rows))
     assert bag(taxonomy.audit_terms(trees)) == Counter(
         [(1, "b", "omitted"), (1, "root", "omitted"), (1, "b ", "invented"), (2, "x", "invented")]
@@ -85,7 +86,8 @@ def test_documents_without_terms_or_with_an_unfaithful_tree_are_rejected(spark,
         return requests.withColumn("reply", F.lit(replies)[F.col("doc_id").cast("int")])
 
     texts = table(spark, TEXTS, list(enumerate(["Red pump"] * 4 + ["pump", None])))
-    assert bag(taxonomies.texts_to_taxonomies(texts, folder, organizer=careless)) == Counter([(0, 1, 0, '{"r":["red pump"]}')])
+    accepted = taxonomies.texts_to_taxonomies(texts, folder, organizer=careless)
+    assert bag(accepted) == Counter([(0, 1, 0, '{"r":["red pump"]}')])
     assert bag(StoredTable(spark, f"{folder}/rejected_documents").read(), "doc_id", "reason") == Counter(
         enumerate(["terms_omitted", "terms_invented", "not_one_root", "no_terms", "no_terms"], start=1)
     )
@@ -93,13 +95,14 @@ def test_documents_without_terms_or_with_an_unfaithful_tree_are_rejected(spark,
 
 def test_ties_in_frequency_go_to_the_term_seen_first(spark):
     texts = table(spark, TEXTS, [(2, "a a. b b. b b"), (1, "z z. y y. a a"), (3, None)])
-    assert bag(terms.top_terms(terms.term_frequencies(texts), 3)) == Counter([(1, "a a", 2), (2, "b b", 2), (3, "z z", 1)])
+    overall = terms.top_terms(terms.term_frequencies(texts), 3)
+    assert bag(overall) == Counter([(1, "a a", 2), (2, "b b", 2), (3, "z z", 1)])
     per_document = terms.top_terms_per_document(texts, 1)
     assert bag(per_document) == Counter([(1, 1, "z z", 1), (2, 1, "b b", 2)])
     assert "Exchange" not in final_plan(per_document)
 
 
 def test_a_term_without_tokens_counts_as_a_document_but_has_no_weights(spark):
-    weights = terms.tfidf_terms(table(spark, "term string", [("a b",), ("red red pump",), ("old pump",), ("old pump",)]))
-    found = {(row.term, row.token): row.weight for row in weights.collect()}
+    phrases = table(spark, "term string", [("a b",), ("red red pump",), ("old pump",), ("old pump",)])
+    found = {(row.term, row.token): row.weight for row in terms.tfidf_terms(phrases).collect()}
     assert len(found) == 4 and found["red red pump", "red"] == pytest.approx(0.9347019636)

@@ -20,7 +20,7 @@ def seed_table(spark, seeds):
 
 def random_edges(vertices=150, count=210):
     chance = random.Random(2)
-    names = [f"v{number}" for number in range(vertices)] + ["", "é", "\U0001f527", "￮"]
+    names = [f"v{number}" for number in range(vertices)] + ["", "é", "\U0001f527", "\uffee"]
     edges = [(chance.choice(names), chance.choice(names)) for _ in range(count)]
     return [*edges, *edges[:9], *((b, a) for a, b in edges[:20]), ("alone", "alone"), ("v1", "v1")]
 

@@ -149,7 +149,8 @@ def test_test_accounts_can_be_a_condition_or_a_table(spark):
 def test_the_largest_amounts_stay_exact(spark, folder):
     items = table(spark, schemas.ORDER_ITEMS, [(1, 5, 2**31 - 1, Decimal("99999999.99"), at(0))] * 3)
     lines = conform.enrich_orders(table(spark, schemas.ORDERS, ORDERS), items)
-    assert Run(Warehouse(spark, folder)).daily_sales(lines).first().total_sales == 3 * (2**31 - 1) * Decimal("99999999.99")
+    daily = Run(Warehouse(spark, folder)).daily_sales(lines)
+    assert daily.first().total_sales == 3 * (2**31 - 1) * Decimal("99999999.99")
 
 
 def test_a_second_product_upsert_changes_no_stored_row(spark, folder):
@@ -166,7 +167,9 @@ def test_a_backfill_goes_on_after_the_last_absorbed_date(spark, folder):
     warehouse = Warehouse(spark, folder)
     backfill_customers(warehouse, customers(spark, *exports[:2]))
     versions = backfill_customers(warehouse, customers(spark, *exports))
-    assert bag(versions, "customer_sk", "email", "is_current") == Counter([(1, "a", False), (2, "b", False), (3, "a", True)])
+    assert bag(versions, "customer_sk", "email", "is_current") == Counter(
+        [(1, "a", False), (2, "b", False), (3, "a", True)]
+    )
     before = files_in(folder)
     backfill_customers(warehouse, customers(spark, *exports))
     assert files_in(folder) == before
