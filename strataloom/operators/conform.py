@@ -9,7 +9,7 @@ from strataloom.functions.dates import ingestion_time, utc_date
 from strataloom.functions.json_text import json_decimal
 from strataloom.functions.retail import line_total, parse_id, standardize_category
 from strataloom.functions.text import comma_field, default_if_empty
-from strataloom.operators.relational import deduplicate, map_columns
+from strataloom.operators.relational import deduplicate, lookup, map_columns
 
 
 def has_invalid_id() -> Column:
@@ -86,7 +86,8 @@ def is_test_account() -> Column:
 def exclude_test_accounts(orders: DataFrame, accounts: Column | DataFrame | None = None) -> DataFrame:
     """Drop the orders of test accounts: those marked so, those meeting a condition, or a table of ``customer_id``."""
     if isinstance(accounts, DataFrame):
-        return orders.join(accounts.select("customer_id"), "customer_id", "left_anti").select(orders.columns)
+        listed = accounts.select("customer_id").distinct()
+        return lookup(orders, listed, "customer_id", "left_anti").select(orders.columns)
     return orders.filter(~(is_test_account() if accounts is None else accounts.eqNullSafe(True)))
 
 

@@ -41,7 +41,7 @@ def assign_surrogate_keys(
 
 def new_members(source: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows of ``source``, one per business key, that the dimension lacks, with fresh keys in business key order."""
-    unseen = source.join(members, dimension.business_key, "left_anti")
+    unseen = source.join(members.select(dimension.business_key).distinct(), dimension.business_key, "left_anti")
     return assign_surrogate_keys(unseen, members, dimension, [dimension.business_key])
 
 

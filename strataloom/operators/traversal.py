@@ -112,7 +112,6 @@ def neighbourhood(edges: DataFrame, seeds: DataFrame, hops: int = 2) -> DataFram
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """``(src, dst, hops)`` for every two different vertices that a directed path joins."""
-    edges = materialize(edges.select("src", "dst").distinct())
     return reach(edges, edges.selectExpr("src AS seed")).filter("hops > 0").toDF("src", "dst", "hops")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from strataloom.functions.text import is_blank
 from strataloom.operators.lineage import lineage_steps, manifests_without_steps
+from strataloom.operators.relational import lookup
 from strataloom.runtime import materialize, materialize_counted
 from strataloom.sources import schemas
 from strataloom.sources.files import SOURCE_FILE, UNREADABLE, Reader, read_json_documents, read_text_files
@@ -57,7 +58,8 @@ def load_new_files(
     if seen.get["rejects"]:
         rejects = records.filter(F.col(UNREADABLE).isNotNull())
         if quarantine.exists():
-            rejects = rejects.join(quarantine.read(), SOURCE_FILE, "left_anti").select(records.columns)
+            reported = quarantine.read().select(SOURCE_FILE).distinct()
+            rejects = lookup(rejects, reported, SOURCE_FILE, "left_anti").select(records.columns)
         quarantine.append(rejects)
     table.publish(staged)
     return table.read()

@@ -132,7 +132,7 @@ def subgraph_by_edge_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex within two hops, in either direction, of the hub firm and of each country."""
     documents = _documents(spark, data_dir)
-    edges = materialize(triples.stated_triples(documents).selectExpr("subject AS src", "object AS dst").distinct())
+    edges = triples.stated_triples(documents).selectExpr("subject AS src", "object AS dst")
     hub = traversal.endpoints(edges).filter(F.col("node") == NAMESPACE + SEED_ENTITY)
     seeds = hub.union(_typed(documents, SEED_TYPE)).toDF("seed")
     return traversal.neighbourhood(edges, seeds).withColumnRenamed("node", "vertex_id")
