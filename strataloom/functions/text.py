@@ -39,7 +39,7 @@ def comma_field(text: Column, position: int) -> Column:
 
 def comma_list(text: Column) -> Column:
     """The distinct non-empty comma-separated fields without outer spaces; null text has none."""
-    fields = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda field: F.trim(field))
+    fields = F.split(F.trim(F.coalesce(text, F.lit(""))), " *+, *+")
     return F.array_distinct(F.array_remove(fields, ""))
 
 

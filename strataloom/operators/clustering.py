@@ -7,7 +7,7 @@ the blocks that hold it. Figures per centre are arrays with one *cell* for each
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,6 +21,7 @@ from strataloom.operators.terms import tfidf_terms
 from strataloom.runtime import materialize, materialize_counted, materialize_measured
 
 _ENTRIES_PER_BLOCK = 200_000
+_PACKED_BLOCK = "block bigint, entries binary"
 _SUMS = "block bigint, token string, sums binary"
 
 # Weights and centres are multiples of one over this. Their sums and products are then exact in a double, so the
@@ -58,15 +59,25 @@ class _Centres:
         return (self.sizes * self.lengths).sum(axis=1) / self.sizes.sum(axis=1)
 
 
+def _pack_block(entries: pa.Table) -> pa.Table:
+    """A block's rows ``(term, token, weight)`` as one value, which iterations move without sorting or decoding it."""
+    terms, tokens, weights = (entries[name].combine_chunks() for name in ("term", "token", "weight"))
+    batch = pa.record_batch({"term": terms.dictionary_encode(), "token": tokens.dictionary_encode(), "weight": weights})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return pa.table({"block": entries["block"][:1], "entries": [sink.getvalue().to_pybytes()]})
+
+
 class _Block:
-    """The entries ``(term, token, weight)`` of one block as a sparse matrix; ``shape`` is starts by clusters."""
+    """A packed block as a sparse matrix of terms by tokens; ``shape`` is starts by clusters."""
 
-    def __init__(self, entries: pa.Table, shape: tuple[int, int]):
-        terms, tokens = (entries[name].combine_chunks().dictionary_encode() for name in ("term", "token"))
+    def __init__(self, packed: pa.Table, shape: tuple[int, int]):
+        terms, tokens, weights = pa.ipc.open_stream(packed["entries"][0].as_py()).read_next_batch().columns
         self.terms, self._rows = terms.dictionary, terms.indices.to_numpy()
         self._tokens, self._columns = tokens.dictionary, tokens.indices.to_numpy()
-        self._weights = entries["weight"].to_numpy()
-        self._number = entries["block"][0]
+        self._weights = weights.to_numpy()
+        self._number = packed["block"][0]
         self._starts, self._clusters = shape
 
     def picked(self, picks: Mapping[tuple[int, int], str]) -> np.ndarray:
@@ -84,13 +95,13 @@ class _Block:
         means = _matrix(totals["sums"], sizes.size) / np.maximum(sizes.ravel(), 1)
         centres = np.zeros((len(self._tokens), sizes.size))
         centres[pc.index_in(totals["token"], self._tokens).to_numpy()] = np.rint(means * _GRID) / _GRID
-        dots = _sum_rows(self._weights[:, None] * centres[self._columns], self._rows)
+        dots = _sum_by(self._rows, (self._weights * centre[self._columns] for centre in centres.T))
         return (lengths - 2 * dots.reshape(-1, self._starts, self._clusters)).argmin(axis=2)
 
     def sums(self, assigned: np.ndarray) -> pa.Table:
         """Per token, the summed weights of the terms that are ``assigned`` to each cell."""
         membership = (assigned[:, :, None] == np.arange(self._clusters)).reshape(len(assigned), -1)
-        sums = _sum_rows(self._weights[:, None] * membership[self._rows], self._columns)
+        sums = _sum_by(self._columns, (self._weights * is_member[self._rows] for is_member in membership.T))
         return pa.table({"block": pa.repeat(self._number, len(sums)), "token": self._tokens, "sums": _packed(sums)})
 
 
@@ -119,7 +130,8 @@ def _partition(entries: DataFrame, blocks: int, settings: KMeans) -> DataFrame:
     """``(term, cluster)`` of the cheapest start in which no cluster ran empty."""
     picks = _random_picks(entries, settings)
     shape = settings.starts, len(picks) // settings.starts
-    by_block = entries.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks))).groupBy("block")
+    hashed = entries.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)))
+    by_block = materialize(hashed.groupBy("block").applyInArrow(_pack_block, _PACKED_BLOCK)).groupBy("block")
 
     def sums_of_picks(rows: pa.Table) -> pa.Table:
         block = _Block(rows, shape)
@@ -158,19 +170,22 @@ def _random_picks(entries: DataFrame, settings: KMeans) -> Mapping[tuple[int, in
     """A term for each ``(start, cluster)``, those of one start having different vectors."""
     fingerprints = entries.groupBy("term").agg(F.bit_xor(F.xxhash64("token", "weight")).alias("vector"))
     vectors = fingerprints.groupBy("vector").agg(F.min("term").alias("term"))
-    draws = vectors.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(settings.starts - 1))))
-    lottery = F.xxhash64(F.lit(settings.seed), "start", "vector")
-    picks = first_rows(draws, ["start"], [lottery, "vector"], settings.clusters, "place")
+    per_start = vectors.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(settings.starts - 1))))
+    draws = per_start.withColumn("lot", F.xxhash64(F.lit(settings.seed), "start", "vector"))
+    picks = first_rows(draws, ["start"], ["lot", "vector"], settings.clusters, "place")
     return {(pick.start, pick.place - 1): pick.term for pick in picks.collect()}
 
 
 def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1) -> _Centres:
-    """Replace each block's sums by the token's totals over all blocks, and measure the means on the way."""
+    """Replace each block's sums by the token's totals over all blocks, and measure the means on the way.
+
+    Only two numbers per cell and bucket are collected.
+    """
     cells = math.prod(shape)
 
     def add_bucket(rows: pa.Table) -> pa.Table:
         tokens = rows["token"].combine_chunks().dictionary_encode()
-        totals = _sum_rows(_matrix(rows["sums"], cells), tokens.indices.to_numpy())
+        totals = _sum_by(tokens.indices.to_numpy(), _matrix(rows["sums"], cells).T)
         is_counter = pc.equal(tokens.dictionary, _COUNTER).to_numpy(zero_copy_only=False)
         figures = [*totals[is_counter].sum(axis=0), *(totals[~is_counter] ** 2).sum(axis=0)]
         reported_once = pa.concat_arrays([pa.array([figures]), pa.nulls(len(rows) - 1, pa.list_(pa.float64()))])
@@ -179,17 +194,15 @@ def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1
 
     by_token = sums.groupBy(F.pmod(F.xxhash64("token"), F.lit(buckets)))
     added = by_token.applyInArrow(add_bucket, f"{_SUMS}, figures array<double>")
-    over_buckets = F.expr(f"array({', '.join(f'sum(figures[{index}])' for index in range(2 * cells))})")
-    totals, figures = materialize_measured(added, over_buckets, step)
-    sizes, squares = np.reshape(figures, (2, *shape))
+    totals, per_bucket = materialize_measured(added, F.collect_list("figures"), step)
+    sizes, squares = np.sum(per_bucket, axis=0).reshape(2, *shape)
     # Squares are too large to be exact, so the digits that depend on the order of addition are dropped.
     return _Centres(totals.drop("figures"), sizes, np.around(squares / np.maximum(sizes, 1) ** 2, 10))
 
 
-def _sum_rows(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """The sums of the rows of ``values`` that belong to group 0, 1, 2 and so on."""
-    width = values.shape[1]
-    return np.bincount((groups[:, None] * width + np.arange(width)).ravel(), values.ravel()).reshape(-1, width)
+def _sum_by(groups: np.ndarray, columns: Iterable[np.ndarray]) -> np.ndarray:
+    """A matrix with each column's sums over the elements of group 0, 1, 2 and so on."""
+    return np.column_stack([np.bincount(groups, column) for column in columns])
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:

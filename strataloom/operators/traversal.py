@@ -83,9 +83,10 @@ def breadth_first(start: DataFrame, moves: Moves, max_hops: int | None = None) -
     for step in itertools.count(1):
         layers = [known]
         while len(layers) <= _MOVES_PER_CHECKPOINT and (max_hops is None or depth < max_hops):
-            # The filter that the next join would add is stated here, so that a layer's two uses share one shuffle.
-            found = moves.follow(layers[-1].filter(f"hops = {depth}")).filter("node IS NOT NULL")
-            layers.append(found.groupBy("seed", "node").agg(least_hops))
+            # Tying the node to its hops keeps the next join from pushing filters into the layer, whose two uses would
+            # then no longer share one shuffle.
+            frontier = layers[-1].selectExpr("seed", f"if(hops = {depth}, node, NULL) AS node", "hops")
+            layers.append(moves.follow(frontier.filter("node IS NOT NULL")).groupBy("seed", "node").agg(least_hops))
             depth += moves.stride
         known = union_all(layers).groupBy("seed", "node").agg(least_hops)
         if max_hops is not None and depth >= max_hops:

@@ -201,13 +201,13 @@ def load_warehouse(
     if missing := SOURCES.keys() - source_folders.keys():
         raise ValueError(f"No landing folder for {', '.join(sorted(missing))}.")
     journal = Folder(spark, f"{warehouse_folder}/runs")
-    unfinished = sorted(set(journal.children_holding("started")) - set(journal.children_holding("finished")))
+    unfinished = sorted(set(journal.children("started")) - set(journal.children("finished")))
     warehouse = Warehouse(spark, warehouse_folder, audit)
     run = Run(warehouse, datetime.strptime(unfinished[0], _RUN_LABEL) if unfinished else run_time)
-    if journal.exists(f"{run.label}/finished"):
+    if journal.exists(f"finished/{run.label}"):
         return warehouse
     if not unfinished:
-        journal.write_text(f"{run.label}/started")
+        journal.write_text(f"started/{run.label}")
 
     def bronze(name: str) -> DataFrame:
         return warehouse.ingest(name, source_folders[name], run.label)
@@ -227,7 +227,7 @@ def load_warehouse(
         run.daily_sales(lines)
 
     side_by_side(spark, sales, lambda: run.user_sessions(bronze("stg_web_clickstream")))
-    journal.write_text(f"{run.label}/finished")
+    journal.write_text(f"finished/{run.label}")
     return warehouse
 
 

@@ -8,6 +8,12 @@ TABLE_SIZES = "\nUNION ALL\n".join(
     for name in TABLES
 )
 
+NULL_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {name}) "
+    "ON COLUMNS(*) INTO NAME column_name VALUE null_count)"
+    for name in TABLES
+)
+
 FIRST_CUSTOMERS = "SELECT * FROM customer ORDER BY c_custkey LIMIT 5"
 
 CATEGORY_SALES_BY_MONTH = """

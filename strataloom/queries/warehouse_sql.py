@@ -38,6 +38,10 @@ QUALIFY row_number() OVER (
     ORDER BY exported_at DESC, product_name NULLS LAST, standardize_cat, unit_price NULLS LAST) = 1
 """
 
+KNOWN_PRODUCT_CATEGORIES = f"""
+SELECT product_id, nullif(nullif(category, ''), 'Uncategorized') AS known_category FROM ({LATEST_PRODUCTS})
+"""
+
 _LANDED_LINES = """
 SELECT order_id, customer_id, product_id, CAST(make_timestamp(epoch_us(order_date)) AS DATE) AS order_date,
        quantity, unit_price, CAST(CAST(unit_price AS DECIMAL(21, 2)) * quantity AS DECIMAL(21, 2))
@@ -64,6 +68,18 @@ SELECT cookie_id || '-' || session_seq_id AS unique_session_id, cookie_id,
 FROM ({SESSIONIZED_VIEWS}) GROUP BY cookie_id, session_seq_id
 """
 
+EXACT_ROLLING_VISITORS = f"""
+WITH views AS (SELECT *, CAST(timestamp_utc AS DATE) AS day FROM ({SESSIONIZED_VIEWS}))
+SELECT day, count(*), count(DISTINCT cookie_id), count(DISTINCT page_url),
+       (SELECT count(DISTINCT cookie_id) FROM views w WHERE w.day BETWEEN v.day - 6 AND v.day)
+FROM views v GROUP BY day ORDER BY day
+"""
+
+DAILY_SESSION_DURATIONS = f"""
+SELECT CAST(session_start_utc AS DATE) AS day, list_sort(list(session_duration_sec)) AS durations
+FROM ({SESSIONS}) GROUP BY day
+"""
+
 DAILY_SALES_BY_DELIVERY = f"""
 SELECT order_date, 'USA' AS country_code_simulated, count(DISTINCT order_id) AS total_orders,
        sum(gross_sales_line_total) AS total_sales, count(*) AS fact_rows,
@@ -235,6 +251,13 @@ BROKEN_RULE_COUNTS = "\nUNION ALL\n".join(
     for (table, rule), is_bad in _RULES.items()
 )
 
+EXACT_COLUMN_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{table}', name, counts[1], counts[2], counts[3] FROM (UNPIVOT ("
+    f"SELECT [count(*), count(*) - count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM {table}) "
+    "ON COLUMNS(*) INTO NAME name VALUE counts)"
+    for table in dict.fromkeys(table for table, _ in _RULES)
+)
+
 KEYED_INSERT_ATTEMPTS = """
 WITH counts AS (
     SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS total, count(*) FILTER (n > 1) AS repeated,

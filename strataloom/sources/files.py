@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from strataloom.operators.relational import union_all
-from strataloom.sources.filesystem import require_folder, task_filesystem
+from strataloom.sources.filesystem import Folder, require_folder, task_filesystem
 
 Reader = Callable[[SparkSession, Sequence[str], str], DataFrame]
 
@@ -158,4 +158,4 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
                 empty = [root + entry.path.removeprefix(location) for entry in entries if entry.size == 0]
                 yield pa.record_batch({SOURCE_FILE: pa.array(empty, pa.string())})
 
-    return path_table(spark, [folder.rstrip("/")]).mapInArrow(find, f"{SOURCE_FILE} string")
+    return path_table(spark, [Folder(spark, folder).uri()]).mapInArrow(find, f"{SOURCE_FILE} string")

@@ -11,24 +11,31 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._filesystem = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full name, with the file system that a bare or relative path stands for."""
+        return self._filesystem.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the named file, or the folder itself, exists."""
         return self._filesystem.exists(self._at(name))
 
-    def children(self) -> list[str]:
-        """The sorted names directly inside the folder."""
-        return sorted(status.getPath().getName() for status in self._filesystem.globStatus(self._at("*")) or ())
-
-    def children_holding(self, name: str) -> list[str]:
-        """The sorted names of the subfolders that hold the named file."""
-        matches = self._filesystem.globStatus(self._at(f"*/{name}")) or ()
-        return sorted(status.getPath().getParent().getName() for status in matches)
+    def children(self, subfolder: str = "") -> list[str]:
+        """The sorted names directly inside a subfolder or the folder itself; none if it does not exist."""
+        statuses = self._filesystem.listStatus(self._at(subfolder)) if self.exists(subfolder) else ()
+        if not statuses:
+            return []
+        # Fetched as one string, because a call into the JVM per entry would slow a stream down as its table grows.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = paths[0].getParent().toString()
+        return sorted(f",{listing}".split(f",{parent}/")[1:])
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a file; an existing one is never replaced."""

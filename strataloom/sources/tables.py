@@ -1,8 +1,8 @@
 """Output tables that can be rewritten, appended to and retried safely on plain file storage.
 
 Every write goes to a subfolder of its own, named ``commit=<number>-<mode>-<label>``, and counts only once an empty
-marker file has been put there. Readers therefore never see half a write, and a job may read the table that it is
-replacing. A label is accepted once per table, which turns a repeated step or a replayed micro-batch into a no-op.
+file of that name is in ``_published``. Readers therefore never see half a write, and a job may read the table that it
+is replacing. A label is accepted once per table, which turns a repeated step or a replayed micro-batch into a no-op.
 A table has one writer at a time. Nothing is ever deleted here; see :meth:`StoredTable.expired_folders`.
 """
 
@@ -26,7 +26,7 @@ APPEND = "append"
 REPLACE = "replace"
 
 _COMMIT = "commit"
-_MARKER = "_PUBLISHED"
+_MARKERS = "_published"
 _DETAILS = "_details.json"
 
 
@@ -66,7 +66,7 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The published writes, oldest first."""
-        return [Commit.of_folder(name) for name in self._folder.children_holding(_MARKER)]
+        return [Commit.of_folder(name) for name in self._folder.children(_MARKERS)]
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been published."""
@@ -133,7 +133,7 @@ class StoredTable:
         """Show a staged write to readers, all at once."""
         if self._audit is not None:
             self._audit(self._scan([commit]).drop(_COMMIT))
-        self._folder.write_text(f"{commit.folder}/{_MARKER}")
+        self._folder.write_text(f"{_MARKERS}/{commit.folder}")
 
     def _attempts(self) -> list[Commit]:
         return [Commit.of_folder(name) for name in self._folder.children() if name.startswith(f"{_COMMIT}=")]

@@ -14,6 +14,14 @@ settings.register_profile(
 settings.load_profile("spark")
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
 
+# These only cut the fixed costs per task and query, which are all that tables of a few rows cause.
+FEW_ROWS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "3",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,7 +35,7 @@ def spark(tmp_path_factory):
             "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.buffer.pageSize": "1m",
+            **FEW_ROWS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

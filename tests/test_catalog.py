@@ -8,6 +8,7 @@ import pytest
 from strataloom.operators import catalog
 from strataloom.plans import questions
 from strataloom.queries import database as queries
+from strataloom.queries.database_sql import NULL_COUNTS
 from tests.support import assert_matches_sql, bag, table
 
 
@@ -38,13 +39,8 @@ def test_all_columns_show_the_same_sample_rows(database):
 
 
 def test_the_description_covers_every_column_of_the_database(spark, data_dir):
-    expected = " UNION ALL ".join(
-        f"SELECT '{name}' AS table_name, * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {name}) "
-        "ON COLUMNS(*) INTO NAME column_name VALUE null_count)"
-        for name in queries.TABLES
-    )
     described = queries.describe_tables(spark, data_dir)
-    assert_matches_sql(described.select("table_name", "column_name", "null_count"), expected, data_dir)
+    assert_matches_sql(described.select("table_name", "column_name", "null_count"), NULL_COUNTS, data_dir)
 
 
 @pytest.mark.parametrize(

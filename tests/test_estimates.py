@@ -26,23 +26,13 @@ def test_rolling_visitors_span_calendar_days_and_count_empty_strings(spark):
 
 
 def test_visitor_estimates_are_close(spark, data_dir):
-    exact = f"""
-        WITH views AS (SELECT *, CAST(timestamp_utc AS DATE) AS day FROM ({warehouse_sql.SESSIONIZED_VIEWS}))
-        SELECT day, count(*), count(DISTINCT cookie_id), count(DISTINCT page_url),
-               (SELECT count(DISTINCT cookie_id) FROM views w WHERE w.day BETWEEN v.day - 6 AND v.day)
-        FROM views v GROUP BY day ORDER BY day
-    """
-    expected = sql_rows(exact, data_dir)
+    expected = sql_rows(warehouse_sql.EXACT_ROLLING_VISITORS, data_dir)
     found = sorted(bag(warehouse.approx_rolling_visitors(spark, data_dir)))
     assert found == [(*row[:2], *map(close_to, row[2:])) for row in expected]
 
 
 def test_quantiles_are_durations_of_nearly_the_right_rank(spark, data_dir):
-    exact = f"""
-        SELECT CAST(session_start_utc AS DATE) AS day, list_sort(list(session_duration_sec)) AS durations
-        FROM ({warehouse_sql.SESSIONS}) GROUP BY day
-    """
-    days = dict(sql_rows(exact, data_dir))
+    days = dict(sql_rows(warehouse_sql.DAILY_SESSION_DURATIONS, data_dir))
     rows = warehouse.approx_session_quantiles(spark, data_dir).collect()
     assert {row.start_date: row.sessions for row in rows} == {day: len(durations) for day, durations in days.items()}
     for day, count, *quantiles in rows:
@@ -52,13 +42,9 @@ def test_quantiles_are_durations_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_the_column_profile_is_exact_in_nulls_and_close_in_distinct_values(spark, data_dir):
-    rows = warehouse.approx_column_profile(spark, data_dir).collect()
-    exact = " UNION ALL ".join(
-        f"SELECT {index} AS place, count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {name}"
-        for index, (name, column, *_) in enumerate(rows)
-    )
-    expected = sql_rows(f"{exact} ORDER BY place", data_dir)
-    assert len(rows) == 24 and [row[2:] for row in rows] == [(*row[1:3], close_to(row[3])) for row in expected]
+    expected = sorted(sql_rows(warehouse_sql.EXACT_COLUMN_PROFILE, data_dir))
+    found = sorted(bag(warehouse.approx_column_profile(spark, data_dir)))
+    assert found == [(*row[:4], close_to(row[4])) for row in expected]
 
 
 def assert_frequent_terms(estimated, counts):

@@ -82,17 +82,11 @@ def test_a_prediction_never_uses_the_examples_own_label(spark):
     assert predictions([(0, "aa", "x"), (1, None, None)]) == {0: "x", 1: "x"}
 
 
-KNOWN_PRODUCT_CATEGORIES = f"""
-SELECT product_id, nullif(nullif(category, ''), 'Uncategorized') AS known_category
-FROM ({warehouse_sql.LATEST_PRODUCTS})
-"""
-
-
 @pytest.mark.parametrize(
     ("query", "known"),
     [
         (taxonomy.place_terms_in_taxonomy, taxonomy_sql.KNOWN_TOP_CATEGORIES),
-        (warehouse.predict_product_categories, KNOWN_PRODUCT_CATEGORIES),
+        (warehouse.predict_product_categories, warehouse_sql.KNOWN_PRODUCT_CATEGORIES),
     ],
     ids=["terms", "products"],
 )

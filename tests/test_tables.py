@@ -38,14 +38,14 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(sp
     assert stored.expired_folders() == old_folders
 
 
-def test_rows_and_notes_outlive_the_expired_folders(spark, folder):
+def test_rows_notes_and_labels_outlive_the_expired_folders(spark, folder):
     stored = StoredTable(spark, folder)
     for number in range(2):
-        stored.append(pairs(spark, (number, "a")), notes={"seen": [number]})
+        stored.append(pairs(spark, (number, "a")), f"step-{number}", {"seen": [number]})
     stored.compact()
     for expired in stored.expired_folders():
         shutil.rmtree(expired)
-    assert len(stored.commits()) == 1 and stored.read().count() == 2 and stored.notes("seen") == [0, 1]
+    assert stored.has("step-0") and stored.read().count() == 2 and stored.notes("seen") == [0, 1]
 
 
 def test_an_audit_can_refuse_a_write(spark, folder):
