@@ -1,4 +1,6 @@
+import os
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -21,6 +23,7 @@ FEW_ROWS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +50,15 @@ def data_dir():
     return small_tables()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """A future result for the ``query`` of each of the module's selected tests; four queries run at a time."""
+    tests = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, data_dir) for query in (test.callspec.params["query"] for test in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
