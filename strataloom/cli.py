@@ -5,9 +5,10 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from strataloom.operators.catalog import run_readonly_sql
+from strataloom.operators.catalog import RefusedStatementError, run_readonly_sql
 from strataloom.operators.lineage import column_lineage, table_lineage
 from strataloom.plans.ingest import ingest_manifests, ingest_text_folder
 from strataloom.plans.knowledge_graph import texts_to_graph
@@ -16,6 +17,7 @@ from strataloom.plans.warehouse import SOURCES, load_warehouse
 from strataloom.queries import chats, database, graph, lineage, taxonomy, warehouse
 from strataloom.session import build_session
 from strataloom.sources.datasets import read_tables
+from strataloom.sources.files import SchemaMismatchError
 from strataloom.sources.tables import StoredTable, write_tables
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -103,8 +105,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:28}{query.__doc__}")
         return
-    result = options.job(build_session(settings=dict(options.conf)), options)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show, truncate=80)
+    try:
+        result = options.job(build_session(settings=dict(options.conf)), options)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.show, truncate=80)
+    except (AnalysisException, FileNotFoundError, RefusedStatementError, SchemaMismatchError) as error:
+        raise SystemExit(f"strataloom: {error}") from error

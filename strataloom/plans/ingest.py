@@ -13,7 +13,7 @@ from strataloom.operators.relational import lookup
 from strataloom.runtime import materialize, materialize_counted
 from strataloom.sources import schemas
 from strataloom.sources.files import SOURCE_FILE, UNREADABLE, Reader, read_json_documents, read_text_files
-from strataloom.sources.filesystem import list_files
+from strataloom.sources.filesystem import Folder, list_files
 from strataloom.sources.jdbc import Connection, read_jdbc
 from strataloom.sources.sqlite import read_sqlite
 from strataloom.sources.tables import APPEND, StoredTable, write_table, write_tables
@@ -68,13 +68,14 @@ def load_new_files(
 def ingest_text_folder(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
     """Store each file as a row of ``documents``, and list blank and non-UTF-8 files in ``rejected_files``.
 
-    A file named by a number, such as ``17.txt``, has that ``doc_id``; any other gets a hash of its path.
+    A file such as ``17.txt`` directly in the folder has that ``doc_id``; any other gets a hash of its relative path.
     """
-    number = F.regexp_extract(SOURCE_FILE, r"/(-?[0-9]+)(?:\.[^./]*)?\z", 1).try_cast("bigint")
+    name = F.substr(SOURCE_FILE, F.lit(len(Folder(spark, folder).uri()) + 2))
+    number = F.regexp_extract(name, r"\A(0|-?[1-9][0-9]*)\.txt\z", 1).try_cast("bigint")
     reason = F.when(F.col("text").isNull(), "not_utf8").when(is_blank(F.col("text")), "blank")
     files = materialize(read_text_files(spark, folder).withColumn("reason", reason).hint("rebalance"))
     documents = files.filter("reason IS NULL").select(
-        F.coalesce(number, F.xxhash64(SOURCE_FILE)).alias("doc_id"),
+        F.coalesce(number, F.xxhash64(name)).alias("doc_id"),
         "text",
         F.length("text").cast("bigint").alias("char_count"),
         SOURCE_FILE,

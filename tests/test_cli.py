@@ -29,6 +29,11 @@ def test_a_result_can_be_saved_or_shown(spark, run, data_dir, tmp_path):
     assert "25|" in run("sql", "SELECT count(*) FROM nation", data_dir, "nation")
 
 
+def test_a_mistake_ends_with_one_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("build-graph", tmp_path / "missing", tmp_path / "out")
+
+
 @pytest.mark.parametrize(
     ("command", "content", "expected"),
     [

@@ -101,11 +101,13 @@ def test_parquet_files_that_do_not_fit_are_refused(spark, folder, landing, load,
 def test_text_files_are_read_whole_and_blank_ones_listed(spark, folder, landing):
     text = "\ufeff e\u0301\r\n\rend \n"
     (landing / "deep").mkdir()
-    contents = {"-7.txt": text.encode(), "deep/2.txt": b"", "3.txt": "\xa0\n".encode(), "4.txt": b"\xff", "notes": b"n"}
+    contents = {"-7.txt": text.encode(), "deep/2.txt": b"", "3.txt": "\xa0\n".encode(), "4.txt": b"\xff"}
+    contents |= dict.fromkeys(["deep/-7.txt", "-07.txt", "-7.md"], b"a namesake")
     for name, content in contents.items():
         (landing / name).write_bytes(content)
     documents = ingest.ingest_text_folder(spark, str(landing), folder)
-    assert documents.count() == 2 and bag(documents, "doc_id", "text", "char_count")[-7, text, len(text)] == 1
+    assert len(bag(documents, "doc_id")) == 4
+    assert bag(documents, "doc_id", "text", "char_count")[-7, text, len(text)] == 1
     rejected = StoredTable(spark, f"{folder}/rejected_files").read()
     reasons = sorted((Path(path).name, reason) for path, reason in rejected.collect())
     assert reasons == [("2.txt", "blank"), ("3.txt", "blank"), ("4.txt", "not_utf8")]
