@@ -7,7 +7,7 @@ from strataloom.functions.rdf import NAMESPACE, RDF_TYPE
 from strataloom.models import offline
 from strataloom.models.adapters import model_extractor
 from strataloom.models.calls import ModelStep
-from strataloom.operators import components, estimates, extraction, graph, traversal, triples
+from strataloom.operators import components, estimates, extraction, graph, paths, traversal, triples
 from strataloom.plans import knowledge_graph
 from strataloom.runtime import materialize, scratch_folder, side_by_side
 from strataloom.sources.datasets import read_table, spread
@@ -157,7 +157,7 @@ def entity_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_path_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the people employed by firms located in places that are part of it."""
-    return graph.count_along_path(_links(spark, data_dir), EMPLOYMENT_PATH).withColumnRenamed("goal", "region_name")
+    return paths.count_along_path(_links(spark, data_dir), EMPLOYMENT_PATH).withColumnRenamed("goal", "region_name")
 
 
 def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:

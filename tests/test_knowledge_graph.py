@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strataloom.functions.rdf import NAMESPACE as EX
 from strataloom.functions.rdf import RDF_TYPE, RDFS_LABEL
 from strataloom.operators import extraction, graph, triples
+from strataloom.operators.paths import count_along_path
 from strataloom.plans import knowledge_graph
 from strataloom.queries import graph as queries
 from strataloom.queries import graph_sql
@@ -167,4 +168,12 @@ def test_path_counts_agree_with_listing_every_path(spark):
         for goal in {path[3] for path in paths}
     ]
     rows = table(spark, "src string, type string, dst string", links)
-    assert bag(graph.count_along_path(rows, [("x", "A"), ("y", "B"), ("z", "C")])) == Counter(expected)
+    assert bag(count_along_path(rows, [("x", "A"), ("y", "B"), ("z", "C")])) == Counter(expected)
+
+
+def test_a_hub_in_the_middle_of_billions_of_paths_is_counted_without_listing_them(spark):
+    count = 50_000
+    pattern = "'p' || id, 'A', 'e' || id, 'e' || id, 'B', 'hub', 'hub', 'C', 'g' || id"
+    links = spark.range(count).selectExpr(f"stack(3, {pattern}) AS (src, type, dst)")
+    counted = count_along_path(links, [("x", "A"), ("y", "B"), ("z", "C")])
+    assert bag(counted.drop("goal")) == Counter({(count, count, 1): count})
