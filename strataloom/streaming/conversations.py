@@ -13,8 +13,7 @@ from strataloom.operators.chats import STOP_RULES, StopRule
 from strataloom.sources.tables import StoredTable
 from strataloom.streaming.base import StreamJob
 
-_MESSAGE = ["turn", "app", "speaker", "content"]
-_RELAYED = {"conv_id": "bigint", "seq": "bigint", "kind": "string", "speaker": "string", "content": "string"}
+_RELEASED = "array<struct<conv_id: bigint, seq: bigint, kind: string, speaker: string, content: string>>"
 _STATE = "next_turn int, app string, held string"
 _ENDED = -1
 
@@ -34,18 +33,13 @@ class ConversationStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Turns that no rule can reach and copies within a block of rows go before the shuffle, so no chat is hot.
         highest_turn = max(rule.limit for rule in self._rules.values()) - 1
-        messages = stream.select("conv_id", *_MESSAGE).filter(F.col("turn").between(0, highest_turn))
-        return (
-            messages.mapInPandas(_drop_copies, messages.schema)
-            .groupBy("conv_id")
-            .applyInPandasWithState(
-                functools.partial(_relay, self._rules),
-                ", ".join(f"{name} {data_type}" for name, data_type in _RELAYED.items()),
-                _STATE,
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
-        )
+        reachable = stream.filter(F.col("turn").between(0, highest_turn))
+        # Passing a chat to Python costs per column far more than per byte, so messages go and return as JSON.
+        messages = reachable.selectExpr("conv_id", "to_json(struct(turn, app, speaker, content)) AS message")
+        chats = messages.mapInPandas(_drop_copies, messages.schema).groupBy("conv_id")
+        relay = functools.partial(_relay, self._rules)
+        replies = chats.applyInPandasWithState(relay, "released string", _STATE, "append", GroupStateTimeout.NoTimeout)
+        return replies.select(F.inline(F.from_json("released", _RELEASED)))
 
     def store(self, batch: DataFrame, label: str) -> None:
         if self.relayed.has(label):
@@ -57,32 +51,32 @@ class ConversationStream(StreamJob):
 
 def _drop_copies(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for block in blocks:
-        yield block.drop_duplicates(["conv_id", "turn"])
+        yield block.drop_duplicates()
 
 
 def _relay(
     rules: Mapping[str, StopRule], key: tuple[int], blocks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     next_turn, app, held_json = state.get if state.exists else (0, None, "[]")
-    arrivals = [row for block in blocks for row in zip(*(block[name].tolist() for name in _MESSAGE), strict=True)]
+    arrivals = [json.loads(message) for block in blocks for message in block["message"]]
     if next_turn == _ENDED:
         return
-    held = {row[0]: row for row in json.loads(held_json) + arrivals if row[0] >= next_turn}
+    held = {message["turn"]: message for message in json.loads(held_json) + arrivals if message["turn"] >= next_turn}
+    if 0 in held:
+        app = held[0]["app"]
+        next_turn = 0 if app in rules else _ENDED
 
     released = []
     while next_turn in held:
-        turn, message_app, speaker, content = held.pop(next_turn)
-        app = message_app if turn == 0 else app
-        if app not in rules:
-            next_turn = _ENDED
-            break
-        released.append((key[0], turn, "message", speaker, content))
-        next_turn = turn + 1
-        has_token = content is not None and rules[app].token in content
+        message = held.pop(next_turn)
+        released.append({**message, "conv_id": key[0], "seq": next_turn, "kind": "message"})
+        next_turn += 1
+        has_token = rules[app].token in message.get("content", "")
         if has_token or next_turn >= rules[app].limit:
-            released.append((key[0], next_turn, "stop", None, "token" if has_token else "limit"))
+            reason = "token" if has_token else "limit"
+            released.append({"conv_id": key[0], "seq": next_turn, "kind": "stop", "content": reason})
             next_turn = _ENDED
 
     state.update((next_turn, app, json.dumps([] if next_turn == _ENDED else list(held.values()))))
     if released:
-        yield pd.DataFrame(released, columns=list(_RELAYED))
+        yield pd.DataFrame({"released": [json.dumps(released, default=int)]})

@@ -1,9 +1,10 @@
 """Clustering, classification and sketches, which are held to properties instead of fixed rows."""
 
+import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 import regex
 
@@ -19,16 +20,21 @@ def term_table(spark, terms):
 
 def share_nearest_to_own_mean(rows):
     counts = [Counter(regex.findall(r"[\pL\pN_]{2,}", row.term)) for row in rows]
-    columns = {token: index for index, token in enumerate({token for count in counts for token in count})}
-    vectors = np.zeros((len(rows), len(columns)), dtype=np.float32)
-    for vector, count in zip(vectors, counts, strict=True):
-        vector[[columns[token] for token in count]] = list(count.values())
-    vectors *= np.log((1 + len(rows)) / (1 + (vectors > 0).sum(axis=0))) + 1
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    labels = np.array([row.cluster_id for row in rows])
-    means = np.array([vectors[labels == label].mean(axis=0) for label in range(labels.max() + 1)])
-    distances = (means**2).sum(axis=1) - 2 * vectors @ means.T
-    return np.mean(distances[np.arange(len(rows)), labels] <= distances.min(axis=1) + 1e-5)
+    holders, sizes = Counter(token for count in counts for token in count), Counter(row.cluster_id for row in rows)
+    vectors, means = [], defaultdict(Counter)
+    for row, count in zip(rows, counts, strict=True):
+        raw = {token: tf * (math.log((1 + len(rows)) / (1 + holders[token])) + 1) for token, tf in count.items()}
+        vectors.append({token: weight / math.hypot(*raw.values()) for token, weight in raw.items()})
+        means[row.cluster_id].update({token: weight / sizes[row.cluster_id] for token, weight in vectors[-1].items()})
+    lengths = {cluster: math.hypot(*mean.values()) ** 2 for cluster, mean in means.items()}
+
+    def distance(vector, cluster):
+        return lengths[cluster] - 2 * sum(weight * means[cluster][token] for token, weight in vector.items())
+
+    return statistics.mean(
+        distance(vector, row.cluster_id) <= min(distance(vector, cluster) for cluster in means) + 1e-5
+        for row, vector in zip(rows, vectors, strict=True)
+    )
 
 
 def test_the_vocabulary_settles_into_five_clusters(spark, data_dir):
