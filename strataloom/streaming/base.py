@@ -1,13 +1,20 @@
 """What the streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from strataloom.session import temporary_settings
+
 # Spark would otherwise skip files whose modification time lies a week before that of the newest one.
 _ANY_FILE_AGE = "36500d"
 
+_start_lock = threading.Lock()
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
@@ -25,15 +32,26 @@ class StreamJob(ABC):
     Every write carries its micro-batch's label, which a table accepts once, so a replayed batch changes nothing.
     """
 
+    query_settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, output_folder: str):
         self.spark = spark
         self.checkpoint_folder = f"{output_folder}/checkpoint"
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job on ``stream``."""
+    def start(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the job on ``stream``.
+
+        ``partitions`` replaces the session's shuffle partitions for this job. Spark's state keeps the number of its
+        first start for good, and every partition of it costs time in every batch.
+        """
+        settings = dict(self.query_settings)
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.prepare(stream).writeStream.foreachBatch(lambda rows, number: self.store(rows, f"batch-{number}"))
-        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_folder).start()
+        # A query copies the session's settings when it starts.
+        with _start_lock, temporary_settings(stream.sparkSession, settings):
+            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_folder).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the streaming query, with Spark's own state."""

@@ -1,10 +1,10 @@
 """Page views and sessions from arriving web logs."""
 
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from strataloom.functions.dates import microseconds, utc_date, utc_hour
 from strataloom.operators.relational import union_all
@@ -15,7 +15,6 @@ from strataloom.streaming.base import StreamJob
 
 _VIEW = ["cookie_id", "timestamp_utc", "page_url"]
 _SPAN = ["cookie_id", "session_start_utc", "session_end_utc"]
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 class PageViewStream(StreamJob):
@@ -61,6 +60,8 @@ class SessionStream(StreamJob):
     state than anyone else. Distinct pages are counted from the stored ``views`` when a session closes.
     """
 
+    query_settings: ClassVar = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -75,16 +76,6 @@ class SessionStream(StreamJob):
         self._gap = gap
         self._lateness = lateness
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings when it starts.
-        settings = stream.sparkSession.conf
-        before = settings.get(_MERGE_BEFORE_SHUFFLE)
-        settings.set(_MERGE_BEFORE_SHUFFLE, "true")
-        try:
-            return super().start(stream, interval)
-        finally:
-            settings.set(_MERGE_BEFORE_SHUFFLE, before)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("timestamp_utc")
         counts = is_attributable() & delay.between(0, microseconds(self._lateness))

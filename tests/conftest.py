@@ -1,3 +1,4 @@
+import contextlib
 import os
 import sys
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark import cloudpickle
 
-from strataloom.session import build_session
+from strataloom.session import build_session, temporary_settings
 from tests.support import small_tables
 
 # Each example is a whole table, so a few go a long way.
@@ -67,19 +68,8 @@ def folder(tmp_path):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(new_settings):
-        for name, value in new_settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with contextlib.ExitStack() as changes:
+        yield lambda new_settings: changes.enter_context(temporary_settings(spark, new_settings))
 
 
 @pytest.fixture
