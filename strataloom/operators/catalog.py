@@ -1,6 +1,7 @@
 """Looking into a database, given as a mapping from table names to DataFrames, without changing it."""
 
-from collections.abc import Mapping, Sequence
+import functools
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import ParseException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strataloom.operators.relational import union_all
+from strataloom.runtime import side_by_side
 
 Database = Mapping[str, DataFrame]
 
@@ -45,6 +47,19 @@ def catalog_database(spark: SparkSession, name: str) -> dict[str, DataFrame]:
     return {table: spark.table(f"{name}.{quoted(table)}") for table in tables}
 
 
+def for_each_table(database: Database, action: Callable[[str, DataFrame], Any]) -> list[Any]:
+    """The results of running ``action`` on all names and tables at the same time."""
+    steps = [functools.partial(action, name, table) for name, table in database.items()]
+    return side_by_side(session_of(database), *steps)
+
+
+def session_of(database: Database) -> SparkSession:
+    """The session that the database's tables belong to."""
+    if not database:
+        raise ValueError("The database has no tables.")
+    return next(iter(database.values())).sparkSession
+
+
 def list_tables(database: Database) -> DataFrame:
     """``(table_name, column_count, row_count)`` for every table."""
     return union_all(
@@ -59,13 +74,13 @@ def list_tables(database: Database) -> DataFrame:
 
 def describe_tables(database: Database, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Every column with its position, kind, null count and, as a JSON array, its values in a few rows of its table."""
-    return union_all(_describe(name, table, sample_rows) for name, table in database.items())
+    return union_all(for_each_table(database, functools.partial(_describe, sample_rows=sample_rows)))
 
 
 def _describe(name: str, table: DataFrame, sample_rows: int) -> DataFrame:
     columns = [quoted(column) for column in table.columns]
-    sample = table.limit(sample_rows).selectExpr("collect_list(struct(*)) AS sample")
-    values = sample.selectExpr(f"array({', '.join(f'to_json(sample.{column})' for column in columns)})").scalar()
+    sample = table.selectExpr(*(f"to_json(array({column}))" for column in columns)).take(sample_rows)
+    values = F.lit([f"[{','.join(row[position][1:-1] for row in sample)}]" for position in range(len(columns))])
     nulls = table.selectExpr(f"array({', '.join(f'count(*) - count({column})' for column in columns)}) AS nulls")
     index = F.col("index")
     return nulls.select(F.posexplode("nulls").alias("index", "null_count")).select(
@@ -94,15 +109,13 @@ def run_readonly_sql(statement: str, database: Database, parameters: Mapping[str
     query, so a command is refused before it can take effect. That keeps data from being changed. It does not keep a
     query from reading other data that the session has access to.
     """
-    if not database:
-        raise ValueError("The database has no tables.")
     tables = {f"table_{index}": table for index, table in enumerate(database.values())}
     definitions = ", ".join(
         f"{_verbatim(quoted(name))} AS (SELECT * FROM {{table_{index}}})" for index, name in enumerate(database)
     )
     query = f"WITH {definitions} (\n{_verbatim(statement.strip().rstrip(';'))}\n)"
     try:
-        result = tables["table_0"].sparkSession.sql(query, dict(parameters or {}), **tables)
+        result = session_of(database).sql(query, dict(parameters or {}), **tables)
     except ParseException as error:
         raise RefusedStatementError(f"Not a single read-only query: {str(error).strip().splitlines()[0]}") from error
     plan = result._jdf.queryExecution().analyzed().toJSON()

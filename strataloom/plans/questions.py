@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataloom.models.calls import Model
-from strataloom.operators.catalog import SAMPLE_ROWS, Database, RefusedStatementError, run_readonly_sql
+from strataloom.operators import catalog
+from strataloom.operators.catalog import SAMPLE_ROWS, Database, RefusedStatementError
 from strataloom.operators.relational import union_all
 from strataloom.runtime import materialize, side_by_side
 
@@ -34,15 +35,12 @@ class Answer(NamedTuple):
 
 def describe_for_model(database: Database) -> str:
     """Every table's name, columns, types and a few sample rows."""
-    samples = union_all(
-        table.limit(SAMPLE_ROWS).select(F.lit(name).alias("name"), F.to_json(F.struct("*")).alias("json"))
-        for name, table in database.items()
-    ).collect()
-    lines = []
-    for name, table in database.items():
-        lines.append(f"Table {name} ({', '.join(f'{column} {kind}' for column, kind in table.dtypes)})")
-        lines.extend(f"  {sample.json}" for sample in samples if sample.name == name)
-    return "\n".join(lines)
+
+    def describe(name: str, table: DataFrame) -> str:
+        heading = f"Table {name} ({', '.join(f'{column} {kind}' for column, kind in table.dtypes)})"
+        return "\n  ".join([heading, *(row[0] for row in table.selectExpr("to_json(struct(*))").take(SAMPLE_ROWS))])
+
+    return "\n".join(catalog.for_each_table(database, describe))
 
 
 def answer_question(question: str, database: Database, model: Model, attempts: int = 2) -> Answer:
@@ -63,14 +61,13 @@ def answer_questions(questions: Sequence[str], database: Database, model: Model,
                 return result._replace(error=result.error or f"The model failed: {failure!r}")
             statement = (fenced[1] if (fenced := _FENCED.search(reply)) else reply).strip()
             try:
-                return Answer(question, statement, materialize(run_readonly_sql(statement, database)))
+                return Answer(question, statement, materialize(catalog.run_readonly_sql(statement, database)))
             except (RefusedStatementError, PySparkException, Py4JJavaError) as failure:
                 result = Answer(question, statement, error=str(failure).strip())
                 request = f"{question}\n\nThis query failed:\n{statement}\n\n{result.error}"
         return result
 
-    spark = next(iter(database.values())).sparkSession
-    return side_by_side(spark, *(functools.partial(answer, question) for question in questions))
+    return side_by_side(catalog.session_of(database), *(functools.partial(answer, question) for question in questions))
 
 
 def answers_as_table(spark: SparkSession, answers: Sequence[Answer]) -> DataFrame:

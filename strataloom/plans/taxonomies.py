@@ -40,7 +40,9 @@ def texts_to_taxonomies(
     requests = materialize(texts.select("doc_id", terms.alias("terms")))
     checked = taxonomy.compare_terms(taxonomy.parse_replies(organizer(requests.filter(F.size("terms") > 0))))
     wrong_terms = F.when(F.size("omitted") > 0, "terms_omitted").when(F.size("invented") > 0, "terms_invented")
-    trees = materialize(checked.withColumn("reason", F.coalesce("problem", wrong_terms)))
+    reason = F.coalesce("problem", wrong_terms)
+    verdict = {"reason": reason, "term_count": F.size("terms"), "reply": F.when(reason.isNotNull(), F.col("reply"))}
+    trees = materialize(checked.withColumns(verdict).drop("terms"))
 
     sound = trees.filter("reason IS NULL").withColumnRenamed("doc_id", "taxonomy_id")
     records = sound.select("taxonomy_id", tree_json(F.col("categories")).alias("taxonomy_json"))
@@ -52,7 +54,7 @@ def texts_to_taxonomies(
         lambda: write_json_records(records, f"{output_folder}/taxonomies"),
         lambda: write_table(rejected, f"{output_folder}/rejected_documents"),
     )
-    sizes = sound.selectExpr("taxonomy_id", "size(terms) AS term_count", "size(categories) - 1 AS category_count")
+    sizes = sound.selectExpr("taxonomy_id", "term_count", "size(categories) - 1 AS category_count")
     return sizes.join(written, "taxonomy_id").withColumnRenamed("taxonomy_id", "doc_id")
 
 

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from strataloom.plans import ingest
 from strataloom.sources import files
@@ -172,13 +173,14 @@ def test_a_remote_connection_needs_all_settings_and_hides_the_password(missing):
         Connection.mysql(**{**login, missing: ""})
 
 
-def test_a_split_jdbc_read_returns_each_row_once(spark):
+def test_a_split_jdbc_read_returns_each_row_once_in_even_parts_despite_an_outlier(spark):
     """The database is embedded in this process and opens no port."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     rows = [(None, "no key"), (10**15, None), *((number, " É " * (number % 2)) for number in range(-20, 20))]
     table(spark, "ID bigint, NAME string", rows).write.jdbc("jdbc:derby:memory:split;create=true", "people")
     split = read_jdbc(spark, Connection("jdbc:derby:memory:split"), "people", split_by="ID", connections=4)
     assert bag(split) == Counter(rows) and split.rdd.getNumPartitions() == 4
+    assert max(count for _, count in split.groupBy(F.spark_partition_id()).count().collect()) <= 15
 
 
 def test_a_batch_with_a_clashing_key_is_refused_whole(spark, folder):
