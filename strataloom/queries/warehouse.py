@@ -9,18 +9,12 @@ from strataloom.functions.retail import UNCATEGORIZED
 from strataloom.operators import conform, dimensions, estimates, facts, reports, sessions
 from strataloom.operators.classification import predict_labels
 from strataloom.operators.facts import FACT_COLUMNS
-from strataloom.operators.relational import lookup, union_all
-from strataloom.plans.deliveries import load_delivery
-from strataloom.plans.ingest import insert_unique
 from strataloom.plans.warehouse import SOURCES, Run, Warehouse, backfill_customers, repair_facts, validate_sources
 from strataloom.runtime import scratch_folder, side_by_side
-from strataloom.sources import schemas
 from strataloom.sources.datasets import read_table, read_tables
-from strataloom.sources.tables import StoredTable
 
-# The time of the pending load, and the times at which one delivery of orders ends and the next begins.
+# The time of the pending load.
 RUN_TIME = datetime(2024, 2, 1, tzinfo=UTC)
-DELIVERY_CUTOFFS = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 16, tzinfo=UTC))
 
 ORDER_TABLES = ("stg_orders", "stg_order_items")
 DIMENSIONS = ("dim_customer_scd2", "dim_product")
@@ -188,32 +182,3 @@ def repair_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: run.append_products(_product_catalog(spark, data_dir)),
     )
     return repair_facts(run.warehouse).select(*FACT_COLUMNS, "repaired")
-
-
-def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily aggregate after loading the orders in the deliveries in which they landed."""
-    warehouse = _new_run(spark, data_dir, *DIMENSIONS).warehouse
-    orders, items = read_tables(spark, data_dir, ORDER_TABLES).values()
-    delivery = sum((F.col("landed_at") >= cutoff).cast("int") for cutoff in DELIVERY_CUTOFFS) + 1
-    for number in range(1, len(DELIVERY_CUTOFFS) + 2):
-        load_delivery(warehouse, number, orders.filter(delivery == number), items.filter(delivery == number), RUN_TIME)
-    return warehouse.table("agg_regional_daily").read()
-
-
-def create_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes of offering a table keyed by order id all order headers, then twice the unrepeated ones."""
-    orders = read_table(spark, data_dir, "stg_orders")
-    unrepeated = lookup(orders, orders.groupBy("order_id").count().filter("count > 1"), "order_id", "left_anti")
-    table = StoredTable(spark, scratch_folder(spark, "keyed-orders"))
-    attempts = []
-    for number, batch in enumerate((orders, unrepeated, unrepeated), start=1):
-        result = insert_unique(table, schemas.ORDERS, ["order_id"], batch)
-        report = table.read().agg(
-            F.lit(number).alias("attempt"),
-            F.lit(result.offered_rows).cast("bigint").alias("offered_rows"),
-            F.lit(result.clashing_keys).cast("bigint").alias("clashing_keys"),
-            F.lit(result.accepted).alias("accepted"),
-            F.count("*").alias("stored_rows"),
-        )
-        attempts.append(report)
-    return union_all(attempts)

@@ -42,16 +42,14 @@ KNOWN_PRODUCT_CATEGORIES = f"""
 SELECT product_id, nullif(nullif(category, ''), 'Uncategorized') AS known_category FROM ({LATEST_PRODUCTS})
 """
 
-_LANDED_LINES = """
+ENRICHED_ORDERS = f"""
 SELECT order_id, customer_id, product_id, CAST(make_timestamp(epoch_us(order_date)) AS DATE) AS order_date,
-       quantity, unit_price, CAST(CAST(unit_price AS DECIMAL(21, 2)) * quantity AS DECIMAL(21, 2))
-           AS gross_sales_line_total,
-       make_timestamp(epoch_us(greatest(o.landed_at, i.landed_at))) AS complete_at
-FROM stg_orders o JOIN stg_order_items i USING (order_id) WHERE account_type IS DISTINCT FROM 'test'
+       quantity, unit_price,
+       CAST(CAST(unit_price AS DECIMAL(21, 2)) * quantity AS DECIMAL(21, 2)) AS gross_sales_line_total,
+       {_RUN_TIME} AS ingestion_dt
+FROM stg_orders JOIN stg_order_items USING (order_id) WHERE account_type IS DISTINCT FROM 'test'
 """
 
-ENRICHED_ORDERS = f"SELECT * EXCLUDE (complete_at), {_RUN_TIME} AS ingestion_dt FROM ({_LANDED_LINES})"
-
 SESSIONIZED_VIEWS = """
 SELECT cookie_id, make_timestamp(micros) AS timestamp_utc, page_url,
        1 + count(*) FILTER (pause > 1800000000) OVER (PARTITION BY cookie_id ORDER BY micros) AS session_seq_id
@@ -80,16 +78,12 @@ SELECT CAST(session_start_utc AS DATE) AS day, list_sort(list(session_duration_s
 FROM ({SESSIONS}) GROUP BY day
 """
 
-DAILY_SALES_BY_DELIVERY = f"""
+DAILY_SALES = f"""
 SELECT order_date, 'USA' AS country_code_simulated, count(DISTINCT order_id) AS total_orders,
-       sum(gross_sales_line_total) AS total_sales, count(*) AS fact_rows,
-       max(CASE WHEN complete_at < '2024-01-01' THEN 1 WHEN complete_at < '2024-01-16' THEN 2 ELSE 3 END)
-           AS last_delivery
-FROM ({_LANDED_LINES}) GROUP BY order_date
+       sum(gross_sales_line_total) AS total_sales
+FROM ({ENRICHED_ORDERS}) GROUP BY order_date
 """
 
-DAILY_SALES = f"SELECT * EXCLUDE (fact_rows, last_delivery) FROM ({DAILY_SALES_BY_DELIVERY})"
-
 _NEW_PRODUCTS = f"""
 SELECT row_number() OVER (ORDER BY product_id) + (SELECT coalesce(max(product_sk), 0) FROM dim_product) AS product_sk, *
 FROM ({LATEST_PRODUCTS}) WHERE product_id NOT IN (SELECT product_id FROM dim_product)
@@ -257,14 +251,3 @@ EXACT_COLUMN_PROFILE = "\nUNION ALL\n".join(
     "ON COLUMNS(*) INTO NAME name VALUE counts)"
     for table in dict.fromkeys(table for table, _ in _RULES)
 )
-
-KEYED_INSERT_ATTEMPTS = """
-WITH counts AS (
-    SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS total, count(*) FILTER (n > 1) AS repeated,
-           count(*) FILTER (n = 1) AS single
-    FROM (SELECT count(*) AS n FROM stg_orders GROUP BY order_id))
-SELECT 1 AS attempt, total AS offered_rows, repeated AS clashing_keys, repeated = 0 AS accepted,
-       if(repeated = 0, total, 0) AS stored_rows FROM counts
-UNION ALL SELECT 2, single, if(repeated = 0, single, 0), repeated > 0 OR single = 0, single FROM counts
-UNION ALL SELECT 3, single, single, single = 0, single FROM counts
-"""
