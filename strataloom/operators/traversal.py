@@ -1,4 +1,4 @@
-"""Algorithms over a directed graph given as a table of edges ``(src, dst)``.
+"""Searching a directed graph given as a table of edges ``(src, dst)``.
 
 Every step is an equi-join followed by an aggregate. Spark combines the aggregate on the map side and splits the join
 where a hub makes it skewed, so no vertex's neighbours are ever gathered in one place. Loops keep their state in
@@ -114,24 +114,3 @@ def neighbourhood(edges: DataFrame, seeds: DataFrame, hops: int = 2) -> DataFram
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """``(src, dst, hops)`` for every two different vertices that a directed path joins."""
     return reach(edges, edges.selectExpr("src AS seed")).filter("hops > 0").toDF("src", "dst", "hops")
-
-
-def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """``(node, score, in_degree, out_degree)`` over the distinct edges; a vertex without links shares with all."""
-    links = materialize(edges.select("src", "dst").distinct())
-    ends = links.selectExpr("stack(2, src, 0L, 1L, dst, 1L, 0L) AS (node, in_degree, out_degree)")
-    degrees = [F.sum("in_degree").alias("in_degree"), F.sum("out_degree").alias("out_degree")]
-    is_dead_end = F.col("out_degree") == 0
-    vertices, (count, dead_ends) = materialize_measured(
-        ends.groupBy("node").agg(*degrees), F.struct(F.count("*"), F.count_if(is_dead_end))
-    )
-    share = 1 / max(count, 1)
-    ranks, stranded = vertices.select("node", F.lit(share).alias("score"), "in_degree", "out_degree"), dead_ends * share
-    nothing_yet = ranks.withColumn("score", F.lit(0.0))
-    stranded_score = F.coalesce(F.sum(F.when(is_dead_end, F.col("score"))), F.lit(0.0))
-    for step in range(1, iterations + 1):
-        sent = links.join(ranks.selectExpr("node AS src", "try_divide(score, out_degree) AS score"), "src")
-        score = (1 - damping + damping * stranded) * share + damping * F.sum("score")
-        received = nothing_yet.union(sent.selectExpr("dst", "score", "0L", "0L")).groupBy("node")
-        ranks, stranded = materialize_measured(received.agg(score.alias("score"), *degrees), stranded_score, step)
-    return ranks

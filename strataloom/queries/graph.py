@@ -7,7 +7,7 @@ from strataloom.functions.rdf import NAMESPACE, RDF_TYPE
 from strataloom.models import offline
 from strataloom.models.adapters import model_extractor
 from strataloom.models.calls import ModelStep
-from strataloom.operators import components, estimates, extraction, graph, paths, traversal, triples
+from strataloom.operators import components, estimates, extraction, graph, paths, ranking, traversal, triples
 from strataloom.plans import knowledge_graph
 from strataloom.runtime import materialize, scratch_folder, side_by_side
 from strataloom.sources.datasets import read_table, spread
@@ -173,7 +173,7 @@ def part_of_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank and degrees of every entity, to choose which part of a large graph to show."""
-    return traversal.page_rank(_links(spark, data_dir)).withColumnRenamed("node", "entity")
+    return ranking.page_rank(_links(spark, data_dir)).withColumnRenamed("node", "entity")
 
 
 def approx_neighbourhood_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

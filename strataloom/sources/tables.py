@@ -80,6 +80,10 @@ class StoredTable:
         """Everything that the published writes listed under ``name``. A replacement inherits the earlier notes."""
         return self._notes_with({}).get(name, [])
 
+    def latest_notes(self, name: str) -> list[Any]:
+        """What the last published write listed under ``name``."""
+        return [item for commit in self.commits()[-1:] for item in self._details(commit)["notes"].get(name, ())]
+
     def read(self) -> DataFrame:
         """The table as published now; later writes do not change the returned DataFrame."""
         return self._scan(self._live()).drop(_COMMIT)

@@ -15,6 +15,7 @@ from strataloom.streaming.base import StreamJob
 
 _VIEW = ["cookie_id", "timestamp_utc", "page_url"]
 _SPAN = ["cookie_id", "session_start_utc", "session_end_utc"]
+_COMPLETE_UNTIL = "complete_until"
 
 
 class PageViewStream(StreamJob):
@@ -53,11 +54,14 @@ class PageViewStream(StreamJob):
 
 
 class SessionStream(StreamJob):
-    """Writes each session to ``sessions`` once no view can extend it any more. Logs must arrive by ``received_at``.
+    """Writes each session to ``sessions`` once no view can extend it any more.
 
     A view counts if it was received within ``lateness`` of its own time; other rows go to ``quarantine``. Spark's
     session window keeps just a start and an end per open session, merged before the shuffle, so a crawler needs no more
     state than anyone else. Distinct pages are counted from the stored ``views`` when a session closes.
+
+    Logs should arrive in the order of ``received_at``. Views that come after their session may have closed are listed
+    in ``out_of_order``; the batch operator can rebuild those cookies' sessions from ``views``.
     """
 
     query_settings: ClassVar = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -73,6 +77,7 @@ class SessionStream(StreamJob):
         self.views = StoredTable(spark, f"{output_folder}/views")
         self.sessions = StoredTable(spark, f"{output_folder}/sessions")
         self.quarantine = StoredTable(spark, f"{output_folder}/quarantine")
+        self.out_of_order = StoredTable(spark, f"{output_folder}/out_of_order")
         self._gap = gap
         self._lateness = lateness
 
@@ -91,16 +96,28 @@ class SessionStream(StreamJob):
         return union_all([rows, closed.select(*_SPAN, F.lit("session").alias("kind"))])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        batch, earliest = materialize_measured(batch.hint("rebalance"), F.min(F.unix_micros("session_start_utc")))
+        view_time = F.when(F.col("kind") == "view", F.unix_micros("timestamp_utc"))
+        extremes = F.struct(F.min(F.unix_micros("session_start_utc")), F.min(view_time), F.max(view_time))
+        batch, (earliest, first_view, last_view) = materialize_measured(batch.hint("rebalance"), extremes)
 
         def views_and_sessions() -> None:
-            self.views.append(batch.filter("kind = 'view'").select(_VIEW), label)
+            if not self.views.has(label):
+                self._store_views(batch.filter("kind = 'view'").select(_VIEW), first_view, last_view, label)
             if earliest is not None:
                 self.sessions.append(self._measure(batch.filter("kind = 'session'").select(_SPAN), earliest), label)
 
         rejects = batch.filter("kind = 'reject'").select(*_VIEW, "received_at")
         side_by_side(batch.sparkSession, views_and_sessions, lambda: self.quarantine.append(rejects, label))
 
+    def _store_views(self, views: DataFrame, first_micros: int | None, last_micros: int | None, label: str) -> None:
+        """Each write notes the time up to which views were complete, which tells the next one what came too late."""
+        complete_until = max(self.views.latest_notes(_COMPLETE_UNTIL), default=0)
+        if first_micros is not None and first_micros < complete_until:
+            self.out_of_order.append(views.filter(F.unix_micros("timestamp_utc") < complete_until), label)
+        if last_micros is not None:
+            complete_until = max(complete_until, last_micros - microseconds(self._lateness))
+        self.views.append(views, label, {_COMPLETE_UNTIL: [complete_until]})
+
     def all_sessions(self) -> DataFrame:
         """The finished sessions together with those that are still open in the stream's state."""
         state = self.spark.read.format("statestore").load(self.checkpoint_folder).select("value.*")

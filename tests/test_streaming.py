@@ -71,7 +71,13 @@ def test_streamed_sessions_equal_the_batch_sessions_of_the_timely_views(spark, f
     job = feed(SessionStream(spark, folder), {schemas.CLICKSTREAM: [log[:300], log[300:600], log[600:]]})
     assert bag(job.all_sessions()) == Counter((session[0], *session[2:]) for session in sessions_by_hand(timely))
     assert 0 < job.sessions.read().count() < job.all_sessions().count()
-    assert job.quarantine.read().count() == len(log) - len(timely)
+    assert job.quarantine.read().count() == len(log) - len(timely) and not job.out_of_order.exists()
+
+
+def test_views_from_a_log_that_arrives_out_of_order_are_listed(spark, folder, feed):
+    deliveries = [[("c", at(600), "/", at(600))], [("c", at(0), "/old", at(0)), ("c", at(900), "/", at(900))]]
+    job = feed(SessionStream(spark, folder), {schemas.CLICKSTREAM: deliveries})
+    assert bag(job.out_of_order.read()) == Counter([("c", at(0), "/old")]) and job.views.read().count() == 3
 
 
 def test_a_view_at_the_limits_of_gap_and_lateness_joins_two_sessions(spark, folder, feed):

@@ -7,6 +7,7 @@ import pytest
 from strataloom.operators import traversal
 from strataloom.operators.components import connected_components, strong_components
 from strataloom.operators.estimates import two_hop_sizes
+from strataloom.operators.ranking import page_rank
 from tests.support import bag, table
 
 
@@ -102,7 +103,8 @@ def test_strong_components_agree_with_brute_force(spark, piece_limit):
     assert bag(strong_components(edge_table(spark, edges), piece_limit)) == mutual_groups(edges)
 
 
-def test_page_rank_agrees_with_the_formula(spark):
+@pytest.mark.parametrize("links_per_salt", [2, 10_000])
+def test_page_rank_agrees_with_the_formula(spark, links_per_salt):
     links = set(random_edges())
     nodes = {node for link in links for node in link}
     out_degree, score = Counter(src for src, _ in links), dict.fromkeys(nodes, 1 / len(nodes))
@@ -111,7 +113,7 @@ def test_page_rank_agrees_with_the_formula(spark):
         for src, dst in links:
             received[dst] += score[src] / out_degree[src]
         score = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    ranks = traversal.page_rank(edge_table(spark, random_edges())).collect()
+    ranks = page_rank(edge_table(spark, random_edges()), links_per_salt=links_per_salt).collect()
     assert {row.node: row.score for row in ranks} == pytest.approx(score)
     assert all(row.out_degree == out_degree[row.node] for row in ranks)
 
@@ -131,7 +133,7 @@ def test_two_hop_sizes_are_close_even_around_a_hub(spark):
 
 @pytest.mark.parametrize(
     "algorithm",
-    [traversal.transitive_closure, connected_components, strong_components, traversal.page_rank],
+    [traversal.transitive_closure, connected_components, strong_components, page_rank],
 )
 def test_an_empty_graph_gives_no_rows(spark, algorithm):
     assert algorithm(edge_table(spark, [])).isEmpty()
