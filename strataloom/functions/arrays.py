@@ -11,6 +11,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def only_fields(array: str, *fields: str) -> Column:
+    """An array of structs cut down to ``fields``, so that a scan skips the others. A null element gets null fields."""
+    return F.arrays_zip(*(F.col(array)[name].alias(name) for name in fields))
+
+
 def tally(values: Column) -> Column:
     """The distinct elements of an array as ``(value, freq, first_pos)``, positions counting from 1.
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strataloom.functions.arrays import only_fields
 from strataloom.functions.rdf import NAMESPACE, RDF_TYPE, RDFS_LABEL, iri_term, mint_iri, object_term
 from strataloom.functions.text import is_filled
 from strataloom.operators.relational import lookup, union_all
@@ -24,7 +25,7 @@ def node_triples(documents: DataFrame, keep: Sequence[str] = (), namespace: str
     subject = mint_iri(F.col("id"), namespace)
     typed = F.struct(*_triple(subject, F.lit(RDF_TYPE), mint_iri(F.col("type"), namespace), False))
     labelled = F.struct(*_triple(subject, F.lit(RDFS_LABEL), F.col("id"), True))
-    nodes = documents.select(*keep, F.inline("nodes")).filter("id != ''")
+    nodes = documents.select(*keep, F.inline(only_fields("nodes", *_NAMES["nodes"]))).filter("id != ''")
     triples = nodes.select(*keep, "type", F.inline(F.array(typed, labelled)))
     return triples.filter("is_literal OR type != ''").drop("type")
 
@@ -36,12 +37,16 @@ def node_property_triples(documents: DataFrame, keep: Sequence[str] = (), namesp
     return properties.select(*keep, *_triple(subject, predicate, F.col("value"), True))
 
 
+def named_relationships(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(source, type, target)`` of every relationship that has all three."""
+    relationships = documents.select(*keep, F.inline(only_fields("relationships", *_NAMES["relationships"])))
+    return relationships.filter("source != '' AND type != '' AND target != ''")
+
+
 def relation_triples(documents: DataFrame, keep: Sequence[str] = (), namespace: str = NAMESPACE) -> DataFrame:
     """Per relationship one triple; its ends need not be listed as nodes."""
-    relationships = documents.select(*keep, F.inline("relationships"))
-    complete = relationships.filter("source != '' AND type != '' AND target != ''")
     source, predicate, target = (mint_iri(F.col(name), namespace) for name in _NAMES["relationships"])
-    return complete.select(*keep, *_triple(source, predicate, target, False))
+    return named_relationships(documents, keep).select(*keep, *_triple(source, predicate, target, False))
 
 
 def relation_property_triples(documents: DataFrame, keep: Sequence[str] = (), namespace: str = NAMESPACE) -> DataFrame:
