@@ -17,11 +17,16 @@ _EDGES_PER_TASK = 100_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)`` ignoring direction; a component is named by its smallest vertex."""
     vertices, links = _with_integer_ids(edges)
-    labels = _lowest_ancestors(undirected(links), symmetric=True)
+    labels = lowest_connected_ids(links)
     labelled = vertices.join(labels, "id", "left").select("node", F.coalesce("label", "id").alias("label"))
     return _named_groups(labelled)
 
 
+def lowest_connected_ids(edges: DataFrame) -> DataFrame:
+    """``(id, label)`` for edges between integer ids: the lowest id that each is connected with, ignoring direction."""
+    return _lowest_ancestors(undirected(edges), symmetric=True)
+
+
 def strong_components(edges: DataFrame, piece_limit: int = 100_000) -> DataFrame:
     """``(node, component, component_size)`` for the groups of vertices that all reach each other.
 

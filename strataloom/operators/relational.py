@@ -11,6 +11,7 @@ from strataloom.runtime import materialize
 
 # monotonically_increasing_id() holds the row's place within its partition in this many low bits.
 _ROW_BITS = 33
+_MOST_BROADCAST_VALUES = 1_000_000
 
 
 def map_columns(rows: DataFrame, mappings: Mapping[str, str | Column]) -> DataFrame:
@@ -46,6 +47,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
+def broadcast_if_small(table: DataFrame, value_count: int) -> DataFrame:
+    """Mark a table for broadcast if the fixed-width values counted in it are few; a larger one is joined by shuffle."""
+    return F.broadcast(table) if value_count <= _MOST_BROADCAST_VALUES else table
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], count: int, number: str
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """Intermediate results that survive the loss of an executor, and running independent steps side by side."""
 
 import atexit
+import contextlib
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -13,11 +15,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strataloom.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STEPS_BETWEEN_WRITES = 6
 _MOST_STEPS_AT_ONCE = 8
 _folder_lock = threading.Lock()
+_cleanup_lock = threading.Lock()
+_writes_under_way = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,6 +88,57 @@ def materialize_counted(rows: DataFrame, step: int = 1) -> tuple[DataFrame, int]
     return materialize_measured(rows, F.count("*"), step)
 
 
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet, by default in the shared folder, and read them back.
+
+    Unlike a checkpoint, the copy is compressed, has a known size and can be read by column. The shuffle files that led
+    to it are released at once, unless the session's owner has decided otherwise.
+    """
+    spark = rows.sparkSession
+    folder = folder or scratch_folder(spark, "table")
+    with _shuffles_released(spark):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_measured(rows: DataFrame, measure: Column, folder: str | None = None) -> tuple[DataFrame, Any]:
+    """:func:`store` ``rows`` and evaluate the aggregate ``measure`` over them in the same pass."""
+    observation = Observation()
+    stored = store(rows.observe(observation, measure.alias("value")), folder)
+    return stored, observation.get["value"]
+
+
+def store_counted(rows: DataFrame, folder: str | None = None) -> tuple[DataFrame, int]:
+    """:func:`store` ``rows`` and count them in the same pass."""
+    return store_measured(rows, F.count("*"), folder)
+
+
+@contextlib.contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared one, removed with all that was stored in it when the block ends."""
+    with Folder(spark, scratch_folder(spark, purpose)).temporary() as folder:
+        yield folder.path
+
+
+@contextlib.contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Writes on several threads share the setting, so the first one makes it and the last one takes it back."""
+    with _cleanup_lock:
+        is_ours = _writes_under_way[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if is_ours:
+                _writes_under_way[spark] -= 1
+                if not _writes_under_way[spark]:
+                    del _writes_under_way[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark steps at once and return their results; a failure is raised after all have ended."""
     with ThreadPoolExecutor(max_workers=_MOST_STEPS_AT_ONCE) as pool:

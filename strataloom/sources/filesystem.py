@@ -1,5 +1,7 @@
 """Small control files and listings on any storage that Spark can reach."""
 
+import contextlib
+from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
 import pyarrow.fs
@@ -37,6 +39,17 @@ class Folder:
         parent = paths[0].getParent().toString()
         return sorted(f",{listing}".split(f",{parent}/")[1:])
 
+    @contextlib.contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """Create the folder and remove it when the block ends. One that exists already is refused and left alone."""
+        if self.exists():
+            raise FileExistsError(f"A temporary folder must be new: {self.path}")
+        self._filesystem.mkdirs(self._at(""))
+        try:
+            yield self
+        finally:
+            self._filesystem.delete(self._at(""), True)
+
     def write_text(self, name: str, text: str = "") -> None:
         """Create a file; an existing one is never replaced."""
         stream = self._filesystem.create(self._at(name), False)
