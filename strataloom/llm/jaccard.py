@@ -101,8 +101,8 @@ class JaccardJoin:
 
     def _groups(self, docs: DataFrame) -> DataFrame:
         members, edges = self._join(docs, every_link=False)
-        labelled = members.join(lowest_connected_ids(edges.select("src", "dst")).toDF("set_id", "label"), "set_id", "left")
-        return labelled.withColumn("component_id", F.coalesce("label", "set_id"))
+        labels = lowest_connected_ids(edges.select("src", "dst")).toDF("set_id", "label")
+        return members.join(labels, "set_id", "left").withColumn("component_id", F.coalesce("label", "set_id"))
 
     def _join(self, docs: DataFrame, every_link: bool) -> tuple[DataFrame, DataFrame]:
         """Each document's set, and either all links between sets or just enough edges to connect them alike."""
@@ -262,7 +262,7 @@ def _screen(outlines: DataFrame, members: DataFrame) -> DataFrame:
 def _own_blocks(cells: DataFrame) -> DataFrame:
     """One tile per block of a cell, with the anchor in each."""
     block = "explode(if(set_id = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(set_id), blocks))))"
-    placed = cells.selectExpr("anchor", "set_id", "signatures", "set_id = anchor AS settled", f"{block} AS listed_block")
+    placed = cells.selectExpr("*", "set_id = anchor AS settled", f"{block} AS listed_block")
     return placed.selectExpr("*", "listed_block AS probing_block", "true AS probes", "true AS is_listed")
 
 

@@ -66,7 +66,7 @@ def train_language_model(
     counts = np.full((len(sizes), buckets), float(smoothing))
     counts.ravel()[totals["cell"].to_numpy()] += totals["count"].to_numpy()
     priors = np.array(list(sizes.values())) / max(1, sum(sizes.values()))
-    # An n-gram that no language has shown is no evidence; smoothed, it would speak for the language with the least text.
+    # An n-gram that no language has shown is no evidence; smoothed, it would favour the language with the least text.
     log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)) * (counts > smoothing).any(axis=0)
     return LanguageModel(tuple(sizes), np.log(priors), log_likelihoods, order)
 

@@ -26,7 +26,7 @@ _FEWEST_DIGITS = 6
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``, of the kind at this index of ``KINDS``. Spans sort by start and kind."""
+    """Code points from ``start`` up to ``end``, of the kind at this index of ``KINDS``."""
 
     start: int
     kind: int
@@ -37,8 +37,8 @@ def rule_spans(text: str) -> list[Span]:
     """For each kind, the leftmost non-overlapping matches of its rule that pass its check; no failure is retried."""
     signs = {"email": "@", "phone": "+"}
     rules = [(number, kind) for number, kind in enumerate(KINDS) if signs.get(kind, "") in text]
-    matches = ((number, kind, match) for number, kind in rules for match in _RULES[kind].finditer(text))
-    return sorted(Span(match.start(), number, match.end()) for number, kind, match in matches if _passes(kind, match[0]))
+    matches = ((number, kind, hit) for number, kind in rules for hit in _RULES[kind].finditer(text))
+    return sorted(Span(hit.start(), number, hit.end()) for number, kind, hit in matches if _passes(kind, hit[0]))
 
 
 def rule_kind(value: str) -> int | None:

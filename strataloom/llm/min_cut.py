@@ -11,7 +11,7 @@ def cheapest_labels(gains: Sequence[float], ties: Sequence[tuple[int, int, float
 
     A node pays its gain if that is positive and its label false, and minus its gain if that is negative and its label
     true. A tie ``(node, node, weight)`` is paid if the two labels differ. So gains are capacities from the source or to
-    the sink, ties are edges, and once the flow is at its maximum the true nodes are those that the source still reaches.
+    the sink, ties are edges, and at the maximum flow the true nodes are those that the source still reaches.
     """
     supply, residual = list(gains), [{} for _ in gains]
     for one, other, weight in ties:

@@ -6,8 +6,8 @@ shard and answers one block. Each query's best results per shard are then merged
 Inside a shard, an extra coordinate gives all vectors the same length, after which the largest inner product is the
 smallest distance (Neyshabur and Srebro, 2015). The vectors are kept sorted along each of many random directions. For a
 radius, a vector collides with a query on a direction if it lies in a window around the query's own projection, and it
-is verified once it collides on enough of them. Virtual rehashing widens the windows, with no new index, until the radius
-reaches the distance of the last result wanted.
+is verified once it collides on enough of them. Virtual rehashing widens the windows, with no new index, until the
+radius reaches the distance of the last result wanted.
 """
 
 import math

@@ -134,10 +134,9 @@ def _mentions(text: str) -> list[tuple]:
     seeds = rule_spans(text)
     spans = [(*seed, True) for seed in seeds]
     spans += [(start, rule_kind(text[start:end]), end, False) for start, end in possible_spans(text, seeds)]
-    return [
-        (start, kind, end, is_seed, xxhash.xxh3_128_digest(text[start:end].encode()), context_patterns(text, start, end))
-        for start, kind, end, is_seed in spans
-    ]
+    values = [xxhash.xxh3_128_digest(text[start:end].encode()) for start, _, end, _ in spans]
+    patterns = [context_patterns(text, start, end) for start, _, end, _ in spans]
+    return [(*span, *more) for span, *more in zip(spans, values, patterns, strict=True)]
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -83,7 +83,8 @@ def keep_good_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns."""
-    return docs.filter(bind(text_measures(text_of(), stop_words), lambda found: F.size(failed_rules(found, rules)) == 0))
+    measures = text_measures(text_of(), stop_words)
+    return docs.filter(bind(measures, lambda found: F.size(failed_rules(found, rules)) == 0))
 
 
 def failed_rules(measures: Column, rules: Sequence[Rule]) -> Column:
@@ -146,7 +147,7 @@ def _repeat_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         def repeats(found: Column, i: Column) -> Column:
-            return (found["words"] == F.get(windows, i - 1)["words"]) | (found["words"] == F.get(windows, i + 1)["words"])
+            return found["words"].isin(F.get(windows, i - 1)["words"], F.get(windows, i + 1)["words"])
 
         places = F.transform(F.filter(windows, repeats), lambda found: F.sequence(found["start"], found["start"] + 2))
         return F.size(F.array_distinct(F.flatten(places)))
@@ -154,4 +155,5 @@ def _repeat_words(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - 3)
     hashes = F.sort_array(F.transform(starts, lambda start: F.xxhash64(*window(start))))
     windows = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
-    return F.when(F.size(words) < 4, 0).when(bind(hashes, has_repeat), bind(F.sort_array(windows), covered)).otherwise(0)
+    has_none = (F.size(words) < 4) | ~bind(hashes, has_repeat)
+    return F.when(has_none, 0).otherwise(bind(F.sort_array(windows), covered))

@@ -30,7 +30,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     unsupported = {
         "a model type other than unigram or BPE": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
         "a character map": normalizer.get(_CHARACTER_MAP),
-        "spaces that are unescaped or end a piece": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPES_SPACES, 1),
+        "spaces at the end of pieces": trainer.get(_SPACE_AS_SUFFIX),
+        "unescaped spaces": not normalizer.get(_ESCAPES_SPACES, 1),
         "user-defined or unused pieces": {_USER_DEFINED, _UNUSED} & set(types),
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
@@ -71,7 +72,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine, inverse = Transducer(Vocabulary(**shared.value)), Inverse(Vocabulary(**shared.value))
         for slab in slabs(batches):
-            for rows, ids, offsets in encode_by_word(machine.normalize(slab["text"]), word_starts, machine.shortest_paths):
+            normalized = machine.normalize(slab["text"])
+            for rows, ids, offsets in encode_by_word(normalized, word_starts, machine.shortest_paths):
                 round_trip = pc.equal(inverse.decode(ids, offsets), slab["text"][rows])
                 encoded = {"doc_id": slab["doc_id"][rows], "ids": lists_of(ids, offsets), "round_trip": round_trip}
                 yield from pa.table(encoded).combine_chunks().to_batches()

@@ -17,8 +17,8 @@ from strataloom.llm.batches import encode_by_word, lists_of, slabs
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MOST_VOCABULARY_BYTES = 1 << 27
-# Latin, Greek and Cyrillic letters. No two of them compose under Unicode normalization.
-_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x180), *range(0x391, 0x460)])))
+# Latin, Greek and Cyrillic letters that stay one letter in lower case. No two of them compose when normalized.
+_PLAIN_LETTERS = "".join(c for c in map(chr, [*range(0x41, 0x180), *range(0x391, 0x460)]) if c.lower().isalpha())
 # First bytes of the characters beyond ASCII among which there is white space.
 _MAYBE_WHITE = [0xC2, 0xE1, 0xE2, 0xE3]
 _WORD_ENDERS = '.,;:!?")#$%&*\n'

@@ -52,14 +52,17 @@ class Transducer:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._fallback = len(vocabulary.surfaces)
-        self._grammar = _MergeGrammar(vocabulary) if vocabulary.is_bpe else _UnigramGrammar(vocabulary)
+        # Outputs beyond the ids all mean fallback. A character that BPE can merge needs one of its own.
+        outputs = {piece: piece_id for piece, (piece_id, _) in vocabulary.pieces.items()}
+        outputs |= zip(sorted(set("".join(outputs)) - outputs.keys()), itertools.count(self._fallback + 1))
+        self._grammar = _MergeGrammar(vocabulary, outputs) if vocabulary.is_bpe else _UnigramGrammar(vocabulary)
         self._rewrites = [("^ +| +$", ""), ("  +", " ")] * vocabulary.collapses_spaces
         transitions, accepted = {}, {}
-        for piece, (piece_id, _) in vocabulary.pieces.items():
+        for piece, output in outputs.items():
             state = 0
             for character in piece:
                 state = transitions.setdefault(state << _CODE_BITS | ord(character), len(transitions) + 1)
-            accepted[state] = piece_id
+            accepted[state] = output
         # A transition's place in this index, plus one, is the state that it leads to.
         self._transitions = pd.Index(np.array([*transitions], np.int64))
         self._outputs = np.array([accepted.get(state, _NO_ARC) for state in range(len(transitions) + 1)], np.int32)
@@ -88,7 +91,7 @@ class Transducer:
         # Each output is put on the first byte of the character where its arc ends; fallback takes all the bytes.
         outputs = np.full(len(data), _NO_ARC, np.int32)
         outputs[first_bytes[:-1]] = written
-        is_unknown = np.repeat(written == self._fallback, np.diff(first_bytes))
+        is_unknown = np.repeat(written >= self._fallback, np.diff(first_bytes))
         if self._vocabulary.byte_ids:
             outputs[is_unknown] = np.take(self._vocabulary.byte_ids, data[is_unknown])
         else:
@@ -152,7 +155,7 @@ class _UnigramGrammar:
         self._costs[list(ids)] = np.negative(scores)
 
     def weights(self, _previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        return self._costs[pieces]
+        return self._costs.take(pieces, mode="clip")
 
 
 class _MergeGrammar:
@@ -160,9 +163,9 @@ class _MergeGrammar:
 
     _MOST_KNOWN_PAIRS = 1 << 20
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, outputs: dict[str, int]):
         self._scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
-        self._texts = {piece_id: piece for piece, (piece_id, _) in vocabulary.pieces.items()}
+        self._texts = {output: piece for piece, output in outputs.items()}
         self._known, self._histories = {}, {}
 
     def weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
@@ -222,9 +225,15 @@ class Inverse:
         entries = np.append(ids, 0)
         entries[visible[np.searchsorted(visible, offsets[:-1])]] += len(self._is_visible)
         data, byte_offsets = text_bytes(self._surfaces.take(entries[:-1]))
-        raw = cut_bytes(data, byte_offsets[offsets], pa.large_binary())
-        try:
-            return raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            texts = (value.decode(errors="surrogateescape") for value in raw.to_pylist())
-            return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in texts], pa.string())
+        # The bytes of a character cannot continue past a control id or into the next text.
+        cuts = np.union1d(offsets, np.flatnonzero(~self._is_visible[ids]))
+        data, byte_offsets = text_bytes(_repaired(cut_bytes(data, byte_offsets[cuts], pa.large_binary())))
+        return cut_bytes(data, byte_offsets[np.searchsorted(cuts, offsets)], pa.large_string()).cast(pa.string())
+
+
+def _repaired(raw: pa.Array) -> pa.Array:
+    try:
+        return raw.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = (value.decode(errors="surrogateescape") for value in raw.to_pylist())
+        return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in texts], pa.large_string())

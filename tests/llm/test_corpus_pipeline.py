@@ -25,7 +25,8 @@ def test_each_stage_takes_effect_and_the_packed_ids_spell_what_is_left(spark):
         (9, prose(9, 90)),
         (None, prose(10, 70)),
     ]
-    docs = documents(spark, [(doc_id, text, None if doc_id == 3 else "en", None, None) for doc_id, text in texts], DOCUMENTS)
+    rows = [(doc_id, text, None if doc_id == 3 else "en", None, None) for doc_id, text in texts]
+    docs = documents(spark, rows, DOCUMENTS)
     columns, survivors = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, ""))

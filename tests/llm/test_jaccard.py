@@ -36,7 +36,8 @@ def drifting_copies(seed: int) -> list[tuple[int, str]]:
         words = list(chance.choice(texts))
         for _ in range(chance.choice([0, 1, 1, 2, 3])):
             place = chance.choice([0, len(words), chance.randint(0, len(words))])
-            words[place : place + chance.randint(0, 1)] = chance.choices(["Up", "up", "É", "é", "x"], k=chance.randint(0, 1))
+            inserted = chance.choices(["Up", "up", "É", "é", "x"], k=chance.randint(0, 1))
+            words[place : place + chance.randint(0, 1)] = inserted
         texts.append(words)
     joined = [chance.choice([" ", "\n", " \t"]).join(words) for words in texts] + awkward_texts(50, 5)
     return list(zip(chance.sample(range(-500, 500), len(joined)), joined, strict=True))

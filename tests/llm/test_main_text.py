@@ -20,7 +20,8 @@ ARTICLE = f"A title {FIRST} Yes More one two {SECOND}"
 LINKS = "<ul>" + '<li><a href="/x">Some other page</a>' * 6 + "</ul>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOISE}</header><nav>{LINKS}</nav><main><article>{BODY}</article>
-        <section id="comments"><article><p>{NOISE * 5}</article></section></main><aside>{NOISE}</aside><footer>{NOISE}""",
+        <section id="comments"><article><p>{NOISE * 5}</article></section></main>
+        <aside>{NOISE}</aside><footer>{NOISE}""",
     "class names": f"""<body class="has-sidebar nav-open"><div class="cookieNotice">{NOISE}</div>
         <div class="post tag-cookies">{BODY}<div class="ad-slot">{NOISE}</div></div>
         <div class="comment"><div class="content">{NOISE}</div></div><div role="contentinfo">{NOISE}</div>""",
@@ -64,7 +65,7 @@ def test_markup_references_and_white_space():
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"<>/&#;![]-\"'= x9", "<p>", "</p>", "<li>", "<svg>", "<![", "<!--", "&#" + "9" * 5_000])))
+@given(st.lists(st.sampled_from([*"<>/&#;![]-\"'= x9", *"<p> </p> <li> <svg> <![ <!--".split(), "9" * 5_000, "&#"])))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -41,7 +41,8 @@ def test_most_vectors_are_never_verified():
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
-    rows = [(1, [1.0, 0.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (2, [9.0, 9.0]), (3, [-1e150, 0.0]), (4, [1.0, 2.0, 3.0])]
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (2, [9.0, 9.0])]
+    rows += [(3, [-1e150, 0.0]), (4, [1.0, 2.0, 3.0])]
     vectors = documents(spark, [*rows, (None, [5.0, 5.0]), *enumerate(unusable, 10)], VECTORS)
     found = nearest_neighbours(vectors, vectors.filter("vec_id NOT IN (2, 3)"), 20)
     assert sorted(bag(found).elements()) == [(1, 1, 2, 3.0), (1, 2, 3, -1e150)]
@@ -51,7 +52,8 @@ def test_ties_go_to_the_smaller_id_across_shards_and_blocks(spark):
     common = RANDOM.normal(size=16) * 3
     rows = [(number, (common if number % 3 == 0 else RANDOM.normal(size=16)).tolist()) for number in range(900)]
     vectors = documents(spark, rows, VECTORS)
-    found = nearest_neighbours(vectors, vectors.filter("vec_id % 90 = 3"), 3, SearchSettings(shard_rows=200, block_rows=4))
+    small_tiles = SearchSettings(shard_rows=200, block_rows=4)
+    found = nearest_neighbours(vectors, vectors.filter("vec_id % 90 = 3"), 3, small_tiles)
     expected = [(query, [0, 6, 9] if query == 3 else [0, 3, 6]) for query in range(3, 900, 90)]
     ranked = [(query, rank, vec_id) for query, best in expected for rank, vec_id in enumerate(best, 1)]
     assert sorted(bag(found, "query_id", "rank", "vec_id").elements()) == ranked

@@ -26,7 +26,9 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
         luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, rule in enumerate(PLAIN_RULES) for match in re.finditer(rule, text))
     return sorted((match.start(), kind, match.end()) for kind, match in matches if passes(KINDS[kind], match[0]))

@@ -27,8 +27,8 @@ def field(number: int, content: bytes) -> bytes:
 def handmade_model(scores: dict[str, float], model_type: int, piece_type: int = 1) -> bytes:
     """A model without byte fallback, in which the normalizer has its defaults."""
     entries = [("<unk>", 0, 2), *((piece, score, piece_type) for piece, score in scores.items())]
-    pieces = [field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for text, score, kind in entries]
-    return b"".join(pieces) + field(2, bytes([0x18, model_type])) + field(3, field(1, b"identity"))
+    pieces = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries]
+    return b"".join(field(1, one) for one in pieces) + field(2, bytes([0x18, model_type])) + field(3, b"")
 
 
 def assert_agrees(spark, rows, vocabulary, library):
@@ -51,7 +51,8 @@ def test_the_shortest_path_is_the_encoding_of_the_library(spark, vocabulary):
 def test_handmade_vocabularies_with_tied_scores_agree_with_the_library(spark, tmp_path, model_type):
     chance = random.Random(model_type)
     spelt = ["".join(chance.choices("aabc▁", k=chance.randint(2, 4))) for _ in range(90)]
-    (tmp_path / "model").write_bytes(handmade_model({one: -chance.randint(1, 6) for one in [*"ab▁", *spelt]}, model_type))
+    scores = {piece: -chance.randint(1, 6) for piece in [*"ab▁", *spelt]}
+    (tmp_path / "model").write_bytes(handmade_model(scores, model_type))
     texts = ["".join(chance.choices("aaabbc é", k=size % 40)) for size in range(3_000)]
     file = str(tmp_path / "model")
     assert_agrees(spark, [*enumerate(texts)], load_vocabulary(file), SentencePieceProcessor(model_file=file))
