@@ -26,10 +26,11 @@ _COUNTING_BYTES = 1 << 23
 _FEWEST_EXAMPLES = 3
 # The log-likelihood ratio and the implied share of toxic texts that a term needs to be considered.
 _LEAST_EVIDENCE = 5.0
-_LEAST_PRECISION = 0.4
+_LEAST_PRECISION = 0.5
 _STEPS = 300
 _STEP_SIZE = 0.1
-_SPARSITY = 0.02
+# The price of a unit of weight, in misjudged examples.
+_SPARSITY = 0.002
 
 
 @dataclass(frozen=True)
@@ -102,11 +103,11 @@ def train_toxicity_model(
     shards = unlabelled.select(draw, features).groupBy(F.pmod("draw", F.lit(math.ceil(corpus_size / rows_per_fit))))
     averaged = shards.applyInArrow(fit_shard, "index bigint, share double").groupBy("index").agg(F.sum("share"))
     *weights, bias = (weight for _, weight in sorted(averaged.collect()))
-    return ToxicityModel({term: weight for term, weight in zip(terms.to_pylist(), weights, strict=True) if weight}, bias)
+    return ToxicityModel({terms[index].as_py(): weight for index, weight in enumerate(weights) if weight}, bias)
 
 
 def fit_non_negative(toxic: pa.ListArray, unlabelled: pa.ListArray, term_count: int, prior: float) -> np.ndarray:
-    """The weights and then the bias that minimize the non-negative risk under the logistic loss, by Adam.
+    """The weights and then the bias that minimize the non-negative risk under the sigmoid loss, by Adam.
 
     Rows are lists of term numbers. Weights are kept at zero or above, as every term was chosen as a sign of toxicity.
     """
@@ -115,13 +116,11 @@ def fit_non_negative(toxic: pa.ListArray, unlabelled: pa.ListArray, term_count:
     penalty = np.append(np.full(term_count, _SPARSITY * prior / max(1, positive.rows)), 0)
     momentum, variance = np.zeros((2, term_count + 1))
     for step in range(1, _STEPS + 1) if positive.rows else ():
-        on_toxic, on_mixed = (rows.times(parameters) + parameters[-1] for rows in (positive, mixed))
-        clean_risk = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_toxic).mean()
-        clean_slope = mixed.mean(_sigmoid(on_mixed), term_count) - prior * positive.mean(_sigmoid(on_toxic), term_count)
-        if clean_risk >= 0:
-            slope = clean_slope - prior * positive.mean(_sigmoid(-on_toxic), term_count) + penalty
-        else:
-            slope = -clean_slope
+        on_toxic, on_mixed = (_sigmoid(rows.times(parameters) + parameters[-1]) for rows in (positive, mixed))
+        toxic_slope = -prior * positive.mean(on_toxic * (1 - on_toxic), term_count)
+        clean_risk = on_mixed.mean() - prior * on_toxic.mean()
+        clean_slope = mixed.mean(on_mixed * (1 - on_mixed), term_count) + toxic_slope
+        slope = toxic_slope + clean_slope + penalty if clean_risk >= 0 else -clean_slope
         momentum += 0.1 * (slope - momentum)
         variance += 0.01 * (slope**2 - variance)
         parameters -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
@@ -157,7 +156,7 @@ def _term_counts(toxic: DataFrame, unlabelled: DataFrame) -> DataFrame:
             numbers, terms = _terms_by_text(slab["text"].combine_chunks())
             yield pa.record_batch({"term": terms, "rows": np.bincount(numbers.values.to_numpy(), minlength=len(terms))})
 
-    in_toxic, in_mixed = (rows.select("text").mapInArrow(count, "term string, rows bigint") for rows in (toxic, unlabelled))
+    in_toxic, in_mixed = (rows.mapInArrow(count, "term string, rows bigint") for rows in (toxic, unlabelled))
     both = in_toxic.selectExpr("term", "rows AS toxic", "0 AS mixed").union(in_mixed.selectExpr("term", "0", "rows"))
     return both.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("mixed").alias("mixed"))
 

@@ -32,7 +32,7 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found_and_odd_rows_are_scor
 def test_the_risk_of_clean_text_is_not_driven_below_zero_by_memorizing_examples():
     toxic, unlabelled = pa.array([[number] for number in range(20)]), pa.array([[]] * 200, pa.list_(pa.int64()))
     *weights, bias = fit_non_negative(toxic, unlabelled, 20, prior=0.3)
-    assert np.logaddexp(0, bias) - 0.3 * np.logaddexp(0, np.add(weights, bias)).mean() > -0.05
+    assert 1 / (1 + np.exp(-bias)) - 0.3 * np.mean(1 / (1 + np.exp(-np.add(weights, bias)))) > -0.05
 
 
 def test_without_examples_or_without_a_corpus_every_text_gets_the_prior(spark):
