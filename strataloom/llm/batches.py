@@ -28,12 +28,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """Like ``np.unique``, but always by sorting, which is several times faster for mostly distinct integers."""
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-
-
 def row_spans(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows whose sizes add up to at most ``budget``; a larger row is a range by itself."""
     offsets, low = offsets_of(sizes), 0

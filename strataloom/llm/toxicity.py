@@ -4,8 +4,8 @@ Unlabelled text is a mixture: a share ``prior`` of it is toxic. The risk on clea
 therefore the risk on unlabelled text minus ``prior`` times that on the toxic examples. A flexible model can drive this
 estimate below zero by memorizing the examples; the non-negative estimator pushes back whenever it does.
 
-The classifier is linear in the presence of terms, which are words and word stems. Presence is not divided by length,
-so one insult counts as much in a long text as in a short one.
+The classifier is linear in the presence of terms, which are words, word stems (``idiot*``) and either of them said
+again (``idiot+``). Presence is not divided by length, so one insult counts as much in a long text as in a short one.
 """
 
 import math
@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataloom.llm.batches import lists_of, map_texts, offsets_of, slabs, sorted_distinct, text_of
+from strataloom.llm.batches import lists_of, map_texts, offsets_of, slabs, text_of
 from strataloom.runtime import store_counted, workspace
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (5, 7)
 _COUNTING_BYTES = 1 << 23
 _FEWEST_EXAMPLES = 3
 # The log-likelihood ratio and the implied share of toxic texts that a term needs to be considered.
@@ -35,7 +35,7 @@ _SPARSITY = 0.002
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of toxicity: ``bias`` plus the weights of the terms that a text has. A stem ends in ``*``."""
+    """The log odds of toxicity: ``bias`` plus the weights of the terms that a text has."""
 
     weights: dict[str, float]
     bias: float
@@ -175,14 +175,25 @@ def _terms_by_text(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple
     chunks = pc.ascii_split_whitespace(texts.cast(pa.string()))
     distinct = chunks.flatten().dictionary_encode()
     words = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), r"[^\pL\pM\pN]+")
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.values, 0, _STEM_LETTERS), "*", "")
-    lengths = pc.utf8_length(words.values).to_numpy()
-    terms = pc.if_else(np.append(lengths > 0, lengths >= _STEM_LETTERS), pa.concat_arrays([words.values, stems]), None)
-    vocabulary = pc.unique(terms.drop_null()) if vocabulary is None else vocabulary
-
-    numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy().reshape(2, -1).T.ravel()
-    by_chunk = lists_of(numbers[numbers >= 0], offsets_of(numbers >= 0)[2 * words.offsets.to_numpy()])
-    occurrences = by_chunk.take(distinct.indices)
-    counts = np.diff(occurrences.offsets.to_numpy()[chunks.offsets.to_numpy()])
-    cells = sorted_distinct(np.repeat(np.arange(len(texts)) << 32, counts) + occurrences.values.to_numpy())
-    return lists_of(cells.astype(np.int32), offsets_of(np.bincount(cells >> 32, minlength=len(texts)))), vocabulary
+    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.values, 0, n), "*", "") for n in _STEM_LETTERS]
+    is_long_enough = pc.utf8_length(words.values).to_numpy() >= np.array([1, *_STEM_LETTERS])[:, None]
+    terms = pc.if_else(is_long_enough.ravel(), pa.concat_arrays([words.values, *stems]), None)
+    single = pc.unique(terms.drop_null() if vocabulary is None else pc.utf8_rtrim(vocabulary, "+"))
+
+    by_word = pc.index_in(terms, single).fill_null(-1).to_numpy().reshape(is_long_enough.shape).T
+    occurrences = _without_unknown(by_word.ravel(), by_word.shape[1] * words.offsets.to_numpy()).take(distinct.indices)
+    offsets = occurrences.offsets.to_numpy()[chunks.offsets.to_numpy()]
+    cells = np.sort(np.repeat(np.arange(len(texts)) << 32, np.diff(offsets)) + occurrences.values.to_numpy())
+    is_first = np.diff(cells, prepend=-1) != 0
+    is_second = np.roll(is_first, 1) & ~is_first
+    repeated = pc.binary_join_element_wise(single.take(cells[is_second].astype(np.int32)), "+", "")
+    vocabulary = pa.concat_arrays([single, pc.unique(repeated)]) if vocabulary is None else vocabulary
+
+    numbers = np.full(len(cells), -1, np.int32)
+    numbers[is_first] = pc.index_in(single, vocabulary).fill_null(-1).to_numpy()[cells[is_first].astype(np.int32)]
+    numbers[is_second] = pc.index_in(repeated, vocabulary).fill_null(-1).to_numpy()
+    return _without_unknown(numbers, offsets), vocabulary
+
+
+def _without_unknown(numbers: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return lists_of(numbers[numbers >= 0], offsets_of(numbers >= 0)[offsets])

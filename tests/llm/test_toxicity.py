@@ -24,7 +24,8 @@ def is_held_out(doc_id: int) -> bool:
 def test_toxic_texts_hidden_among_the_unlabelled_are_found_and_odd_rows_are_scored(spark):
     toxic, corpus = documents(spark, [*CORPUS[:300:5], (None, None)]), documents(spark, [*CORPUS, (None, None)])
     model = train_toxicity_model(toxic, corpus, prior=0.2, rows_per_fit=400)
-    assert bag(score_toxicity(corpus, model).filter("predicted = 1"), "doc_id") == Counter((n,) for n in range(0, 900, 5))
+    flagged = score_toxicity(corpus, model).filter("predicted = 1")
+    assert bag(flagged, "doc_id") == Counter((n,) for n in range(0, 900, 5))
     found = records(score_toxicity(documents(spark, [*odd_rows(), (8, f"{prose(8, 50_000)} ZORKWIT")]), model))
     assert len(found) == len(odd_rows()) + 1 and [row["doc_id"] for row in found if row["predicted"]] == [8]
 
