@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strataloom.operators.conform import enrich_orders
 from strataloom.operators.facts import sales_fact
-from strataloom.operators.relational import is_one_of
+from strataloom.operators.relational import is_one_of, near_keys
 from strataloom.operators.reports import daily_sales
 from strataloom.plans.warehouse import Warehouse
 from strataloom.runtime import side_by_side
@@ -38,8 +38,10 @@ def load_delivery(
     (new_orders, all_orders), (new_items, all_items) = side_by_side(
         warehouse.spark, lambda: bronze("stg_orders", orders), lambda: bronze("stg_order_items", items)
     )
-    earlier_orders = all_orders.filter(F.col(SOURCE_FILE) != label)
-    new_lines = enrich_orders(new_orders, all_items, run_time).union(enrich_orders(earlier_orders, new_items, run_time))
+    could_match = near_keys(new_orders.select("order_id").union(new_items.select("order_id")), "order_id")
+    earlier_orders = all_orders.filter(could_match & (F.col(SOURCE_FILE) != label))
+    of_new_orders = enrich_orders(new_orders, all_items.filter(could_match), run_time)
+    new_lines = of_new_orders.union(enrich_orders(earlier_orders, new_items, run_time))
 
     silver, fact = warehouse.table("orders_enriched"), warehouse.table("fact_sales_transactions")
     silver.append(new_lines, label)

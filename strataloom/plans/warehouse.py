@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strataloom.functions.dates import as_utc, utc_date
 from strataloom.operators import conform, dimensions, facts, quality, reports, sessions
 from strataloom.operators.dimensions import CUSTOMER, PRODUCT
-from strataloom.operators.relational import union_all
+from strataloom.operators.relational import is_one_of, union_all
 from strataloom.plans.ingest import FileSource, create_if_absent, load_new_files
 from strataloom.runtime import materialize_measured, side_by_side
 from strataloom.sources import files, schemas
@@ -251,18 +251,21 @@ def backfill_customers(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def repair_facts(warehouse: Warehouse) -> DataFrame:
     """Give facts with an unknown member the keys that the dimensions have by now, marking them ``repaired``.
 
-    Only those facts are looked up, and the table is left alone unless one of them changes.
+    Only those facts are looked up, and only the months in which one of them changes are rewritten.
     """
     table = warehouse.table("fact_sales_transactions")
     stored = table.read()
     unknown = stored.filter(facts.has_unknown_member())
-    retried, resolved = materialize_measured(
-        facts.resolve_unknown_members(unknown, warehouse.customers(), warehouse.products()), F.count_if("resolved")
+    retried, changed = materialize_measured(
+        facts.resolve_unknown_members(unknown, warehouse.customers(), warehouse.products()),
+        F.collect_set(F.when(F.col("resolved"), F.struct("month_key"))),
     )
-    if not resolved:
+    if not changed:
         return stored
+    months = [month for (month,) in changed]
     marked = retried.withColumn("repaired", F.col("repaired") | F.col("resolved")).drop("resolved")
-    return table.replace(stored.filter(~facts.has_unknown_member()).unionByName(marked))
+    repaired = stored.filter(~facts.has_unknown_member()).unionByName(marked)
+    return table.replace_partitions(repaired.filter(is_one_of(F.col("month_key"), months)), months)
 
 
 def validate_sources(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:

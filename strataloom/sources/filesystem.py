@@ -40,15 +40,18 @@ class Folder:
         return sorted(f",{listing}".split(f",{parent}/")[1:])
 
     @contextlib.contextmanager
-    def temporary(self) -> Iterator["Folder"]:
+    def temporary(self, keep_on_failure: bool = False) -> Iterator["Folder"]:
         """Create the folder and remove it when the block ends. One that exists already is refused and left alone."""
         if self.exists():
             raise FileExistsError(f"A temporary folder must be new: {self.path}")
         self._filesystem.mkdirs(self._at(""))
+        keep = keep_on_failure
         try:
             yield self
+            keep = False
         finally:
-            self._filesystem.delete(self._at(""), True)
+            if not keep:
+                self._filesystem.delete(self._at(""), True)
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a file; an existing one is never replaced."""

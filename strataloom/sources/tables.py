@@ -7,24 +7,28 @@ A table has one writer at a time. Nothing is ever deleted here; see :meth:`Store
 """
 
 import functools
+import itertools
 import json
 import operator
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strataloom.operators.relational import deduplicate
+from strataloom.operators.relational import deduplicate, is_one_of, near_keys
 from strataloom.runtime import side_by_side
 from strataloom.sources.filesystem import Folder
 
 APPEND = "append"
 REPLACE = "replace"
+MERGE_AFTER = 15
 
+_MERGE = re.compile("merge([0-9]+)of([0-9]+)")
+_REPLACED_PARTITIONS = "replaced_partitions"
 _COMMIT = "commit"
 _MARKERS = "_published"
 _DETAILS = "_details.json"
@@ -41,6 +45,12 @@ class Commit(NamedTuple):
     def folder(self) -> str:
         return f"{_COMMIT}={self.number:010d}-{self.mode}-{self.label}"
 
+    @property
+    def merged(self) -> tuple[int, int]:
+        """How many of the commits before it this one stands in for, and how many original writes it holds."""
+        match = _MERGE.fullmatch(self.mode)
+        return (int(match[1]), int(match[2])) if match else (0, 1)
+
     @classmethod
     def of_folder(cls, name: str) -> "Commit":
         number, mode, label = name.removeprefix(f"{_COMMIT}=").split("-", 2)
@@ -48,7 +58,11 @@ class Commit(NamedTuple):
 
 
 class StoredTable:
-    """A table in ``path``. ``audit`` sees the rows of each write before readers do, and stops it by raising."""
+    """A table in ``path``. ``audit`` sees the rows of each write before readers do, and stops it by raising.
+
+    With ``compact_after``, an append first merges any more than that many recent writes of equal rank into one. The
+    number of folders and the times that a row is rewritten then both grow with the logarithm of the number of appends.
+    """
 
     def __init__(
         self,
@@ -57,8 +71,11 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         audit: Callable[[DataFrame], None] | None = None,
+        compact_after: int | None = None,
     ):
         self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._compact_after = compact_after
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._file_format = file_format
@@ -78,7 +95,7 @@ class StoredTable:
 
     def notes(self, name: str) -> list[Any]:
         """Everything that the published writes listed under ``name``. A replacement inherits the earlier notes."""
-        return self._notes_with({}).get(name, [])
+        return self._notes_of(self._live()).get(name, [])
 
     def latest_notes(self, name: str) -> list[Any]:
         """What the last published write listed under ``name``."""
@@ -86,7 +103,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as published now; later writes do not change the returned DataFrame."""
-        return self._scan(self._live()).drop(_COMMIT)
+        return self._combine(self._live())
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows of the one write with this label."""
@@ -94,16 +111,18 @@ class StoredTable:
 
     def data_folders(self) -> list[str]:
         """The folders whose files make up the table now, for readers outside this library."""
-        return [f"{self._folder.path}/{commit.folder}" for commit in self._live()]
+        return [f"{self.path}/{commit.folder}" for commit in self._live()]
 
     def expired_folders(self) -> list[str]:
-        """The folders older than the last replacement, which a retention policy may remove."""
+        """The folders that were replaced, merged or never published, which a retention policy may remove."""
         live = self._live()
-        return [f"{self._folder.path}/{c.folder}" for c in self._attempts() if live and c.number < live[0].number]
+        older = [commit for commit in self._attempts() if live and commit.number < live[-1].number]
+        return [f"{self.path}/{commit.folder}" for commit in older if commit not in live]
 
     def append(self, rows: DataFrame, label: str | None = None, notes: Mapping[str, list] | None = None) -> None:
         """Add ``rows``, unless ``label`` has been published before."""
         if not self.has(label):
+            self._merge_recent_writes()
             self.publish(self.stage(rows, APPEND, label, notes))
 
     def replace(self, rows: DataFrame, label: str | None = None, notes: Mapping[str, list] | None = None) -> DataFrame:
@@ -112,6 +131,12 @@ class StoredTable:
             self.publish(self.stage(rows, REPLACE, label, notes))
         return self.read()
 
+    def replace_partitions(self, rows: DataFrame, values: Collection[int | str | None]) -> DataFrame:
+        """Put ``rows`` in the place of those with the given ``values`` of the partition column; return the table."""
+        replaced = {"up_to": self._live()[-1].number, "values": list(values)}
+        self.append(rows, notes={_REPLACED_PARTITIONS: [replaced]})
+        return self.read()
+
     def compact(self) -> None:
         """Fold all writes into one, so that readers list fewer folders and the older ones expire."""
         self.replace(self.read())
@@ -124,11 +149,9 @@ class StoredTable:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
         commit = Commit(number, mode, label or uuid.uuid4().hex)
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        writer = rows.write.format(self._file_format).partitionBy(self._partition_by)
-        writer.save(f"{self._folder.path}/{commit.folder}")
-        kept_notes = self._notes_with(notes or {}) if mode == REPLACE else dict(notes or {})
+        writer = self._arrange(rows, mode).write.format(self._file_format).partitionBy(self._partition_by)
+        writer.save(f"{self.path}/{commit.folder}")
+        kept_notes = self._notes_of(self._live() if mode == REPLACE else [], notes)
         details = {"schema": rows.schema.jsonValue(), "notes": kept_notes}
         self._folder.write_text(f"{commit.folder}/{_DETAILS}", json.dumps(details))
         return commit
@@ -143,22 +166,43 @@ class StoredTable:
         return [Commit.of_folder(name) for name in self._folder.children() if name.startswith(f"{_COMMIT}=")]
 
     def _live(self) -> list[Commit]:
-        commits = self.commits()
-        first = max((commit.number for commit in commits if commit.mode == REPLACE), default=0)
-        return [commit for commit in commits if commit.number >= first]
+        live = []
+        for commit in self.commits():
+            live[0 if commit.mode == REPLACE else len(live) - commit.merged[0] :] = [commit]
+        return live
+
+    def _merge_recent_writes(self) -> None:
+        while self._compact_after and (live := self._live()):
+            writes = live[-1].merged[1]
+            peers = [*itertools.takewhile(lambda commit, rank=writes: commit.merged[1] == rank, reversed(live))][::-1]
+            if len(peers) <= self._compact_after:
+                return
+            mode = f"merge{len(peers)}of{len(peers) * writes}"
+            self.publish(self.stage(self._combine(peers), mode, notes=self._notes_of(peers)))
+
+    def _arrange(self, rows: DataFrame, mode: str) -> DataFrame:
+        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        for replaced in self._notes_of(commits[1:] if self._partition_by else []).get(_REPLACED_PARTITIONS, ()):
+            is_older = F.substring_index(_COMMIT, "-", 1).cast("bigint") <= replaced["up_to"]
+            is_replaced = is_older & is_one_of(F.col(self._partition_by[0]), replaced["values"])
+            rows = rows.filter(~is_replaced.eqNullSafe(True))
+        return rows.drop(_COMMIT)
 
     def _details(self, commit: Commit) -> dict[str, Any]:
         return json.loads(self._folder.read_text(f"{commit.folder}/{_DETAILS}"))
 
-    def _notes_with(self, new_notes: Mapping[str, list]) -> dict[str, list]:
+    def _notes_of(self, commits: Sequence[Commit], more: Mapping[str, list] | None = None) -> dict[str, list]:
         merged = {}
-        for notes in [*(self._details(commit)["notes"] for commit in self._live()), new_notes]:
+        for notes in [*(self._details(commit)["notes"] for commit in commits), more or {}]:
             for name, items in notes.items():
                 merged.setdefault(name, []).extend(items)
         return merged
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        root = self._folder.path
+        root = self.path
         if not commits:
             raise FileNotFoundError(f"Nothing of that kind has been published in {root}")
         schema = StructType.fromJson(self._details(commits[-1])["schema"]).add(_COMMIT, "string")
@@ -171,32 +215,46 @@ class KeyedTable(StoredTable):
     """A table with one row per ``key``, in which null is a key like any other.
 
     An upsert writes only the rows that it is given, so its cost does not grow with the table. Readers lay these over
-    the older rows, and every ``compact_after`` upserts the layers are folded into one.
+    the older rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16, **options: Any):
-        super().__init__(spark, path, **options)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **options: Any):
+        super().__init__(spark, path, **{"compact_after": MERGE_AFTER, **options})
         self.key = list(key)
-        self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or overwrite ``rows``, whose keys must differ, unless ``label`` has been published before."""
         self.append(rows, label)
-        if len(self._live()) > self._compact_after:
-            self.compact()
 
-    def read(self) -> DataFrame:
+    def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         """The latest row of every key."""
-        live = self._live()
-        base = self._scan(live[:1])
-        if len(live) == 1:
+        base = self._scan(commits[:1])
+        if len(commits) == 1:
             return base.drop(_COMMIT)
-        changes = self._scan(live[1:])
+        changes = self._scan(commits[1:])
         same_key = functools.reduce(operator.and_, (base[name].eqNullSafe(changes[name]) for name in self.key))
-        latest = changes if len(live) == 2 else deduplicate(changes, self.key, [F.desc(_COMMIT)])
+        latest = changes if len(commits) == 2 else deduplicate(changes, self.key, [F.desc(_COMMIT)])
         return base.join(changes, same_key, "left_anti").unionByName(latest).drop(_COMMIT)
 
 
+class Ledger(StoredTable):
+    """A table that only grows, kept in order of an integer ``key`` so that a batch can look up its own keys cheaply."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path, compact_after=MERGE_AFTER)
+        self.key = key
+
+    def history_of(self, label: str) -> DataFrame:
+        """All rows with a key that the labelled write has. Row groups far from those keys are not read."""
+        written = self.read_labelled(label)
+        if len(self.commits()) == 1:
+            return written
+        return self.read().filter(near_keys(written, self.key)).join(written, self.key, "left_semi")
+
+    def _arrange(self, rows: DataFrame, mode: str) -> DataFrame:
+        return (rows if mode == APPEND else rows.repartitionByRange(self.key)).sortWithinPartitions(self.key)
+
+
 def write_table(rows: DataFrame, path: str, **options: Any) -> DataFrame:
     """Make ``rows`` the content of the :class:`StoredTable` in ``path`` and return the table as read back."""
     return StoredTable(rows.sparkSession, path, **options).replace(rows)

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 def small_tables() -> str:
     """A small data folder: the copy with extra nulls and repeats where there is one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     root = Path(os.environ["TEST_DATA_DIR"])
     return str(root / "odd" if (root / "odd").is_dir() else root / "sf0.01")
 
@@ -51,6 +53,13 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query without shuffles and return how many rows its scan produced, before any filter."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:

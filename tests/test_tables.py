@@ -3,8 +3,11 @@ from collections import Counter
 
 import pytest
 
-from strataloom.sources.tables import APPEND, KeyedTable, StoredTable
-from tests.support import bag, table
+from strataloom.operators.relational import near_keys
+from strataloom.runtime import store, workspace
+from strataloom.sources.filesystem import Folder
+from strataloom.sources.tables import APPEND, KeyedTable, Ledger, StoredTable
+from tests.support import bag, rows_scanned, table
 
 
 def pairs(spark, *rows):
@@ -81,3 +84,48 @@ def test_upserts_overwrite_by_key_before_and_after_compaction(spark, folder):
 def test_a_label_cannot_escape_the_folder(spark, folder):
     with pytest.raises(ValueError, match="label"):
         StoredTable(spark, folder).append(pairs(spark), "../other")
+
+
+def test_a_batch_reads_as_little_of_a_ledger_after_thirty_batches_as_after_three(spark, folder):
+    ledger, scanned = Ledger(spark, folder, "id"), {}
+    for number in range(1, 31):
+        ledger.append(spark.range(100 * number - 10, 100 * number + 100, numPartitions=1), f"batch-{number}")
+        if number in (3, 30):
+            assert ledger.history_of(f"batch-{number}").count() == 120
+            could_match = near_keys(ledger.read_labelled(f"batch-{number}"), "id")
+            scanned[number] = rows_scanned(ledger.read().filter(could_match))
+    assert scanned == {3: 220, 30: 220} and ledger.read().count() == 3_300 and len(ledger.data_folders()) == 15
+
+
+def test_key_ranges_hold_extreme_and_scattered_keys(spark):
+    keys = table(spark, "id bigint", [(key,) for key in (-(2**63), -7, 0, 2**53 + 1, 2**63 - 1, None)])
+    assert keys.filter(near_keys(keys, "id")).count() == 5 and keys.filter(near_keys(keys.limit(0), "id")).isEmpty()
+
+
+def test_merges_rewrite_recent_rows_and_leave_the_older_ones_alone(spark, folder):
+    keyed = KeyedTable(spark, folder, ["key"], compact_after=1)
+    for number in range(7):
+        keyed.upsert(pairs(spark, (number, "own"), (-1, str(number))))
+    assert [name.split("-")[-2] for name in keyed.data_folders()] == ["merge2of4", "merge2of2", "append"]
+    for expired in keyed.expired_folders():
+        shutil.rmtree(expired)
+    assert bag(keyed.read()) == Counter([(-1, "6"), *((number, "own") for number in range(7))])
+
+
+def test_partitions_are_replaced_without_rewriting_the_others(spark, folder):
+    stored = StoredTable(spark, folder, partition_by=["key"])
+    stored.append(pairs(spark, (1, "old"), (2, "old"), (None, "old")))
+    assert bag(stored.replace_partitions(pairs(spark, (1, "new")), [1]))[None, "old"] == 1
+    stored.replace_partitions(pairs(spark), [None])
+    stored.append(pairs(spark, (1, "later")))
+    for _ in range(2):
+        assert bag(stored.read()) == Counter([(1, "new"), (1, "later"), (2, "old")])
+        stored.compact()
+
+
+def test_a_workspace_removes_what_it_made_and_nothing_else(spark, folder):
+    with workspace(spark, "test") as made:
+        assert store(pairs(spark, (1, "a")), f"{made}/rows").count() == 1
+    with pytest.raises(FileExistsError), Folder(spark, folder).temporary():
+        pytest.fail("An existing folder was taken as temporary.")
+    assert Folder(spark, folder).exists() and not Folder(spark, made).exists()

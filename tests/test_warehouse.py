@@ -204,3 +204,11 @@ def test_deliveries_pair_rows_across_time_and_survive_repeats_and_crashes(spark,
     expected = Counter([(date(2024, 1, 10), 1, 12, 4, 3), (None, 1, 3, 1, 2)])
     assert deliver(3, ORDERS[:1], ITEMS[:1]) == expected
     assert deliver(2, ORDERS[1:], ITEMS[:1]) == expected
+
+
+def test_products_whose_price_cannot_be_read_are_reported(spark, folder):
+    specs = ['{"price": "2.5"}', '{"price": "free"}', '{"price": 1', None]
+    raw = table(spark, schemas.PRODUCTS, [(number, None, None, text, at(0)) for number, text in enumerate(specs)])
+    warehouse = Warehouse(spark, folder)
+    assert bag(Run(warehouse).product_catalog(raw), "unit_price") == {(Decimal("2.5"),): 1, (None,): 3}
+    assert bag(warehouse.quarantine("unpriced_products").read()) == bag(raw.filter("product_id > 0"))
