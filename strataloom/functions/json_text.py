@@ -2,29 +2,88 @@
 
 Spark's JSON functions are lenient in ways that matter for dirty input: they ignore text after the first value, pass
 numbers through a double and cannot tell ``42`` from ``"42"``, while the variant type refuses repeated member names.
+They also give null, as if for malformed text, where their parser meets one of its limits. Such rows take a slower way.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strataloom.functions.arrays import bind
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_TOKEN = r"(-?[0-9][0-9.eE+-]*+)"
-_DECIMAL_TEXT = r"\A *+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?) *+\z"
+_DECIMAL_TEXT = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
 _STRING_MARK = "s"
 
+# The parser refuses 1,000 levels, numbers of 1,000 digits, names of 50,000 characters and strings of 20 million.
+_SHORTEST_REFUSED = 1_000
+_LONGEST_STRING = 20_000_000
+_LEVELS_KEPT = 100
+_LONG_DIGITS = f"({_STRING_TOKEN})|([0-9]{{300}})[0-9]++"
+_LONG_NAME = rf'"((?:[^"\\]|\\u....|\\.){{10000}}+)(?:[^"\\]++|\\.)*+"(?=\s*+:)|{_STRING_TOKEN}'
+
+# The grammar of RFC 8259, for an array or object that holds no other.
+_GAP = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf'{_GAP}(?:""|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null){_GAP}'
+_MEMBER = f'{_GAP}""{_GAP}:{_SCALAR}'
+_FLAT = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_GAP})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_GAP})\}}"
+
 
 def is_json(text: Column) -> Column:
-    """True if the whole text is exactly one well-formed JSON value.
+    """True if the whole text is exactly one well-formed JSON value, however deep or long."""
+    return _parses(text) | F.when(F.octet_length(text) > _SHORTEST_REFUSED, _fits_grammar(text)).otherwise(False)
 
-    The text is parsed as the first of two array elements. The second is the text's own hash, which the parser only
-    reaches if nothing follows the value.
-    """
+
+def _parses(text: Column) -> Column:
+    """The text is the first of two array elements. The second, its hash, is reached only if nothing trails."""
     seal = F.xxhash64(text).cast("string")
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
     return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
+def _fits_grammar(text: Column) -> Column:
+    """Empty all strings, then turn the innermost arrays and objects into nulls until only a scalar is left."""
+
+    def reduce(rest: Column, _: Column) -> Column:
+        stuck = F.when(rest.rlike(rf"\A{_SCALAR}\z"), "null")
+        return F.when(rest.rlike(_FLAT), F.regexp_replace(rest, _FLAT, " null ")).otherwise(stuck)
+
+    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\]}]")))
+    return F.aggregate(levels, F.regexp_replace(text, _STRING, '""'), reduce).isNotNull()
+
+
+def within_parser_limits(document: Column) -> Column:
+    """Well-formed JSON that Spark's parser can read, for looking up members near the top.
+
+    A document that it reads anyway is unchanged. In another, containers below level 100 are emptied, and digits and
+    member names of absurd length are shortened. A string value that the parser cannot hold fails the job.
+    """
+
+    def keep_shallow(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(depth, state["depth"]) < _LEVELS_KEPT, F.concat(state["kept"], token))
+        return F.struct(depth.alias("depth"), kept.otherwise(state["kept"]).alias("kept"))
+
+    def fitted(text: Column) -> Column:
+        shortened = F.regexp_replace(F.regexp_replace(text, _LONG_DIGITS, "$1$3"), _LONG_NAME, '"$1$2"')
+        tokens = F.regexp_extract_all(shortened, F.lit(rf'[\[\]{{}}]|(?:[^\[\]{{}}"]++|{_STRING_TOKEN})++'), 0)
+        shallow = F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS kept)"), keep_shallow)["kept"]
+        has_huge_string = F.exists(
+            F.regexp_extract_all(text, F.lit(_STRING_TOKEN), 1), lambda one: F.octet_length(one) >= _LONGEST_STRING
+        )
+        too_long = F.raise_error(f"Spark cannot read a JSON string of {_LONGEST_STRING} bytes or more.")
+        return (
+            F.when(F.octet_length(text) <= _SHORTEST_REFUSED, text)
+            .when((F.octet_length(text) > _LONGEST_STRING) & has_huge_string, too_long)
+            .when(_parses(text), text)
+            .otherwise(shallow)
+        )
+
+    return bind(document, fitted)
+
+
 def is_json_object(text: Column) -> Column:
     """True if the whole text is exactly one well-formed JSON object."""
     return is_json(text) & text.rlike(r"\A\s*\{")
@@ -42,13 +101,22 @@ def json_decimal(text: Column, member: str, data_type: str = "decimal(10,2)") ->
     Halves go away from zero. Malformed JSON and missing, non-numeric or oversized values give null.
     """
     numbers_quoted = F.regexp_replace(text, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
-    value = F.from_json(numbers_quoted, "map<string,string>")[member]
-    return F.when(is_json(text), F.regexp_extract(value, _DECIMAL_TEXT, 1).try_cast(data_type))
+    document = within_parser_limits(F.when(is_json(text), numbers_quoted))
+    return bind(F.from_json(document, "map<string,string>")[member], _short_decimal).try_cast(data_type)
+
+
+def _short_decimal(number: Column) -> Column:
+    """A number of any length and exponent as ``0.<digits>e<power>``, which rounds alike in every decimal type."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _DECIMAL_TEXT, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.coalesce(exponent.try_cast("double"), F.lit(0)) + F.length(digits) - F.length(fraction)
+    bounded = F.when(digits == "", 0).otherwise(F.greatest(F.lit(-50), F.least(F.lit(50), power)).cast("int"))
+    return F.when(number.rlike(_DECIMAL_TEXT), F.concat(sign, F.lit("0."), digits.substr(1, 40), F.lit("0e"), bounded))
 
 
 def mark_strings(document: Column) -> Column:
     """Prefix every string of well-formed JSON, so that :func:`members` and :func:`string_value` can tell its type."""
-    return F.regexp_replace(document, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+    return within_parser_limits(F.regexp_replace(document, _STRING_TOKEN, f'"{_STRING_MARK}$1"'))
 
 
 def members(marked: Column) -> Column:

@@ -5,6 +5,7 @@ down, with ``~`` written ``~0`` and ``/`` written ``~1``.
 """
 
 import json
+import re
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from strataloom.functions.json_text import json_string
 _TREE_TYPE = "struct<categories: array<struct<path: string, depth: int, terms: array<string>>>, problem: string>"
 _CATEGORY = pa.struct([("path", pa.string()), ("depth", pa.int32()), ("terms", pa.list_(pa.string()))])
 _TREE = pa.struct([("categories", pa.list_(_CATEGORY)), ("problem", pa.string())])
+_TOKEN = re.compile(r'[\[\]{}]|"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++', re.DOTALL)
 
 
 def read_tree(reply: Column) -> Column:
@@ -37,11 +39,9 @@ def _read(reply: str | None) -> dict[str, Any]:
     if reply is None:
         return {"problem": "no_reply"}
     try:
-        tree = json.loads(reply, parse_int=float, parse_constant=_refuse_constant)
+        tree = _load(reply)
     except ValueError:
         return {"problem": "not_json"}
-    except RecursionError:
-        return {"problem": "too_deep"}
     if not isinstance(tree, dict) or len(tree) != 1:
         return {"problem": "not_one_root"}
 
@@ -60,6 +60,35 @@ def _read(reply: str | None) -> dict[str, Any]:
     return {"categories": categories}
 
 
+def _load(text: str) -> Any:
+    try:
+        return json.loads(text, parse_int=float, parse_constant=_refuse_constant)
+    except RecursionError:
+        return _load_level_by_level(text)
+
+
+def _load_level_by_level(text: str) -> Any:
+    """Load each array and object alone, innermost first, with ``NaN`` holding the places of those inside it."""
+
+    def load(parts: list[str], inner: list[Any]) -> Any:
+        def fill(name: str) -> Any:
+            return inner.pop() if inner else _refuse_constant(name)
+
+        inner.reverse()
+        return json.loads("".join(parts), parse_int=float, parse_constant=fill)
+
+    levels = [([], [])]
+    for token in _TOKEN.findall(text):
+        if token in "[{":
+            levels.append(([], []))
+        levels[-1][0].append(token)
+        if token in "]}" and len(levels) > 1:
+            value = load(*levels.pop())
+            levels[-1][0].append(" NaN ")
+            levels[-1][1].append(value)
+    return load(*levels[-1])
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

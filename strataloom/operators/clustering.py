@@ -3,7 +3,8 @@
 MLlib keeps dense centres in one process, broadcasts them and fits one start at a time. A vocabulary has no such bound,
 so here terms are hashed into blocks of bounded size and all starts share every pass. An iteration is two shuffles: each
 block assigns its terms and sums their weights per token, then the sums of a token are added up and sent back to just
-the blocks that hold it. Figures per centre are arrays with one *cell* for each start and cluster.
+the blocks that hold it. The blocks stay where they are, cached over a checkpoint from which a lost one is read again.
+Figures per centre are arrays with one *cell* for each start and cluster.
 """
 
 import math
@@ -13,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strataloom.operators.relational import first_rows
@@ -36,7 +37,8 @@ _COUNTER = ""
 class KMeans:
     """Lloyd's algorithm from ``starts`` random choices of vectors, keeping the start of lowest cost.
 
-    It stops when another iteration would lower no start's mean squared distance by more than ``tolerance``.
+    It stops when another iteration would lower no start's mean squared distance by more than ``tolerance``. If that
+    takes over ``max_iterations``, or a cluster runs empty in all starts of ``attempts`` draws, it raises an error.
     """
 
     clusters: int = 5
@@ -44,6 +46,11 @@ class KMeans:
     seed: int = 42
     tolerance: float = 5e-6
     max_iterations: int = 300
+    attempts: int = 10
+
+
+class ClusteringError(RuntimeError):
+    """K-means found no settled clusters within its limits."""
 
 
 @dataclass(frozen=True)
@@ -128,10 +135,22 @@ def cluster_terms(terms: DataFrame, settings: KMeans | None = None, number_by: s
 
 def _partition(entries: DataFrame, blocks: int, settings: KMeans) -> DataFrame:
     """``(term, cluster)`` of the cheapest start in which no cluster ran empty."""
-    picks = _random_picks(entries, settings)
-    shape = settings.starts, len(picks) // settings.starts
     hashed = entries.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)))
-    by_block = materialize(hashed.groupBy("block").applyInArrow(_pack_block, _PACKED_BLOCK)).groupBy("block")
+    packed = materialize(hashed.groupBy("block").applyInArrow(_pack_block, _PACKED_BLOCK))
+    in_place = packed.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block").cache()
+    try:
+        in_place.count()
+        for attempt in range(settings.attempts):
+            picks = _random_picks(entries, replace(settings, seed=settings.seed + attempt))
+            if (chosen := _iterate(in_place.groupBy("block"), blocks, picks, settings)) is not None:
+                return chosen
+    finally:
+        in_place.unpersist()
+    raise ClusteringError(f"A cluster ran empty in every start of {settings.attempts} attempts.")
+
+
+def _iterate(by_block: GroupedData, blocks: int, picks: Mapping, settings: KMeans) -> DataFrame | None:
+    shape = settings.starts, len(picks) // settings.starts
 
     def sums_of_picks(rows: pa.Table) -> pa.Table:
         block = _Block(rows, shape)
@@ -154,10 +173,12 @@ def _partition(entries: DataFrame, blocks: int, settings: KMeans) -> DataFrame:
         if (following.gains() - resulting.gains()).max() <= settings.tolerance:
             break
         deciding, resulting = resulting, following
+    else:
+        raise ClusteringError(f"The clusters have not settled after {settings.max_iterations} iterations.")
 
     is_complete = resulting.sizes.all(axis=1)
     if not is_complete.any():
-        return _partition(entries, blocks, replace(settings, seed=settings.seed + 1))
+        return None
     best = np.where(is_complete, resulting.gains(), -1).argmax()
 
     def best_clusters(block: _Block, assigned: np.ndarray) -> pa.Table:

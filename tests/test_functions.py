@@ -137,3 +137,20 @@ def test_tally_counts_within_the_row(spark):
 
 def test_stripping_long_inner_white_space_takes_linear_time(spark):
     assert evaluate(spark, lambda value: F.length(text.strip(value)), ["a" + " " * 2_000_000 + "b "]) == [2_000_002]
+
+
+def test_json_beyond_the_limits_of_the_parser_is_still_read_strictly(spark):
+    deep = '[{"a": "]\\"[", "b":' * 600 + "1" + "}]" * 600
+    sound = [deep, "1" * 1_100, f'{{"{"n" * 60_000}": 0.{"1" * 1_100}e-5}}']
+    broken = [deep[:-1], deep.replace("1", "1 2"), deep.replace("1", "{[]: 1}"), deep.replace("1", "01"), f"{deep}]"]
+    documents = [f'{{"other": {value}, "price": 1.5}}' for value in [*sound, *broken]]
+    assert evaluate(spark, json_text.is_json, documents) == [True] * 3 + [False] * 5
+    prices = evaluate(spark, lambda text: json_text.json_decimal(text, "price"), documents)
+    assert prices == [Decimal("1.50")] * 3 + [None] * 5
+
+
+def test_a_price_may_have_any_exponent_and_any_number_of_digits(spark):
+    numbers = {"1e-99999": 0, "0e99999999999999999999": 0, "1e99999": None, f"0.{'0' * 10_000}25e10001": Decimal("2.5")}
+    numbers[f"-1.004{'9' * 2_000}"] = -1
+    documents = [f'{{"price": {number}}}' for number in numbers]
+    assert evaluate(spark, lambda text: json_text.json_decimal(text, "price"), documents) == [*numbers.values()]

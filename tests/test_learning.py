@@ -9,7 +9,7 @@ import pytest
 import regex
 
 from strataloom.operators.classification import predict_labels
-from strataloom.operators.clustering import KMeans, cluster_terms
+from strataloom.operators.clustering import ClusteringError, KMeans, cluster_terms
 from strataloom.queries import taxonomy, taxonomy_sql, warehouse, warehouse_sql
 from tests.support import assert_matches_sql, bag, table
 
@@ -104,3 +104,8 @@ def test_held_out_predictions_halve_the_errors_of_guessing_the_commonest_label(s
     assert all(row.predicted_category in labels for row in rows)
     errors = sum(row.known_category not in (None, row.predicted_category) for row in rows)
     assert errors <= (labels.total() - max(labels.values())) / 2
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(ClusteringError, match="not settled"):
+        cluster_terms(table(spark, "term string", [("red pump",), ("old valve",)]), KMeans(max_iterations=1))
