@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.operators.relational import union_all
-from strataloom.runtime import materialize, materialize_counted, materialize_measured
+from strataloom.runtime import materialize, store, store_counted, store_measured
 
 _MOVES_PER_CHECKPOINT = 4
+_MOST_TABLES = 16
 _SHALLOW_DEPTH = 16
 _SHORTCUTS_PER_EDGE = 256
 
@@ -75,33 +76,62 @@ def endpoints(edges: DataFrame) -> DataFrame:
 def breadth_first(start: DataFrame, moves: Moves, max_hops: int | None = None) -> DataFrame:
     """``(seed, node, hops)`` with the least hops for everything that ``moves`` reach from the pairs ``(seed, node)``.
 
-    Several moves share a checkpoint. A search that turns out to be deep asks for ever longer strides.
+    Several moves share a checkpoint, which holds their new pairs alone, and no move leads on from a pair that an
+    earlier checkpoint has. A search that turns out to be deep asks for ever longer strides.
     """
-    least_hops = F.min("hops").alias("hops")
-    known = materialize(start.select("seed", "node").dropna().distinct().withColumn("hops", F.lit(0)))
+    pair, least_hops = ["seed", "node"], F.min("hops").alias("hops")
+    found = [materialize(start.select(pair).dropna().distinct().withColumn("hops", F.lit(0)))]
     depth = 0
     for step in itertools.count(1):
-        layers = [known]
+        known, layers = union_all(found), [found[-1]]
         while len(layers) <= _MOVES_PER_CHECKPOINT and (max_hops is None or depth < max_hops):
             # Tying the node to its hops keeps the next join from pushing filters into the layer, whose two uses would
             # then no longer share one shuffle.
             frontier = layers[-1].selectExpr("seed", f"if(hops = {depth}, node, NULL) AS node", "hops")
-            layers.append(moves.follow(frontier.filter("node IS NOT NULL")).groupBy("seed", "node").agg(least_hops))
+            reached = moves.follow(frontier.filter("node IS NOT NULL")).groupBy(pair).agg(least_hops)
+            layers.append(reached.join(known, pair, "left_anti") if step > 1 else reached)
             depth += moves.stride
-        known = union_all(layers).groupBy("seed", "node").agg(least_hops)
+        new = union_all(layers[1:] or layers).groupBy(pair).agg(least_hops)
+        new = new if step > 1 else new.join(known, pair, "left_anti")
         if max_hops is not None and depth >= max_hops:
-            return known.filter(F.col("hops") <= max_hops)
-        known, frontier_size = materialize_measured(known, F.count_if(F.col("hops") == depth), step)
+            return known.union(new).filter(F.col("hops") <= max_hops)
+        new, frontier_size = store_measured(new, F.count_if(F.col("hops") == depth))
+        found = _few_tables([*found, new])
         if not frontier_size:
-            return known
+            return union_all(found)
         if depth >= _SHALLOW_DEPTH:
             moves = moves.lengthened()
 
 
+def _few_tables(tables: list[DataFrame]) -> list[DataFrame]:
+    """Fold all but the newest table into one when a union of them would make plans too large."""
+    return tables if len(tables) <= _MOST_TABLES else [store(union_all(tables[:-1])), tables[-1]]
+
+
+def heaviest_paths(edges: DataFrame) -> DataFrame:
+    """``(node, weight)``: the greatest total ``weight`` of a path that ends at each target of an acyclic graph."""
+    edges, edge_count = store_counted(edges)
+    heaviest = F.max("weight").alias("weight")
+    frontier, found = edges.groupBy(F.col("dst").alias("node")).agg(heaviest), []
+    for _ in range(edge_count // _MOVES_PER_CHECKPOINT + 1):
+        layers = [frontier]
+        for _ in range(_MOVES_PER_CHECKPOINT):
+            onward = edges.join(layers[-1].toDF("src", "before"), "src")
+            layers.append(onward.selectExpr("dst AS node", "before + weight AS weight").groupBy("node").agg(heaviest))
+        passed = union_all([*layers[:-1], layers[-1].withColumn("onward", F.col("weight"))])
+        passed = passed.groupBy("node").agg(heaviest, F.max("onward").alias("onward"))
+        passed, going_on = store_measured(passed, F.count("onward"))
+        found = _few_tables([*found, passed.select("node", "weight")])
+        if not going_on:
+            return union_all(found).groupBy("node").agg(heaviest)
+        frontier = passed.selectExpr("node", "onward AS weight").dropna()
+    raise ValueError("The graph has a cycle.")
+
+
 def reach(edges: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
     """``(seed, node, hops)`` for all that each value of the column ``seed`` leads to, itself included at 0 hops."""
     steps = edges.filter("src != dst").selectExpr("src AS node", "dst AS next", "1 AS length").distinct()
-    paths, edge_count = materialize_counted(steps)
+    paths, edge_count = store_counted(steps)
     moves = _Shortcuts(paths, row_budget=_SHORTCUTS_PER_EDGE * edge_count)
     return breadth_first(seeds.selectExpr("seed", "seed AS node"), moves, max_hops)
 

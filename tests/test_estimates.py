@@ -1,11 +1,12 @@
 import bisect
+from collections import defaultdict
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from strataloom.operators import estimates
-from strataloom.queries import taxonomy, taxonomy_sql, warehouse, warehouse_sql
+from strataloom.queries import graph, graph_sql, taxonomy, taxonomy_sql, warehouse, warehouse_sql
 from tests.support import at, bag, sql_rows, table
 from tests.test_sessions import CLICKS
 
@@ -70,3 +71,14 @@ def test_frequent_terms_are_found_in_a_vocabulary_far_larger_than_the_sketch(spa
 
 def test_no_phrases_give_no_frequent_terms(spark):
     assert estimates.frequent_terms(table(spark, "term string", [])).collect() == []
+
+
+def test_the_neighbourhood_query_is_close_to_listing_every_neighbourhood(spark, data_dir):
+    near = defaultdict(set)
+    for src, _, dst in sql_rows(graph_sql.ENTITY_LINKS, data_dir):
+        near[src] |= {src, dst}
+        near[dst] |= {src, dst}
+    found = sorted(bag(graph.approx_neighbourhood_sizes(spark, data_dir)).elements())
+    assert [row[:2] for row in found] == sorted((entity, len(around) - 1) for entity, around in near.items())
+    is_close = [size == close_to(len(set().union(*map(near.get, near[entity]))) - 1) for entity, _, size in found]
+    assert sum(is_close) >= 0.95 * len(is_close)
