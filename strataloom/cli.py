@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strataloom.operators.catalog import RefusedStatementError, run_readonly_sql
 from strataloom.operators.lineage import column_lineage, table_lineage
+from strataloom.plans.discovery import open_sqlite_folder
 from strataloom.plans.ingest import ingest_manifests, ingest_text_folder
 from strataloom.plans.knowledge_graph import texts_to_graph
 from strataloom.plans.taxonomies import texts_to_taxonomies
@@ -18,8 +19,11 @@ from strataloom.queries import chats, database, graph, lineage, taxonomy, wareho
 from strataloom.session import build_session
 from strataloom.sources.datasets import read_tables
 from strataloom.sources.files import SchemaMismatchError
+from strataloom.sources.sqlite import SqliteSourceError
 from strataloom.sources.tables import StoredTable, write_tables
 
+_MISTAKES = AnalysisException, FileNotFoundError, RefusedStatementError, SchemaMismatchError, SqliteSourceError
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (warehouse, graph, taxonomy, lineage, chats, database)
@@ -63,6 +67,12 @@ def _build_lineage(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return write_tables(options.output_folder, edges)["table_edges"]
 
 
+def _open_sqlite(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy the tables of a folder of SQLite files, and profile them or run a read-only query."""
+    found = open_sqlite_folder(spark, options.input_folder, options.output_folder)
+    return found.sql(options.statement) if options.statement else found.profile()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strataloom")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -88,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     add("build-graph", _build_graph, *folders)
     add("build-taxonomies", _build_taxonomies, *folders)
     add("build-lineage", _build_lineage, *folders)
+    add("open-sqlite", _open_sqlite, *folders).add_argument("statement", nargs="?")
     return parser
 
 
@@ -111,5 +122,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(options.save)
         else:
             result.show(options.show, truncate=80)
-    except (AnalysisException, FileNotFoundError, RefusedStatementError, SchemaMismatchError) as error:
+    except _MISTAKES as error:
         raise SystemExit(f"strataloom: {error}") from error

@@ -1,16 +1,19 @@
 """Looking into a database, given as a mapping from table names to DataFrames, without changing it."""
 
 import functools
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.errors import ParseException
+from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strataloom.operators.relational import union_all
-from strataloom.runtime import side_by_side
+from strataloom.runtime import side_by_side, store
+from strataloom.session import temporary_settings
 
 Database = Mapping[str, DataFrame]
 
@@ -30,6 +33,10 @@ _SIDE_EFFECTS = (
     "org.apache.spark.sql.catalyst.expressions.CallMethodViaReflection",
     "org.apache.spark.sql.catalyst.expressions.TryReflect",
 )
+# The leaves of a plan that read nothing from outside the statement.
+_SELF_CONTAINED = ("CTERelationRef", "UnionLoopRef", "OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range")
+_NO_FILES = {"spark.sql.runSQLOnFiles": "false"}
+_analysis_lock = threading.Lock()
 
 
 class RefusedStatementError(ValueError):
@@ -97,6 +104,62 @@ def _kind(data_type: T.DataType) -> str:
     return next((kind for kind, types in _KINDS.items() if isinstance(data_type, types)), data_type.typeName())
 
 
+def profile_columns(table: DataFrame) -> DataFrame:
+    """``(column_pos, row_count, null_count, distinct_count)`` for every column, all exact and from one scan."""
+    counts = (
+        f"struct(count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count)"
+        for column in map(quoted, table.columns)
+    )
+    totals = table.selectExpr("count(*) AS row_count", f"array({', '.join(counts)}) AS counts")
+    listed = totals.select("row_count", F.posexplode("counts"))
+    return listed.selectExpr("pos + 1 AS column_pos", "row_count", "col.*")
+
+
+def join_keys(database: Database) -> DataFrame:
+    """Every integer or text column that shares a value with a key of another table, and how well the two match.
+
+    A key is a column in which the data has no null and no value twice. All columns are reduced to their distinct values
+    in one table, which is joined with itself once, so the work does not grow with the number of pairs of columns.
+    """
+    columns, stacked = [], []
+    for name, table in database.items():
+        cells = []
+        for field in table.schema:
+            values = {"integer": "bigint({}), string(NULL)", "text": "bigint(NULL), string({})"}
+            if (kind := _kind(field.dataType)) in values:
+                cells.append(f"{len(columns)}, {values[kind].format(quoted(field.name))}")
+                columns.append([name.lower(), field.name.lower()])
+        if cells:
+            stacked.append(table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (id, number, text)"))
+    if not stacked:
+        raise ValueError("The database has no integer or text column.")
+
+    counted = store(union_all(stacked).groupBy("id", "number", "text").agg(F.count("*").alias("rows")))
+    is_value = F.expr("number IS NOT NULL OR text IS NOT NULL")
+    is_key = F.bool_and(is_value & (F.col("rows") == 1))
+    found = counted.groupBy("id").agg(F.count_if(is_value), F.sum(F.col("rows") * is_value.cast("int")), is_key)
+    sizes = {number: figures for number, *figures in found.collect()}
+    value_counts, row_counts, are_keys = zip(*(sizes.get(n, (0, 0, False)) for n in range(len(columns))), strict=True)
+
+    values = counted.filter(is_value).select("id", "rows", F.struct("number", "text").alias("value"))
+    keys = values.filter(F.lit(list(are_keys))[F.col("id")]).selectExpr("id AS key_id", "value")
+    shared = values.join(keys, "value").filter("id != key_id").groupBy("id", "key_id")
+    shared = shared.agg(F.count("*").alias("shared_values"), F.sum("rows").alias("matched_rows"))
+    names, distinct = F.lit(columns), F.lit(list(value_counts)).cast("array<bigint>")
+    own, key = F.col("id"), F.col("key_id")
+    return shared.filter(names[own][0] != names[key][0]).select(
+        names[own][0].alias("table_name"),
+        names[own][1].alias("column_name"),
+        names[key][0].alias("key_table"),
+        names[key][1].alias("key_column"),
+        distinct[own].alias("column_values"),
+        distinct[key].alias("key_values"),
+        "shared_values",
+        (F.lit(list(row_counts))[own] - F.col("matched_rows")).alias("orphan_rows"),
+        (F.col("shared_values") / (distinct[own] + distinct[key] - F.col("shared_values"))).alias("overlap"),
+    )
+
+
 def preview(table: DataFrame, rows: int = 5, order_by: Sequence[str | Column] = ()) -> DataFrame:
     """The first rows in the given order, found without sorting the table; any rows if no order is given."""
     return (table.orderBy(*order_by) if order_by else table).limit(rows)
@@ -106,8 +169,8 @@ def run_readonly_sql(statement: str, database: Database, parameters: Mapping[str
     """The result of one Spark SQL query over the database, with ``:name`` markers bound to ``parameters``.
 
     The statement is placed in brackets behind definitions of the tables, where Spark's grammar admits nothing but a
-    query, so a command is refused before it can take effect. That keeps data from being changed. It does not keep a
-    query from reading other data that the session has access to.
+    query, so a command is refused before it can take effect. So is a query that names a file, or a table or view
+    outside the database.
     """
     tables = {f"table_{index}": table for index, table in enumerate(database.values())}
     definitions = ", ".join(
@@ -115,15 +178,33 @@ def run_readonly_sql(statement: str, database: Database, parameters: Mapping[str
     )
     query = f"WITH {definitions} (\n{_verbatim(statement.strip().rstrip(';'))}\n)"
     try:
-        result = session_of(database).sql(query, dict(parameters or {}), **tables)
+        with _analysis_lock, temporary_settings(session_of(database), _NO_FILES):
+            result = session_of(database).sql(query, dict(parameters or {}), **tables)
     except ParseException as error:
         raise RefusedStatementError(f"Not a single read-only query: {str(error).strip().splitlines()[0]}") from error
-    plan = result._jdf.queryExecution().analyzed().toJSON()
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+            raise
+        raise RefusedStatementError(f"A query may read only these tables: {', '.join(database)}") from error
+    analyzed = result._jdf.queryExecution().analyzed()
+    if not _stays_within_database(analyzed):
+        raise RefusedStatementError(f"A query may read only these tables: {', '.join(database)}")
+    plan = analyzed.toJSON()
     if any(f'"class":"{node}"' in plan for node in _SIDE_EFFECTS):
         raise RefusedStatementError("A read-only query may not run scripts or call JVM methods.")
     return result
 
 
+def _stays_within_database(node: JavaObject) -> bool:
+    """Whether a plan reads nothing but the views through which ``SparkSession.sql`` inserts DataFrames."""
+    if node.nodeName() == "View":
+        return node.desc().identifier().table().startswith("_pyspark_")
+    if node.children().isEmpty() and node.nodeName() not in _SELF_CONTAINED:
+        return False
+    below = (plans.apply(index) for plans in (node.children(), node.subqueries()) for index in range(plans.size()))
+    return all(map(_stays_within_database, below))
+
+
 def _verbatim(text: str) -> str:
     """Protect braces from the formatting with which ``SparkSession.sql`` inserts DataFrames."""
     return text.replace("{", "{{").replace("}", "}}")

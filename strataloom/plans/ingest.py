@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,13 +13,19 @@ from strataloom.operators.lineage import lineage_steps, manifests_without_steps
 from strataloom.operators.relational import lookup
 from strataloom.runtime import materialize, materialize_counted
 from strataloom.sources import schemas
-from strataloom.sources.files import SOURCE_FILE, UNREADABLE, Reader, read_json_documents, read_text_files
+from strataloom.sources.files import (
+    SOURCE_FILE,
+    UNREADABLE,
+    Reader,
+    damaged_archives,
+    path_table,
+    read_json_documents,
+    read_text_files,
+)
 from strataloom.sources.filesystem import Folder, list_files
 from strataloom.sources.jdbc import Connection, read_jdbc
 from strataloom.sources.sqlite import read_sqlite
-from strataloom.sources.tables import APPEND, StoredTable, write_table, write_tables
-
-_LOADED_FILES = "loaded_files"
+from strataloom.sources.tables import APPEND, MERGE_AFTER, StoredTable, write_table, write_tables
 
 
 class FileSource(NamedTuple):
@@ -41,30 +48,47 @@ def load_new_files(
 ) -> DataFrame:
     """Append the files under ``folder`` that ``table`` has not seen, and return the table.
 
-    The names of the files are published together with their rows, so no crash can load a file twice or lose it.
-    Unreadable records go to ``quarantine`` with their file's name; only a load that has any reads its files twice.
+    The names of the files go to a table of their own and count once their rows are published, so no crash can load a
+    file twice or lose it. Unreadable records go to ``quarantine`` with their file's name; only a load that has any
+    parses its files twice. A damaged archive is listed there and left out whole, until it is delivered intact.
     """
     if table.has(label):
         return table.read()
     spark = table.spark
-    loaded = set(table.notes(_LOADED_FILES))
-    paths = [path for path in list_files(spark, folder) if path not in loaded]
-    if not paths:
+    loaded = StoredTable(spark, f"{table.path}/_loaded_files", compact_after=MERGE_AFTER)
+    paths = _unseen(list_files(spark, folder), loaded, table)
+    if damaged := damaged_archives(spark, paths):
+        reports = spark.createDataFrame(pa.table({UNREADABLE: list(damaged.values()), SOURCE_FILE: list(damaged)}))
+        _report_once(spark.createDataFrame([], source.schema).limit(0).unionByName(reports, True), quarantine)
+    if not (paths := [path for path in paths if path not in damaged]):
         return create_if_absent(table, f"{source.schema}, {SOURCE_FILE} string")
 
     records, seen = source.reader(spark, paths, source.schema), Observation()
     readable = records.observe(seen, F.count(UNREADABLE).alias("rejects")).filter(F.col(UNREADABLE).isNull())
-    staged = table.stage(readable.drop(UNREADABLE), APPEND, label, {_LOADED_FILES: paths})
+    staged = table.stage(readable.drop(UNREADABLE), APPEND, label)
     if seen.get["rejects"]:
-        rejects = records.filter(F.col(UNREADABLE).isNotNull())
-        if quarantine.exists():
-            reported = quarantine.read().select(SOURCE_FILE).distinct()
-            rejects = lookup(rejects, reported, SOURCE_FILE, "left_anti").select(records.columns)
-        quarantine.append(rejects)
+        _report_once(records.filter(F.col(UNREADABLE).isNotNull()), quarantine)
+    loaded.append(path_table(spark, paths).coalesce(1).withColumn("load", F.lit(staged.number)), str(staged.number))
     table.publish(staged)
     return table.read()
 
 
+def _unseen(paths: list[str], loaded: StoredTable, table: StoredTable) -> list[str]:
+    if not loaded.exists():
+        return paths
+    begun = {int(commit.label) for commit in loaded.commits() if commit.mode == APPEND}
+    abandoned = begun - {commit.number for commit in table.commits()}
+    seen = loaded.read().filter(~F.col("load").isin(abandoned))
+    return sorted(path for (path,) in path_table(table.spark, paths).join(seen, "path", "left_anti").collect())
+
+
+def _report_once(rejects: DataFrame, quarantine: StoredTable) -> None:
+    if quarantine.exists():
+        reported = quarantine.read().select(SOURCE_FILE, UNREADABLE).distinct()
+        rejects = lookup(rejects, reported, reported.columns, "left_anti").select(rejects.columns)
+    quarantine.append(rejects)
+
+
 def ingest_text_folder(spark: SparkSession, folder: str, output_folder: str) -> DataFrame:
     """Store each file as a row of ``documents``, and list blank and non-UTF-8 files in ``rejected_files``.
 

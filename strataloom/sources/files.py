@@ -4,8 +4,9 @@ Each record reader adds ``source_file`` and ``unreadable``, which holds the raw
 schema and is null for the others.
 """
 
+import gzip
 import re
-from collections import defaultdict
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from strataloom.operators.relational import union_all
+from strataloom.runtime import materialize_measured
 from strataloom.sources.filesystem import Folder, require_folder, task_filesystem
 
 Reader = Callable[[SparkSession, Sequence[str], str], DataFrame]
@@ -26,7 +28,7 @@ SOURCE_FILE = "source_file"
 UNREADABLE = "unreadable"
 
 _MISFITS_SHOWN = 10
-_LONGEST_HEADER = 1 << 20
+_CHUNK_BYTES = 1 << 20
 
 # RFC 4180 with a header that must match the schema. Spark reads a quoted empty field as null unless some other text
 # stands for null, so a sequence of Unicode non-characters takes that role and only unquoted empty fields are null.
@@ -49,9 +51,10 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: str, **options:
 
     Spark rewrites the line breaks inside values unless it is told how lines end, so that is read off each header.
     """
-    by_ending = defaultdict(list)
-    for path, ending in _inspect_files(spark, paths, _line_ending).collect():
-        by_ending[ending].append(path)
+    endings = _inspect_files(spark, paths, _line_ending)
+    kinds = [ending for (ending,) in endings.select("finding").distinct().collect()]
+    mixed = endings.groupBy("finding").agg(F.collect_list("path"))
+    by_ending = {kinds[0]: paths} if len(kinds) == 1 else dict(mixed.collect())
     return union_all(
         _read_records(spark, own, schema, "csv", {**_CSV_OPTIONS, "lineSep": ending, **options})
         for ending, own in by_ending.items()
@@ -125,8 +128,10 @@ def _check_footers(spark: SparkSession, paths: Sequence[str], declared: set[str]
 def _line_ending(path: str) -> str:
     filesystem, location = task_filesystem(path)
     with filesystem.open_input_stream(location) as stream:
-        ending = re.search(rb"\r\n?|\n", stream.read(_LONGEST_HEADER))
-    return ending[0].decode() if ending else "\n"
+        while chunk := stream.read(_CHUNK_BYTES):
+            if ending := re.search(rb"\r\n?|\n", chunk + stream.read(1) if chunk.endswith(b"\r") else chunk):
+                return ending[0].decode()
+    return "\n"
 
 
 def _inspect_files(spark: SparkSession, paths: Sequence[str], inspect: Callable[[str], str | None]) -> DataFrame:
@@ -144,18 +149,40 @@ def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
 
 
+def damaged_archives(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The gzipped files that cannot be unpacked to their end, such as cut-off uploads, each with the reason."""
+
+    def damage(path: str) -> str | None:
+        filesystem, location = task_filesystem(path)
+        try:
+            with filesystem.open_input_stream(location, compression=None) as raw, gzip.open(raw) as stream:
+                while stream.read(_CHUNK_BYTES):
+                    continue
+        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+            return str(error)
+        return None
+
+    archives = [path for path in paths if path.endswith(".gz")]
+    return dict(_inspect_files(spark, archives, damage).dropna().collect()) if archives else {}
+
+
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's file sources skip files of no bytes, so a task looks for those in the folder's listing."""
+    """Spark's file sources skip files of no bytes, so tasks look for those, sharing out the folders of each level."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for root in (path for batch in batches for path in batch["path"].to_pylist()):
-            filesystem, location = task_filesystem(root)
-            unvisited = [location]
-            while unvisited:
-                listing = filesystem.get_file_info(pyarrow.fs.FileSelector(unvisited.pop()))
-                entries = [entry for entry in listing if not entry.base_name.startswith((".", "_"))]
-                unvisited += [entry.path for entry in entries if entry.type == pyarrow.fs.FileType.Directory]
-                empty = [root + entry.path.removeprefix(location) for entry in entries if entry.size == 0]
-                yield pa.record_batch({SOURCE_FILE: pa.array(empty, pa.string())})
-
-    return path_table(spark, [Folder(spark, folder).uri()]).mapInArrow(find, f"{SOURCE_FILE} string")
+        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
+            filesystem, location = task_filesystem(parent)
+            listing = filesystem.get_file_info(pyarrow.fs.FileSelector(location))
+            entries = [entry for entry in listing if not entry.size and not entry.base_name.startswith((".", "_"))]
+            paths = pa.array([f"{parent}/{entry.base_name}" for entry in entries], pa.string())
+            is_file = pa.array([entry.is_file for entry in entries], pa.bool_())
+            yield pa.record_batch({"path": paths, "is_file": is_file})
+
+    folders, count, levels = path_table(spark, [Folder(spark, folder).uri()]), 1, []
+    while count:
+        shared_out = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        found = shared_out.mapInArrow(find, "path string, is_file boolean")
+        found, count = materialize_measured(found, F.count_if(~F.col("is_file")))
+        levels.append(found.filter("is_file").select(F.col("path").alias(SOURCE_FILE)))
+        folders = found.filter("NOT is_file")
+    return union_all(levels)

@@ -1,9 +1,9 @@
-"""Reading one table out of many SQLite files."""
+"""Finding and reading the tables of many SQLite files."""
 
 import contextlib
 import os
 import sqlite3
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 from strataloom.runtime import materialize_measured
 from strataloom.sources.files import path_table
@@ -19,6 +19,14 @@ from strataloom.sources.filesystem import task_filesystem
 
 _FETCH_ROWS = 10_000
 _SPLITS = pa.schema([("path", pa.string()), ("predicate", pa.string()), ("problem", pa.string())])
+_FINDINGS = """path string, table_name string,
+    columns array<struct<column_name: string, declared_type: string, is_primary_key: boolean>>,
+    classes array<int>, predicates array<string>, problem string"""
+_USER_TABLES = r"SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT LIKE 'sqlite\_%' ESCAPE '\'"
+_MOST_BYTES_IN_MEMORY = 256 << 20
+
+# SQLite's storage classes, each of which can stand for those before it.
+_STORAGE_CLASSES = {"integer": LongType(), "real": DoubleType(), "text": StringType(), "blob": BinaryType()}
 
 
 class SqliteSourceError(ValueError):
@@ -32,10 +40,9 @@ def read_sqlite(
 
     Executors first check each file and cut it into row id ranges of ``rows_per_split`` rows, then read the ranges, so
     one large file is shared among tasks. That needs a mounted file system; a file on other storage is one split and is
-    opened in memory.
+    opened in memory, or refused if it is larger than 256 MiB.
     """
     declared = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(declared)
     source = _identifier(table)
     select = f"SELECT {', '.join(map(_identifier, declared.names))} FROM {source}"
 
@@ -50,6 +57,64 @@ def read_sqlite(
                 splits = [{"path": path, "problem": f"{path}: {error}"}]
             yield pa.RecordBatch.from_pylist(splits, _SPLITS)
 
+    splits, summary = materialize_measured(
+        path_table(spark, paths).mapInArrow(plan, "path string, predicate string, problem string"),
+        F.struct(F.count("*").alias("splits"), F.min("problem").alias("problem")),
+    )
+    if summary["problem"] is not None:
+        raise SqliteSourceError(f"Cannot read table {table!r} from {summary['problem']}")
+    return _fetch(splits, summary["splits"], select, declared)
+
+
+def inspect_sqlite(spark: SparkSession, paths: Sequence[str], rows_per_split: int = 1_000_000) -> DataFrame:
+    """``(path, table_name, columns, classes, predicates, problem)`` for every table in the files, found on executors.
+
+    ``columns`` are ``(column_name, declared_type, is_primary_key)``. SQLite lets any column hold any value, so
+    ``classes`` has for each a bit set of the storage classes in it. ``predicates`` cut the table into splits. A file
+    that cannot be read has one row, with the ``problem``. Views and SQLite's own tables are passed over.
+    """
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            try:
+                with _open(path) as connection:
+                    names = [name for (name,) in connection.execute(_USER_TABLES)]
+                    found = [{"path": path, **_inspect_table(connection, name, rows_per_split)} for name in names]
+            except (sqlite3.DatabaseError, FileNotFoundError) as error:
+                found = [{"path": path, "problem": str(error)}]
+            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_FINDINGS))
+    return path_table(spark, paths).mapInArrow(inspect, _FINDINGS)
+
+
+def read_inspected(parts: DataFrame, split_count: int, table: str, classes: Mapping[str, int]) -> DataFrame:
+    """The rows of a table from its ``parts`` in :func:`inspect_sqlite`, given each column's classes in all of them.
+
+    A column gets the narrowest Spark type that holds all its classes: bigint, double, string or binary.
+    """
+    fields, selected = [], []
+    for name, present in classes.items():
+        storage = [*_STORAGE_CLASSES][present.bit_length() - 1] if present else "text"
+        fields.append(StructField(name, _STORAGE_CLASSES[storage]))
+        selected.append(f"CAST({_identifier(name)} AS {storage})")
+    splits = parts.select("path", F.explode("predicates").alias("predicate"))
+    return _fetch(splits, split_count, f"SELECT {', '.join(selected)} FROM {_identifier(table)}", StructType(fields))
+
+
+def _inspect_table(connection: sqlite3.Connection, table: str, rows_per_split: int) -> dict:
+    listed = connection.execute("SELECT name, type, pk FROM pragma_table_xinfo(?) WHERE hidden != 1", (table,))
+    columns = [(name, declared_type, key_place > 0) for name, declared_type, key_place in listed]
+    kinds = ", ".join(f"group_concat(DISTINCT typeof({_identifier(name)}))" for name, _, _ in columns)
+    present = connection.execute(f"SELECT {kinds} FROM {_identifier(table)}").fetchone()
+    classes = [sum(1 << bit for bit, name in enumerate(_STORAGE_CLASSES) if name in (own or "")) for own in present]
+    predicates = _row_ranges(connection, _identifier(table), rows_per_split)
+    return {"table_name": table, "columns": columns, "classes": classes, "predicates": predicates}
+
+
+def _fetch(splits: DataFrame, split_count: int, select: str, schema: StructType) -> DataFrame:
+    arrow_schema = to_arrow_schema(schema)
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
             with _open(split["path"]) as connection:
@@ -57,13 +122,7 @@ def read_sqlite(
                 while rows := cursor.fetchmany(_FETCH_ROWS):
                     yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
-    splits, summary = materialize_measured(
-        path_table(spark, paths).mapInArrow(plan, "path string, predicate string, problem string"),
-        F.struct(F.count("*").alias("splits"), F.min("problem").alias("problem")),
-    )
-    if summary["problem"] is not None:
-        raise SqliteSourceError(f"Cannot read table {table!r} from {summary['problem']}")
-    return splits.repartition(max(summary["splits"], 1)).mapInArrow(fetch, declared)
+    return splits.repartition(max(split_count, 1)).mapInArrow(fetch, schema)
 
 
 def _identifier(name: str) -> str:
@@ -77,10 +136,13 @@ def _is_mounted(path: str) -> bool:
 
 def _open(path: str) -> contextlib.closing[sqlite3.Connection]:
     filesystem, location = task_filesystem(path)
-    if not filesystem.get_file_info(location).is_file:
+    found = filesystem.get_file_info(location)
+    if not found.is_file:
         raise FileNotFoundError("no such file")
     if _is_mounted(path):
         return contextlib.closing(sqlite3.connect(f"file:{quote(os.path.abspath(location))}?mode=ro", uri=True))
+    if found.size > _MOST_BYTES_IN_MEMORY:
+        raise sqlite3.NotSupportedError("too large to open in memory; put it on storage that the executors mount")
     connection = sqlite3.connect(":memory:")
     with filesystem.open_input_file(location) as stream:
         connection.deserialize(stream.read())

@@ -9,7 +9,7 @@ from strataloom.operators import catalog
 from strataloom.plans import questions
 from strataloom.queries import database as queries
 from strataloom.queries.database_sql import NULL_COUNTS
-from tests.support import assert_matches_sql, bag, table
+from tests.support import assert_matches_sql, bag, sql_rows, table
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,37 @@ def test_failures_are_reported_beside_the_answers(spark, database):
     assert failed.sql_text == replies["b"] and answered.result_row == '{"top":4}'
 
 
-def test_every_prepared_question_is_answered(spark, data_dir):
-    answers = queries.model_sql_answers(spark, data_dir)
-    assert set(bag(answers, "question", "error")) == {(question, None) for question in queries.PREPARED_STATEMENTS}
+def test_every_prepared_question_gets_the_rows_that_duckdb_gives(spark, data_dir):
+    answers = queries.model_sql_answers(spark, data_dir).collect()
+    assert {(row.question, row.error) for row in answers} == {(asked, None) for asked in queries.PREPARED_STATEMENTS}
+    for question, statement in queries.PREPARED_STATEMENTS.items():
+        found = [tuple(json.loads(row.result_row).values()) for row in answers if row.question == question]
+        expected = sorted(sql_rows(statement, data_dir), key=repr)
+        assert sorted(found, key=repr) == [pytest.approx(row) for row in expected]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM text.`{file}`",
+        "SELECT * FROM shop.sales",
+        "SELECT * FROM outside",
+        "SELECT id FROM sales WHERE id IN (SELECT id FROM shop.returns)",
+        "WITH x AS (SELECT * FROM IDENTIFIER('shop' || '.returns')) SELECT (SELECT max(id) FROM x)",
+    ],
+)
+def test_a_relation_outside_the_database_is_refused(spark, database, statement):
+    spark.range(1).createOrReplaceTempView("outside")
+    with pytest.raises(catalog.RefusedStatementError, match="only these tables"):
+        catalog.run_readonly_sql(statement.format(file=__file__), database)
+
+
+def test_keys_are_decided_by_the_data_and_compared_within_their_kind(spark):
+    people = table(spark, "ID int, code string, twice int, gap int", [(1, "", 1, 1), (2, "1", 1, None)])
+    visits = table(spark, "person bigint, note string", [(1, ""), (1, "A"), (7, "a"), (7, "2"), (None, " 1")])
+    found = catalog.join_keys({"People": people, "visits": visits, "none": table(spark, "id int", [])})
+    assert sorted(bag(found).elements()) == [
+        ("people", "code", "visits", "note", 2, 5, 1, 1, 1 / 6),
+        ("visits", "note", "people", "code", 5, 2, 1, 4, 1 / 6),
+        ("visits", "person", "people", "id", 2, 2, 1, 2, 1 / 3),
+    ]

@@ -14,7 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from strataloom.operators.catalog import RefusedStatementError
 from strataloom.plans import ingest
+from strataloom.plans.discovery import open_sqlite_folder
 from strataloom.sources import files
 from strataloom.sources.jdbc import Connection, read_jdbc
 from strataloom.sources.sqlite import SqliteSourceError, read_sqlite
@@ -189,3 +191,43 @@ def test_a_batch_with_a_clashing_key_is_refused_whole(spark, folder):
     results = [ingest.insert_unique(stored, schema, ["id"], table(spark, schema, batch)) for batch in batches]
     assert results == [(3, 1, False), (2, 0, True), (0, 0, True), (3, 1, False), (1, 1, False)]
     assert bag(stored.read()) == Counter(batches[1])
+
+
+def test_a_cut_off_archive_is_reported_once_and_loaded_when_it_is_delivered_whole(spark, folder, landing, load):
+    archive = gzip.compress("".join(f'{{"id": {number}}}\n' for number in range(5_000)).encode())
+    (landing / "whole.json.gz").write_bytes(archive)
+    (landing / "cut.json.gz").write_bytes(archive[: len(archive) // 2])
+    for _ in range(2):
+        assert Counter(file_names(load(files.read_json_lines, "id int"))) == {"whole.json.gz": 5_000}
+    assert file_names(StoredTable(spark, f"{folder}/rejects").read()) == ["cut.json.gz"]
+    (landing / "cut.json.gz").write_bytes(archive)
+    assert load(files.read_json_lines, "id int").count() == 10_000
+
+
+def test_unknown_sqlite_files_become_a_database_and_misfits_are_reported(spark, folder, landing):
+    usual = "CREATE TABLE items (id INTEGER PRIMARY KEY AUTOINCREMENT, price REAL, any);"
+    scripts = {
+        "a.db": f"{usual} INSERT INTO items VALUES (1, 0.0, 5), (2, -0.0, NULL); CREATE VIEW v AS SELECT 1",
+        "b.db": f"""{usual} INSERT INTO items VALUES (1, 2, 'x'); CREATE TABLE "a b.c" ("order" INT, "d`e" TEXT)""",
+        "c.db": "CREATE TABLE items (id TEXT); INSERT INTO items VALUES ('other')",
+    }
+    for name, script in scripts.items():
+        with contextlib.closing(sqlite3.connect(landing / name)) as connection:
+            connection.executescript(script)
+    (landing / "notes.txt").write_text("not a database at all")
+    before = {path: path.read_bytes() for path in landing.iterdir()}
+
+    found = open_sqlite_folder(spark, str(landing), f"{folder}/copy")
+    assert sorted(bag(found.profile()).elements()) == [
+        ("a b.c", "d`e", 2, "TEXT", False, 0, 0, 0),
+        ("a b.c", "order", 1, "INT", False, 0, 0, 0),
+        ("items", "any", 3, "", False, 3, 1, 2),
+        ("items", "id", 1, "INTEGER", True, 3, 0, 2),
+        ("items", "price", 2, "REAL", False, 3, 0, 2),
+    ]
+    assert {Path(path).name: name for path, name, _ in bag(found.problems)} == {"c.db": "items", "notes.txt": None}
+    assert "Table items (id bigint, price double, any string)" in found.description
+    assert found.sql("SELECT sum(price) FROM items").first()[0] == 2
+    with pytest.raises(RefusedStatementError):
+        found.sql("SELECT * FROM v")
+    assert {path: path.read_bytes() for path in landing.iterdir()} == before
