@@ -9,10 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strataloom.session import temporary_settings
+from strataloom.sources.tables import MERGE_AFTER, StoredTable
 
 # Spark would otherwise skip files whose modification time lies a week before that of the newest one.
 _ANY_FILE_AGE = "36500d"
 
+# State that grows with the number of keys belongs on disk, with only its changes written at each batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _start_lock = threading.Lock()
 
 
@@ -33,10 +43,15 @@ class StreamJob(ABC):
     """
 
     query_settings: ClassVar[Mapping[str, str]] = {}
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, output_folder: str):
         self.spark = spark
         self.checkpoint_folder = f"{output_folder}/checkpoint"
+        self._output_folder = output_folder
+
+    def _growing_table(self, name: str, *partition_by: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self._output_folder}/{name}", partition_by, compact_after=MERGE_AFTER)
 
     def start(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Start or resume the job on ``stream``.
@@ -49,9 +64,10 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.prepare(stream).writeStream.foreachBatch(lambda rows, number: self.store(rows, f"batch-{number}"))
+        writer = writer.outputMode(self.output_mode).trigger(**trigger)
         # A query copies the session's settings when it starts.
         with _start_lock, temporary_settings(stream.sparkSession, settings):
-            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_folder).start()
+            return writer.option("checkpointLocation", self.checkpoint_folder).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the streaming query, with Spark's own state."""

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from strataloom.functions.dates import microseconds, utc_date, utc_hour
 from strataloom.operators.relational import union_all
-from strataloom.operators.sessions import SESSION_GAP, is_attributable, measure_spans
+from strataloom.operators.sessions import SESSION_GAP, is_attributable, measure_spans, summarize_sessions
 from strataloom.runtime import materialize_measured, side_by_side
-from strataloom.sources.tables import StoredTable
 from strataloom.streaming.base import StreamJob
 
 _VIEW = ["cookie_id", "timestamp_utc", "page_url"]
 _SPAN = ["cookie_id", "session_start_utc", "session_end_utc"]
 _COMPLETE_UNTIL = "complete_until"
+# Spark's watermark starts at 1970 and would drop all that is earlier, so windows run on a clock this far ahead.
+_CLOCK_SHIFT = microseconds(timedelta(days=2000 * 365))
 
 
 class PageViewStream(StreamJob):
@@ -27,8 +28,8 @@ class PageViewStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str):
         super().__init__(spark, output_folder)
-        self.views = StoredTable(spark, f"{output_folder}/views", partition_by=["view_date"])
-        self.quarantine = StoredTable(spark, f"{output_folder}/quarantine")
+        self.views = self._growing_table("views", "view_date")
+        self.quarantine = self._growing_table("quarantine")
 
     def store(self, batch: DataFrame, label: str) -> None:
         side_by_side(
@@ -61,7 +62,7 @@ class SessionStream(StreamJob):
     state than anyone else. Distinct pages are counted from the stored ``views`` when a session closes.
 
     Logs should arrive in the order of ``received_at``. Views that come after their session may have closed are listed
-    in ``out_of_order``; the batch operator can rebuild those cookies' sessions from ``views``.
+    in ``out_of_order``, and :meth:`all_sessions` rebuilds those cookies' sessions from ``views``.
     """
 
     query_settings: ClassVar = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -74,10 +75,10 @@ class SessionStream(StreamJob):
         lateness: timedelta = timedelta(hours=2),
     ):
         super().__init__(spark, output_folder)
-        self.views = StoredTable(spark, f"{output_folder}/views")
-        self.sessions = StoredTable(spark, f"{output_folder}/sessions")
-        self.quarantine = StoredTable(spark, f"{output_folder}/quarantine")
-        self.out_of_order = StoredTable(spark, f"{output_folder}/out_of_order")
+        self.views = self._growing_table("views", "view_date")
+        self.sessions = self._growing_table("sessions")
+        self.quarantine = self._growing_table("quarantine")
+        self.out_of_order = self._growing_table("out_of_order")
         self._gap = gap
         self._lateness = lateness
 
@@ -89,8 +90,9 @@ class SessionStream(StreamJob):
         watermark = f"{microseconds(self._lateness + timedelta(seconds=1))} microseconds"
         closed = (
             stream.filter(counts)
-            .withWatermark("timestamp_utc", watermark)
-            .groupBy("cookie_id", F.session_window("timestamp_utc", f"{microseconds(self._gap)} microseconds"))
+            .withColumn("clock", F.timestamp_micros(F.unix_micros("timestamp_utc") + _CLOCK_SHIFT))
+            .withWatermark("clock", watermark)
+            .groupBy("cookie_id", F.session_window("clock", f"{microseconds(self._gap)} microseconds"))
             .agg(F.min("timestamp_utc").alias("session_start_utc"), F.max("timestamp_utc").alias("session_end_utc"))
         )
         return union_all([rows, closed.select(*_SPAN, F.lit("session").alias("kind"))])
@@ -111,22 +113,29 @@ class SessionStream(StreamJob):
 
     def _store_views(self, views: DataFrame, first_micros: int | None, last_micros: int | None, label: str) -> None:
         """Each write notes the time up to which views were complete, which tells the next one what came too late."""
-        complete_until = max(self.views.latest_notes(_COMPLETE_UNTIL), default=0)
+        complete_until = max(self.views.latest_notes(_COMPLETE_UNTIL), default=-_CLOCK_SHIFT)
         if first_micros is not None and first_micros < complete_until:
             self.out_of_order.append(views.filter(F.unix_micros("timestamp_utc") < complete_until), label)
         if last_micros is not None:
             complete_until = max(complete_until, last_micros - microseconds(self._lateness))
-        self.views.append(views, label, {_COMPLETE_UNTIL: [complete_until]})
+        dated = views.withColumn("view_date", utc_date(F.col("timestamp_utc")))
+        self.views.append(dated, label, {_COMPLETE_UNTIL: [complete_until]})
 
     def all_sessions(self) -> DataFrame:
-        """The finished sessions together with those that are still open in the stream's state."""
+        """The sessions of all counted views: the finished ones and those that are still open in the stream's state."""
         state = self.spark.read.format("statestore").load(self.checkpoint_folder).select("value.*")
-        last_view = F.timestamp_micros(F.unix_micros("session_window.end") - microseconds(self._gap))
-        spans = state.select("cookie_id", "session_window.start", last_view).toDF(*_SPAN)
-        spans, earliest = materialize_measured(spans, F.min(F.unix_micros("session_start_utc")))
+        start, end = (F.unix_micros(f"session_window.{bound}") - _CLOCK_SHIFT for bound in ("start", "end"))
+        spans = state.select("cookie_id", F.timestamp_micros(start), F.timestamp_micros(end - microseconds(self._gap)))
+        spans, earliest = materialize_measured(spans.toDF(*_SPAN), F.min(F.unix_micros("session_start_utc")))
         still_open = self._measure(spans, earliest)
-        return self.sessions.read().unionByName(still_open) if self.sessions.exists() else still_open
+        sessions = self.sessions.read().unionByName(still_open) if self.sessions.exists() else still_open
+        if not self.out_of_order.exists():
+            return sessions
+        disturbed = self.out_of_order.read().select("cookie_id").distinct()
+        rebuilt = summarize_sessions(self.views.read().join(disturbed, "cookie_id", "left_semi"), gap=self._gap)
+        return sessions.join(disturbed, "cookie_id", "left_anti").unionByName(rebuilt.select(sessions.columns))
 
     def _measure(self, spans: DataFrame, earliest_micros: int | None) -> DataFrame:
-        recent = self.views.read().filter(F.col("timestamp_utc") >= F.timestamp_micros(F.lit(earliest_micros or 0)))
-        return measure_spans(spans, recent, self._gap)
+        earliest = F.timestamp_micros(F.lit(earliest_micros or 0))
+        is_recent = (F.col("view_date") >= utc_date(earliest)) & (F.col("timestamp_utc") >= earliest)
+        return measure_spans(spans, self.views.read().filter(is_recent), self._gap)

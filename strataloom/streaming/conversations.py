@@ -1,82 +1,33 @@
 """Relaying live chats in turn order."""
 
-import functools
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strataloom.operators.chats import STOP_RULES, StopRule
-from strataloom.sources.tables import StoredTable
+from strataloom.operators.chats import STOP_RULES, StopRule, distinct_messages, newly_released
+from strataloom.sources.tables import Ledger
 from strataloom.streaming.base import StreamJob
 
-_RELEASED = "array<struct<conv_id: bigint, seq: bigint, kind: string, speaker: string, content: string>>"
-_STATE = "next_turn int, app string, held string"
-_ENDED = -1
-
 
 class ConversationStream(StreamJob):
     """Appends each message to ``relayed`` once all earlier turns are there, and a stop record when the chat ends.
 
-    A chat's state is its next turn and the early arrivals, fewer than its message limit. An ended chat keeps only a
-    marker, for good, so that a repeat cannot reopen it however late it comes.
+    A missing turn or a repeat may come any time later, so stream state could never be let go. The job keeps none:
+    messages wait in the table ``received``, of which a batch reads back only the chats that it touches.
     """
 
     def __init__(self, spark: SparkSession, output_folder: str, rules: Mapping[str, StopRule] = STOP_RULES):
         super().__init__(spark, output_folder)
-        self.relayed = StoredTable(spark, f"{output_folder}/relayed")
+        self.received = Ledger(spark, f"{output_folder}/received", "conv_id")
+        self.relayed = self._growing_table("relayed")
         self._rules = dict(rules)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Turns that no rule can reach and copies within a block of rows go before the shuffle, so no chat is hot.
-        highest_turn = max(rule.limit for rule in self._rules.values()) - 1
-        reachable = stream.filter(F.col("turn").between(0, highest_turn))
-        # Passing a chat to Python costs per column far more than per byte, so messages go and return as JSON.
-        messages = reachable.selectExpr("conv_id", "to_json(struct(turn, app, speaker, content)) AS message")
-        chats = messages.mapInPandas(_drop_copies, messages.schema).groupBy("conv_id")
-        relay = functools.partial(_relay, self._rules)
-        replies = chats.applyInPandasWithState(relay, "released string", _STATE, "append", GroupStateTimeout.NoTimeout)
-        return replies.select(F.inline(F.from_json("released", _RELEASED)))
+        # Turns that no rule can reach go here, and copies go before the shuffle, so no chat is hot.
+        return stream.filter(F.col("turn").between(0, max(rule.limit for rule in self._rules.values()) - 1))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        if self.relayed.has(label):
-            # Spark saves the state of a replayed batch only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.relayed.append(batch, label)
-
-
-def _drop_copies(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for block in blocks:
-        yield block.drop_duplicates()
-
-
-def _relay(
-    rules: Mapping[str, StopRule], key: tuple[int], blocks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    next_turn, app, held_json = state.get if state.exists else (0, None, "[]")
-    arrivals = [json.loads(message) for block in blocks for message in block["message"]]
-    if next_turn == _ENDED:
-        return
-    held = {message["turn"]: message for message in json.loads(held_json) + arrivals if message["turn"] >= next_turn}
-    if 0 in held:
-        app = held[0]["app"]
-        next_turn = 0 if app in rules else _ENDED
-
-    released = []
-    while next_turn in held:
-        message = held.pop(next_turn)
-        released.append({**message, "conv_id": key[0], "seq": next_turn, "kind": "message"})
-        next_turn += 1
-        has_token = rules[app].token in message.get("content", "")
-        if has_token or next_turn >= rules[app].limit:
-            reason = "token" if has_token else "limit"
-            released.append({"conv_id": key[0], "seq": next_turn, "kind": "stop", "content": reason})
-            next_turn = _ENDED
-
-    state.update((next_turn, app, json.dumps([] if next_turn == _ENDED else list(held.values()))))
-    if released:
-        yield pd.DataFrame({"released": [json.dumps(released, default=int)]})
+        self.received.append(distinct_messages(batch).withColumn("batch", F.lit(label)), label)
+        released = newly_released(self.received.history_of(label), F.col("batch") == label, self._rules)
+        self.relayed.append(released, label)

@@ -1,6 +1,6 @@
 """The daily sales aggregate from separate streams of orders and order lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strataloom.functions.dates import utc_date
@@ -8,7 +8,7 @@ from strataloom.functions.retail import line_total
 from strataloom.operators.conform import exclude_test_accounts
 from strataloom.operators.relational import union_all
 from strataloom.operators.reports import REPORTING_COUNTRY, money_sum
-from strataloom.sources.tables import KeyedTable, StoredTable
+from strataloom.sources.tables import KeyedTable, Ledger
 from strataloom.streaming.base import StreamJob
 
 
@@ -29,7 +29,7 @@ class DailySalesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str):
         super().__init__(spark, output_folder)
-        self.ledger = StoredTable(spark, f"{output_folder}/ledger")
+        self.ledger = Ledger(spark, f"{output_folder}/ledger", "order_id")
         self.daily_sales = KeyedTable(spark, f"{output_folder}/daily_sales", ["order_date"])
 
     def store(self, batch: DataFrame, label: str) -> None:
@@ -54,23 +54,21 @@ class DailySalesStream(StreamJob):
 
     def _differences(self, label: str) -> DataFrame:
         """Per date, the orders and sales that the labelled batch adds."""
-        history = self.ledger.read().join(self.ledger.read_labelled(label), "order_id", "left_semi")
         is_earlier = F.col("batch") != label
-        headers = (
-            history.filter("is_header")
-            .groupBy("order_id", "order_date")
-            .agg(F.sum("copies").alias("copies"), F.sum(F.when(is_earlier, F.col("copies"))).alias("old_copies"))
-        )
-        lines = (
-            history.filter("NOT is_header")
-            .groupBy("order_id")
+        totals = (
+            self.ledger.history_of(label)
+            .groupBy("order_id", "is_header", "order_date")
             .agg(
+                F.sum("copies").alias("copies"),
+                F.sum(F.when(is_earlier, F.col("copies"))).alias("old_copies"),
                 F.sum("amount").alias("amount"),
                 F.sum(F.when(is_earlier, F.col("amount"))).alias("old_amount"),
-                F.bool_or(is_earlier).alias("had_lines"),
             )
         )
-        added_orders = F.expr("count_if(old_copies IS NULL OR NOT had_lines)")
-        added_sales = money_sum(F.expr("copies * amount - coalesce(old_copies * old_amount, 0)"))
-        paired = headers.join(lines, "order_id")
-        return paired.groupBy("order_date").agg(added_orders.alias("total_orders"), added_sales.alias("total_sales"))
+        # By now an order has one row for all its lines and one for each of its dates, so the window stays small.
+        of_lines = F.max(F.when(~F.col("is_header"), F.struct("amount", "old_amount", "old_copies")))
+        paired = totals.withColumn("lines", of_lines.over(Window.partitionBy("order_id")))
+        added_orders = F.expr("count_if(old_copies IS NULL OR lines.old_copies IS NULL)")
+        added_sales = money_sum(F.expr("copies * lines.amount - coalesce(old_copies * lines.old_amount, 0)"))
+        by_date = paired.filter("is_header AND lines IS NOT NULL").groupBy("order_date")
+        return by_date.agg(added_orders.alias("total_orders"), added_sales.alias("total_sales"))

@@ -1,52 +1,65 @@
-"""Streams that keep the best row of every key in a table, whatever the order in which rows arrive."""
+"""Streams that keep the best row of every key in a table, whatever the order in which rows arrive.
 
-from collections.abc import Sequence
+The best row so far is Spark's own aggregation state, which is looked up by key on disk. A batch thus learns what it
+changes without reading the table, and writes only the keys that it touches.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataloom.operators.conform import clean_customers, customer_precedence, has_invalid_id
-from strataloom.operators.relational import deduplicate
+from strataloom.operators.relational import union_all
 from strataloom.operators.triples import TRIPLE, stated_triples
-from strataloom.runtime import materialize, side_by_side
-from strataloom.sources.tables import KeyedTable, StoredTable
-from strataloom.streaming.base import StreamJob
-
-
-def upsert_better(table: KeyedTable, rows: DataFrame, precedence: Sequence[str | Column], label: str) -> None:
-    """Upsert each key's first row by ``precedence``, unless the stored row comes first or ties with it."""
-    winners = deduplicate(rows, table.key, precedence)
-    if table.exists():
-        challengers = materialize(winners).withColumn("is_new", F.lit(True))
-        holders = table.read().join(challengers, table.key, "left_semi").withColumn("is_new", F.lit(False))
-        best = deduplicate(holders.unionByName(challengers), table.key, [*precedence, "is_new"])
-        winners = best.filter("is_new").select(rows.columns)
-    table.upsert(winners, label)
+from strataloom.runtime import side_by_side, store, workspace
+from strataloom.sources.tables import KeyedTable
+from strataloom.streaming.base import STATE_ON_DISK, StreamJob
 
 
 class CustomerMasterStream(StreamJob):
     """Keeps each customer's latest cleaned record in ``master``, and rows with invalid ids in ``quarantine``."""
 
+    query_settings: ClassVar = STATE_ON_DISK
+    output_mode: ClassVar = "update"
+
     def __init__(self, spark: SparkSession, output_folder: str):
         super().__init__(spark, output_folder)
         self.master = KeyedTable(spark, f"{output_folder}/master", ["customer_id"])
-        self.quarantine = StoredTable(spark, f"{output_folder}/quarantine")
+        self.quarantine = self._growing_table("quarantine")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        cleaned = clean_customers(stream)
+        best = F.min_by(F.struct(*cleaned.columns), F.struct(*customer_precedence())).alias("best")
+        invalid = stream.filter(has_invalid_id()).select(F.struct(*stream.columns).alias("invalid"))
+        return union_all([cleaned.groupBy("customer_id").agg(best), invalid])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        side_by_side(
-            batch.sparkSession,
-            lambda: upsert_better(self.master, clean_customers(batch), customer_precedence(), label),
-            lambda: self.quarantine.append(batch.filter(has_invalid_id()), label),
-        )
+        with workspace(self.spark, "batch") as folder:
+            rows = store(batch, f"{folder}/rows")
+            side_by_side(
+                batch.sparkSession,
+                lambda: self.master.upsert(rows.filter("best IS NOT NULL").select("best.*"), label),
+                lambda: self.quarantine.append(rows.filter("invalid IS NOT NULL").select("invalid.*"), label),
+            )
 
 
 class TripleStream(StreamJob):
     """Grows ``triples`` from arriving graph documents, with the earliest extraction time of each as ``first_seen``."""
 
+    query_settings: ClassVar = STATE_ON_DISK
+    output_mode: ClassVar = "update"
+
     def __init__(self, spark: SparkSession, output_folder: str):
         super().__init__(spark, output_folder)
         self.triples = KeyedTable(spark, f"{output_folder}/triples", TRIPLE)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stated_triples(stream, ["extracted_at"]).groupBy(*TRIPLE).agg(F.min("extracted_at").alias("first_seen"))
+
     def store(self, batch: DataFrame, label: str) -> None:
-        stated = stated_triples(batch, ["extracted_at"]).selectExpr(*TRIPLE, "extracted_at AS first_seen")
-        upsert_better(self.triples, stated, ["first_seen"], label)
+        if self.triples.has(label):
+            # Spark saves the state of a replayed batch only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.triples.upsert(batch, label)

@@ -78,6 +78,14 @@ def test_views_from_a_log_that_arrives_out_of_order_are_listed(spark, folder, fe
     deliveries = [[("c", at(600), "/", at(600))], [("c", at(0), "/old", at(0)), ("c", at(900), "/", at(900))]]
     job = feed(SessionStream(spark, folder), {schemas.CLICKSTREAM: deliveries})
     assert bag(job.out_of_order.read()) == Counter([("c", at(0), "/old")]) and job.views.read().count() == 3
+    assert bag(job.all_sessions(), "session_start_utc") == Counter([(at(0),), (at(600),), (at(900),)])
+
+
+def test_views_from_before_1970_get_their_sessions(spark, folder, feed):
+    times = [at(days=-20_000), at(days=-19_999)]
+    job = feed(SessionStream(spark, folder), {schemas.CLICKSTREAM: [[("c", time, "/", time)] for time in times]})
+    assert bag(job.all_sessions()) == Counter(("c", time, time, 1, 0) for time in times)
+    assert job.sessions.read().count() == 1 and not job.out_of_order.exists()
 
 
 def test_a_view_at_the_limits_of_gap_and_lateness_joins_two_sessions(spark, folder, feed):
