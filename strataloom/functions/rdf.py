@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 NAMESPACE = "http://example.org/ontology/"
 RDF_TYPE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#type"
 RDFS_LABEL = "http://www.w3.org/2000/01/rdf-schema#label"
+XSD = "http://www.w3.org/2001/XMLSchema#"
+
+# The texts that are taken as values of each XSD type.
+_INTEGER = "-?(?:0|[1-9][0-9]*+)"
+XSD_FORMS = {
+    "integer": _INTEGER,
+    "decimal": rf"{_INTEGER}(?:\.[0-9]++)?",
+    "double": rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?",
+    "boolean": "true|false",
+    "gYear": "[0-9]{4}",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
 
 # Characters that may not stand between angle brackets, and the percent sign, so that encoding stays reversible.
 _RESERVED = r'\x00-\x20<>"{}|^`\\%'
@@ -46,6 +58,17 @@ def literal_term(text: Column) -> Column:
     return F.concat(F.lit('"'), text, F.lit('"'))
 
 
-def object_term(value: Column, is_literal: Column) -> Column:
-    """The object of a triple as a literal or an IRI."""
-    return F.when(is_literal, literal_term(value)).otherwise(iri_term(value))
+def xsd_type(text: Column, name: str) -> Column:
+    """The IRI of the named type if the whole text is one of its values, else null."""
+    if name not in XSD_FORMS:
+        raise ValueError(f"The datatype must be one of {', '.join(XSD_FORMS)}, not {name!r}.")
+    fits = text.rlike(rf"\A(?:{XSD_FORMS[name]})\z")
+    return F.when(fits & text.try_cast("date").isNotNull() if name == "date" else fits, XSD + name)
+
+
+def object_term(value: Column, is_literal: Column, datatype: Column | None = None) -> Column:
+    """The object of a triple as an IRI, or as a literal followed by its datatype if it has one."""
+    literal = literal_term(value)
+    if datatype is not None:
+        literal = F.concat_ws("^^", literal, F.concat(F.lit("<"), datatype, F.lit(">")))
+    return F.when(is_literal, literal).otherwise(iri_term(value))

@@ -2,13 +2,15 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataloom.functions.json_text import salvage_json
+from strataloom.functions.arrays import bind
+from strataloom.functions.json_text import salvage_json, within_parser_limits
+from strataloom.functions.trees import read_tree
 from strataloom.models.calls import Model, ModelStep
 from strataloom.operators.extraction import Extractor
-from strataloom.operators.taxonomy import Organizer
+from strataloom.operators.taxonomy import Organizer, tree_fault
 from strataloom.sources import schemas
 
 EXTRACTION_INSTRUCTION = (
@@ -29,28 +31,46 @@ UNREADABLE_REPLY = "unreadable_reply"
 
 def model_extractor(model: Model, reply_folder: str, **options: Any) -> Extractor:
     """An extractor that asks ``model`` for nodes and relationships; ``options`` are those of :class:`ModelStep`."""
-    step = ModelStep(EXTRACTION_INSTRUCTION, model, reply_folder, **options)
-    schema = f"nodes {schemas.NODES}, relationships {schemas.RELATIONSHIPS}, misfit string"
+    step = ModelStep(EXTRACTION_INSTRUCTION, model, reply_folder, fault=_graph_fault, **options)
 
     def extract(documents: DataFrame) -> DataFrame:
-        parsed = F.from_json(salvage_json(F.col("reply")), schema, {"columnNameOfCorruptRecord": "misfit"})
-        is_usable = F.expr("graph.misfit IS NULL AND (graph.nodes IS NOT NULL OR graph.relationships IS NOT NULL)")
-        results = {
-            "nodes": F.when(is_usable, F.col("graph.nodes")),
-            "relationships": F.when(is_usable, F.col("graph.relationships")),
-            "error": F.coalesce("error", F.when(~is_usable, UNREADABLE_REPLY)),
-        }
-        replies = step.apply(documents, "text").withColumn("graph", parsed)
-        return replies.withColumns(results).drop("text", "reply", "graph")
+        graph = F.when(F.col("error").isNull(), _read_graph(F.col("reply")))
+        replies = step.apply(documents, "text").withColumn("graph", graph)
+        return replies.select("*", "graph.nodes", "graph.relationships").drop("text", "reply", "graph")
 
     return extract
 
 
 def model_organizer(model: Model, reply_folder: str, domain: str = "one subject", **options: Any) -> Organizer:
-    """An organizer that asks ``model`` to arrange terms of ``domain``; a failed call leaves the reply null."""
-    step = ModelStep(ORGANIZING_INSTRUCTION.format(domain=domain), model, reply_folder, **options)
+    """An organizer that asks ``model`` to arrange terms of ``domain``. A tree may be fenced or stand in prose.
+
+    A failed call, or a tree without one root and exactly the terms, sets ``error`` and is asked for again on a rerun.
+    """
+    step = ModelStep(ORGANIZING_INSTRUCTION.format(domain=domain), model, reply_folder, fault=_tree_fault, **options)
 
     def organize(requests: DataFrame) -> DataFrame:
-        return step.apply(requests.withColumn("term_list", F.to_json("terms")), "term_list").drop("term_list", "error")
+        replies = step.apply(requests.withColumn("term_list", F.to_json("terms")), "term_list")
+        return replies.withColumn("reply", _bare_json(F.col("reply"))).drop("term_list")
 
     return organize
+
+
+def _read_graph(reply: Column) -> Column:
+    schema = f"nodes {schemas.NODES}, relationships {schemas.RELATIONSHIPS}, misfit string"
+    return F.from_json(within_parser_limits(salvage_json(reply)), schema, {"columnNameOfCorruptRecord": "misfit"})
+
+
+def _graph_fault(_text: Column, reply: Column) -> Column:
+    def is_unreadable(graph: Column) -> Column:
+        return graph["misfit"].isNotNull() | (graph["nodes"].isNull() & graph["relationships"].isNull())
+
+    return F.when(bind(_read_graph(reply), is_unreadable), UNREADABLE_REPLY)
+
+
+def _bare_json(reply: Column) -> Column:
+    return F.coalesce(salvage_json(reply), reply)
+
+
+def _tree_fault(term_list: Column, reply: Column) -> Column:
+    terms = F.from_json(term_list, "array<string>")
+    return bind(read_tree(_bare_json(reply)), lambda tree: tree_fault(terms, tree["categories"], tree["problem"]))

@@ -31,8 +31,9 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 
 
 def customer_precedence() -> list[Column]:
-    """The order that picks one of a customer's cleaned records: the latest export, then the smallest values."""
-    return [F.desc("exported_at"), *map(F.asc_nulls_last, ("email", "cleaned_phone", "city", "country"))]
+    """Sort keys that put a customer's best record first: the latest export, then the smallest values, nulls last."""
+    values = [-F.unix_micros("exported_at"), *map(F.col, ("email", "cleaned_phone", "city", "country"))]
+    return [part for value in values for part in (value.isNull(), value)]
 
 
 def conform_customers(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:

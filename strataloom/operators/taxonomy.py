@@ -10,13 +10,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strataloom.functions.arrays import bind
 from strataloom.functions.phrases import head_word
 from strataloom.functions.trees import ancestor_path, path_names, read_tree, tree_json
 from strataloom.operators.relational import lookup, most_supported, number_rows, union_all
 from strataloom.operators.terms import frequency_order
 
 Organizer = Callable[[DataFrame], DataFrame]
-"""Adds to each row's array of ``terms`` a ``reply`` that is meant to be their taxonomy as nested JSON."""
+"""Adds to each row's array of ``terms`` a ``reply`` that is meant to be their taxonomy as nested JSON.
+
+It may also add an ``error``, which is null on success.
+"""
 
 ROOT = "taxonomy"
 
@@ -74,6 +78,20 @@ def compare_terms(trees: DataFrame) -> DataFrame:
     return trees.withColumns({"omitted": F.array_except(sent, placed), "invented": F.array_except(placed, sent)})
 
 
+def tree_fault(terms: Column, categories: Column, problem: Column) -> Column:
+    """Why a parsed reply is not a tree that lists each of the distinct ``terms`` once, as spelt; null if it is."""
+
+    def compare(sides: Column) -> Column:
+        sent, placed = sides[0], sides[1]
+        return (
+            F.when(F.size(F.array_except(sent, placed)) > 0, "terms_omitted")
+            .when(F.size(F.array_except(placed, sent)) > 0, "terms_invented")
+            .when(F.size(placed) > F.size(sent), "terms_repeated")
+        )
+
+    return F.coalesce(problem, bind(F.array(terms, F.flatten(categories["terms"])), compare))
+
+
 def audit_terms(trees: DataFrame) -> DataFrame:
     """``(taxonomy_id, term, finding)`` for every term that a valid tree omitted or invented. Nothing is shuffled."""
     findings = compare_terms(trees).unpivot("taxonomy_id", ["omitted", "invented"], "finding", "found")

@@ -5,13 +5,13 @@ properties). A triple is left out if a name in it is null or empty or its value
 documents that the triples carry along.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.arrays import only_fields
-from strataloom.functions.rdf import NAMESPACE, RDF_TYPE, RDFS_LABEL, iri_term, mint_iri, object_term
+from strataloom.functions.rdf import NAMESPACE, RDF_TYPE, RDFS_LABEL, iri_term, mint_iri, object_term, xsd_type
 from strataloom.functions.text import is_filled
 from strataloom.operators.relational import lookup, union_all
 
@@ -20,21 +20,16 @@ TRIPLE = ("subject", "predicate", "object", "is_literal")
 _NAMES = {"nodes": ("id", "type"), "relationships": ("source", "type", "target")}
 
 
-def node_triples(documents: DataFrame, keep: Sequence[str] = (), namespace: str = NAMESPACE) -> DataFrame:
-    """Per node its type, and a label that holds its name as written."""
+def node_triples(
+    documents: DataFrame, keep: Sequence[str] = (), namespace: str = NAMESPACE, properties: bool = True
+) -> DataFrame:
+    """Per node its type, a label that holds its name as written, and for each property a literal under its key."""
+    entries = _entries(documents, "nodes", keep, {RDF_TYPE: "nullif(type, '')", RDFS_LABEL: "id"}, properties)
+    key, value, is_type = F.col("key"), F.col("value"), F.col("place") == 0
+    predicate = F.when(F.col("place") < 2, key).otherwise(mint_iri(key, namespace))
+    stated = F.when(is_type, mint_iri(value, namespace)).otherwise(value)
     subject = mint_iri(F.col("id"), namespace)
-    typed = F.struct(*_triple(subject, F.lit(RDF_TYPE), mint_iri(F.col("type"), namespace), False))
-    labelled = F.struct(*_triple(subject, F.lit(RDFS_LABEL), F.col("id"), True))
-    nodes = documents.select(*keep, F.inline(only_fields("nodes", *_NAMES["nodes"]))).filter("id != ''")
-    triples = nodes.select(*keep, "type", F.inline(F.array(typed, labelled)))
-    return triples.filter("is_literal OR type != ''").drop("type")
-
-
-def node_property_triples(documents: DataFrame, keep: Sequence[str] = (), namespace: str = NAMESPACE) -> DataFrame:
-    """Per property of a node a literal under the property's key."""
-    properties = _properties(documents, "nodes", keep).filter("id != ''")
-    subject, predicate = mint_iri(F.col("id"), namespace), mint_iri(F.col("key"), namespace)
-    return properties.select(*keep, *_triple(subject, predicate, F.col("value"), True))
+    return entries.filter("id != ''").select(*keep, *_triple(subject, predicate, stated, ~is_type))
 
 
 def named_relationships(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -44,22 +39,21 @@ def named_relationships(documents: DataFrame, keep: Sequence[str] = ()) -> DataF
 
 
 def relation_triples(documents: DataFrame, keep: Sequence[str] = (), namespace: str = NAMESPACE) -> DataFrame:
-    """Per relationship one triple; its ends need not be listed as nodes."""
-    source, predicate, target = (mint_iri(F.col(name), namespace) for name in _NAMES["relationships"])
-    return named_relationships(documents, keep).select(*keep, *_triple(source, predicate, target, False))
+    """Per relationship one triple, and for each property a literal on its source under the predicate ``<type>_<key>``.
 
-
-def relation_property_triples(documents: DataFrame, keep: Sequence[str] = (), namespace: str = NAMESPACE) -> DataFrame:
-    """Per property of a relationship a literal on its source, under the predicate ``<type>_<key>``."""
-    properties = _properties(documents, "relationships", keep).filter("source != '' AND type != ''")
-    subject, predicate = mint_iri(F.col("source"), namespace), mint_iri(F.concat_ws("_", "type", "key"), namespace)
-    return properties.select(*keep, *_triple(subject, predicate, F.col("value"), True))
+    The ends need not be listed as nodes.
+    """
+    entries = _entries(documents, "relationships", keep, {"target": "nullif(target, '')"})
+    value, is_property = F.col("value"), F.col("place") > 0
+    predicate = mint_iri(F.concat_ws("_", "type", F.when(is_property, F.col("key"))), namespace)
+    stated = F.when(is_property, value).otherwise(mint_iri(value, namespace))
+    named = entries.filter("source != '' AND type != ''")
+    return named.select(*keep, *_triple(mint_iri(F.col("source"), namespace), predicate, stated, is_property))
 
 
 def stated_triples(documents: DataFrame, keep: Sequence[str] = (), namespace: str = NAMESPACE) -> DataFrame:
-    """The triples of all four kinds, as often as the documents state them. Nothing is shuffled."""
-    kinds = (node_triples, node_property_triples, relation_triples, relation_property_triples)
-    return union_all(kind(documents, keep, namespace) for kind in kinds)
+    """All triples, as often as the documents state them. Each array is read once and nothing is shuffled."""
+    return node_triples(documents, keep, namespace).union(relation_triples(documents, keep, namespace))
 
 
 def merge_triples(*triple_sets: DataFrame) -> DataFrame:
@@ -83,10 +77,24 @@ def unnamed_elements(documents: DataFrame) -> DataFrame:
     return union_all(findings)
 
 
+def with_datatypes(triples: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Add each literal's XSD ``datatype``, which the exports then write, and ``is_misfit``.
+
+    ``declared`` maps predicates to type names; a value of such a predicate that is not of that form is a misfit and
+    stays a plain string. Other property values are integers, doubles or booleans if JSON would read them so.
+    """
+    value, predicate = F.col("object"), F.col("predicate")
+    is_property, is_declared = F.col("is_literal") & (predicate != RDFS_LABEL), predicate.isin(list(declared))
+    by_form = F.when(~is_declared, F.coalesce(*(xsd_type(value, name) for name in ("integer", "double", "boolean"))))
+    by_predicate = (F.when(predicate == iri, xsd_type(value, name)) for iri, name in declared.items())
+    typed = triples.withColumn("datatype", F.when(is_property, F.coalesce(*by_predicate, by_form)))
+    return typed.withColumn("is_misfit", is_property & is_declared & F.col("datatype").isNull())
+
+
 def ntriples_lines(triples: DataFrame) -> DataFrame:
     """One N-Triples ``line`` per triple."""
     subject, predicate = iri_term(F.col("subject")), iri_term(F.col("predicate"))
-    return triples.select(F.concat_ws(" ", subject, predicate, _object(), F.lit(".")).alias("line"))
+    return triples.select(F.concat_ws(" ", subject, predicate, _object(triples), F.lit(".")).alias("line"))
 
 
 def turtle_statements(triples: DataFrame, split_above: int | None = 10_000) -> DataFrame:
@@ -102,7 +110,7 @@ def turtle_statements(triples: DataFrame, split_above: int | None = 10_000) -> D
         triples = lookup(triples, sizes.filter("parts > 1"), "subject")
         part = F.pmod(F.xxhash64("predicate", "object"), F.coalesce("parts", F.lit(1)))
     clauses = triples.groupBy("subject", part.alias("part"), "predicate").agg(
-        F.count("*").alias("triple_count"), _sorted_join(_object(), " , ").alias("objects")
+        F.count("*").alias("triple_count"), _sorted_join(_object(triples), " , ").alias("objects")
     )
     body = _sorted_join(F.concat_ws(" ", iri_term(F.col("predicate")), "objects"), " ; ")
     statements = clauses.groupBy("subject", "part").agg(
@@ -113,18 +121,25 @@ def turtle_statements(triples: DataFrame, split_above: int | None = 10_000) -> D
     return statements.drop("part")
 
 
-def _triple(subject: Column, predicate: Column, value: Column, is_literal: bool) -> list[Column]:
-    parts = (subject, predicate, value, F.lit(is_literal))
+def _triple(*parts: Column) -> list[Column]:
     return [part.alias(name) for part, name in zip(parts, TRIPLE, strict=True)]
 
 
-def _properties(documents: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
-    elements = documents.select(*keep, F.inline(column))
-    return elements.select("*", F.explode("properties")).filter("key != '' AND value IS NOT NULL")
+def _entries(
+    documents: DataFrame, column: str, keep: Sequence[str], own: Mapping[str, str], properties: bool = True
+) -> DataFrame:
+    """Per element the rows ``(place, key, value)`` of its ``own`` expressions and then of its properties."""
+    elements = documents.select(*keep, F.inline(column if properties else only_fields(column, *_NAMES[column])))
+    entries = F.array(*(F.expr(f"struct('{key}' AS key, {value} AS value)") for key, value in own.items()))
+    if properties:
+        entries = F.concat(entries, F.coalesce(F.map_entries("properties"), F.array()))
+    listed = elements.select(*keep, *_NAMES[column], F.posexplode(entries).alias("place", "entry"))
+    return listed.select("*", "entry.*").filter("key != '' AND value IS NOT NULL")
 
 
-def _object() -> Column:
-    return object_term(F.col("object"), F.col("is_literal"))
+def _object(triples: DataFrame) -> Column:
+    datatype = F.col("datatype") if "datatype" in triples.columns else None
+    return object_term(F.col("object"), F.col("is_literal"), datatype)
 
 
 def _sorted_join(piece: Column, separator: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strataloom.functions.text import is_blank, words
 from strataloom.models.calls import Model, ModelStep
 from strataloom.operators import chats
+from strataloom.runtime import materialize
 from strataloom.sources.tables import write_table
 
 NEWS_INSTRUCTION = "Answer the question with the relevant recent news, briefly and factually."
@@ -27,6 +28,13 @@ def label_messages(messages: DataFrame, output_folder: str) -> DataFrame:
     return labelled.dropna(subset="chat_role")
 
 
+def store_solutions(messages: DataFrame, output_folder: str) -> DataFrame:
+    """Return every code block of the code chats with its outcome, and write each chat's final one to ``solutions``."""
+    runs = materialize(chats.code_runs(chats.cut_conversations(messages, {"code": chats.STOP_RULES["code"]})))
+    write_table(runs.filter("is_solution").drop("outcome", "is_solution"), f"{output_folder}/solutions")
+    return runs
+
+
 def brief_questions(
     questions: DataFrame, news_model: Model, analysis_model: Model, output_folder: str, max_words: int = ANALYSIS_WORDS
 ) -> DataFrame:

@@ -7,11 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.text import is_blank
+from strataloom.models.calls import Model, ModelStep
 from strataloom.operators import chats
 from strataloom.operators.extraction import Extractor, drop_blank_documents, extract_by_patterns
-from strataloom.operators.graph import graph_edges, graph_vertices
+from strataloom.operators.graph import (
+    graph_edges,
+    graph_vertices,
+    settle_votes,
+    spelling_variants,
+    tally_merged_triples,
+)
 from strataloom.operators.relational import union_all
-from strataloom.operators.triples import TRIPLE, build_triples, ntriples_lines, turtle_statements, unnamed_elements
+from strataloom.operators.triples import (
+    TRIPLE,
+    build_triples,
+    ntriples_lines,
+    turtle_statements,
+    unnamed_elements,
+    with_datatypes,
+)
 from strataloom.runtime import materialize, materialize_measured, side_by_side
 from strataloom.sources.resumable import fill_missing
 from strataloom.sources.tables import KeyedTable, StoredTable, write_table, write_tables
@@ -26,6 +40,15 @@ class GraphTool(NamedTuple):
 
 GRAPH_TOOLS = {chats.GRAPH_TOOL: GraphTool(chats.TOOL_SIGNATURES[chats.GRAPH_TOOL], extract_by_patterns)}
 
+CLEANING_INSTRUCTION = "Rewrite the text so that only its entities, relations and facts remain. Reply with that alone."
+CALLING_INSTRUCTION = (
+    "Have a graph built from the text. Reply with this JSON alone, choosing the model from {models}: "
+    '{{"tool": "{tool}", "args": {{"text": "the text", "model": "name"}}}}'
+)
+DEFAULT_EXTRACTOR = "default"
+
+_TEXTS_PER_CORE = 2_000
+
 
 def write_turtle(statements: DataFrame, output_folder: str) -> DataFrame:
     """Write the result of ``turtle_statements`` as UTF-8 files that each parse on their own, and read them back."""
@@ -56,11 +79,15 @@ def extract_documents(
 ) -> DataFrame:
     """Store and return a graph document per text, listing blank texts and failed extractions in ``rejected_texts``.
 
-    A rerun on the same folder extracts only the ``doc_id`` that are new or have failed. For a slow extractor,
-    ``texts_per_instalment`` has its progress stored along the way.
+    Progress is stored every ``texts_per_instalment`` texts, by default 2,000 per core, and an extractor that calls a
+    model saves each reply besides. A rerun on the same folder extracts only texts that are new, edited or have failed,
+    and returns nothing for those that are gone.
     """
-    store = KeyedTable(texts.sparkSession, f"{output_folder}/graph_documents", ["doc_id"])
-    results = fill_missing(store, drop_blank_documents(texts.select("doc_id", "text")), extractor, texts_per_instalment)
+    spark = texts.sparkSession
+    store = KeyedTable(spark, f"{output_folder}/graph_documents", ["doc_id", "text_hash"])
+    inputs = drop_blank_documents(texts.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
+    instalment = texts_per_instalment or _TEXTS_PER_CORE * spark.sparkContext.defaultParallelism
+    results = fill_missing(store, inputs, extractor, instalment)
     blank = texts.filter(is_blank(F.col("text"))).select("doc_id", F.lit("blank_text").alias("reason"))
     failed = results.filter("error IS NOT NULL").select("doc_id", "error")
     write_table(blank.union(failed).hint("rebalance"), f"{output_folder}/rejected_texts")
@@ -77,6 +104,66 @@ def texts_to_graph(
     return store_graph(extract_documents(texts, extractor, output_folder, texts_per_instalment), output_folder)
 
 
+def clean_texts_to_graph(
+    texts: DataFrame, cleaner: Model, caller: Model, extractors: Mapping[str, Extractor], output_folder: str
+) -> DataFrame:
+    """Have one model clean each text and another call the graph tool on it, and store one graph of all the calls.
+
+    Where a model fails or says nothing, its input goes on instead. The call's ``model`` names one of the
+    ``extractors``, which is ``default`` if there is no call or no name. Every step's outcome is stored in
+    ``documents``, and texts that came to nothing are in ``quarantine``. Returns each text's route, status and size.
+    """
+
+    def ask(rows: DataFrame, step: ModelStep, source: str, target: str) -> DataFrame:
+        spoken = [F.when(~is_blank(F.col(name)), F.col(name)) for name in (target, source)]
+        return step.apply(rows, source, target).withColumn(target, F.coalesce(*spoken)).drop("error")
+
+    calling = CALLING_INSTRUCTION.format(models=", ".join(extractors), tool=chats.GRAPH_TOOL)
+    cleaning = ModelStep(CLEANING_INSTRUCTION, cleaner, f"{output_folder}/cleaning_replies")
+    cleaned = ask(texts.select("doc_id", "text"), cleaning, "text", "cleaned_text").drop("text")
+    called = ask(cleaned, ModelStep(calling, caller, f"{output_folder}/calling_replies"), "cleaned_text", "payload")
+    is_usable = F.col("route").isin(*chats.USABLE_ROUTES)
+    model_name = F.when(is_usable, F.coalesce("model", F.lit(DEFAULT_EXTRACTOR)))
+    routed = chats.route_payloads(called, "payload", options=["model"])
+    routed = materialize(routed.withColumn("model_name", model_name))
+
+    extracted = [extractor(routed.filter(F.col("model_name") == name)) for name, extractor in extractors.items()]
+    refused = routed.filter(~is_usable | ~F.col("model_name").isin(list(extractors)))
+    refused = refused.withColumn("error", F.when(is_usable, "unknown_model").otherwise(F.col("route")))
+    documents = write_table(union_all([*extracted, refused]).drop("text", "model"), f"{output_folder}/documents")
+    sound, failed = documents.filter("error IS NULL"), documents.filter("error IS NOT NULL")
+    side_by_side(
+        texts.sparkSession,
+        lambda: store_graph(sound, output_folder),
+        lambda: write_table(failed.selectExpr("doc_id", "payload", "error AS reason"), f"{output_folder}/quarantine"),
+    )
+    sizes = build_triples(sound, ["doc_id"]).groupBy("doc_id").agg(F.count("*").alias("triple_count"))
+    status = F.when(F.col("error").isNotNull(), "failed").when(F.col("triple_count") > 0, "built").otherwise("no_nodes")
+    summary = documents.join(sizes, "doc_id", "left").fillna(0, ["triple_count"])
+    return summary.select("doc_id", "cleaned_text", "route", "model_name", status.alias("status"), "triple_count")
+
+
+def consolidate_graph(documents: DataFrame, output_folder: str) -> DataFrame:
+    """Merge differently spelt entities, settle conflicting types and values by document vote, and return ``triples``.
+
+    The map of ``merged_spellings`` and the ``overruled_values`` are stored beside them, for review.
+    """
+    variants = write_table(spelling_variants(documents), f"{output_folder}/merged_spellings")
+    kept, overruled = settle_votes(materialize(tally_merged_triples(documents, variants)))
+    return write_tables(output_folder, {"triples": kept, "overruled_values": overruled})["triples"]
+
+
+def store_typed_graph(documents: DataFrame, datatypes: Mapping[str, str], output_folder: str) -> DataFrame:
+    """Write ``turtle`` files with typed literals and the ``misfits`` of the ``datatypes``; return the typed triples."""
+    typed = materialize(with_datatypes(build_triples(documents), datatypes))
+    side_by_side(
+        documents.sparkSession,
+        lambda: write_turtle(turtle_statements(typed), f"{output_folder}/turtle"),
+        lambda: write_table(typed.filter("is_misfit").select(*TRIPLE[:3]), f"{output_folder}/misfits"),
+    )
+    return typed.drop("is_misfit")
+
+
 def merge_into_store(store: StoredTable, triples: DataFrame) -> DataFrame:
     """Append the unseen triples, and return the whole store with each triple's ``origin``: stored, added or both."""
     offered = triples.select(*TRIPLE).distinct()

@@ -1,16 +1,19 @@
 """Building, validating and storing taxonomies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.phrases import PhraseFinder, stop_word_phrases
-from strataloom.functions.trees import tree_json
+from strataloom.functions.trees import path_names, tree_json
 from strataloom.operators import taxonomy
-from strataloom.operators.relational import first_rows
-from strataloom.operators.terms import TOP_TERM_COUNT, most_frequent
+from strataloom.operators.clustering import KMeans, cluster_terms
+from strataloom.operators.relational import number_within
+from strataloom.operators.terms import TOP_TERM_COUNT, frequency_order, most_frequent, term_frequencies
 from strataloom.runtime import materialize, side_by_side
 from strataloom.sources.tables import write_table, write_tables
 
+UNPLACED = "(unplaced)"
+
 _RECORD = r'(?s)\A\{"taxonomy_id":(-?[0-9]+),"tree":(.*)\}\z'
 
 
@@ -38,10 +41,9 @@ def texts_to_taxonomies(
     """
     terms = F.coalesce(most_frequent(find_phrases(F.col("text")), term_limit)["term"], F.array())
     requests = materialize(texts.select("doc_id", terms.alias("terms")))
-    checked = taxonomy.compare_terms(taxonomy.parse_replies(organizer(requests.filter(F.size("terms") > 0))))
-    wrong_terms = F.when(F.size("omitted") > 0, "terms_omitted").when(F.size("invented") > 0, "terms_invented")
-    reason = F.coalesce("problem", wrong_terms)
-    verdict = {"reason": reason, "term_count": F.size("terms"), "reply": F.when(reason.isNotNull(), F.col("reply"))}
+    checked = taxonomy.compare_terms(_organized(requests.filter(F.size("terms") > 0), organizer))
+    reason = F.col("reason")
+    verdict = {"term_count": F.size("terms"), "reply": F.when(reason.isNotNull(), F.col("reply"))}
     trees = materialize(checked.withColumns(verdict).drop("terms"))
 
     sound = trees.filter("reason IS NULL").withColumnRenamed("doc_id", "taxonomy_id")
@@ -58,6 +60,63 @@ def texts_to_taxonomies(
     return sizes.join(written, "taxonomy_id").withColumnRenamed("taxonomy_id", "doc_id")
 
 
+def texts_to_corpus_taxonomy(
+    texts: DataFrame,
+    organizer: taxonomy.Organizer,
+    output_folder: str,
+    group_size: int = TOP_TERM_COUNT,
+    clustering: KMeans | None = None,
+) -> DataFrame:
+    """Build one taxonomy of all phrases: cluster them, have each cluster organized in groups, and merge the trees.
+
+    Groups are runs of ``group_size`` terms in order of frequency. A reply's root becomes ``cluster_<n>`` under the
+    common root, and equal paths coincide. A group whose reply is unusable is listed in ``unusable_replies``, and its
+    terms wait under ``(unplaced)``. Stores the ``hierarchy`` and, as nested JSON with one record per group, the
+    ``taxonomy``. Returns ``(term, freq, cluster_id, group_no, category, path, pos)``.
+    """
+    clustered = materialize(cluster_terms(term_frequencies(texts), clustering))
+    terms = number_within(clustered, "cluster_id", frequency_order(), "place")
+    terms = materialize(terms.withColumn("group_no", F.expr(f"(place - 1) DIV {group_size} + 1")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms")
+    replies = _organized(terms.groupBy("cluster_id", "group_no").agg(in_order), organizer)
+    record_id = F.shiftleft(F.col("cluster_id").cast("bigint"), 40) + F.col("group_no")
+    trees = materialize(replies.withColumns({"taxonomy_id": record_id, "categories": _under_common_root()}))
+
+    rows = taxonomy.flatten_trees(trees).drop("taxonomy_id")
+    placed = number_within(terms.join(rows.filter("pos > 0"), "term"), "path", frequency_order(), "pos")
+    hierarchy = rows.filter("pos = 0").distinct().union(placed.select(rows.columns))
+    unusable = trees.dropna(subset="reason").select("cluster_id", "group_no", "reason", "reply")
+    records = trees.select("taxonomy_id", tree_json(F.col("categories")).alias("taxonomy_json"))
+    side_by_side(
+        texts.sparkSession,
+        lambda: write_tables(output_folder, {"hierarchy": hierarchy, "unusable_replies": unusable}),
+        lambda: write_json_records(records, f"{output_folder}/taxonomy"),
+    )
+    category = F.element_at(path_names(F.col("path")), -1).alias("category")
+    return placed.select("term", "freq", "cluster_id", "group_no", category, "path", "pos")
+
+
+def _organized(requests: DataFrame, organizer: taxonomy.Organizer) -> DataFrame:
+    """Add the organizer's ``reply``, its ``categories``, and the ``reason`` if it cannot be used."""
+    trees = taxonomy.parse_replies(organizer(requests))
+    fault = taxonomy.tree_fault(F.col("terms"), F.col("categories"), F.col("problem"))
+    return trees.withColumn("reason", F.coalesce("error", fault) if "error" in trees.columns else fault)
+
+
+def _under_common_root() -> Column:
+    def category(path: Column, depth: Column | int, terms: Column | None = None) -> Column:
+        listed = F.array().cast("array<string>") if terms is None else terms
+        return F.struct(path.alias("path"), F.lit(depth).alias("depth"), listed.alias("terms"))
+
+    root = F.lit(f"/{taxonomy.ROOT}")
+    cluster = F.concat(root, F.lit("/cluster_"), "cluster_id")
+    moved = F.transform(
+        "categories", lambda c: category(F.regexp_replace(c["path"], r"\A/[^/]*", cluster), c["depth"] + 1, c["terms"])
+    )
+    waiting = F.array(category(cluster, 2), category(F.concat(cluster, F.lit(f"/{UNPLACED}")), 3, F.col("terms")))
+    return F.concat(F.array(category(root, 1)), F.when(F.col("reason").isNull(), moved).otherwise(waiting))
+
+
 def store_hierarchy(replies: DataFrame, output_folder: str) -> DataFrame:
     """Store and return the ``hierarchy`` of the valid replies, and put the others into ``quarantine``."""
     parsed = taxonomy.parse_replies(replies.select("taxonomy_id", "reply"))
@@ -66,9 +125,10 @@ def store_hierarchy(replies: DataFrame, output_folder: str) -> DataFrame:
     return write_tables(output_folder, {"hierarchy": taxonomy.flatten_trees(trees), "quarantine": invalid})["hierarchy"]
 
 
-def store_term_groups(clustered: DataFrame, output_folder: str, term_limit: int = TOP_TERM_COUNT) -> DataFrame:
+def store_term_groups(clustered: DataFrame, output_folder: str) -> DataFrame:
     """Write clustered top terms as one taxonomy with a category per cluster; return them with ``pos`` in their list."""
-    listed = materialize(first_rows(clustered, ["cluster_id"], ["term_rank"], term_limit, "pos"))
+    numbered = number_within(materialize(clustered), "cluster_id", ["term_rank"], "pos")
+    listed = materialize(numbered.withColumn("pos", F.col("pos").cast("int")))
     root = f"/{taxonomy.ROOT}"
     rows = f"stack(2, '{root}', 0, NULL, '{root}/cluster_' || cluster_id, pos, term) AS (path, pos, term)"
     write_json_records(taxonomy.nest_hierarchy(listed.selectExpr("0L AS taxonomy_id", rows)), output_folder)

@@ -27,6 +27,11 @@ def chat_session_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.store_transcripts(_messages(spark, data_dir), scratch_folder(spark, "transcripts"))
 
 
+def chat_code_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code block of the code chats with the answer of its run, marking each chat's last working one."""
+    return conversations.store_solutions(_messages(spark, data_dir), scratch_folder(spark, "code"))
+
+
 def label_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages formatted for display, each with the role that its speaker's name implies."""
     labelled = conversations.label_messages(_messages(spark, data_dir), scratch_folder(spark, "speakers"))

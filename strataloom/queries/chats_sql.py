@@ -39,6 +39,24 @@ SELECT conv_id, app, stop_reason, count(*) AS kept_messages,
 FROM ({KEPT_MESSAGES}) k GROUP BY conv_id, app, stop_reason
 """
 
+CODE_RUNS = rf"""
+WITH kept AS (FROM ({KEPT_MESSAGES}) WHERE app = 'code'),
+blocks AS (
+    SELECT conv_id, turn, CAST(generate_subscripts(found, 1) AS INTEGER) AS block_no, unnest(found) AS block
+    FROM (SELECT *, regexp_extract_all(content, '(?s)```[A-Za-z0-9]*\r?\n.*?```') AS found
+          FROM kept WHERE speaker = 'DSA_Problem_Solver_Agent')),
+runs AS (
+    SELECT conv_id, turn, block_no, regexp_extract(block, '^```(\w*)', 1) AS language,
+           regexp_extract(block, '(?s)\n(.*)```$', 1) AS code, run_output,
+           CASE regexp_matches(run_output, '^exit code [1-9]') WHEN true THEN 'failed' WHEN false THEN 'passed'
+                ELSE 'unknown' END AS outcome
+    FROM blocks LEFT JOIN (SELECT conv_id, turn - 1 AS turn, content AS run_output FROM kept
+                           WHERE speaker IN ('CodeExecutorAgent', 'Code_Executor_Agent')) USING (conv_id, turn))
+SELECT *, outcome = 'passed'
+          AND row_number() OVER (PARTITION BY conv_id, outcome ORDER BY turn DESC, block_no DESC) = 1 AS is_solution
+FROM runs
+"""
+
 LABELLED_MESSAGES = """
 SELECT DISTINCT conv_id, turn, chat_role, concat(speaker, ' : ', content) AS line
 FROM agent_messages JOIN (

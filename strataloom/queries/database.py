@@ -57,6 +57,11 @@ def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.describe_tables(read_tables(spark, data_dir, TABLES))
 
 
+def discover_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns hold values of another table's key, as context for writing joins."""
+    return catalog.join_keys(read_tables(spark, data_dir, TABLES))
+
+
 def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers with the smallest keys."""
     return catalog.preview(read_table(spark, data_dir, "customer"), order_by=["c_custkey"])

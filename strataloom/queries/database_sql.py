@@ -34,3 +34,23 @@ SELECT r_name, c_mktsegment, count(*) AS order_count, sum(o_totalprice) AS order
 FROM orders JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey
 JOIN region ON n_regionkey = r_regionkey GROUP BY r_name, c_mktsegment
 """
+
+_CELLS = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, name, type = 'VARCHAR' AS is_text, value, count(*) AS row_count
+        FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {name}) UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
+        JOIN pragma_table_info('{name}') USING (name) WHERE type = 'VARCHAR' OR type LIKE '%INT%' GROUP BY ALL"""
+    for name in TABLES
+)
+
+KEY_OVERLAPS = f"""
+WITH cells AS (
+    SELECT *, count(value) OVER own AS value_count, sum(row_count) FILTER (value IS NOT NULL) OVER own AS filled_rows,
+           bool_and(value IS NOT NULL AND row_count = 1) OVER own AS is_key
+    FROM ({_CELLS}) WINDOW own AS (PARTITION BY table_name, name))
+SELECT c.table_name, c.name AS column_name, k.table_name AS key_table, k.name AS key_column,
+       c.value_count AS column_values, k.value_count AS key_values, count(*) AS shared_values,
+       CAST(min(c.filled_rows) - sum(c.row_count) AS BIGINT) AS orphan_rows,
+       count(*) / (c.value_count + k.value_count - count(*)) AS overlap
+FROM cells c JOIN cells k USING (is_text, value) WHERE k.is_key AND c.table_name != k.table_name
+GROUP BY 1, 2, 3, 4, 5, 6
+"""

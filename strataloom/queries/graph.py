@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataloom.functions.rdf import NAMESPACE, RDF_TYPE
+from strataloom.functions.rdf import NAMESPACE, RDF_TYPE, RDFS_LABEL, object_term
 from strataloom.models import offline
 from strataloom.models.adapters import model_extractor
 from strataloom.models.calls import ModelStep
@@ -13,7 +13,8 @@ from strataloom.runtime import materialize, scratch_folder, side_by_side
 from strataloom.sources.datasets import read_table, spread
 from strataloom.sources.tables import StoredTable, write_table
 
-CLEANING_INSTRUCTION = "Rewrite the text so that only its entities, relations and facts remain. Reply with that alone."
+# The properties whose datatype is known, where the form of a value would suggest another.
+DATATYPES = {f"{NAMESPACE}birth_year": "gYear"}
 
 # What the exploring queries look for.
 NODE_TYPES = ("Organization", "City")
@@ -37,13 +38,13 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed(documents: DataFrame, *types: str) -> DataFrame:
     """The vertices that have one of the named types."""
-    known_types = graph.vertex_types(triples.node_triples(documents))
+    known_types = graph.vertex_types(triples.node_triples(documents, properties=False))
     return graph.filter_nodes(known_types, "type", [NAMESPACE + name for name in types])
 
 
 def model_text_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text as cleaned by the offline stand-in model, or the reason why it was not."""
-    step = ModelStep(CLEANING_INSTRUCTION, offline.tidy_white_space, scratch_folder(spark, "replies"))
+    step = ModelStep(knowledge_graph.CLEANING_INSTRUCTION, offline.tidy_white_space, scratch_folder(spark, "replies"))
     return step.apply(_texts(spark, data_dir), "text").drop("text")
 
 
@@ -75,6 +76,24 @@ def graph_documents_to_rdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return knowledge_graph.store_graph(_documents(spark, data_dir), scratch_folder(spark, "graph"))
 
 
+def clean_texts_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every text on its way through cleaning, a tool call and extraction, with offline stand-ins."""
+    extractors = dict.fromkeys([knowledge_graph.DEFAULT_EXTRACTOR, "small"], extraction.extract_by_patterns)
+    models, folder = (offline.tidy_white_space, offline.erratic_tool_caller), scratch_folder(spark, "graph")
+    return knowledge_graph.clean_texts_to_graph(_texts(spark, data_dir), *models, extractors, folder)
+
+
+def consolidate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored graph after merging differently spelt entities and settling conflicting values by document vote."""
+    return knowledge_graph.consolidate_graph(_documents(spark, data_dir), scratch_folder(spark, "graph"))
+
+
+def type_rdf_literals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every triple with the XSD datatype of its value, also written as Turtle."""
+    typed = knowledge_graph.store_typed_graph(_documents(spark, data_dir), DATATYPES, scratch_folder(spark, "graph"))
+    return typed.withColumn("object_term", object_term(F.col("object"), F.col("is_literal"), F.col("datatype")))
+
+
 def merge_triple_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph documents' triples after merging in those of the texts, with where each triple came from."""
     store = StoredTable(spark, scratch_folder(spark, "triples"))
@@ -131,10 +150,11 @@ def subgraph_by_edge_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex within two hops, in either direction, of the hub firm and of each country."""
-    documents = _documents(spark, data_dir)
-    edges = triples.stated_triples(documents).selectExpr("subject AS src", "object AS dst")
-    hub = traversal.endpoints(edges).filter(F.col("node") == NAMESPACE + SEED_ENTITY)
-    seeds = hub.union(_typed(documents, SEED_TYPE)).toDF("seed")
+    stated = triples.stated_triples(_documents(spark, data_dir))
+    hub = F.when(F.lit(NAMESPACE + SEED_ENTITY).isin(F.col("subject"), F.col("object")), NAMESPACE + SEED_ENTITY)
+    country = F.when((F.col("predicate") == RDF_TYPE) & (F.col("object") == NAMESPACE + SEED_TYPE), F.col("subject"))
+    edges = materialize(stated.select("subject", "object", F.coalesce(hub, country)).toDF("src", "dst", "seed"))
+    seeds = edges.select("seed")
     return traversal.neighbourhood(edges, seeds).withColumnRenamed("node", "vertex_id")
 
 
@@ -145,9 +165,8 @@ def graph_schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types and properties of entities on which documents disagree, with the value that most of them give."""
-    documents = _documents(spark, data_dir)
-    types = triples.node_triples(documents, ["doc_id"]).filter(F.col("predicate") == RDF_TYPE)
-    return graph.value_conflicts(types.union(triples.node_property_triples(documents, ["doc_id"])))
+    claims = triples.node_triples(_documents(spark, data_dir), ["doc_id"])
+    return graph.value_conflicts(claims.filter(F.col("predicate") != RDFS_LABEL))
 
 
 def entity_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

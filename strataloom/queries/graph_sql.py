@@ -54,20 +54,42 @@ UNION SELECT doc_id, {_iri("source_name")}, {_iri("relation")}, {_iri("target_na
 
 TEXT_TRIPLES = f"SELECT DISTINCT * EXCLUDE (doc_id) FROM ({TRIPLES_PER_TEXT})"
 
-DATED_TRIPLES = f"""
-WITH nodes AS (SELECT unnest(nodes) AS n, extracted_at FROM graph_documents),
-links AS (SELECT unnest(relationships) AS r, extracted_at FROM graph_documents),
-stated(subject, predicate, object, is_literal, extracted_at) AS (
-    SELECT {_iri("n.id")}, {_TYPE}, {_iri("n.type")}, false, extracted_at FROM nodes
-    UNION ALL SELECT {_iri("n.id")}, {_LABEL}, n.id, true, extracted_at FROM nodes
-    UNION ALL SELECT {_iri("n.id")}, {_iri("p.key")}, p.value, true, extracted_at
+# Holds for texts that do not themselves contain a tool call.
+CLEANED_TEXT_GRAPH_SIZES = f"""
+WITH routed AS (
+    SELECT doc_id, if(error = 'empty_input', NULL, coalesce(reply, text)) AS cleaned_text,
+           CASE coalesce(length(cleaned_text) % 10, -1) WHEN -1 THEN 'empty' WHEN 0 THEN 'plain'
+                WHEN 1 THEN 'unknown_tool' ELSE 'tool' END AS route,
+           CASE route WHEN 'tool' THEN 'small' WHEN 'plain' THEN 'default' END AS model_name
+    FROM source_texts JOIN ({CLEANED_TEXTS}) USING (doc_id)),
+triples AS (
+    WITH source_texts AS (SELECT doc_id, cleaned_text AS text FROM routed WHERE model_name IS NOT NULL)
+    FROM ({TRIPLES_PER_TEXT}))
+SELECT routed.*,
+       CASE WHEN model_name IS NULL THEN 'failed' WHEN count(subject) > 0 THEN 'built' ELSE 'no_nodes' END AS status,
+       count(subject) AS triple_count
+FROM routed LEFT JOIN triples USING (doc_id) GROUP BY routed.doc_id, cleaned_text, route, model_name
+"""
+
+_STATED = f"""
+WITH nodes AS (SELECT unnest(nodes) AS n, doc_id, extracted_at FROM graph_documents),
+links AS (SELECT unnest(relationships) AS r, doc_id, extracted_at FROM graph_documents),
+stated(subject, predicate, object, is_literal, kind, doc_id, extracted_at) AS (
+    SELECT {_iri("n.id")}, {_TYPE}, {_iri("n.type")}, false, 'claim', doc_id, extracted_at FROM nodes
+    UNION ALL SELECT {_iri("n.id")}, {_LABEL}, n.id, true, 'label', doc_id, extracted_at FROM nodes
+    UNION ALL SELECT {_iri("n.id")}, {_iri("p.key")}, p.value, true, 'claim', doc_id, extracted_at
               FROM (SELECT *, unnest(map_entries(n.properties)) AS p FROM nodes)
-    UNION ALL SELECT {_iri("r.source")}, {_iri("r.type")}, {_iri("r.target")}, false, extracted_at FROM links
+    UNION ALL SELECT {_iri("r.source")}, {_iri("r.type")}, {_iri("r.target")}, false, 'link', doc_id, extracted_at
+              FROM links
     UNION ALL SELECT {_iri("r.source")}, {_iri("nullif(r.type, '') || '_' || nullif(p.key, '')")}, p.value, true,
-                     extracted_at
+                     'detail', doc_id, extracted_at
               FROM (SELECT *, unnest(map_entries(r.properties)) AS p FROM links))
+FROM stated WHERE subject || predicate || object IS NOT NULL
+"""
+
+DATED_TRIPLES = f"""
 SELECT subject, predicate, object, is_literal, make_timestamp(epoch_us(min(extracted_at))) AS first_seen
-FROM stated WHERE subject || predicate || object IS NOT NULL GROUP BY ALL
+FROM ({_STATED}) GROUP BY ALL
 """
 
 TRIPLES = f"SELECT * EXCLUDE (first_seen) FROM ({DATED_TRIPLES})"
@@ -77,10 +99,24 @@ SELECT subject, predicate, object, is_literal, if(count(*) = 2, 'both', min(side
 FROM (SELECT *, 'stored' AS side FROM ({TRIPLES}) UNION ALL SELECT *, 'added' FROM ({TEXT_TRIPLES})) GROUP BY ALL
 """
 
-NTRIPLES_LINES = rf"""
-SELECT concat_ws(' ', {_bracketed("subject")}, {_bracketed("predicate")}, CASE WHEN is_literal THEN
+_OBJECT_TERM = rf"""
+CASE WHEN is_literal THEN
     '"' || replace(replace(replace(replace(object, '\', '\\'), '"', '\"'), chr(10), '\n'), chr(13), '\r') || '"'
-    ELSE {_bracketed("object")} END, '.') AS line
+    ELSE {_bracketed("object")} END
+"""
+
+NTRIPLES_LINES = f"""
+SELECT concat_ws(' ', {_bracketed("subject")}, {_bracketed("predicate")}, {_OBJECT_TERM}, '.') AS line FROM ({TRIPLES})
+"""
+
+TYPED_TRIPLES = rf"""
+SELECT *, 'http://www.w3.org/2001/XMLSchema#' || CASE
+           WHEN NOT is_literal OR predicate = {_LABEL} THEN NULL
+           WHEN predicate = {_EX} || 'birth_year' THEN if(regexp_full_match(object, '[0-9]{{4}}'), 'gYear', NULL)
+           WHEN regexp_full_match(object, '-?(0|[1-9][0-9]*)') THEN 'integer'
+           WHEN regexp_full_match(object, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'double'
+           WHEN object IN ('true', 'false') THEN 'boolean' END AS datatype,
+       concat({_OBJECT_TERM}, '^^<' || datatype || '>') AS object_term
 FROM ({TRIPLES})
 """
 
@@ -156,6 +192,21 @@ FROM (SELECT replace(name, ' ', '_') AS entity, count(*) AS mentions
 QUALIFY entity != usual_spelling
 """
 
+CONSOLIDATED_TRIPLES = f"""
+WITH usual AS (SELECT {_EX} || entity AS spelt, {_EX} || usual_spelling AS iri FROM ({SPELLING_VARIANTS})),
+merged AS (
+    SELECT coalesce(s.iri, subject) AS subject, predicate, coalesce(o.iri, object) AS object, is_literal, kind, doc_id
+    FROM ({_STATED}) LEFT JOIN usual s ON s.spelt = subject
+    LEFT JOIN usual o ON o.spelt = if(kind = 'link', object, NULL)),
+winners AS (
+    SELECT subject, predicate, first(object ORDER BY votes DESC, object) AS winner
+    FROM (SELECT subject, predicate, object, count(DISTINCT doc_id) AS votes
+          FROM merged WHERE kind = 'claim' GROUP BY ALL)
+    GROUP BY ALL)
+SELECT subject, predicate, object, is_literal, count(DISTINCT doc_id) AS doc_count
+FROM merged LEFT JOIN winners USING (subject, predicate) WHERE kind != 'claim' OR object = winner GROUP BY ALL
+"""
+
 ENTITY_LINKS = """
 SELECT DISTINCT replace(r.source, ' ', '_') AS src, r.type AS type, replace(r.target, ' ', '_') AS dst
 FROM (SELECT unnest(relationships) AS r FROM graph_documents) WHERE r.source != '' AND r.type != '' AND r.target != ''

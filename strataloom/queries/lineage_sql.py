@@ -100,3 +100,28 @@ reached(origin_table, table_name, column_name, hops) USING KEY (origin_table, ta
     ANTI JOIN recurring.reached USING (origin_table, table_name, column_name))
 FROM reached
 """
+
+RUN_WAVES = f"""
+WITH RECURSIVE {_STEPS},
+scripts AS (
+    SELECT script_name, first(manifest_id ORDER BY captured_at DESC, manifest_id DESC) AS manifest_id
+    FROM lineage_manifests GROUP BY ALL),
+edges AS (FROM steps JOIN sources USING (manifest_id, place) SEMI JOIN scripts USING (manifest_id)),
+needs AS (
+    SELECT DISTINCT r.script_name AS script, w.script_name AS needed
+    FROM edges r JOIN edges w ON r.source_table = w.target_table AND r.script_name != w.script_name),
+reached(script, needed) AS (
+    SELECT script_name, script_name FROM scripts
+    UNION SELECT reached.script, needs.needed FROM reached JOIN needs ON reached.needed = needs.script),
+members AS (
+    SELECT a.script, min(a.needed) AS run_group, count(*) AS group_size
+    FROM reached a JOIN reached b ON a.script = b.needed AND a.needed = b.script GROUP BY ALL),
+waves(run_group, wave) AS (
+    SELECT run_group, 1 FROM members
+    UNION SELECT later.run_group, wave + 1
+          FROM waves JOIN members earlier USING (run_group) JOIN needs ON needed = earlier.script
+          JOIN members later ON later.script = needs.script AND later.run_group != earlier.run_group)
+SELECT script_name, manifest_id, (SELECT count(*) FROM needs WHERE script = script_name) AS depends_on, run_group,
+       group_size, (SELECT max(wave) FROM waves WHERE waves.run_group = members.run_group) AS wave
+FROM scripts JOIN members ON script = script_name
+"""

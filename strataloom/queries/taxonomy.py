@@ -96,6 +96,13 @@ def model_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomies.texts_to_taxonomies(_texts(spark, data_dir), folder, organizer=organizer)
 
 
+def organize_term_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every phrase's place in one taxonomy of the corpus, arranged cluster by cluster by the offline stand-in model."""
+    folder = scratch_folder(spark, "taxonomy")
+    organizer = model_organizer(offline.tree_from_head_words, f"{folder}/replies")
+    return taxonomies.texts_to_corpus_taxonomy(_texts(spark, data_dir), organizer, folder)
+
+
 def flatten_taxonomies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category and term rows of every valid model-written taxonomy; invalid replies are quarantined."""
     return taxonomies.store_hierarchy(_replies(spark, data_dir), scratch_folder(spark, "hierarchy"))

@@ -6,31 +6,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataloom.runtime import materialize_counted
+from strataloom.runtime import workspace
 from strataloom.sources.tables import KeyedTable
 
-# Every instalment scans all pending rows, so beyond this number instalments grow instead of multiplying.
-_MOST_INSTALMENTS = 64
+
+def unfinished(results: KeyedTable, inputs: DataFrame) -> DataFrame:
+    """The inputs whose key has no result yet, or only one with an ``error``."""
+    return inputs.join(results.read().filter("error IS NULL"), results.key, "left_anti") if results.exists() else inputs
 
 
 def fill_missing(
-    results: KeyedTable,
-    inputs: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    rows_per_instalment: int | None = None,
+    results: KeyedTable, inputs: DataFrame, compute: Callable[[DataFrame], DataFrame], rows_per_instalment: int
 ) -> DataFrame:
-    """Store ``compute`` of the inputs whose key has no result yet, or only one with an ``error``; return all results.
+    """Store ``compute`` of the :func:`unfinished` inputs, and return the results of these inputs and no others.
 
-    With ``rows_per_instalment``, results are published in parts of about that size, and a crash loses at most one.
+    Results are published in parts of about ``rows_per_instalment``, and a crash loses at most one.
     """
-    is_first_run = not results.exists()
-    pending = inputs if is_first_run else inputs.join(results.read().filter("error IS NULL"), results.key, "left_anti")
-    if rows_per_instalment is None:
-        instalments = [pending] if is_first_run or not pending.isEmpty() else []
-    else:
-        pending, count = materialize_counted(pending)
-        parts = max(min(math.ceil(count / rows_per_instalment), _MOST_INSTALMENTS), int(is_first_run))
-        instalments = [pending.filter(F.pmod(F.xxhash64(*results.key), F.lit(parts)) == part) for part in range(parts)]
-    for instalment in instalments:
-        results.upsert(compute(instalment))
-    return results.read()
+    is_first_run, pending = not results.exists(), unfinished(results, inputs)
+    parts = max(math.ceil(pending.count() / rows_per_instalment), int(is_first_run))
+    if parts == 1:
+        results.upsert(compute(pending))
+    elif parts:
+        with workspace(results.spark, "instalments") as folder:
+            dealt = pending.withColumn("_part", F.pmod(F.xxhash64(*results.key), F.lit(parts)))
+            dealt.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{folder}/pending")
+            stored = results.spark.read.schema(dealt.schema).parquet(f"{folder}/pending")
+            for part in range(parts):
+                results.upsert(compute(stored.filter(F.col("_part") == part).drop("_part")))
+    return results.read() if is_first_run else results.read().join(inputs, results.key, "left_semi")

@@ -108,3 +108,30 @@ def test_each_chat_gets_its_own_graph_from_the_tool_that_it_names(spark, folder)
     )
     quarantine = StoredTable(spark, f"{folder}/quarantine").read()
     assert bag(quarantine) == Counter([(3, payloads[3], "offline"), (4, payloads[4], "unknown_tool")])
+
+
+def test_a_call_beside_a_very_deep_member_is_still_a_call(spark):
+    payload = '{"x": ' + "[" * 1_100 + "]" * 1_100 + ', "tool": "build_from_text", "args": {"text": "[a]"}}'
+    routed = chats.route_payloads(table(spark, "payload string", [(payload,)]), "payload")
+    assert bag(routed, "route", "text") == Counter([("tool", "[a]")])
+
+
+def test_code_blocks_are_paired_with_the_next_turn_and_the_last_passed_one_is_the_solution(spark, folder):
+    writer, runner = chats.CODE_WRITER, chats.CODE_RUNNERS[0]
+    said = [
+        (0, writer, "```py\r\na\n``` and ```\nb``` but ```not code``` nor ```sh\nunclosed"),
+        (1, runner, "exit code 0"),
+        (2, writer, "```\nc```"),
+        (3, runner, "exit code 12"),
+        (4, writer, "```\nd```"),
+        (6, runner, "STOP"),
+        (7, writer, "```\ne```"),
+    ]
+    log = table(spark, MESSAGES, [(1, turn, "code", speaker, content) for turn, speaker, content in said * 2])
+    assert sorted(bag(conversations.store_solutions(log, folder).drop("conv_id")).elements()) == [
+        (0, 1, "py", "a\n", "exit code 0", "passed", False),
+        (0, 2, "", "b", "exit code 0", "passed", True),
+        (2, 1, "", "c", "exit code 12", "failed", False),
+        (4, 1, "", "d", None, "unknown", False),
+    ]
+    assert bag(StoredTable(spark, f"{folder}/solutions").read(), "conv_id", "code") == Counter([(1, "b")])

@@ -1,17 +1,21 @@
 """Model steps. The questions, models and replies are made up for the test."""
 
 import json
+import os
 import uuid
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from strataloom.models import offline
-from strataloom.models.adapters import model_extractor
+from strataloom.models.adapters import model_extractor, model_organizer
 from strataloom.models.calls import ModelStep
+from strataloom.models.journal import TaskJournal
 from strataloom.plans.conversations import brief_questions
+from strataloom.plans.taxonomies import texts_to_taxonomies
 from strataloom.queries import graph, graph_sql, taxonomy, taxonomy_sql
-from strataloom.sources.tables import KeyedTable
+from strataloom.sources.tables import StoredTable
 from tests.support import assert_matches_sql, bag, sql_rows, table
 
 TEXTS = "doc_id bigint, text string"
@@ -45,20 +49,52 @@ def test_equal_texts_share_a_call_and_only_failures_are_tried_again(spark, tmp_p
     assert model.calls() == {"a": 2, "boom": 3}
 
 
-def test_a_crash_keeps_the_published_instalments(spark, tmp_path, monkeypatch):
-    def crash_after(store, rows, label=None):
-        store.append(rows, label)
-        raise InterruptedError
-
+def test_a_worker_killed_after_most_calls_repeats_only_those_in_flight(spark, tmp_path):
     model = LoggingModel(tmp_path / "log")
-    step = ModelStep("Shout.", model, str(tmp_path / "replies"), calls_per_instalment=10)
-    texts = table(spark, TEXTS, [(number, f"t{number}") for number in range(30)])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", crash_after)
-        step.apply(texts, "text")
-    assert 0 < model.calls().total() < 30
-    assert step.apply(texts, "text").filter("reply = upper(text)").count() == 30
-    assert model.calls().total() == 30
+
+    def dying(instruction, text):
+        if len(os.listdir(model.log)) >= 900:
+            os._exit(1)
+        return model(instruction, text)
+
+    texts = table(spark, TEXTS, [(number, f"t{number}\u2028é") for number in range(1_000)])
+    with pytest.raises(Py4JJavaError):
+        ModelStep("Shout.", dying, str(tmp_path / "replies")).apply(texts, "text")
+    assert 900 <= model.calls().total() < 1_000
+    replies = ModelStep("Shout.", model, str(tmp_path / "replies")).apply(texts, "text")
+    assert replies.filter("reply = upper(text)").count() == 1_000
+    assert model.calls().total() <= 1_000 + spark.sparkContext.defaultParallelism
+
+
+def test_a_retried_task_finds_its_journal_without_the_line_that_was_cut_off(tmp_path):
+    journal = TaskJournal(str(tmp_path))
+    for number in range(3):
+        journal.write({"reply": f"line\n{number}"})
+    (tmp_path / "torn.json").write_text('{"reply": "li')
+    assert sorted(entry["reply"] for entry in TaskJournal(str(tmp_path)).read()) == ["line\n0", "line\n1", "line\n2"]
+
+
+def test_an_unusable_reply_is_asked_for_again(spark, folder):
+    texts = table(spark, TEXTS, [(1, "Bo was born in Oslo.")])
+    models = offline.prefixing("Sorry, overloaded: "), offline.graph_from_cues, offline.prefixing("never asked")
+    errors = [model_extractor(model, folder)(texts).first().error for model in models]
+    assert errors == ["unreadable_reply", None, None]
+
+
+def test_a_fenced_tree_is_accepted_and_faulty_ones_are_named_and_asked_for_again(spark, folder):
+    replies = {
+        '["red pump"]': 'Here it is:\n```json\n{"all": ["red pump"]}\n```',
+        '["blue pump"]': '{"all": {"a": ["blue pump"], "b": ["blue pump"]}}',
+        '["grey pump"]': '{"all": ["Grey Pump"]}',
+    }
+    texts = table(spark, TEXTS, [(1, "red pump"), (2, "blue pump"), (3, "grey pump"), (4, "slow pump")])
+    for model, placed, rejected in [
+        (offline.prepared_replies(replies), 1, [(2, "terms_repeated"), (3, "terms_omitted"), (4, "model_error")]),
+        (offline.tree_from_head_words, 4, []),
+    ]:
+        trees = texts_to_taxonomies(texts, folder, organizer=model_organizer(model, f"{folder}/replies"))
+        assert trees.count() == placed
+        assert bag(StoredTable(spark, f"{folder}/rejected_documents").read(), "doc_id", "reason") == Counter(rejected)
 
 
 def test_the_second_model_gets_the_first_ones_answer_and_failures_stay_in_their_row(spark, tmp_path):

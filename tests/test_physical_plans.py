@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from strataloom.operators import conform, graph, lineage, reports, sessions, terms, triples
+from strataloom.operators import chats, conform, graph, lineage, reports, sessions, terms, triples
 from strataloom.sources.datasets import read_tables
 from tests.support import final_plan
 
@@ -28,3 +28,15 @@ def test_scans_are_pruned_and_rows_stay_in_the_jvm(spark, data_dir, configure, o
     scanned = re.findall(r"ReadSchema: (.*)", plan)
     assert scanned and not any(unused in schema for schema in scanned)
     assert not re.search("Python|Pandas|Arrow|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    ("operator", "name", "scans", "shuffles"),
+    [
+        (triples.stated_triples, "graph_documents", 2, 0),
+        (chats.cut_conversations, "agent_messages", 1, 1),
+    ],
+)
+def test_no_scan_or_shuffle_is_repeated(spark, data_dir, operator, name, scans, shuffles):
+    plan = final_plan(operator(*read_tables(spark, data_dir, [name]).values()))
+    assert plan.count("FileScan") == scans and plan.count("- Exchange") <= shuffles

@@ -8,7 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from strataloom.models import offline
+from strataloom.models.adapters import model_organizer
 from strataloom.operators import taxonomy, terms
+from strataloom.operators.clustering import KMeans
 from strataloom.plans import taxonomies
 from strataloom.sources.tables import StoredTable
 from tests.support import bag, final_plan, table
@@ -106,3 +109,55 @@ def test_a_term_without_tokens_counts_as_a_document_but_has_no_weights(spark):
     phrases = table(spark, "term string", [("a b",), ("red red pump",), ("old pump",), ("old pump",)])
     found = {(row.term, row.token): row.weight for row in terms.tfidf_terms(phrases).collect()}
     assert len(found) == 4 and found["red red pump", "red"] == pytest.approx(0.9347019636)
+
+
+def test_a_tree_deeper_than_the_stack_is_read_and_still_checked(spark):
+    deep = '{"": ' * 12_000 + '["a}"]' + "}" * 12_000
+    replies = [deep, deep[:-1], deep.replace('["a}"]', "NaN"), deep.replace('["a}"]', "1")]
+    trees = taxonomy.parse_replies(table(spark, REPLIES, list(enumerate(replies))))
+    found = trees.selectExpr("taxonomy_id", "problem", "get(categories, 11999).terms[0]")
+    assert set(bag(found)) == {(0, None, "a}"), (1, "not_json", None), (2, "not_json", None), (3, "bad_value", None)}
+
+
+def test_every_clustered_term_is_listed_and_written(spark, folder):
+    rows = [(f"term {rank}", rank, rank % 2) for rank in range(200)]
+    listed = taxonomies.store_term_groups(table(spark, "term string, term_rank int, cluster_id int", rows), folder)
+    assert bag(listed, "term_rank", "pos") == Counter((rank, rank // 2 + 1) for rank in range(200))
+    (record,) = StoredTable(spark, folder, file_format="text").read().first()
+    clusters = {f"cluster_{number}": [term for term, _, _ in rows[number::2]] for number in range(2)}
+    assert json.loads(record)["tree"] == {"taxonomy": clusters}
+
+
+def test_terms_of_equal_frequency_are_filed_in_order_of_appearance(spark):
+    texts = table(spark, TEXTS, [(2, "aqua pump. old valve. red pump."), (1, "zinc pump. red pump.")])
+    assert sorted(bag(taxonomy.head_word_hierarchy(terms.term_frequencies(texts)).drop("root")).elements()) == [
+        ("pump", 1, "red pump", 2, 3, 4),
+        ("pump", 2, "zinc pump", 1, 3, 4),
+        ("pump", 3, "aqua pump", 1, 3, 4),
+        ("valve", 1, "old valve", 1, 1, 1),
+    ]
+
+
+def test_a_large_cluster_is_split_and_the_terms_of_an_unusable_reply_wait_for_a_rerun(spark, folder):
+    def sloppy(instruction, text):
+        return offline.tree_from_head_words(instruction, text.replace("old valve", "odd valve"))
+
+    def organize(model):
+        texts = table(spark, TEXTS, [(1, "zinc pump. red pump. red pump. aqua pump. old valve. blue pump.")])
+        organizer = model_organizer(model, f"{folder}/replies")
+        placed = taxonomies.texts_to_corpus_taxonomy(texts, organizer, folder, 2, KMeans(clusters=1))
+        return sorted(bag(placed, "path", "pos", "term", "group_no").elements())
+
+    def stored(name, *columns, **options):
+        return sorted(bag(StoredTable(spark, f"{folder}/{name}", **options).read(), *columns).elements())
+
+    root = "/taxonomy/cluster_0"
+    pumps = [(1, "red pump", 1), (2, "zinc pump", 1), (3, "aqua pump", 2), (4, "blue pump", 3)]
+    waiting = f"{root}/(unplaced)"
+    assert organize(sloppy)[:2] == [(waiting, 1, "aqua pump", 2), (waiting, 2, "old valve", 2)]
+    assert stored("unusable_replies", "group_no", "reason") == [(2, "terms_omitted")]
+    expected = [*((f"{root}/pump", *pump) for pump in pumps), (f"{root}/valve", 1, "old valve", 2)]
+    assert organize(offline.tree_from_head_words) == expected
+    assert stored("unusable_replies") == [] and len(stored("hierarchy", "path", "pos")) == 4 + 5
+    first_tree = json.loads(stored("taxonomy", file_format="text")[0][0])["tree"]
+    assert first_tree == {"taxonomy": {"cluster_0": {"pump": ["red pump", "zinc pump"]}}}
