@@ -120,11 +120,21 @@ def _markup_odds(blocks: list[Block], elements: list[Element]) -> tuple[int, lis
             break
     else:
         sign, is_inside = NEUTRAL, _inherited(_densest_elements(prose, elements), elements)
+    places = [block.element for block in blocks]
+    _include_headline([at for at in places if not is_boilerplate[at]], elements, is_inside)
     inside, outside = _REGION_ODDS[sign]
-    places = (block.element for block in blocks)
     return sign, [_BOILERPLATE_ODDS if is_boilerplate[at] else inside if is_inside[at] else outside for at in places]
 
 
+def _include_headline(places: list[int], elements: list[Element], is_inside: list[bool]) -> None:
+    """A region without a top heading takes the last one before it, if that shares a wrapper with it."""
+    headings = [at for at in places if elements[at].tag == "h1"]
+    first = next((at for at in places if is_inside[at]), 0)
+    before = [at for at in headings if at < first]
+    if before and not any(is_inside[at] for at in headings):
+        is_inside[before[-1]] = elements[_meeting_point(before[-1], first, elements)].tag not in ("", "html", "body")
+
+
 def _boilerplate_elements(blocks: list[Block], elements: list[Element]) -> list[bool]:
     """A mark counts for all that is below it, unless its element wraps the page: a form around everything, say."""
     held, has_main, has_heading = [0.0] * len(elements), set(), set()
@@ -175,7 +185,8 @@ def _ties(blocks: list[Block], elements: list[Element], gains: list[float]) -> l
         if gains[number] <= _BOILERPLATE_ODDS + _MOST_TEXT_ODDS:
             continue
         if previous is not None:
-            steps = _steps_between(blocks[previous].element, block.element, elements)
+            ends = blocks[previous].element, block.element
+            steps = sum(elements[end].depth for end in ends) - 2 * elements[_meeting_point(*ends, elements)].depth
             ties.append((previous, number, _NEIGHBOUR_TIE / max(1, steps - 1) ** 2))
         parent = elements[block.element].parent
         if parent in last_under:
@@ -184,8 +195,7 @@ def _ties(blocks: list[Block], elements: list[Element], gains: list[float]) -> l
     return ties
 
 
-def _steps_between(one: int, other: int, elements: list[Element]) -> int:
-    steps = 0
+def _meeting_point(one: int, other: int, elements: list[Element]) -> int:
     while one != other:
-        one, other, steps = elements[max(one, other)].parent, min(one, other), steps + 1
-    return steps
+        one, other = elements[max(one, other)].parent, min(one, other)
+    return one

@@ -14,6 +14,7 @@ _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s
     samp small source span strike strong sub sup time tt u var wbr""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
@@ -27,10 +28,13 @@ _BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright discussion disqus foot footer gdpr header login masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsbygoogle adslot adunit alert banner consent copyright disqus foot gdpr header login masthead
+    modal notice pager pagination popup promo recommended related replies reply respond share sharing side signup social
+    subscribe toolbar topbar widget""".split()
+)
+# These tell even when they are run together with other words, as in "mainnav" and "cookiebar".
+_BOILERPLATE_PARTS = re.compile(
+    r"advert|breadcrumb|comment(?!ar)|cookie|footer|menu|nav(?:bar|igation|\b)|newsletter|sidebar|sponsor"
 )
 # A class name with one of these words describes a layout or a topic, as in "has-sidebar" and "tag-cookies".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -116,7 +120,8 @@ class _BlockReader:
             return
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(inside)} if inside else {}
         is_hidden = tag in _UNSHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        cue = _cue(tag, attributes, self.elements[self._current].in_article)
+        # In a code listing, a class such as "comment" is a colour.
+        cue = NEUTRAL if self._open_tags["pre"] else _cue(tag, attributes, self.elements[self._current].in_article)
         if tag == "a":
             self._in_link = "href" in attributes
         is_inline = tag in _INLINE or tag in _UNSHOWN
@@ -168,17 +173,21 @@ class _BlockReader:
 
 
 def _cue(tag: str, attributes: dict[str, str], in_article: bool) -> int:
-    """An article's own header holds its headline, so only the headers outside one are boilerplate."""
+    """An article's own header holds its headline, so only the other headers are boilerplate.
+
+    The id of a heading is made from its words and says nothing of its role.
+    """
     words, role = set(), attributes.get("role", "").lower()
-    for attribute in ("class", "id", "itemprop") if attributes and tag not in ("html", "body") else ():
-        for name in attributes.get(attribute, "").split():
-            parts = [word.lower() for word in _NAME_WORD.findall(name)]
-            words.update(parts if _QUALIFIERS.isdisjoint(parts) else ())
-    if in_article:
+    if attributes and tag not in ("html", "body"):
+        for attribute in ("class", "itemprop") if tag in _HEADINGS else ("class", "id", "itemprop"):
+            for name in attributes.get(attribute, "").split():
+                parts = [word.lower() for word in _NAME_WORD.findall(name)]
+                words.update(parts if _QUALIFIERS.isdisjoint(parts) else ())
+    if in_article or words & _ARTICLE_WORDS:
         words.discard("header")
     if tag in _BOILERPLATE_TAGS and not (in_article and tag == "header"):
         return BOILERPLATE
-    if role in _BOILERPLATE_ROLES or words & _BOILERPLATE_WORDS:
+    if role in _BOILERPLATE_ROLES or words & _BOILERPLATE_WORDS or _BOILERPLATE_PARTS.search(" ".join(words)):
         return BOILERPLATE
     if "article" in (tag, role) or words & _ARTICLE_WORDS:
         return ARTICLE

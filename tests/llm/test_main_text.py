@@ -25,6 +25,8 @@ LAYOUTS = {
     "class names": f"""<body class="has-sidebar nav-open"><div class="cookieNotice">{NOISE}</div>
         <div class="post tag-cookies">{BODY}<div class="ad-slot">{NOISE}</div></div>
         <div class="comment"><div class="content">{NOISE}</div></div><div role="contentinfo">{NOISE}</div>""",
+    "headline apart": f"""<div class="mainnav">{NOISE}</div><main><div class="entry-header"><h1 id="share">A title</h1>
+        </div><div class="entry-content">{BODY[16:]}</div><ol class="commentlist"><li>{NOISE}</ol></main>""",
     "no names": f"<div>{LINKS}</div><div>Sign in</div><div><div>{BODY}</div></div><div>{LINKS}<p>© Someone</div>",
     "tables": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved</table>",
     "one form": f"<form><div id=menu>{LINKS}</div><div id=content>{BODY}</div></form>",
