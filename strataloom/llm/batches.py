@@ -5,12 +5,24 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
 SLAB_BYTES = 1 << 25
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> SparkSession:
+    """Have Spark pass texts to Python a slice at a time, unless the session's owner has chosen a size.
+
+    The default of 64 MiB is buffered several times over on both sides, outside the heap, and hardly ever given back.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+    return spark
+
 
 def text_of(column: str | Column = "text") -> Column:
     """A column as valid UTF-8, with null as the empty text."""

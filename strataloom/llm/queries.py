@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataloom.llm import language, main_text, packing, quality, sentence_pieces, toxicity
+from strataloom.llm.batches import prefer_small_batches
 from strataloom.llm.jaccard import JaccardJoin
 from strataloom.llm.mentions import KINDS
 from strataloom.llm.neighbours import nearest_neighbours
@@ -17,7 +18,7 @@ from strataloom.sources.datasets import read_table, spread
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
-    pages = read_table(spark, sf_dir, "pages")
+    pages = read_table(prefer_small_batches(spark), sf_dir, "pages")
     extracted = main_text.extract_main_text(spread(pages, "page_id"), main_text.train_block_classifier(pages))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -46,7 +47,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place, length and checksum, read back from bit-packed token files."""
-    folder = TokenFolder(spark, scratch_folder(spark, "tokens"))
+    folder = TokenFolder(prefer_small_batches(spark), scratch_folder(spark, "tokens"))
     folder.write(read_table(spark, sf_dir, "documents"), vocabulary_file("word_bpe_49k.json"), end_id=2)
     return folder.read(as_bytes=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -99,7 +100,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_table(spark, sf_dir, "documents"), "doc_id")
+    return spread(read_table(prefer_small_batches(spark), sf_dir, "documents"), "doc_id")
 
 
 def _fold(fold_count: int) -> Column:
