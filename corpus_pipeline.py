@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataloom.llm import language, packing, quality
+from strataloom.llm.batches import prefer_small_batches
 from strataloom.llm.jaccard import JaccardJoin
 from strataloom.llm.personal_data import PersonalDataFinder
 from strataloom.llm.tokenizing import vocabulary_file
@@ -78,5 +79,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shared_out(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    enable_skew_handling(spark)
+    prefer_small_batches(enable_skew_handling(spark))
     return spread(docs, "doc_id")
