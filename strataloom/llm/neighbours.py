@@ -10,7 +10,10 @@ is verified once it collides on enough of them. Virtual rehashing widens the win
 radius reaches the distance of the last result wanted.
 """
 
+import functools
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -20,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.operators.relational import deduplicate, first_rows, lookup
-from strataloom.runtime import side_by_side, store
+from strataloom.runtime import side_by_side, store, store_measured
 
 # Half a window's width, in radii; about here a collision tells near from far best.
 _HALF_WIDTH = 1.2
 _GROWTH = 1.25
 _PAGES = 128
 _QUERIES_AT_ONCE = 64
+_PARTITIONS_PER_TILE = 7
+_MOST_PARTITIONS = 200_000
 
 
 @dataclass(frozen=True)
@@ -69,6 +74,7 @@ def nearest_neighbours(
     indexed, asked = side_by_side(vectors.sparkSession, lambda: _usable(vectors), lambda: _usable(queries))
     shards = indexed.groupBy("width").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards"))
     grid = shards.join(asked.groupBy("width").agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks")), "width")
+    grid, tile_count = store_measured(grid, F.sum(F.col("shards") * F.col("blocks")))
     indexed = lookup(indexed, grid, "width", "inner").selectExpr(
         "*", "pmod(xxhash64(vec_id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
     )
@@ -76,8 +82,11 @@ def nearest_neighbours(
         "*", "explode(sequence(0, shards - 1)) AS shard", "pmod(xxhash64(vec_id), blocks) AS block"
     )
     tiles = indexed.withColumn("is_query", F.lit(False)).union(asked.withColumn("is_query", F.lit(True)))
-    found = tiles.groupBy("width", "shard", "block").applyInArrow(
-        lambda tile: _search_tile(tile, count, settings), "query_id bigint, vec_id bigint, score double"
+    # A tile is small in bytes but long in work, so Spark must not be left to merge partitions by their size.
+    tile = ["width", "shard", "block"]
+    by_tile = tiles.repartition(min(_PARTITIONS_PER_TILE * (tile_count or 1), _MOST_PARTITIONS), *tile).groupBy(tile)
+    found = by_tile.applyInArrow(
+        lambda rows: _search_tile(rows, count, settings), "query_id bigint, vec_id bigint, score double"
     )
     ranked = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -150,25 +159,24 @@ class ShardIndex:
 
         The counters are binary, one bitmap per digit, and start so that they overflow exactly at the threshold.
         """
-        digits = self._threshold.bit_length()
         nobody = np.zeros((len(units), self._before_page.shape[2]), "<u8")
-        counters = [~nobody if -self._threshold >> digit & 1 else nobody.copy() for digit in range(digits)]
-        reached = nobody.copy()
-        for direction, centres in enumerate(self._directions @ units.T):
-            first = np.searchsorted(self._page_highs[direction], centres - _HALF_WIDTH * radii, "left")
-            end = np.searchsorted(self._page_lows[direction], centres + _HALF_WIDTH * radii, "right")
-            carry = self._before_page[direction, first] ^ self._before_page[direction, end]
-            for counter in counters:
-                overflow = counter & carry
-                counter ^= carry
-                carry = overflow
-            reached |= carry
+        carries = self._windows(units, _HALF_WIDTH * radii)
+        for digit in range(self._threshold.bit_length()):
+            carries = _add_to_digit(~nobody if -self._threshold >> digit & 1 else nobody.copy(), carries)
+        reached = functools.reduce(np.bitwise_or, carries)
         return np.unpackbits(reached.view(np.uint8), axis=1, count=len(self._ids), bitorder="little").view(bool)
 
+    def _windows(self, units: np.ndarray, half_widths: np.ndarray) -> Iterator[np.ndarray]:
+        """For each direction, a bitmap per query of the vectors in its window."""
+        for direction, centres in enumerate(self._directions @ units.T):
+            first = np.searchsorted(self._page_highs[direction], centres - half_widths, "left")
+            end = np.searchsorted(self._page_lows[direction], centres + half_widths, "right")
+            yield self._before_page[direction, first] ^ self._before_page[direction, end]
+
     def _verify(self, query: np.ndarray, fresh: np.ndarray, best: tuple, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Merge new candidates into the best so far. Rows are summed one by one, so equal vectors score equally."""
         self.verified_count += len(fresh)
-        rows, scores = np.append(best[0], fresh), np.append(best[1], (self._vectors[fresh] * query).sum(axis=1))
+        rows, scores = np.append(best[0], fresh), np.append(best[1], np.einsum("ij,j->i", self._vectors[fresh], query))
         if len(rows) > count:
             contends = ~(scores < np.partition(scores, -count)[-count])
             rows, scores = rows[contends], scores[contends]
@@ -176,6 +184,14 @@ class ShardIndex:
         return rows[order], scores[order]
 
 
+def _add_to_digit(digit: np.ndarray, bitmaps: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Add bitmaps to one digit of the counters, two at a time, and yield the carries."""
+    for one, other in itertools.zip_longest(bitmaps, bitmaps, fillvalue=np.uint64(0)):
+        either = one ^ other
+        yield one & other | digit & either
+        digit ^= either
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
