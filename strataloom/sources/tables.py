@@ -32,6 +32,8 @@ _REPLACED_PARTITIONS = "replaced_partitions"
 _COMMIT = "commit"
 _MARKERS = "_published"
 _DETAILS = "_details.json"
+# Once there are several writes, the root folder may hold stale rows. A reader of it meets this file first and stops.
+_NOTICE = "DO-NOT-READ-THIS-FOLDER-DIRECTLY.txt"
 
 
 class Commit(NamedTuple):
@@ -149,6 +151,8 @@ class StoredTable:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
         commit = Commit(number, mode, label or uuid.uuid4().hex)
+        if number > 1 and not self._folder.exists(_NOTICE):
+            self._folder.write_text(_NOTICE, "Use StoredTable.read() or KeyedTable.read().\n")
         writer = self._arrange(rows, mode).write.format(self._file_format).partitionBy(self._partition_by)
         writer.save(f"{self.path}/{commit.folder}")
         kept_notes = self._notes_of(self._live() if mode == REPLACE else [], notes)

@@ -129,3 +129,12 @@ def test_a_workspace_removes_what_it_made_and_nothing_else(spark, folder):
     with pytest.raises(FileExistsError), Folder(spark, folder).temporary():
         pytest.fail("An existing folder was taken as temporary.")
     assert Folder(spark, folder).exists() and not Folder(spark, made).exists()
+
+
+def test_a_plain_reader_gets_a_single_write_and_is_stopped_once_rows_may_be_stale(spark, folder):
+    stored = StoredTable(spark, folder)
+    stored.replace(pairs(spark, (1, "old")))
+    assert spark.read.parquet(folder).count() == 1
+    stored.replace(pairs(spark, (1, "new")))
+    with pytest.raises(Exception, match="DO-NOT-READ-THIS-FOLDER-DIRECTLY"):
+        spark.read.parquet(folder).count()
