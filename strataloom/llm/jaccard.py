@@ -30,13 +30,14 @@ from strataloom.operators.relational import broadcast_if_small, deduplicate, loo
 from strataloom.runtime import store, store_counted, store_measured, workspace
 
 # The screen looks at one shingle in this many beyond the shortest safe prefix, and may demand as many more matches.
-_SCREEN_MARGIN = 16
-_LARGEST_BOUNDARY = 1024
+_SCREEN_MARGIN = 8
+# Beyond this size a set would have several times more pairs than shingles.
+_LARGEST_BOUNDARY = 256
 # Shuffling one signature costs about as much as scanning this many entries of an inverted list inside a task.
 _ENTRIES_PER_SIGNATURE = 64
-# A block holds about this many shingles, with each set counted as at least the second number.
+# A block holds about this many shingles, with the second number added for each set.
 _BLOCK_SHINGLES = 1 << 19
-_SET_OVERHEAD = 512
+_SET_OVERHEAD = 4096
 _VERIFIED = "anchor bigint, src bigint, dst bigint, similarity double"
 
 
@@ -134,8 +135,7 @@ class JaccardJoin:
         holders = postings.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
         in_order = F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ordered")
         ordered = lookup(postings, holders, "shingle", "inner").groupBy("set_id", "size").agg(in_order)
-        numerator, denominator = self._ratio.as_integer_ratio()
-        least = F.expr(f"int((size * {numerator}L + {denominator - 1}) DIV {denominator})")
+        least = F.expr(_rounded_up("size", self._ratio))
         viable = ordered.withColumns({"least": least, "prefix": F.size("ordered") - least + 1}).filter("prefix > 0")
         return viable.selectExpr(
             "* EXCEPT (ordered)",
@@ -160,17 +160,28 @@ class JaccardJoin:
         return int(np.argmin(below + from_here[_least_overlap(np.arange(_LARGEST_BOUNDARY + 1), self._ratio)]))
 
     def _cells(self, ranked: DataFrame, boundary: int) -> DataFrame:
-        """``(anchor, set_id, weight, signatures, blocks)``: who meets in which cell, and on which signatures."""
-        pairs = """flatten(transform(slice(shared, 1, prefix),
-            (first, i) -> transform(slice(shared, i + 2, prefix - i), second -> xxhash64(first, second))))"""
+        """``(anchor, set_id, weight, signatures, blocks)``: who meets in which cell, and on which signatures.
+
+        With a partner that is no smaller, a set must share ``2t / (1 + t)`` of its shingles. So in every link one side
+        leads with a signature from a shorter prefix, and a list in which nobody leads holds no link. That clears
+        the many documents that share a long passage but differ in the rest.
+        """
+        pairs = """flatten(transform(slice(shared, 2, prefix), (second, i) ->
+            transform(slice(shared, 1, i + 1), first -> (xxhash64(first, second) AS signature, i AS place))))"""
+        singles = "transform(slice(shared, 1, prefix), (shingle, i) -> (shingle AS signature, i AS place))"
         # Tiny sets may link on one shingle, which makes no pair.
         scans_lists = f"size >= {_least_overlap(boundary, self._ratio)} OR least < 2"
-        signatures = f"concat(if(size < {boundary}, {pairs}, array()), slice(shared, 1, if({scans_lists}, prefix, 0)))"
+        share = 2 * self._ratio / (1 + self._ratio)
         postings = ranked.selectExpr(
-            "set_id", "typicality", f"size(shared) + {_SET_OVERHEAD} AS weight", f"explode({signatures}) AS signature"
+            "set_id",
+            "typicality",
+            f"least + prefix + {_SET_OVERHEAD} AS weight",
+            f"least + prefix - {_rounded_up('size', share)} AS short_prefix",
+            f"inline(concat(if(size < {boundary}, {pairs}, array()), if({scans_lists}, {singles}, array())))",
         )
         anchor = F.min(F.struct(-F.col("typicality"), "set_id"))["set_id"].alias("anchor")
-        lists = postings.groupBy("signature").agg(anchor, F.count("*").alias("length")).filter("length > 1")
+        may_link = F.expr("count(*) > 1 AND bool_or(place < short_prefix) AS may_link")
+        lists = postings.groupBy("signature").agg(anchor, may_link).filter("may_link")
         grouped = lookup(postings, lists, "signature", "inner").groupBy("anchor", "set_id", "weight")
         cells = grouped.agg(F.collect_list("signature").alias("signatures"))
         blocks = F.ceil(F.sum("weight") / self.block_shingles).alias("blocks")
@@ -212,6 +223,10 @@ def _least_overlap(size: np.ndarray | int, ratio: Fraction) -> np.ndarray | int:
     return -(-size * ratio.numerator // ratio.denominator)
 
 
+def _rounded_up(column: str, share: Fraction) -> str:
+    return f"int(({column} * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator})"
+
+
 def _outline(width: int, ratio: Fraction) -> Column:
     """A set's size, its fingerprint, its lowest hashes and how many of those it must have in common with a partner.
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from strataloom.llm import jaccard, queries
+from strataloom.llm import queries
 from strataloom.llm.jaccard import JaccardJoin
 from tests.llm.support import awkward_texts, documents, odd_rows, prose, records, stored_records
 from tests.support import bag, table
@@ -45,7 +45,7 @@ def drifting_copies(seed: int) -> list[tuple[int, str]]:
 
 @pytest.mark.parametrize(
     ("width", "percent", "boundary", "block_shingles"),
-    [(4, 85, None, 1 << 19), (4, 85, 0, 2_000), (5, 80, 1_000, 3_000), (1, 50, 20, 5_000), (2, 100, None, 1 << 19)],
+    [(4, 85, None, 1 << 19), (4, 85, 0, 15_000), (5, 80, 999, 22_000), (1, 50, 20, 36_000), (2, 100, None, 1 << 19)],
     ids=["by cost", "all heavy", "all light", "mixed", "equal sets"],
 )
 def test_groups_agree_with_comparing_all_pairs(spark, width, percent, boundary, block_shingles):
@@ -56,7 +56,7 @@ def test_groups_agree_with_comparing_all_pairs(spark, width, percent, boundary,
 
 def test_no_link_is_lost_between_blocks(spark):
     rows = drifting_copies(1)
-    links = JaccardJoin(3, 0.7, block_shingles=4_000, boundary=30).links(documents(spark, rows))
+    links = JaccardJoin(3, 0.7, block_shingles=30_000, boundary=30).links(documents(spark, rows))
     pairs = brute_force(rows, 3, 70)[1]
     set_of = {row["doc_id"]: row["set_id"] for row in records(links.members)}
     between_sets = {(left, right) for left, right in pairs if (set_of[left], set_of[right]) == (left, right)}
@@ -71,20 +71,31 @@ def test_a_similarity_exactly_on_the_threshold_links(spark):
     assert bag(JaccardJoin(4, 0.85).groups(documents(spark, rows))) == Counter([(1, 20, 1), (2, 17, 1), (3, 16, 3)])
 
 
-def test_a_large_group_of_near_copies_costs_rows_in_proportion_to_its_size(spark, monkeypatch):
-    tile_rows, verify = [], JaccardJoin._verify
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The numbers of rows that are sent to be verified."""
+    counts, verify = [], JaccardJoin._verify
 
     def counting(self, tiles, *more):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return verify(self, tiles, *more)
 
-    monkeypatch.setattr(jaccard.JaccardJoin, "_verify", counting)
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_costs_rows_in_proportion_to_its_size(spark, tile_rows):
     words = prose(1, 200).split()
     rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(2_000)]
-    found = JaccardJoin(block_shingles=10_000).groups(documents(spark, rows))
+    found = JaccardJoin(block_shingles=60_000).groups(documents(spark, rows))
     assert bag(found, "component_id") == {(0,): 2_000} and sum(tile_rows) < 8 * len(rows)
 
 
+def test_documents_that_share_a_long_passage_without_linking_are_never_compared(spark, tile_rows):
+    rows = [(number, f"{prose(-1, 174)} {prose(number, 30)}") for number in range(2, 1_000)]
+    assert JaccardJoin().groups(documents(spark, rows)).filter("doc_id != component_id").isEmpty() and tile_rows == [0]
+
+
 def test_the_boundary_follows_the_length_of_the_lists(spark):
     def boundary(list_entries: float) -> int:
         rows = [(10, 3, list_entries), (500, 101, 300.0)]
