@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strataloom.operators.relational import lookup, union_all
 from strataloom.operators.traversal import endpoints, undirected
-from strataloom.runtime import materialize, materialize_counted, materialize_measured, store, store_counted
+from strataloom.runtime import materialize, materialize_counted, materialize_measured, store_counted
 
 _EDGES_PER_TASK = 100_000
 
@@ -17,18 +17,20 @@ _EDGES_PER_TASK = 100_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)`` ignoring direction; a component is named by its smallest vertex."""
     vertices, links = _with_integer_ids(edges)
-    labels = lowest_connected_ids(store(links))
+    labels = lowest_connected_ids(materialize(links))
     labelled = vertices.join(labels, "id", "left").select("node", F.coalesce("label", "id").alias("label"))
     return _named_groups(labelled)
 
 
-def lowest_connected_ids(edges: DataFrame, passes: int = 1) -> DataFrame:
+def lowest_connected_ids(edges: DataFrame, passes: int = 2) -> DataFrame:
     """``(id, label)`` for edges between integer ids: the lowest id that each is connected with, ignoring direction.
 
     After a few ``passes`` most edges have ends with the same label. Only the others go on, as a graph between labels,
     for twice as many passes. ``edges`` is read twice, so it should be cheap to compute.
     """
-    labels = _lowest_ancestors(undirected(edges), symmetric=True, passes=passes)
+    labels, is_final = _lowest_ancestors(undirected(edges), symmetric=True, passes=passes)
+    if is_final:
+        return labels
     ends = edges.join(labels.toDF("src", "one"), "src").join(labels.toDF("dst", "other"), "dst")
     between = ends.filter("one != other").selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
     contracted, count = store_counted(between.distinct())
@@ -71,7 +73,7 @@ def strong_components(edges: DataFrame, piece_limit: int = 100_000) -> DataFrame
 def _lowest_above_and_below(links: DataFrame) -> DataFrame:
     """The graph takes the even ids and its reverse the odd ones, so one propagation serves both directions."""
     both_ways = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
-    labels = _lowest_ancestors(materialize(both_ways))
+    labels, _ = _lowest_ancestors(materialize(both_ways))
     labels = labels.selectExpr("id DIV 2 AS id", "label DIV 2 AS label", "id % 2 AS side")
     sides = F.min_by("label", "side").alias("above"), F.max_by("label", "side").alias("below")
     return materialize(labels.groupBy("id").agg(*sides))
@@ -111,13 +113,13 @@ def _with_integer_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, numbered.filter("src != dst").selectExpr("src_id AS src", "dst_id AS dst")
 
 
-def _lowest_ancestors(edges: DataFrame, symmetric: bool = False, passes: int | None = None) -> DataFrame:
+def _lowest_ancestors(edges: DataFrame, symmetric: bool = False, passes: int | None = None) -> tuple[DataFrame, bool]:
     """``(id, label)``: the lowest id from which each vertex can be reached, its own included.
 
     A vertex listens to its predecessors and also to the vertex that is its label. Where edges are ``symmetric`` it
     tells that vertex what it has heard as well (Zhang et al., 2020). With ids in random order, this pointer jumping
-    crosses a long path in a number of steps that grows with the logarithm of its length. If it is stopped after
-    some ``passes``, a label is merely some id that reaches the vertex.
+    crosses a long path in a number of steps that grows with the logarithm of its length. The second result tells
+    whether the labels became final within ``passes``; if not, each is merely some id that reaches its vertex.
     """
     lowest = [F.min("label").alias("label"), F.min("before").alias("before")]
     improved = F.count_if(F.col("label") < F.col("before"))
@@ -133,7 +135,7 @@ def _lowest_ancestors(edges: DataFrame, symmetric: bool = False, passes: int | N
         merged, changes = materialize_measured(merged, improved, step)
         labels = merged.drop("before")
         if not changes or step == passes:
-            return labels
+            return labels, not changes
 
 
 def _named_groups(labelled: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.operators.relational import union_all
-from strataloom.runtime import materialize, store, store_counted, store_measured
+from strataloom.runtime import materialize, materialize_counted, materialize_measured, store, store_measured
 
 _MOVES_PER_CHECKPOINT = 4
 _MOST_TABLES = 16
@@ -76,8 +76,8 @@ def endpoints(edges: DataFrame) -> DataFrame:
 def breadth_first(start: DataFrame, moves: Moves, max_hops: int | None = None) -> DataFrame:
     """``(seed, node, hops)`` with the least hops for everything that ``moves`` reach from the pairs ``(seed, node)``.
 
-    Several moves share a checkpoint, which holds their new pairs alone, and no move leads on from a pair that an
-    earlier checkpoint has. A search that turns out to be deep asks for ever longer strides.
+    Several moves share a checkpoint, which holds only the pairs that no earlier one has, so settled pairs are not
+    written again. A search that turns out to be deep asks for ever longer strides.
     """
     pair, least_hops = ["seed", "node"], F.min("hops").alias("hops")
     found = [materialize(start.select(pair).dropna().distinct().withColumn("hops", F.lit(0)))]
@@ -88,14 +88,12 @@ def breadth_first(start: DataFrame, moves: Moves, max_hops: int | None = None) -
             # Tying the node to its hops keeps the next join from pushing filters into the layer, whose two uses would
             # then no longer share one shuffle.
             frontier = layers[-1].selectExpr("seed", f"if(hops = {depth}, node, NULL) AS node", "hops")
-            reached = moves.follow(frontier.filter("node IS NOT NULL")).groupBy(pair).agg(least_hops)
-            layers.append(reached.join(known, pair, "left_anti") if step > 1 else reached)
+            layers.append(moves.follow(frontier.filter("node IS NOT NULL")).groupBy(pair).agg(least_hops))
             depth += moves.stride
-        new = union_all(layers[1:] or layers).groupBy(pair).agg(least_hops)
-        new = new if step > 1 else new.join(known, pair, "left_anti")
+        new = union_all(layers[1:] or layers).groupBy(pair).agg(least_hops).join(known, pair, "left_anti")
         if max_hops is not None and depth >= max_hops:
             return known.union(new).filter(F.col("hops") <= max_hops)
-        new, frontier_size = store_measured(new, F.count_if(F.col("hops") == depth))
+        new, frontier_size = materialize_measured(new, F.count_if(F.col("hops") == depth), step)
         found = _few_tables([*found, new])
         if not frontier_size:
             return union_all(found)
@@ -110,7 +108,7 @@ def _few_tables(tables: list[DataFrame]) -> list[DataFrame]:
 
 def heaviest_paths(edges: DataFrame) -> DataFrame:
     """``(node, weight)``: the greatest total ``weight`` of a path that ends at each target of an acyclic graph."""
-    edges, edge_count = store_counted(edges)
+    edges, edge_count = materialize_counted(edges)
     heaviest = F.max("weight").alias("weight")
     frontier, found = edges.groupBy(F.col("dst").alias("node")).agg(heaviest), []
     for _ in range(edge_count // _MOVES_PER_CHECKPOINT + 1):
@@ -131,7 +129,7 @@ def heaviest_paths(edges: DataFrame) -> DataFrame:
 def reach(edges: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
     """``(seed, node, hops)`` for all that each value of the column ``seed`` leads to, itself included at 0 hops."""
     steps = edges.filter("src != dst").selectExpr("src AS node", "dst AS next", "1 AS length").distinct()
-    paths, edge_count = store_counted(steps)
+    paths, edge_count = materialize_counted(steps)
     moves = _Shortcuts(paths, row_budget=_SHORTCUTS_PER_EDGE * edge_count)
     return breadth_first(seeds.selectExpr("seed", "seed AS node"), moves, max_hops)
 

@@ -21,6 +21,10 @@ STARTUP_SETTINGS = {
     # Unlike the default encoding, this one has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same generated code again and again, and more kinds of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, compiling that code makes a remote call for every class name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per expression makes building a plan about four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

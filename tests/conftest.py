@@ -18,12 +18,7 @@ settings.load_profile("spark")
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
 
 # These only cut the fixed costs per task and query, which are all that tables of a few rows cause.
-FEW_ROWS = {
-    "spark.buffer.pageSize": "1m",
-    "spark.default.parallelism": "3",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-}
+FEW_ROWS = {"spark.buffer.pageSize": "1m", "spark.default.parallelism": "3"}
 os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
 
 
