@@ -18,7 +18,7 @@ n_ellipsis_lines    lines that end in an ellipsis
 ==================  ==========================================================================================
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -64,6 +64,7 @@ STOP_WORDS = frozenset(
 )
 
 _WHITE = r"\x20\x09-\x0D"
+_PLACE_BITS = 31
 
 
 def assess_quality(
@@ -136,24 +137,31 @@ def _ends_in_ellipsis(line: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Sorting brings equal windows together, so the cost is n log n.
 
-    Their hashes are sorted first, as plain numbers. That is much cheaper, and shows for most texts that none repeats.
+    Windows are first sorted as plain numbers, a hash above their place. Only those next to an equal hash are then
+    spelt out and compared.
     """
 
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(3)]
 
-    def has_repeat(hashes: Column) -> Column:
-        return F.size(F.filter(hashes, lambda value, i: value == F.get(hashes, i + 1))) > 0
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _PLACE_BITS) + start
 
-    def covered(windows: Column) -> Column:
-        def repeats(found: Column, i: Column) -> Column:
-            return found["words"].isin(F.get(windows, i - 1)["words"], F.get(windows, i + 1)["words"])
+    def spelt(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-        places = F.transform(F.filter(windows, repeats), lambda found: F.sequence(found["start"], found["start"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), numbered)
+    suspects = F.transform(_with_a_twin(numbers, lambda number: F.shiftright(number, _PLACE_BITS)), spelt)
+    starts = _with_a_twin(suspects, lambda suspect: suspect["words"])["start"]
+    places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.when(F.size(words) < 4, 0).otherwise(F.size(F.array_distinct(places)))
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    hashes = F.sort_array(F.transform(starts, lambda start: F.xxhash64(*window(start))))
-    windows = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
-    has_none = (F.size(words) < 4) | ~bind(hashes, has_repeat)
-    return F.when(has_none, 0).otherwise(bind(F.sort_array(windows), covered))
+
+def _with_a_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their key with another. The key must lead the elements' order."""
+
+    def of_sorted(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, i: key(one).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return bind(F.sort_array(values), of_sorted)
