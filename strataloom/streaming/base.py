@@ -50,7 +50,8 @@ class StreamJob(ABC):
         self.checkpoint_folder = f"{output_folder}/checkpoint"
         self._output_folder = output_folder
 
-    def _growing_table(self, name: str, *partition_by: str) -> StoredTable:
+    def growing_table(self, name: str, *partition_by: str) -> StoredTable:
+        """A table of the job that every batch appends to, and that merges those small writes as it goes."""
         return StoredTable(self.spark, f"{self._output_folder}/{name}", partition_by, compact_after=MERGE_AFTER)
 
     def start(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:

@@ -28,8 +28,8 @@ class PageViewStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output_folder: str):
         super().__init__(spark, output_folder)
-        self.views = self._growing_table("views", "view_date")
-        self.quarantine = self._growing_table("quarantine")
+        self.views = self.growing_table("views", "view_date")
+        self.quarantine = self.growing_table("quarantine")
 
     def store(self, batch: DataFrame, label: str) -> None:
         side_by_side(
@@ -75,10 +75,10 @@ class SessionStream(StreamJob):
         lateness: timedelta = timedelta(hours=2),
     ):
         super().__init__(spark, output_folder)
-        self.views = self._growing_table("views", "view_date")
-        self.sessions = self._growing_table("sessions")
-        self.quarantine = self._growing_table("quarantine")
-        self.out_of_order = self._growing_table("out_of_order")
+        self.views = self.growing_table("views", "view_date")
+        self.sessions = self.growing_table("sessions")
+        self.quarantine = self.growing_table("quarantine")
+        self.out_of_order = self.growing_table("out_of_order")
         self._gap = gap
         self._lateness = lateness
 

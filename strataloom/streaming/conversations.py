@@ -20,7 +20,7 @@ class ConversationStream(StreamJob):
     def __init__(self, spark: SparkSession, output_folder: str, rules: Mapping[str, StopRule] = STOP_RULES):
         super().__init__(spark, output_folder)
         self.received = Ledger(spark, f"{output_folder}/received", "conv_id")
-        self.relayed = self._growing_table("relayed")
+        self.relayed = self.growing_table("relayed")
         self._rules = dict(rules)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class CustomerMasterStream(StreamJob):
     def __init__(self, spark: SparkSession, output_folder: str):
         super().__init__(spark, output_folder)
         self.master = KeyedTable(spark, f"{output_folder}/master", ["customer_id"])
-        self.quarantine = self._growing_table("quarantine")
+        self.quarantine = self.growing_table("quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         cleaned = clean_customers(stream)
