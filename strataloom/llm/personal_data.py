@@ -5,7 +5,7 @@ its patterns, which gives a graph between patterns and distinct values. Confiden
 
 - A pattern's confidence in a kind is the summed confidence of its values of that kind, over the number of all its
   values plus a smoothing term. A pattern that also introduces dates and order numbers stays low.
-- An unknown value takes the kind and confidence of its best pattern, if that is high enough. In the next round it
+- An unknown value takes the kind and confidence of its best pattern, if that is high enough. From then on it
   supports its other patterns, and it is marked wherever it occurs.
 
 So a local phone number that no rule accepts is found after "call us on". Patterns and values stay distributed tables,
@@ -40,7 +40,7 @@ _MENTION = pa.struct(
 
 @dataclass(frozen=True)
 class PersonalDataFinder:
-    """Finds and masks personal data. ``rounds`` limits how far confidence may travel from the seeds.
+    """Finds and masks personal data. ``iterations`` limits how far confidence may travel from the seeds.
 
     A null or empty text has no spans. Every row gets its own result, also if its id is null or repeated. Copies of a
     text add no weight, as a pattern counts each value once. Where kinds tie, the first of ``KINDS`` wins. No rows give
@@ -49,7 +49,7 @@ class PersonalDataFinder:
 
     min_confidence: float = 0.7
     smoothing: float = 2.0
-    rounds: int = 4
+    iterations: int = 4
 
     def find(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, spans)``, each span being ``(kind, start, end, is_seed)`` in code points with the end excluded.
@@ -76,7 +76,7 @@ class PersonalDataFinder:
         unknown = edges.filter("kind IS NULL").select("pattern", "value")
         seeds = edges.filter("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
         learned, before = seeds.select("value", "kind", "confidence").limit(0), None
-        for _ in range(self.rounds):
+        for _ in range(self.iterations):
             patterns = self._trusted_patterns(seeds.unionByName(unknown.join(learned, "value", "left")))
             best = lookup(unknown, patterns, "pattern", "inner").groupBy("value").agg(F.max("best").alias("best"))
             learned, total = store_measured(best.select("value", "best.kind", "best.confidence"), _total_confidence())

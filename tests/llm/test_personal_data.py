@@ -74,7 +74,7 @@ def test_confidence_travels_from_seeds_through_patterns_to_unseen_identifiers(sp
     texts += [f"Please call us on {number}." for number in local] + [f"Our fax {number}" for number in local]
     texts += ["Our fax (030) 123 4567.", "Paid on 2024-01-10", *(f"Paid on 2023-{day:05d}" for day in range(300))]
     first_step = {("phone", number) for number in local}
-    assert added(spark, texts, rounds=1) == first_step
+    assert added(spark, texts, iterations=1) == first_step
     assert added(spark, texts) == first_step | {("phone", "(030) 123 4567")}
 
 
