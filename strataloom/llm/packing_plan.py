@@ -12,13 +12,13 @@ import numpy as np
 Configuration = tuple[int, ...]
 
 # The share of a length's demand that one step may cover.
-_STEP_SHARE = 0.25
+_STEP_SHARE = 0.5
 # How fast a length's weight falls as it gets covered.
 _LEARNING_RATE = 0.05
 # How strongly a step prefers the configurations of the highest price.
 _SELECTIVITY = 50.0
-# Among equally full configurations, this favours few long pieces and saves the short ones for filling gaps.
-_LENGTH_BONUS = 1e-6
+# Long pieces start this much dearer per token, as they are the hardest to place and short ones can still fill gaps.
+_LENGTH_BONUS = 0.1
 
 
 def plan_sequences(histogram: np.ndarray, steps: int = 400) -> dict[Configuration, int]:
