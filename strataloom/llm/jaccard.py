@@ -63,7 +63,8 @@ class JaccardJoin:
 
     The comparison is in integers, so a similarity exactly on the threshold links. A text that is null or has no word
     has an empty set and links with nothing. Rows without an id take no part. Rows that share an id are one document,
-    whose text is the one with the most shingles, then with the highest hash. No rows give no rows.
+    whose text is the one with the most shingles, then with the highest hash. No rows give no rows. Long texts are read
+    whole, and other columns are ignored.
     """
 
     width: int = 5

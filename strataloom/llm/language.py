@@ -74,7 +74,8 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row, from its text alone; see :func:`language_of`.
 
-    Nothing is shuffled, so null ids, repeated rows and an empty table pass through as they are.
+    Nothing is shuffled, so null ids, repeated rows and an empty table pass through as they are. Long texts are read
+    whole, and other columns are ignored.
     """
     return docs.select("doc_id", language_of(docs.sparkSession, model).alias("found")).select("doc_id", "found.*")
 

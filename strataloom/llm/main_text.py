@@ -40,6 +40,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
 
     A page that is null, empty or all boilerplate gives the empty text. A block that costs as much to keep as to drop
     is dropped. Nothing is shuffled, so null ids and URLs, repeated rows and an empty table pass through as they are.
+    Long pages are read whole, and other columns are ignored.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -67,7 +67,7 @@ def nearest_neighbours(
     Both tables are ``(vec_id, embedding)``, and a query never finds its own id. Scores are inner products in double
     precision, and ties go to the smaller ``vec_id``. A row takes no part if its id or vector is null, if the vector
     is empty or zero, or if a component is null or not finite. Of rows that share an id, the smallest vector counts.
-    Only vectors of equal length are compared. If either table is empty, so is the result.
+    Only vectors of equal length are compared. If either table is empty, so is the result. Other columns are ignored.
     """
     if count < 1:
         raise ValueError("At least one neighbour must be asked for.")

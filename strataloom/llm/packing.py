@@ -24,7 +24,8 @@ def cut_documents(
 
     Only a longer document is cut, and all its pieces but the first are full. ``start`` counts the document's ids before
     the piece. A null or empty text is one piece of ``end_id`` alone. Every row is cut, also if its id is null or
-    repeated. ``ids`` is an array, or with ``as_bytes`` a run of little-endian unsigned 32-bit integers.
+    repeated. ``ids`` is an array, or with ``as_bytes`` a run of little-endian unsigned 32-bit integers. Long texts are
+    read whole, and other columns are ignored.
     """
     _check_capacity(capacity)
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)

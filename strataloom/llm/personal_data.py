@@ -44,7 +44,7 @@ class PersonalDataFinder:
 
     A null or empty text has no spans. Every row gets its own result, also if its id is null or repeated. Copies of a
     text add no weight, as a pattern counts each value once. Where kinds tie, the first of ``KINDS`` wins. No rows give
-    no rows.
+    no rows. Long texts are read whole, and other columns are ignored.
     """
 
     min_confidence: float = 0.7

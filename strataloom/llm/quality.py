@@ -73,7 +73,8 @@ def assess_quality(
     """Per row: ``doc_id``, every measure, the names of its ``failed_rules`` in table order, and whether it is ``kept``.
 
     Nothing is shuffled, so null ids, repeated rows and an empty table pass through as they are. A null or empty text
-    measures zero throughout. A value exactly on a threshold passes, and so does a ratio of zero to zero.
+    measures zero throughout. A value exactly on a threshold passes, and so does a ratio of zero to zero. Long texts are
+    read whole, and other columns are ignored.
     """
     measured = docs.select("doc_id", text_measures(text_of(), stop_words).alias("measures"))
     failed = failed_rules(F.col("measures"), rules)

@@ -61,7 +61,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     They do not where the normalizer changes it. A null or empty text has no ids. Nothing is shuffled, so null ids,
     repeated rows and an empty table pass through as they are. Ties go as in SentencePiece: to the leftmost merge, or
-    to the longest last piece.
+    to the longest last piece. Long texts are read whole, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     words_are_apart = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)

@@ -98,7 +98,7 @@ class TokenFolder:
 
         A null or empty text is stored as ``end_id`` alone. Every row is stored: null ids come first, and rows that
         share an id follow each other in the order of a hash of their texts. No rows give a folder without shards. A
-        folder that has been written to before is refused.
+        folder that has been written to before is refused. Long texts are read whole, and other columns are ignored.
         """
         definition = broadcast_tokenizer(self._spark, tokenizer_file)
         width = max(1, end_id, *Tokenizer.from_buffer(definition.value).get_vocab().values()).bit_length()

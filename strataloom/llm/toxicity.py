@@ -53,7 +53,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """``(doc_id, score, predicted)`` for every row; a score exactly on the threshold is predicted as 1.
 
-    Nothing is shuffled, so null ids, repeated rows and an empty table pass through as they are.
+    Nothing is shuffled, so null ids, repeated rows and an empty table pass through as they are. Long texts are read
+    whole, and other columns are ignored.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
