@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 columns that they were given. Null and empty texts leave at the first stage, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from strataloom.llm.jaccard import JaccardJoin
 from strataloom.llm.personal_data import PersonalDataFinder
 from strataloom.llm.tokenizing import vocabulary_file
 from strataloom.runtime import scratch_folder, store
-from strataloom.session import enable_skew_handling
+from strataloom.session import build_session, enable_skew_handling
 from strataloom.sources.datasets import read_table, spread
 
 SEQUENCE_TOKENS = 2048
@@ -81,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _shared_out(spark: SparkSession, docs: DataFrame) -> DataFrame:
     prefer_small_batches(enable_skew_handling(spark))
     return spread(docs, "doc_id")
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the assembled sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_folder", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output_folder)
+
+
+if __name__ == "__main__":
+    main()
