@@ -43,8 +43,8 @@ def texts_to_taxonomies(
     requests = materialize(texts.select("doc_id", terms.alias("terms")))
     checked = taxonomy.compare_terms(_organized(requests.filter(F.size("terms") > 0), organizer))
     reason = F.col("reason")
-    verdict = {"term_count": F.size("terms"), "reply": F.when(reason.isNotNull(), F.col("reply"))}
-    trees = materialize(checked.withColumns(verdict).drop("terms"))
+    summary = {"term_count": F.size("terms"), "reply": F.when(reason.isNotNull(), F.col("reply"))}
+    trees = materialize(checked.withColumns(summary).drop("terms"))
 
     sound = trees.filter("reason IS NULL").withColumnRenamed("doc_id", "taxonomy_id")
     records = sound.select("taxonomy_id", tree_json(F.col("categories")).alias("taxonomy_json"))

@@ -25,6 +25,7 @@ from strataloom.sources.filesystem import Folder
 
 APPEND = "append"
 REPLACE = "replace"
+PATCH = "patch"
 MERGE_AFTER = 15
 
 _MERGE = re.compile("merge([0-9]+)of([0-9]+)")
@@ -136,7 +137,7 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, values: Collection[int | str | None]) -> DataFrame:
         """Put ``rows`` in the place of those with the given ``values`` of the partition column; return the table."""
         replaced = {"up_to": self._live()[-1].number, "values": list(values)}
-        self.append(rows, notes={_REPLACED_PARTITIONS: [replaced]})
+        self.publish(self.stage(rows, PATCH, notes={_REPLACED_PARTITIONS: [replaced]}))
         return self.read()
 
     def compact(self) -> None:
@@ -189,7 +190,8 @@ class StoredTable:
 
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
-        for replaced in self._notes_of(commits[1:] if self._partition_by else []).get(_REPLACED_PARTITIONS, ()):
+        may_patch = [commit for commit in commits[1:] if commit.mode != APPEND]
+        for replaced in self._notes_of(may_patch).get(_REPLACED_PARTITIONS, ()):
             is_older = F.substring_index(_COMMIT, "-", 1).cast("bigint") <= replaced["up_to"]
             is_replaced = is_older & is_one_of(F.col(self._partition_by[0]), replaced["values"])
             rows = rows.filter(~is_replaced.eqNullSafe(True))
