@@ -9,8 +9,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 21
-SLAB_BYTES = 1 << 25
+SLAB_BYTES = 10 << 20
 
+_WORDS_AT_ONCE = 1 << 15
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -64,8 +65,10 @@ def slabs(batches: Iterable[pa.RecordBatch], budget: int = SLAB_BYTES) -> Iterat
             if size >= budget:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.Table.from_batches(held)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -110,10 +113,14 @@ def encode_by_word(
     is_cut[offsets - 1] = is_cut[offsets + 1] = False
     is_cut[offsets] = True
     bounds = np.flatnonzero(is_cut)
-    words = cut_bytes(data, bounds, pa.large_string()).dictionary_encode()
     first_words = np.searchsorted(bounds, offsets)
-    del is_cut, bounds
-    encoded = encode_words(words.dictionary)
+    words = cut_bytes(data, bounds, pa.large_string()).cast(pa.string())
+    del data, is_cut, bounds
+    words = words.dictionary_encode()
+    # Workers are reused, and Arrow would otherwise hold on to the hash table's memory for as long as one lives.
+    pa.default_memory_pool().release_unused()
+    starts = range(0, max(1, len(words.dictionary)), _WORDS_AT_ONCE)
+    encoded = pa.concat_arrays([encode_words(words.dictionary.slice(start, _WORDS_AT_ONCE)) for start in starts])
     for low, high in row_spans(np.diff(offsets), SLICE_BYTES):
         lists = encoded.take(words.indices[first_words[low] : first_words[high]])
         id_offsets = lists.offsets.to_numpy()[first_words[low : high + 1] - first_words[low]]
