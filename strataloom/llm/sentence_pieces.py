@@ -11,28 +11,29 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from strataloom.llm.batches import SLICE_BYTES, encode_by_word, lists_of, offsets_of, row_spans, slabs, text_of
+from strataloom.llm.normalizer import SPACE_MARK
 from strataloom.llm.tokenizing import read_vocabulary
-from strataloom.llm.transducer import SPACE_MARK, Inverse, Transducer, Vocabulary
+from strataloom.llm.transducer import Inverse, Transducer, Vocabulary
 
 # Field numbers and values of the SentencePiece model format.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _PIECE_TYPE, _NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 3, 1, 4, 5, 6
 _MODEL_TYPE, _UNIGRAM, _BPE, _SPACE_AS_SUFFIX = 3, 1, 2, 24
 _CHARACTER_MAP, _ADDS_PREFIX, _COLLAPSES_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
-    """Read a unigram or BPE model. One with a character map, or user-defined or unused pieces, raises ValueError."""
+    """Read a unigram or BPE model. One with a feature that the transducer lacks raises ValueError, which names it."""
     content = read_vocabulary(model_file)
     model, processor = _fields(content), SentencePieceProcessor(model_proto=content)
-    trainer, normalizer = (dict(_fields(dict(model).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
+    trainer, normalizer, denormalizer = (_section(model, number) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER))
     types = [dict(_fields(piece)).get(_PIECE_TYPE, _NORMAL) for number, piece in model if number == _PIECES]
     unsupported = {
         "a model type other than unigram or BPE": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
-        "a character map": normalizer.get(_CHARACTER_MAP),
+        "a character map for decoding": denormalizer.get(_CHARACTER_MAP),
         "spaces at the end of pieces": trainer.get(_SPACE_AS_SUFFIX),
         "unescaped spaces": not normalizer.get(_ESCAPES_SPACES, 1),
-        "user-defined or unused pieces": {_USER_DEFINED, _UNUSED} & set(types),
+        "unused pieces": _UNUSED in types,
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"{model_file} has {' and '.join(reasons)}, which cannot be compiled.")
@@ -40,7 +41,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     pieces, surfaces = {}, []
     for piece_id, piece_type in enumerate(types):
         text = processor.id_to_piece(piece_id).replace(SPACE_MARK, " ")
-        if piece_type == _NORMAL:
+        if piece_type in (_NORMAL, _USER_DEFINED):
             pieces[text] = piece_id, processor.get_score(piece_id)
             surfaces.append(text.encode())
         else:
@@ -53,6 +54,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
         adds_prefix=bool(normalizer.get(_ADDS_PREFIX, 1)),
         collapses_spaces=bool(normalizer.get(_COLLAPSES_SPACES, 1)),
+        character_map=normalizer.get(_CHARACTER_MAP, b""),
+        user_defined=frozenset(piece for piece, (piece_id, _) in pieces.items() if types[piece_id] == _USER_DEFINED),
     )
 
 
@@ -61,7 +64,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     They do not where the normalizer changes it. A null or empty text has no ids. Nothing is shuffled, so null ids,
     repeated rows and an empty table pass through as they are. Ties go as in SentencePiece: to the leftmost merge, or
-    to the longest last piece. Long texts are read whole, and other columns are ignored.
+    to the longest last piece. SentencePiece adds unigram scores in single precision, though, so its rounding can pick
+    the other of two equally good paths. Long texts are read whole, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     words_are_apart = not any(" " in piece.lstrip(" ") for piece in vocabulary.pieces)
@@ -101,6 +105,11 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select(F.col("doc_id").cast("bigint"), ids).mapInArrow(decode, "doc_id bigint, text string")
 
 
+def _section(model: list[tuple[int, bytes]], number: int) -> dict[int, int | bytes]:
+    """The settings in a nested message. If it is written in several parts, the later ones prevail."""
+    return dict(_fields(b"".join(part for found, part in model if found == number)))
+
+
 def _fields(message: bytes) -> list[tuple[int, int | bytes]]:
     """The numbers and raw values in a protocol buffer, for the settings that the SentencePiece API does not show."""
     stream, fields = io.BytesIO(message), []

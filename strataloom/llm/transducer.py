@@ -2,12 +2,13 @@
 
 The machine is the composition of three parts:
 
-- The normalizer rewrites white space and puts a space before the text.
+- The normalizer applies the model's character map, rewrites white space and puts a space before the text.
 - The lexicon is a trie that reads a piece's characters and writes its id. A character that is no piece has a fallback
   arc, which writes the ids of its UTF-8 bytes.
 - The grammar weighs each piece given the one before. In a unigram vocabulary that is the piece's negative score. BPE
   scores are merge priorities, whose sum means nothing; but a segmentation is the one that BPE makes exactly if every
   two neighbours in it are (Berglund et al., 2024). So the weight is zero for such pairs and infinite for all others.
+  BPE takes user-defined pieces as they stand, leftmost and longest first, so no other arc may overlap those.
 
 Composed with a text, this is an acyclic lattice, and its shortest path spells the ids that SentencePiece gives.
 """
@@ -22,12 +23,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from strataloom.llm.batches import cut_bytes, lists_of, offsets_of, text_bytes, text_spans
-
-SPACE_MARK = "▁"
+from strataloom.llm.batches import cut_bytes, lists_of, offsets_of, ranges, text_bytes, text_spans
+from strataloom.llm.normalizer import SPACE_MARK, Normalizer, leftmost_longest
 
 # How much less likely than the rarest piece SentencePiece takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
+# The score that it gives a unigram model's user-defined piece for each byte after the first.
+_USER_DEFINED_BONUS = np.float32(0.1)
 _LATTICE_BYTES = 1 << 18
 _CODE_BITS = 21
 _NO_ARC = -1
@@ -44,6 +46,8 @@ class Vocabulary:
     is_bpe: bool
     adds_prefix: bool
     collapses_spaces: bool
+    character_map: bytes = b""
+    user_defined: frozenset[str] = frozenset()
 
 
 class Transducer:
@@ -56,7 +60,10 @@ class Transducer:
         outputs = {piece: piece_id for piece, (piece_id, _) in vocabulary.pieces.items()}
         outputs |= zip(sorted(set("".join(outputs)) - outputs.keys()), itertools.count(self._fallback + 1))
         self._grammar = _MergeGrammar(vocabulary, outputs) if vocabulary.is_bpe else _UnigramGrammar(vocabulary)
-        self._rewrites = [("^ +| +$", ""), ("  +", " ")] * vocabulary.collapses_spaces
+        self._fixed_ids = [outputs[piece] for piece in vocabulary.user_defined if vocabulary.is_bpe]
+        protected = [piece.replace(" ", SPACE_MARK) for piece in vocabulary.user_defined]
+        spacing = vocabulary.adds_prefix, vocabulary.collapses_spaces
+        self._normalizer = Normalizer(vocabulary.character_map, protected, *spacing)
         transitions, accepted = {}, {}
         for piece, output in outputs.items():
             state = 0
@@ -68,13 +75,8 @@ class Transducer:
         self._outputs = np.array([accepted.get(state, _NO_ARC) for state in range(len(transitions) + 1)], np.int32)
 
     def normalize(self, texts: pa.ChunkedArray) -> pa.ChunkedArray:
-        """The normalizer's output. The space mark in a text is read as the space that it stands for."""
-        for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        if not self._vocabulary.adds_prefix:
-            return texts
-        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        """The normalizer's output."""
+        return self._normalizer.normalize(texts)
 
     def shortest_paths(self, words: pa.Array) -> pa.ListArray:
         """The ids along the shortest path for each normalized, non-empty word."""
@@ -85,8 +87,7 @@ class Transducer:
         data, byte_offsets = text_bytes(words)
         codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         first_bytes = np.flatnonzero(np.append(data, 0) & 0xC0 != 0x80)
-        arcs = self._compose(codes, np.searchsorted(first_bytes, byte_offsets))
-        written = self._trace(arcs)
+        written = self._best_outputs(codes, np.searchsorted(first_bytes, byte_offsets))
 
         # Each output is put on the first byte of the character where its arc ends; fallback takes all the bytes.
         outputs = np.full(len(data), _NO_ARC, np.int32)
@@ -100,6 +101,21 @@ class Transducer:
             outputs[is_unknown] = np.where(continues[is_unknown], _NO_ARC, self._vocabulary.unknown_id)
         return lists_of(outputs[outputs >= 0], offsets_of(outputs >= 0)[byte_offsets])
 
+    def _best_outputs(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """:meth:`_trace` on the lattice of the words, in which each fixed piece is the only way past its characters."""
+        arcs = self._compose(codes, offsets)
+        if not self._fixed_ids:
+            return self._trace(arcs)
+        ends, columns = np.nonzero(np.isin(arcs, self._fixed_ids))
+        longest = np.zeros(len(codes), np.intp)
+        np.maximum.at(longest, ends - columns - 1, columns + 1)
+        starts = leftmost_longest(longest)
+        ends = starts + longest[starts]
+        written = self._trace(self._compose(codes, np.concatenate([offsets, starts, ends])))
+        written[ranges(starts, ends - starts)] = _NO_ARC
+        written[ends - 1] = arcs[ends, ends - starts - 1]
+        return written
+
     def _compose(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """``arcs[end, length - 1]``: what the lexicon writes for the characters before each position."""
         is_inside = np.ones(len(codes) + 1, bool)
@@ -150,9 +166,12 @@ class Transducer:
 
 class _UnigramGrammar:
     def __init__(self, vocabulary: Vocabulary):
-        ids, scores = zip(*vocabulary.pieces.values(), strict=True)
-        self._costs = np.full(len(vocabulary.surfaces) + 1, _UNKNOWN_PENALTY - min(scores))
-        self._costs[list(ids)] = np.negative(scores)
+        scores = dict(entry for piece, entry in vocabulary.pieces.items() if piece not in vocabulary.user_defined)
+        self._costs = np.full(len(vocabulary.surfaces) + 1, _UNKNOWN_PENALTY - min(scores.values(), default=0))
+        self._costs[list(scores)] = np.negative(list(scores.values()))
+        for piece in vocabulary.user_defined:
+            byte_count = len(piece.replace(" ", SPACE_MARK).encode())
+            self._costs[vocabulary.pieces[piece][0]] = -_USER_DEFINED_BONUS * (byte_count - 1)
 
     def weights(self, _previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return self._costs.take(pieces, mode="clip")
@@ -212,19 +231,22 @@ class Inverse:
 
     def __init__(self, vocabulary: Vocabulary):
         openings = list(vocabulary.surfaces)
-        for piece, (piece_id, _) in vocabulary.pieces.items() if vocabulary.adds_prefix else ():
+        drops_space = vocabulary.adds_prefix or vocabulary.collapses_spaces
+        for piece, (piece_id, _) in vocabulary.pieces.items() if drops_space else ():
             openings[piece_id] = piece.removeprefix(" ").encode()
         self._is_visible = np.array([*map(bool, vocabulary.surfaces)])
+        self._ends_opening = np.array([*map(bool, openings)]) if vocabulary.collapses_spaces else self._is_visible
         self._surfaces = pa.array(vocabulary.surfaces + openings, pa.large_binary())
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each run of ids. Control ids write nothing, and a byte that is not UTF-8 becomes U+FFFD."""
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._is_visible):
             raise ValueError("An id is outside the vocabulary.")
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
-        entries = np.append(ids, 0)
-        entries[visible[np.searchsorted(visible, offsets[:-1])]] += len(self._is_visible)
-        data, byte_offsets = text_bytes(self._surfaces.take(entries[:-1]))
+        stops = np.append(np.flatnonzero(self._ends_opening[ids]), len(ids))
+        opening_ends = np.minimum(stops[np.searchsorted(stops, offsets[:-1])] + 1, offsets[1:])
+        entries = ids.astype(np.int64)
+        entries[ranges(offsets[:-1], opening_ends - offsets[:-1])] += len(self._is_visible)
+        data, byte_offsets = text_bytes(self._surfaces.take(entries))
         # The bytes of a character cannot continue past a control id or into the next text.
         cuts = np.union1d(offsets, np.flatnonzero(~self._is_visible[ids]))
         data, byte_offsets = text_bytes(_repaired(cut_bytes(data, byte_offsets[cuts], pa.large_binary())))

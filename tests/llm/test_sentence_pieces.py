@@ -3,7 +3,7 @@ import struct
 from collections import Counter
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from strataloom.llm import queries
 from strataloom.llm.sentence_pieces import decode_pieces, encode_pieces, load_vocabulary
@@ -24,11 +24,15 @@ def field(number: int, content: bytes) -> bytes:
     return bytes([number << 3 | 2, len(content)]) + content
 
 
+def piece_fields(scores: dict[str, float], kind: int) -> bytes:
+    pieces = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score in scores.items()]
+    return b"".join(field(1, one) for one in pieces)
+
+
 def handmade_model(scores: dict[str, float], model_type: int, piece_type: int = 1) -> bytes:
     """A model without byte fallback, in which the normalizer has its defaults."""
-    entries = [("<unk>", 0, 2), *((piece, score, piece_type) for piece, score in scores.items())]
-    pieces = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries]
-    return b"".join(field(1, one) for one in pieces) + field(2, bytes([0x18, model_type])) + field(3, b"")
+    pieces = piece_fields({"<unk>": 0}, 2) + piece_fields(scores, piece_type)
+    return pieces + field(2, bytes([0x18, model_type])) + field(3, b"")
 
 
 def assert_agrees(spark, rows, vocabulary, library):
@@ -58,6 +62,30 @@ def test_handmade_vocabularies_with_tied_scores_agree_with_the_library(spark, tm
     assert_agrees(spark, [*enumerate(texts)], load_vocabulary(file), SentencePieceProcessor(model_file=file))
 
 
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+@pytest.mark.parametrize(
+    "rule, adds_prefix, collapses",
+    [("nmt_nfkc", True, True), ("nmt_nfkc_cf", True, False), ("nfkc", False, True), ("nfkc_cf", False, False)],
+)
+def test_character_maps_and_user_defined_pieces_agree_with_the_library(
+    spark, tmp_path, model_type, rule, adds_prefix, collapses
+):
+    chance = random.Random(model_type)
+    spelt = ["".join(chance.choices("aaeéfi<▁", k=chance.randint(2, 3))) for _ in range(90)]
+    scores = {piece: -chance.randint(1, 6) for piece in [*"aAeéfi1각ガ<>▁", *spelt]}
+    # In a unigram model, overlapping pieces of one length tie, and the library's rounding errors decide between them.
+    overlapping = ["A><", "\n\n"] if model_type == 2 else []
+    user_defined = piece_fields(dict.fromkeys(["<A>", "<A>>", "①a", "▁x", *overlapping], 0), 4)
+    character_map = SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+    spacing = field(3, bytes([0x18, adds_prefix, 0x20, collapses, 0x28, True]))
+    (tmp_path / "model").write_bytes(handmade_model(scores, model_type) + user_defined + character_map + spacing)
+    parts = [*"aAe x<>ﬁ①Ａ\u0301\u0323\u1100\u1161\u11a8ｶﾞ¨\u200b\x01\n▁", "<A>", "\n\n"]
+    texts = ["".join(chance.choices(parts, k=size % 20)) for size in range(3_000)]
+    rows = [(None, None), *enumerate([*texts, *awkward_texts(1_000), "".join(texts) * 5])]
+    file = str(tmp_path / "model")
+    assert_agrees(spark, rows, load_vocabulary(file), SentencePieceProcessor(model_file=file))
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary):
     chance = random.Random(2)
     common = [0, 1, 2, 35, 230, 131, 229, 153, 132, 259, 264, 300, 28705]
@@ -68,8 +96,8 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary):
 
 
 def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
-    (tmp_path / "model").write_bytes(handmade_model({"a": -1}, 2, piece_type=4))
-    with pytest.raises(ValueError, match="user-defined"):
+    (tmp_path / "model").write_bytes(handmade_model({"a": -1}, 2, piece_type=5))
+    with pytest.raises(ValueError, match="unused"):
         load_vocabulary(str(tmp_path / "model"))
 
 
