@@ -26,7 +26,8 @@ END_ID = 0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that are not clearly in one of them.
 
-    A row whose ``lang`` is null is judged by its text like any other. If no row has a label, none is kept.
+    A row whose ``lang`` is null is judged by its text like any other. If no row has a label, only the texts without
+    a letter go.
     """
     docs = _shared_out(spark, docs)
     return language.keep_identified(docs, language.train_language_model(docs))

@@ -72,7 +72,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row, from its text alone; see :func:`language_of`.
+    """``(doc_id, lang_pred, score, familiarity)`` for every row, from its text alone; see :func:`language_of`.
 
     Nothing is shuffled, so null ids, repeated rows and an empty table pass through as they are. Long texts are read
     whole, and other columns are ignored.
@@ -81,23 +81,39 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    languages: Collection[str] | None = None,
+    min_familiarity: float = 0.4,
 ) -> DataFrame:
-    """The rows whose text is in one of ``languages``, by default any known one, with at least ``min_score``."""
+    """The rows whose text is in one of ``languages``, by default any known one, and reaches both minimums.
+
+    A model that knows no language has no grounds to reject a text with letters, unless ``languages`` are asked for.
+    """
+    if not model.languages and languages is None:
+        return docs.filter(text_of().rlike(r"\p{L}"))
     wanted = list(model.languages if languages is None else languages)
-    found = language_of(docs.sparkSession, model)
-    return docs.filter(bind(found, lambda best: best["lang_pred"].isin(wanted) & (best["score"] >= min_score)))
+
+    def is_accepted(best: Column) -> Column:
+        return best["lang_pred"].isin(wanted) & (best["score"] >= min_score) & (best["familiarity"] >= min_familiarity)
+
+    return docs.filter(bind(language_of(docs.sparkSession, model), is_accepted))
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str | Column = "text") -> Column:
-    """A struct ``(lang_pred, score)``: the likeliest language and its posterior probability.
+    """A struct ``(lang_pred, score, familiarity)``: the likeliest language, its posterior probability and its fit.
+
+    The posterior only weighs the known languages against each other, so it can be high for a script that none of them
+    uses. ``familiarity`` is then low: it is the share of the text's n-grams that the language uses more than the
+    average bucket.
 
-    Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if the model knows no language.
+    Ties go to the language that sorts first. A text that is null or has no letter is ``und`` with both figures 0, and
+    so is every text if the model knows no language.
     """
     names, log_priors, order = np.array([*model.languages, UNDETERMINED], object), model.log_priors, model.order
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, 0D AS familiarity)")
     hash_bits = model.log_likelihoods.shape[1].bit_length() - 1
     matrix = spark.sparkContext.broadcast(np.pad(model.log_likelihoods, [(0, 0), (0, 1)]))
 
@@ -105,15 +121,32 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str | Column =
         # The n-grams and offsets are a sparse matrix in row form; its product with the weights is a gather and a sum.
         letters, offsets = _letters(texts)
         evidence = np.tile(log_priors[:, None], len(texts))
-        for ngrams in _hashed_ngrams(letters, offsets, order, hash_bits):
+        by_length = list(_hashed_ngrams(letters, offsets, order, hash_bits))
+        for ngrams in by_length:
             for language, weights in enumerate(matrix.value):
                 evidence[language] += np.add.reduceat(weights.take(ngrams), offsets[:-1])
         posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        has_letter = np.diff(offsets) > 1
-        best = pa.array(names[np.where(has_letter, evidence.argmax(axis=0), -1)], pa.string())
-        return pa.StructArray.from_arrays([best, np.where(has_letter, posterior, 0.0)], ["lang_pred", "score"])
-
-    return map_texts(predict, "lang_pred string, score double", text, _SLICE_BYTES)
+        has_letter, best = np.diff(offsets) > 1, evidence.argmax(axis=0)
+        fields = {
+            "lang_pred": pa.array(names[np.where(has_letter, best, -1)], pa.string()),
+            "score": posterior * has_letter,
+            "familiarity": _familiarity(matrix.value, best, by_length, offsets) * has_letter,
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    return map_texts(predict, "lang_pred string, score double, familiarity double", text, _SLICE_BYTES)
+
+
+def _familiarity(matrix: np.ndarray, best: np.ndarray, by_length: list[np.ndarray], offsets: np.ndarray) -> np.ndarray:
+    """Per text, the share of n-grams that its ``best`` language favours. A weight of 0 stands for one never seen."""
+    sizes, average = np.diff(offsets), -np.log(matrix.shape[1] - 1)
+    row_starts = np.repeat(best * matrix.shape[1], sizes)
+    familiar = total = 0
+    for reach, ngrams in enumerate(by_length):
+        weights = matrix.take(row_starts + ngrams)
+        familiar += np.add.reduceat((weights > average) & (weights < 0), offsets[:-1], dtype=np.int64)
+        total += np.maximum(sizes - reach, 0)
+    return familiar / total
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -53,6 +53,25 @@ def test_odd_rows_each_get_a_result_and_texts_without_letters_are_rejected(spark
     assert bag(keep_identified(docs, model, 0.9, ["ru"])) == bag(docs.filter("doc_id = 10"))
 
 
+def test_a_script_that_no_language_uses_is_rejected_however_dominant_one_of_them_is(spark):
+    model = train_language_model(documents(spark, LESSONS[:2] * 20 + LESSONS[2:], LABELLED), hash_bits=20)
+    texts = ["the house is near the north river", "Ο καιρός είναι καλός σήμερα", "今天天气很好", "the river 河", "12"]
+    docs = documents(spark, [*enumerate(texts)])
+    english = ngrams(LESSONS[0][1]) + ngrams(LESSONS[1][1])
+    for row in records(identify_languages(docs, model).filter("lang_pred != 'und'")):
+        own = ngrams(texts[row["doc_id"]])
+        assert row["lang_pred"] == "en" and row["score"] > 0.9
+        assert row["familiarity"] == pytest.approx(sum(own[one] for one in english) / own.total())
+    assert bag(keep_identified(docs, model), "doc_id") == {(0,): 1, (3,): 1}
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = documents(spark, [(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "𠀀", None)], LABELLED)
+    model = train_language_model(docs)
+    assert bag(keep_identified(docs, model)) == bag(docs.filter("doc_id IN (1, 4)"))
+    assert records(keep_identified(docs, model, languages=["en"])) == []
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same", "nb"), (2, "same", "da")], LABELLED)
     assert bag(identify_languages(docs, train_language_model(docs)), "lang_pred", "score") == {("da", 0.5): 2}
