@@ -2,7 +2,9 @@
 
 import itertools
 from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,13 @@ from strataloom.operators.traversal import endpoints, undirected
 from strataloom.runtime import materialize, materialize_counted, materialize_measured, store_counted
 
 _EDGES_PER_TASK = 100_000
+_EDGES_PER_SLAB = 1 << 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, component_size)`` ignoring direction; a component is named by its smallest vertex."""
     vertices, links = _with_integer_ids(edges)
-    labels = lowest_connected_ids(materialize(links))
+    labels = lowest_connected_ids(materialize(links.hint("rebalance", "src")))
     labelled = vertices.join(labels, "id", "left").select("node", F.coalesce("label", "id").alias("label"))
     return _named_groups(labelled)
 
@@ -25,10 +28,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def lowest_connected_ids(edges: DataFrame, passes: int = 2) -> DataFrame:
     """``(id, label)`` for edges between integer ids: the lowest id that each is connected with, ignoring direction.
 
-    After a few ``passes`` most edges have ends with the same label. Only the others go on, as a graph between labels,
-    for twice as many passes. ``edges`` is read twice, so it should be cheap to compute.
+    Each task first joins up the edges that it holds, a bounded slab at a time and without a shuffle. If slabs disagree
+    on a vertex, a few ``passes`` follow, after which most edges have ends with the same label. Only the others go on,
+    as a graph between labels, for twice as many passes. ``edges`` is read again, so it should be cheap to compute.
     """
-    labels, is_final = _lowest_ancestors(undirected(edges), symmetric=True, passes=passes)
+    offers = edges.select("src", "dst").mapInArrow(_label_slabs, "id bigint, label bigint")
+    ranges = offers.groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    ranges, disputes = materialize_measured(ranges, F.count_if(F.col("label") != F.col("highest")))
+    labels = ranges.drop("highest")
+    if not disputes:
+        return labels
+    labels, is_final = _lowest_ancestors(undirected(edges), labels, symmetric=True, passes=passes)
     if is_final:
         return labels
     ends = edges.join(labels.toDF("src", "one"), "src").join(labels.toDF("dst", "other"), "dst")
@@ -73,12 +83,39 @@ def strong_components(edges: DataFrame, piece_limit: int = 100_000) -> DataFrame
 def _lowest_above_and_below(links: DataFrame) -> DataFrame:
     """The graph takes the even ids and its reverse the odd ones, so one propagation serves both directions."""
     both_ways = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
-    labels, _ = _lowest_ancestors(materialize(both_ways))
+    both_ways = materialize(both_ways)
+    offers = both_ways.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (id, label)")
+    labels, _ = _lowest_ancestors(both_ways, materialize(offers.groupBy("id").agg(F.min("label").alias("label"))))
     labels = labels.selectExpr("id DIV 2 AS id", "label DIV 2 AS label", "id % 2 AS side")
     sides = F.min_by("label", "side").alias("above"), F.max_by("label", "side").alias("below")
     return materialize(labels.groupBy("id").agg(*sides))
 
 
+def _label_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, edge_count = [], 0
+    for batch in batches:
+        held.append(batch)
+        edge_count += len(batch)
+        if edge_count >= _EDGES_PER_SLAB:
+            yield _label_slab(pa.Table.from_batches(held))
+            held, edge_count = [], 0
+    if held:
+        yield _label_slab(pa.Table.from_batches(held))
+
+
+def _label_slab(edges: pa.Table) -> pa.RecordBatch:
+    """Label each vertex with the lowest id that these edges connect it with, by hooking roots and jumping pointers."""
+    ids, ends = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(ids))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"id": pa.array(ids, pa.int64()), "label": pa.array(ids[roots], pa.int64())})
+
+
 def _label_small_pieces(edges: pa.Table) -> pa.Table:
     """Label each vertex with the lowest id of its strong component, by Kosaraju's two searches."""
     onward, backward = defaultdict(list), defaultdict(list)
@@ -113,8 +150,10 @@ def _with_integer_ids(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, numbered.filter("src != dst").selectExpr("src_id AS src", "dst_id AS dst")
 
 
-def _lowest_ancestors(edges: DataFrame, symmetric: bool = False, passes: int | None = None) -> tuple[DataFrame, bool]:
-    """``(id, label)``: the lowest id from which each vertex can be reached, its own included.
+def _lowest_ancestors(
+    edges: DataFrame, labels: DataFrame, symmetric: bool = False, passes: int | None = None
+) -> tuple[DataFrame, bool]:
+    """Lower the ``labels(id, label)`` to the lowest id from which each vertex can be reached, its own included.
 
     A vertex listens to its predecessors and also to the vertex that is its label. Where edges are ``symmetric`` it
     tells that vertex what it has heard as well (Zhang et al., 2020). With ids in random order, this pointer jumping
@@ -123,8 +162,6 @@ def _lowest_ancestors(edges: DataFrame, symmetric: bool = False, passes: int | N
     """
     lowest = [F.min("label").alias("label"), F.min("before").alias("before")]
     improved = F.count_if(F.col("label") < F.col("before"))
-    offers = edges.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (id, label)")
-    labels = materialize(offers.groupBy("id").agg(lowest[0]))
     for step in itertools.count(1):
         channels = edges.union(labels.filter("label != id").select("label", "id"))
         heard = channels.join(labels.toDF("src", "label"), "src").selectExpr("dst", "label", "NULL")

@@ -4,8 +4,8 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
-from strataloom.operators import traversal
-from strataloom.operators.components import connected_components, strong_components
+from strataloom.operators import components, traversal
+from strataloom.operators.components import connected_components, lowest_connected_ids, strong_components
 from strataloom.operators.estimates import two_hop_sizes
 from strataloom.operators.ranking import page_rank
 from tests.support import bag, table
@@ -90,9 +90,20 @@ def test_connected_components_agree_with_brute_force(spark):
     assert bag(connected_components(edge_table(spark, edges))) == mutual_groups(both_ways(edges))
 
 
+def test_components_are_joined_up_across_slabs_and_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(components, "_EDGES_PER_SLAB", 100)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+    chance = random.Random(3)
+    ids = chance.sample(range(-(2**61), 2**61), 3_000)
+    paths = ids[:2_500], ids[2_500:2_998], ids[2_998:]
+    edges = [edge for path in paths for edge in itertools.pairwise(path)] + [(ids[0], ids[0])] * 2
+    labels = lowest_connected_ids(table(spark, "src bigint, dst bigint", chance.sample(edges, len(edges))))
+    assert bag(labels) == Counter(pair for path in paths for pair in itertools.product(path, [min(path)]))
+
+
 def test_a_long_path_is_one_component(spark):
-    components = connected_components(edge_table(spark, chain(3_000)))
-    assert bag(components, "component", "component_size") == Counter({("n00000", 3_001): 3_001})
+    found = connected_components(edge_table(spark, chain(3_000)))
+    assert bag(found, "component", "component_size") == Counter({("n00000", 3_001): 3_001})
 
 
 @pytest.mark.parametrize("piece_limit", [0, 1_000], ids=["all pieces large", "all pieces small"])
