@@ -13,6 +13,8 @@ from strataloom.runtime import materialize
 _ROW_BITS = 33
 _MOST_BROADCAST_VALUES = 1_000_000
 _KEY_RANGES = 32
+_MOST_HOT_KEYS = 1_000
+_FEWEST_ROWS_PER_SALT = 256
 
 
 def map_columns(rows: DataFrame, mappings: Mapping[str, str | Column]) -> DataFrame:
@@ -63,6 +65,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join stored ``rows`` to ``table``, dealing the rows of every hot key over several tasks by ``spread_by``.
+
+    A key is hot if it has more than a thousandth of the rows. There are thus at most a thousand, whose hashes are
+    broadcast, and the table gains at most two thousand copies of rows.
+    """
+    rows_per_salt = max(rows.count() / _MOST_HOT_KEYS, _FEWEST_ROWS_PER_SALT)
+    sizes = rows.groupBy(F.xxhash64(key).alias("_hot")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot, salts = F.broadcast(materialize(sizes.filter("_salts > 1"))), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hot", F.xxhash64(key)).join(hot, "_hot", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    return dealt.join(salted(table, F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(table: DataFrame, value_count: int) -> DataFrame:
     """Mark a table for broadcast if the fixed-width values counted in it are few; a larger one is joined by shuffle."""
     return F.broadcast(table) if value_count <= _MOST_BROADCAST_VALUES else table
