@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataloom.llm import language, main_text, packing, quality, sentence_pieces, toxicity
+from strataloom.llm import language, main_text, merkle, packing, quality, sentence_pieces, toxicity
+from strataloom.llm.alignment import TokenAligner
 from strataloom.llm.batches import prefer_small_batches
 from strataloom.llm.jaccard import JaccardJoin
 from strataloom.llm.mentions import KINDS
@@ -11,6 +12,7 @@ from strataloom.llm.neighbours import nearest_neighbours
 from strataloom.llm.personal_data import PersonalDataFinder
 from strataloom.llm.token_files import TokenFolder
 from strataloom.llm.tokenizing import vocabulary_file
+from strataloom.llm.web_archive import WebArchive
 from strataloom.operators.relational import broadcast_if_small
 from strataloom.runtime import scratch_folder
 from strataloom.sources.datasets import read_table, spread
@@ -99,6 +101,40 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's proof in a ternary manifest, tried on a copy in which half the texts lost their line breaks."""
+    delivered = F.when(_fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    presented = merkle.leaf_hash([*merkle.FIELDS[:-1], delivered]).alias("presented")
+    manifest = merkle.build_manifest(read_table(spark, sf_dir, "documents"), arity=3, keep=[presented])
+    checked = manifest.proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(merkle.proof_text("proof"), 256).alias("proof_sha256"),
+        merkle.fold_proof("presented", "proof").alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer align on every document, and how usual its links are."""
+    docs = _documents(spark, sf_dir)
+    aligner = TokenAligner(spark, vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    return aligner.score(docs, aligner.count_pairs(docs), digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's WARC record, read back from seekable bundles in which repeated payloads are revisits."""
+    archive = WebArchive(prefer_small_batches(spark), scratch_folder(spark, "archive"))
+    records = archive.write(read_table(spark, sf_dir, "pages"), min_revisit_bytes=0).records()
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(prefer_small_batches(spark), sf_dir, "documents"), "doc_id")
 
