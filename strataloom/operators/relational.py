@@ -12,7 +12,6 @@ from strataloom.runtime import materialize
 # monotonically_increasing_id() holds the row's place within its partition in this many low bits.
 _ROW_BITS = 33
 _MOST_BROADCAST_VALUES = 1_000_000
-_KEY_RANGES = 32
 _MOST_HOT_KEYS = 1_000
 _FEWEST_ROWS_PER_SALT = 256
 
@@ -34,21 +33,6 @@ def is_one_of(column: Column, values: Collection) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
-def near_keys(rows: DataFrame, key: str) -> Column:
-    """A few ranges that together hold every value of the integer ``key`` in ``rows``, as a condition.
-
-    Put before a join, it changes no result and lets a Parquet scan skip the row groups that cannot match.
-    """
-    span = F.max(key).cast("double") - F.min(key) + 1
-    bucket = F.floor(F.col(key) / rows.agg(F.greatest(span / _KEY_RANGES, F.lit(1.0))).scalar())
-    found = rows.withColumn("_bucket", bucket).dropna(subset=key).groupBy("_bucket").agg(F.min(key), F.max(key))
-    ranges, previous = [], None
-    for number, low, high in sorted(found.collect()):
-        ranges.append((ranges.pop()[0] if previous == number - 1 else low, high))
-        previous = number
-    return F.expr(" OR ".join(f"`{key}` >= {low}L AND `{key}` <= {high}L" for low, high in ranges) or "false")
-
-
 def most_supported(choice: str, support: str) -> Column:
     """The aggregate for the ``choice`` with the highest ``support``; ties go to the smallest choice."""
     return F.min(F.struct(-F.col(support), choice))[choice]

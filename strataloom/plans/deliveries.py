@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from strataloom.operators.conform import enrich_orders
 from strataloom.operators.facts import sales_fact
-from strataloom.operators.relational import is_one_of, near_keys
-from strataloom.operators.reports import daily_sales
+from strataloom.operators.relational import union_all
+from strataloom.operators.reports import REPORTING_COUNTRY, money_sum
 from strataloom.plans.warehouse import Warehouse
-from strataloom.runtime import side_by_side
+from strataloom.runtime import materialize, side_by_side
 from strataloom.sources.files import SOURCE_FILE
+from strataloom.sources.key_lookup import BatchKeys
+from strataloom.sources.tables import KeyedTable, StoredTable
 
 _LABEL_PREFIX = "delivery-"
 
@@ -22,42 +24,76 @@ def load_delivery(
     """Append one delivery to bronze, silver and the fact, correct the dates it touches, and return the daily aggregate.
 
     Bronze keeps every order and line, so a pair enters with the later of its two rows however far apart they land.
-    Loading a delivery again only completes what is missing of it, which must happen before the next one is loaded.
+    Only the delivery's own orders are looked up there, and their dates are corrected by the difference that they make,
+    so late rows cost no more in an old warehouse than in a new one. Loading a delivery again only completes what is
+    missing of it, which must happen before the next one is loaded.
     """
     label = f"{_LABEL_PREFIX}{number}"
     aggregate = warehouse.table("agg_regional_daily")
     if aggregate.has(label):
         return aggregate.read()
     _require_last_finished(warehouse, label)
+    silver, fact = warehouse.table("orders_enriched"), warehouse.table("fact_sales_transactions")
+    _count_facts_of_full_load(aggregate, fact)
+
+    headers, lines = warehouse.table("stg_orders"), warehouse.table("stg_order_items")
+    side_by_side(
+        warehouse.spark,
+        lambda: headers.append(orders.withColumn(SOURCE_FILE, F.lit(label)), label),
+        lambda: lines.append(items.withColumn(SOURCE_FILE, F.lit(label)), label),
+    )
+    new_orders, new_items = headers.read_labelled(label), lines.read_labelled(label)
+    keys = BatchKeys(new_orders.select("order_id").union(new_items.select("order_id")), "order_id")
+    old_orders, old_items = side_by_side(
+        warehouse.spark,
+        lambda: materialize(headers.earlier(label, keys)),
+        lambda: materialize(lines.earlier(label, keys)),
+    )
+    of_new_orders = enrich_orders(new_orders, new_items.unionByName(old_items), run_time)
+    silver.append(of_new_orders.union(enrich_orders(old_orders, new_items, run_time)), label)
+    fact.append(sales_fact(silver.read_labelled(label), warehouse.customers(), warehouse.products()), label)
+
+    added = _daily_differences(fact.read_labelled(label), enrich_orders(old_orders, old_items))
+    aggregate.upsert(_corrected_dates(aggregate, added).withColumn("last_delivery", F.lit(number)), label)
+    return aggregate.read()
 
-    def bronze(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        table = warehouse.table(name)
-        table.append(rows.withColumn(SOURCE_FILE, F.lit(label)), label)
-        return table.read_labelled(label), table.read()
 
-    (new_orders, all_orders), (new_items, all_items) = side_by_side(
-        warehouse.spark, lambda: bronze("stg_orders", orders), lambda: bronze("stg_order_items", items)
+def _daily_differences(new_facts: DataFrame, old_lines: DataFrame) -> DataFrame:
+    """What new facts add to their dates. An order counts only if it had no line on that date before."""
+    both = union_all([new_facts.withColumn("is_new", F.lit(True)), old_lines.select("order_id", "order_date")])
+    per_order = both.groupBy("order_id", "order_date").agg(
+        F.count("is_new").alias("new_rows"), F.count("*").alias("rows"), money_sum("sales_amount").alias("sales")
+    )
+    return (
+        per_order.filter("new_rows > 0")
+        .groupBy("order_date")
+        .agg(
+            F.expr("count_if(new_rows = rows) AS total_orders"),
+            money_sum("sales").alias("total_sales"),
+            F.sum("new_rows").alias("fact_rows"),
+        )
     )
-    could_match = near_keys(new_orders.select("order_id").union(new_items.select("order_id")), "order_id")
-    earlier_orders = all_orders.filter(could_match & (F.col(SOURCE_FILE) != label))
-    of_new_orders = enrich_orders(new_orders, all_items.filter(could_match), run_time)
-    new_lines = of_new_orders.union(enrich_orders(earlier_orders, new_items, run_time))
 
-    silver, fact = warehouse.table("orders_enriched"), warehouse.table("fact_sales_transactions")
-    silver.append(new_lines, label)
-    fact.append(sales_fact(silver.read_labelled(label), warehouse.customers(), warehouse.products()), label)
 
-    # One row per calendar day at most. Naming the months lets the scan skip all other partitions of the fact.
-    day, month = F.unix_date("order_date"), F.col("month_key")
-    touched = dict(fact.read_labelled(label).select(day, month).distinct().collect())
-    affected = fact.read().filter(is_one_of(month, set(touched.values())) & is_one_of(day, touched))
-    corrected = daily_sales(
-        affected.withColumnRenamed("sales_amount", "gross_sales_line_total"),
-        F.count("*").alias("fact_rows"),
-        F.lit(number).alias("last_delivery"),
+def _corrected_dates(aggregate: KeyedTable, added: DataFrame) -> DataFrame:
+    stored = [aggregate.read()] if aggregate.exists() else []
+    by_date = union_all([added.withColumn("is_touched", F.lit(True)), *stored]).groupBy("order_date")
+    totals = by_date.agg(
+        F.lit(REPORTING_COUNTRY).alias("country_code_simulated"),
+        F.sum("total_orders").alias("total_orders"),
+        money_sum("total_sales").alias("total_sales"),
+        F.sum("fact_rows").alias("fact_rows"),
+        F.bool_or("is_touched").alias("is_touched"),
     )
-    aggregate.upsert(corrected, label)
-    return aggregate.read()
+    return totals.filter("is_touched").drop("is_touched")
+
+
+def _count_facts_of_full_load(aggregate: KeyedTable, fact: StoredTable) -> None:
+    """A full load does not record ``fact_rows``, so the first delivery after one counts them."""
+    if aggregate.exists() and "fact_rows" not in (daily := aggregate.read()).columns:
+        counts = fact.read().groupBy(F.col("order_date").alias("day")).agg(F.count("*").alias("fact_rows"))
+        counted = daily.join(counts, F.expr("order_date <=> day"), "left").drop("day")
+        aggregate.replace(counted.withColumn("last_delivery", F.lit(None).cast("int")))
 
 
 def _require_last_finished(warehouse: Warehouse, label: str) -> None:

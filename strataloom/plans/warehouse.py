@@ -15,7 +15,7 @@ from strataloom.plans.ingest import FileSource, create_if_absent, load_new_files
 from strataloom.runtime import materialize_measured, side_by_side
 from strataloom.sources import files, schemas
 from strataloom.sources.filesystem import Folder
-from strataloom.sources.tables import KeyedTable, StoredTable
+from strataloom.sources.tables import KeyedTable, Ledger, StoredTable
 
 Audit = Callable[[str, DataFrame], None]
 """Sees a table's name and the rows of a write to it before readers do, and stops the load by raising."""
@@ -57,6 +57,8 @@ class Warehouse:
         """One of :data:`TABLES`. The fact is partitioned by month, and the daily aggregate is keyed by date."""
         path = f"{self.folder}/{TABLES[name][0]}/{name}"
         audit = self._audit and functools.partial(self._audit, name)
+        if name in ("stg_orders", "stg_order_items"):
+            return Ledger(self.spark, path, "order_id", audit=audit)
         if name == "agg_regional_daily":
             return KeyedTable(self.spark, path, ["order_date"], audit=audit)
         return StoredTable(self.spark, path, ["month_key"] if name == "fact_sales_transactions" else [], audit=audit)

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strataloom.operators.relational import deduplicate, is_one_of, near_keys
+from strataloom.operators.relational import deduplicate
 from strataloom.runtime import side_by_side
 from strataloom.sources.filesystem import Folder
+from strataloom.sources.key_lookup import BatchKeys, lookup_layout
 
 APPEND = "append"
 REPLACE = "replace"
@@ -83,6 +84,7 @@ class StoredTable:
         self._partition_by = list(partition_by)
         self._file_format = file_format
         self._audit = audit
+        self._write_options: dict[str, str] = {}
 
     def commits(self) -> list[Commit]:
         """The published writes, oldest first."""
@@ -134,10 +136,14 @@ class StoredTable:
             self.publish(self.stage(rows, REPLACE, label, notes))
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[int | str | None]) -> DataFrame:
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[int | None], label: str | None = None
+    ) -> DataFrame:
         """Put ``rows`` in the place of those with the given ``values`` of the partition column; return the table."""
-        replaced = {"up_to": self._live()[-1].number, "values": list(values)}
-        self.publish(self.stage(rows, PATCH, notes={_REPLACED_PARTITIONS: [replaced]}))
+        if not self.has(label):
+            self._merge_recent_writes()
+            replaced = {"up_to": max((commit.number for commit in self._live()), default=0), "values": list(values)}
+            self.publish(self.stage(rows, PATCH, label, {_REPLACED_PARTITIONS: [replaced]}))
         return self.read()
 
     def compact(self) -> None:
@@ -155,7 +161,7 @@ class StoredTable:
         if number > 1 and not self._folder.exists(_NOTICE):
             self._folder.write_text(_NOTICE, "Use StoredTable.read() or KeyedTable.read().\n")
         writer = self._arrange(rows, mode).write.format(self._file_format).partitionBy(self._partition_by)
-        writer.save(f"{self.path}/{commit.folder}")
+        writer.options(**self._write_options).save(f"{self.path}/{commit.folder}")
         kept_notes = self._notes_of(self._live() if mode == REPLACE else [], notes)
         details = {"schema": rows.schema.jsonValue(), "notes": kept_notes}
         self._folder.write_text(f"{commit.folder}/{_DETAILS}", json.dumps(details))
@@ -170,9 +176,9 @@ class StoredTable:
     def _attempts(self) -> list[Commit]:
         return [Commit.of_folder(name) for name in self._folder.children() if name.startswith(f"{_COMMIT}=")]
 
-    def _live(self) -> list[Commit]:
+    def _live(self, before_label: str | None = None) -> list[Commit]:
         live = []
-        for commit in self.commits():
+        for commit in itertools.takewhile(lambda commit: commit.label != before_label, self.commits()):
             live[0 if commit.mode == REPLACE else len(live) - commit.merged[0] :] = [commit]
         return live
 
@@ -191,10 +197,11 @@ class StoredTable:
     def _combine(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
         may_patch = [commit for commit in commits[1:] if commit.mode != APPEND]
-        for replaced in self._notes_of(may_patch).get(_REPLACED_PARTITIONS, ()):
-            is_older = F.substring_index(_COMMIT, "-", 1).cast("bigint") <= replaced["up_to"]
-            is_replaced = is_older & is_one_of(F.col(self._partition_by[0]), replaced["values"])
-            rows = rows.filter(~is_replaced.eqNullSafe(True))
+        patches = self._notes_of(may_patch).get(_REPLACED_PARTITIONS, ())
+        if replaced := {str(value): patch["up_to"] for patch in patches for value in patch["values"]}:
+            value = F.coalesce(F.col(self._partition_by[0]).cast("string"), F.lit("None"))
+            up_to = F.try_element_at(F.from_json(F.lit(json.dumps(replaced)), "map<string, bigint>"), value)
+            rows = rows.filter(F.substring_index(_COMMIT, "-", 1).cast("bigint") > F.coalesce(up_to, F.lit(0)))
         return rows.drop(_COMMIT)
 
     def _details(self, commit: Commit) -> dict[str, Any]:
@@ -246,16 +253,20 @@ class KeyedTable(StoredTable):
 class Ledger(StoredTable):
     """A table that only grows, kept in order of an integer ``key`` so that a batch can look up its own keys cheaply."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        super().__init__(spark, path, compact_after=MERGE_AFTER)
+    def __init__(self, spark: SparkSession, path: str, key: str, **options: Any):
+        super().__init__(spark, path, compact_after=MERGE_AFTER, **options)
         self.key = key
+        self._write_options = lookup_layout(key)
+
+    def earlier(self, label: str, keys: BatchKeys | None = None) -> DataFrame:
+        """The rows from before the labelled write that have one of the ``keys``, by default those of that write."""
+        if not (commits := self._live(before_label=label)):
+            return self.read_labelled(label).limit(0)
+        return (keys or BatchKeys(self.read_labelled(label), self.key)).select(self._combine(commits))
 
     def history_of(self, label: str) -> DataFrame:
-        """All rows with a key that the labelled write has. Row groups far from those keys are not read."""
-        written = self.read_labelled(label)
-        if len(self.commits()) == 1:
-            return written
-        return self.read().filter(near_keys(written, self.key)).join(written, self.key, "left_semi")
+        """The rows of the labelled write and the :meth:`earlier` ones with the same keys."""
+        return self.read_labelled(label).unionByName(self.earlier(label))
 
     def _arrange(self, rows: DataFrame, mode: str) -> DataFrame:
         return (rows if mode == APPEND else rows.repartitionByRange(self.key)).sortWithinPartitions(self.key)

@@ -1,11 +1,15 @@
 """Helpers that the tests share."""
 
+import contextlib
+import json
 import math
 import os
+import tempfile
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -53,11 +57,28 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_scanned(rows: DataFrame) -> int:
-    """Run a query without shuffles and return how many rows its scan produced, before any filter."""
-    rows.collect()
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
+@contextlib.contextmanager
+def measured(spark: SparkSession, folder: str) -> Iterator[SimpleNamespace]:
+    """Count the ``jobs``, ``rows_read`` and ``rows_shuffled`` of a block, from an event log written in ``folder``."""
+    context, logs, cost = spark._jsc.sc(), Path(tempfile.mkdtemp(dir=folder, prefix="_events")), SimpleNamespace()
+    settings = context.conf().clone().set("spark.eventLog.compress", "false")
+    listener = getattr(spark._jvm, "org.apache.spark.scheduler.EventLoggingListener")(
+        "test", context.applicationAttemptId(), spark._jvm.java.net.URI(logs.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield cost
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = [json.loads(line) for path in logs.glob("*/events_*") for line in path.read_bytes().splitlines()]
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    cost.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    cost.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    cost.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
