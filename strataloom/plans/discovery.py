@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from strataloom.operators.catalog import profile_columns, run_readonly_sql
 from strataloom.operators.relational import deduplicate, union_all
 from strataloom.plans.questions import describe_for_model
-from strataloom.runtime import materialize, side_by_side
-from strataloom.sources.filesystem import list_files
-from strataloom.sources.sqlite import SqliteSourceError, inspect_sqlite, read_inspected
+from strataloom.runtime import materialize, materialize_measured, side_by_side
+from strataloom.sources.listing import list_folder
+from strataloom.sources.sqlite import ROWS_PER_SPLIT, SqliteSourceError, find_splits, read_splits, with_classes
+from strataloom.sources.sqlite_files import TOO_LARGE
 from strataloom.sources.tables import write_table
 
 
@@ -40,35 +41,46 @@ class DiscoveredDatabase:
         return profiled.select(*self.columns.columns, "row_count", "null_count", "distinct_count")
 
 
-def open_sqlite_folder(spark: SparkSession, folder: str, output_folder: str) -> DiscoveredDatabase:
+def open_sqlite_folder(
+    spark: SparkSession, folder: str, output_folder: str, rows_per_split: int = ROWS_PER_SPLIT
+) -> DiscoveredDatabase:
     """Find the tables of all files under ``folder``, which are opened read-only, and copy them to ``output_folder``.
 
-    Equally named tables are one table. Where their columns differ, those that most files have count; the other files'
-    tables are left out and listed in ``problems``, as are unreadable files. A folder without any table is an error.
+    Tables whose names are equal but for case are one table. Where their columns differ, those that most files have
+    count; the other files' tables are left out and listed in ``problems``, as are unreadable files. A folder without
+    any table is an error, and so is a file that may be sound but is too large to be opened from its storage.
     """
-    found = materialize(inspect_sqlite(spark, list_files(spark, folder)))
-    readable, layout = found.filter("problem IS NULL"), ["table_name", "columns"]
-    tallied = readable.groupBy(layout).agg(F.count("*").alias("files"), F.sum(F.size("predicates")).alias("splits"))
-    usual = materialize(deduplicate(tallied, ["table_name"], [F.desc("files"), "columns"]))
+    files = list_folder(spark, folder).repartition(spark.sparkContext.defaultParallelism)
+    summary = F.struct(F.count("predicate"), F.min(F.when(F.col("problem") == TOO_LARGE, F.col("path"))))
+    found, (split_count, too_large) = materialize_measured(find_splits(files, rows_per_split), summary)
+    if too_large is not None:
+        raise SqliteSourceError(f"{too_large}: {TOO_LARGE}")
+    scanned = materialize(with_classes(found.filter("problem IS NULL"), split_count))
+    damaged = found.union(scanned).dropna(subset="problem")
+    readable = scanned.join(damaged, ["path", "table_name"], "left_anti").withColumn("folded", F.lower("table_name"))
+
+    layout = ["folded", "columns"]
+    tallied = readable.groupBy(layout).agg(
+        F.count_distinct("path").alias("files"), F.count("*").alias("splits"), F.min("table_name").alias("table_name")
+    )
+    usual = materialize(deduplicate(tallied, ["folded"], [F.desc("files"), "columns"]))
     differing = readable.join(usual, layout, "left_anti").withColumn("problem", F.lit("its columns differ"))
-    unusable = found.filter("problem IS NOT NULL").unionByName(differing).select("path", "table_name", "problem")
+    unusable = union_all([damaged, differing]).select("path", "table_name", "problem").distinct()
     problems = write_table(unusable, f"{output_folder}/problems")
 
-    parts = materialize(readable.join(usual, layout, "left_semi"))
-    classes = defaultdict(dict)
-    per_file = parts.select("table_name", F.posexplode("classes"), "columns")
-    per_column = per_file.groupBy("table_name", "pos", F.expr("columns[pos].column_name")).agg(F.bit_or("col"))
-    for table_name, _, column_name, present in sorted(per_column.collect()):
-        classes[table_name][column_name] = present
+    parts, classes = readable.join(usual, layout, "left_semi"), defaultdict(dict)
+    per_split = parts.select("folded", F.posexplode("classes"), "columns")
+    per_column = per_split.groupBy("folded", "pos", F.expr("columns[pos].column_name")).agg(F.bit_or("col"))
+    for folded, _, column_name, present in sorted(per_column.collect()):
+        classes[folded][column_name] = present
     if not classes:
         raise SqliteSourceError(f"No table was found in {folder}; see {output_folder}/problems.")
 
     def copy(number: int, table: Row) -> tuple[str, DataFrame]:
-        name = table.table_name
-        rows = read_inspected(parts.filter(F.col("table_name") == name), table.splits, name, classes[name])
-        return name, write_table(rows, f"{output_folder}/tables/{number}")
+        rows = read_splits(parts.filter(F.col("folded") == table.folded), table.splits, classes[table.folded])
+        return table.table_name, write_table(rows, f"{output_folder}/tables/{number}")
 
-    listed = enumerate(sorted(usual.select("table_name", "splits").collect()))
+    listed = enumerate(sorted(usual.select("table_name", "folded", "splits").collect()))
     tables = dict(side_by_side(spark, *(functools.partial(copy, *table) for table in listed)))
     columns = usual.select("table_name", F.posexplode("columns")).selectExpr(
         "table_name", "col.column_name", "pos + 1 AS column_pos", "col.declared_type", "col.is_primary_key"

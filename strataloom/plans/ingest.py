@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,12 +20,12 @@ from strataloom.sources.files import (
     UNREADABLE,
     Reader,
     damaged_archives,
-    path_table,
     read_json_documents,
     read_text_files,
 )
-from strataloom.sources.filesystem import Folder, list_files
+from strataloom.sources.filesystem import Folder
 from strataloom.sources.jdbc import Connection, read_jdbc
+from strataloom.sources.listing import in_chunks, list_folder, path_table
 from strataloom.sources.sqlite import read_sqlite
 from strataloom.sources.tables import APPEND, MERGE_AFTER, StoredTable, write_table, write_tables
 
@@ -44,42 +46,56 @@ class InsertResult(NamedTuple):
 
 
 def load_new_files(
-    folder: str, source: FileSource, table: StoredTable, quarantine: StoredTable, label: str | None = None
+    folder: str,
+    source: FileSource,
+    table: StoredTable,
+    quarantine: StoredTable,
+    label: str | None = None,
+    files_per_write: int = 10_000,
 ) -> DataFrame:
     """Append the files under ``folder`` that ``table`` has not seen, and return the table.
 
-    The names of the files go to a table of their own and count once their rows are published, so no crash can load a
-    file twice or lose it. Unreadable records go to ``quarantine`` with their file's name; only a load that has any
-    parses its files twice. A damaged archive is listed there and left out whole, until it is delivered intact.
+    The listing and the names of loaded files are both tables, and only ``files_per_write`` new names at a time leave
+    the executors. Names count once their rows are published, so no crash can load a file twice or lose it, and a
+    restart goes on with the files that are left. Unreadable records go to ``quarantine`` with their file's name; only
+    a write that has any parses its files twice. A damaged archive is listed there and left out whole, until it is
+    delivered intact; archives are examined only after a write has failed.
     """
     if table.has(label):
         return table.read()
     spark = table.spark
     loaded = StoredTable(spark, f"{table.path}/_loaded_files", compact_after=MERGE_AFTER)
-    paths = _unseen(list_files(spark, folder), loaded, table)
-    if damaged := damaged_archives(spark, paths):
-        reports = spark.createDataFrame(pa.table({UNREADABLE: list(damaged.values()), SOURCE_FILE: list(damaged)}))
-        _report_once(spark.createDataFrame([], source.schema).limit(0).unionByName(reports, True), quarantine)
-    if not (paths := [path for path in paths if path not in damaged]):
-        return create_if_absent(table, f"{source.schema}, {SOURCE_FILE} string")
-
-    records, seen = source.reader(spark, paths, source.schema), Observation()
-    readable = records.observe(seen, F.count(UNREADABLE).alias("rejects")).filter(F.col(UNREADABLE).isNull())
-    staged = table.stage(readable.drop(UNREADABLE), APPEND, label)
-    if seen.get["rejects"]:
-        _report_once(records.filter(F.col(UNREADABLE).isNotNull()), quarantine)
-    loaded.append(path_table(spark, paths).coalesce(1).withColumn("load", F.lit(staged.number)), str(staged.number))
-    table.publish(staged)
-    return table.read()
-
 
-def _unseen(paths: list[str], loaded: StoredTable, table: StoredTable) -> list[str]:
+    def load(paths: list[str], write_label: str | None) -> None:
+        records, seen = source.reader(spark, paths, source.schema), Observation()
+        readable = records.observe(seen, F.count(UNREADABLE).alias("rejects")).filter(F.col(UNREADABLE).isNull())
+        staged = table.stage(readable.drop(UNREADABLE), APPEND, write_label)
+        if seen.get["rejects"]:
+            _report_once(records.filter(F.col(UNREADABLE).isNotNull()), quarantine)
+        loaded.append(path_table(spark, paths).coalesce(1).withColumn("load", F.lit(staged.number)), str(staged.number))
+        table.publish(staged)
+
+    for chunk, is_last in in_chunks(_unseen(list_folder(spark, folder), loaded, table), files_per_write):
+        try:
+            load(chunk, label if is_last else None)
+        except (PySparkException, Py4JJavaError):
+            if not (damaged := damaged_archives(spark, chunk)):
+                raise
+            reports = spark.createDataFrame(pa.table({UNREADABLE: list(damaged.values()), SOURCE_FILE: list(damaged)}))
+            _report_once(spark.createDataFrame([], source.schema).limit(0).unionByName(reports, True), quarantine)
+            if sound := [path for path in chunk if path not in damaged]:
+                load(sound, label if is_last else None)
+    return create_if_absent(table, f"{source.schema}, {SOURCE_FILE} string")
+
+
+def _unseen(files: DataFrame, loaded: StoredTable, table: StoredTable) -> DataFrame:
     if not loaded.exists():
-        return paths
+        return files
     begun = {int(commit.label) for commit in loaded.commits() if commit.mode == APPEND}
     abandoned = begun - {commit.number for commit in table.commits()}
     seen = loaded.read().filter(~F.col("load").isin(abandoned))
-    return sorted(path for (path,) in path_table(table.spark, paths).join(seen, "path", "left_anti").collect())
+    # A URI without a host may be spelt with one slash or with three.
+    return files.join(seen.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")), "path", "left_anti")
 
 
 def _report_once(rejects: DataFrame, quarantine: StoredTable) -> None:
@@ -121,10 +137,10 @@ def ingest_manifests(spark: SparkSession, folder: str, output_folder: str) -> Da
 
 
 def gather_sqlite_table(
-    spark: SparkSession, paths: Sequence[str], table: str, schema: str, output_folder: str
+    spark: SparkSession, paths: Sequence[str], table: str, schema: str, output_folder: str, where: str | None = None
 ) -> DataFrame:
-    """Store the rows that ``table`` has in all the SQLite files."""
-    return write_table(read_sqlite(spark, paths, table, schema), output_folder)
+    """Store the rows that ``table`` has in all the SQLite files, or those of them that meet ``where``."""
+    return write_table(read_sqlite(spark, paths, table, schema, where=where), output_folder)
 
 
 def copy_database_table(

@@ -7,11 +7,12 @@ schema and is null for the others.
 import gzip
 import re
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from strataloom.operators.relational import union_all
-from strataloom.runtime import materialize_measured
-from strataloom.sources.filesystem import Folder, require_folder, task_filesystem
+from strataloom.sources.filesystem import task_filesystem
+from strataloom.sources.listing import list_folder, path_table
 
 Reader = Callable[[SparkSession, Sequence[str], str], DataFrame]
 
@@ -35,11 +36,14 @@ _CHUNK_BYTES = 1 << 20
 _CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
-    "multiLine": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "nullValue": "\ufdd0null\ufdd0",
 }
+# A line of quoted and plain fields, without the characters that Spark treats differently when it reads line by line.
+_FIELD = r'(?:"(?:[^"\r\n\x00]++|"")*+"|[^",\r\n\x00]*+)'
+_WHOLE_RECORD = rf"\A(?!\ufeff|[\x00-\x20]++\z){_FIELD}(?:,{_FIELD})*+\z"
+_SPLITTABLE_OPTIONS = {"dateFormat", "timestampFormat", "timeZone", "nullValue"}
 
 
 class SchemaMismatchError(ValueError):
@@ -49,16 +53,32 @@ class SchemaMismatchError(ValueError):
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
     """Comma-separated UTF-8 files. Spaces, line breaks and the difference between null and empty all survive.
 
-    Spark rewrites the line breaks inside values unless it is told how lines end, so that is read off each header.
+    Spark rewrites the line breaks inside values unless it is told how lines end, so that is read off each header. A
+    file larger than one split is shared among tasks if each of its lines is one record; any other file is one task.
     """
-    endings = _inspect_files(spark, paths, _line_ending)
-    kinds = [ending for (ending,) in endings.select("finding").distinct().collect()]
-    mixed = endings.groupBy("finding").agg(F.collect_list("path"))
-    by_ending = {kinds[0]: paths} if len(kinds) == 1 else dict(mixed.collect())
-    return union_all(
-        _read_records(spark, own, schema, "csv", {**_CSV_OPTIONS, "lineSep": ending, **options})
-        for ending, own in by_ending.items()
-    )
+    groups, split_bytes = defaultdict(list), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    def inspect(path: str) -> str:
+        filesystem, location = task_filesystem(path)
+        is_large = filesystem.get_file_info(location).size > split_bytes and not path.endswith(".gz")
+        return f"{int(is_large)}{_line_ending(path)}"
+
+    for path, finding in _inspect_files(spark, paths, inspect).collect():
+        groups[finding[0] == "1" and options.keys() <= _SPLITTABLE_OPTIONS, finding[1:]].append(path)
+    parts = []
+    for (may_split, ending), own in groups.items():
+        for is_splittable, chosen in _by_splittability(spark, own, ending) if may_split else [(False, own)]:
+            settings = {**_CSV_OPTIONS, "multiLine": str(not is_splittable), "lineSep": ending, **options}
+            parts.append(_read_records(spark, chosen, schema, "csv", settings))
+    return union_all(parts)
+
+
+def _by_splittability(spark: SparkSession, paths: Sequence[str], ending: str) -> list[tuple[bool, list[str]]]:
+    """The files in which every line is plainly one whole record, and the others. The search is split among tasks."""
+    lines = spark.read.text(_literal(paths), lineSep=ending).select("value", _file_path().alias("uri"))
+    files = lines.groupBy("uri").agg(F.bool_and(F.col("value").rlike(_WHOLE_RECORD)).alias("is_splittable"))
+    kinds = files.groupBy("is_splittable").agg(F.collect_list("uri")).collect()
+    return [(is_splittable, [*map(unquote, uris)]) for is_splittable, uris in kinds]
 
 
 def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
@@ -81,17 +101,19 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder`` as ``(source_file, text)``. The text is exact, or null if it is not UTF-8."""
-    require_folder(spark, folder)
+    # Spark's file sources skip files of no bytes.
+    empty = list_folder(spark, folder).filter("size = 0").select("path", F.lit(""))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    texts = files.select(F.col("path").alias(SOURCE_FILE), F.try_validate_utf8(F.col("content").cast("string")))
-    return texts.toDF(SOURCE_FILE, "text").unionByName(_empty_files(spark, folder).withColumn("text", F.lit("")))
+    texts = files.select("path", F.try_validate_utf8(F.col("content").cast("string")))
+    return texts.union(empty).toDF(SOURCE_FILE, "text")
 
 
 def _read_records(
     spark: SparkSession, paths: Sequence[str], schema: str, file_format: str, options: dict[str, str]
 ) -> DataFrame:
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREADABLE, "timeZone": "UTC", **options}
-    reader = spark.read.format(file_format).schema(f"{schema}, {UNREADABLE} string").options(**options)
+    reader = spark.read.format(file_format).schema(f"{schema}, {UNREADABLE} string")
+    reader = reader.options(**options).option("ignoreCorruptFiles", False)
     return reader.load(_literal(paths)).withColumn(SOURCE_FILE, _file_path())
 
 
@@ -144,11 +166,6 @@ def _inspect_files(spark: SparkSession, paths: Sequence[str], inspect: Callable[
     return path_table(spark, paths).withColumn("finding", findings.asNondeterministic()("path"))
 
 
-def path_table(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """File names as a table with the column ``path``, so that executors can share out the files."""
-    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-
-
 def damaged_archives(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
     """The gzipped files that cannot be unpacked to their end, such as cut-off uploads, each with the reason."""
 
@@ -164,25 +181,3 @@ def damaged_archives(spark: SparkSession, paths: Sequence[str]) -> dict[str, str
 
     archives = [path for path in paths if path.endswith(".gz")]
     return dict(_inspect_files(spark, archives, damage).dropna().collect()) if archives else {}
-
-
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's file sources skip files of no bytes, so tasks look for those, sharing out the folders of each level."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parent in (path for batch in batches for path in batch["path"].to_pylist()):
-            filesystem, location = task_filesystem(parent)
-            listing = filesystem.get_file_info(pyarrow.fs.FileSelector(location))
-            entries = [entry for entry in listing if not entry.size and not entry.base_name.startswith((".", "_"))]
-            paths = pa.array([f"{parent}/{entry.base_name}" for entry in entries], pa.string())
-            is_file = pa.array([entry.is_file for entry in entries], pa.bool_())
-            yield pa.record_batch({"path": paths, "is_file": is_file})
-
-    folders, count, levels = path_table(spark, [Folder(spark, folder).uri()]), 1, []
-    while count:
-        shared_out = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
-        found = shared_out.mapInArrow(find, "path string, is_file boolean")
-        found, count = materialize_measured(found, F.count_if(~F.col("is_file")))
-        levels.append(found.filter("is_file").select(F.col("path").alias(SOURCE_FILE)))
-        folders = found.filter("NOT is_file")
-    return union_all(levels)

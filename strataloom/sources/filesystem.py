@@ -2,7 +2,7 @@
 
 import contextlib
 from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -76,13 +76,6 @@ def require_folder(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input folder does not exist: {path}")
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files at any depth under ``path``, from Spark's own file listing."""
-    require_folder(spark, path)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return sorted(unquote(uri) for uri in listing.inputFiles())
-
-
 def task_filesystem(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and the path within it, for helpers that open a file inside a task."""
     scheme, authority = urlsplit(path)[:2]

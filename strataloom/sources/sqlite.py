@@ -1,165 +1,143 @@
-"""Finding and reading the tables of many SQLite files."""
+"""Finding and reading the tables of many SQLite files, which are opened read-only and only on executors."""
 
-import contextlib
-import os
+import json
 import sqlite3
-from collections.abc import Iterator, Mapping, Sequence
-from urllib.parse import quote
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
-from strataloom.runtime import materialize_measured
-from strataloom.sources.files import path_table
-from strataloom.sources.filesystem import task_filesystem
+from strataloom.runtime import store
+from strataloom.session import temporary_settings
+from strataloom.sources.listing import path_table
+from strataloom.sources.sqlite_files import fetch, identifier, key_ranges, open_database
+from strataloom.sources.sqlite_source import SqliteDataSource
 
-_FETCH_ROWS = 10_000
-_SPLITS = pa.schema([("path", pa.string()), ("predicate", pa.string()), ("problem", pa.string())])
-_FINDINGS = """path string, table_name string,
+ROWS_PER_SPLIT = 1_000_000
+
+_SPLITS = """path string, table_name string,
     columns array<struct<column_name: string, declared_type: string, is_primary_key: boolean>>,
-    classes array<int>, predicates array<string>, problem string"""
+    predicate string, classes array<int>, problem string"""
 _USER_TABLES = r"SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT LIKE 'sqlite\_%' ESCAPE '\'"
-_MOST_BYTES_IN_MEMORY = 256 << 20
+_PUSHDOWN = {"spark.sql.python.filterPushdown.enabled": "true"}
 
-# SQLite's storage classes, each of which can stand for those before it.
-_STORAGE_CLASSES = {"integer": LongType(), "real": DoubleType(), "text": StringType(), "blob": BinaryType()}
+# The bits for SQLite's storage classes. A wide integer is one that a double cannot hold.
+_INTEGER, _WIDE_INTEGER, _REAL, _TEXT, _BLOB = 1, 2, 4, 8, 16
 
 
 class SqliteSourceError(ValueError):
-    """A file is missing, is no database, or lacks the table or one of its declared columns."""
+    """A file is missing, is no database, cannot be opened here, or lacks the table or one of its declared columns."""
 
 
 def read_sqlite(
-    spark: SparkSession, paths: Sequence[str], table: str, schema: str, rows_per_split: int = 1_000_000
+    spark: SparkSession,
+    paths: Sequence[str],
+    table: str,
+    schema: str,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    where: Column | str | None = None,
 ) -> DataFrame:
-    """The declared columns of ``table`` from all files, which are opened read-only.
+    """The declared columns of ``table`` from all files, or of its rows that meet ``where``.
+
+    Executors first check each file and cut it into key ranges of ``rows_per_split`` rows, so one large file is shared
+    among tasks. That needs a mounted file system; a file on other storage is one split and is opened in memory, or
+    refused if it is larger than 256 MiB.
 
-    Executors first check each file and cut it into row id ranges of ``rows_per_split`` rows, then read the ranges, so
-    one large file is shared among tasks. That needs a mounted file system; a file on other storage is one split and is
-    opened in memory, or refused if it is larger than 256 MiB.
+    Comparisons, lists, null tests and substring searches in ``where`` run inside SQLite, which can use its indexes.
+    Such a read is stored at once, because Spark would reuse the pushed filters for other queries on the same DataFrame.
     """
-    declared = StructType.fromDDL(schema)
-    source = _identifier(table)
-    select = f"SELECT {', '.join(map(_identifier, declared.names))} FROM {source}"
+    select = f"SELECT {', '.join(map(identifier, StructType.fromDDL(schema).names))} FROM {identifier(table)}"
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            try:
-                with _open(path) as connection:
-                    connection.execute(f"{select} WHERE 0")
-                    predicates = _row_ranges(connection, source, rows_per_split) if _is_mounted(path) else ["1"]
-                splits = [{"path": path, "predicate": predicate} for predicate in predicates]
-            except (sqlite3.DatabaseError, FileNotFoundError) as error:
-                splits = [{"path": path, "problem": f"{path}: {error}"}]
-            yield pa.RecordBatch.from_pylist(splits, _SPLITS)
+    def plan(connection: sqlite3.Connection, file: dict) -> list[dict]:
+        connection.execute(f"{select} WHERE 0")
+        return [{"predicate": own} for own in key_ranges(connection, file["path"], table, rows_per_split)]
 
-    splits, summary = materialize_measured(
-        path_table(spark, paths).mapInArrow(plan, "path string, predicate string, problem string"),
-        F.struct(F.count("*").alias("splits"), F.min("problem").alias("problem")),
-    )
-    if summary["problem"] is not None:
-        raise SqliteSourceError(f"Cannot read table {table!r} from {summary['problem']}")
-    return _fetch(splits, summary["splits"], select, declared)
+    splits = _for_each(path_table(spark, paths), plan).select("path", "predicate", "problem").collect()
+    if problems := [f"{split.path}: {split.problem}" for split in splits if split.problem]:
+        raise SqliteSourceError(f"Cannot read table {table!r} from {min(problems)}")
+    spark.dataSource.register(SqliteDataSource)
+    reader = spark.read.format(SqliteDataSource.name()).schema(schema)
+    reader = reader.options(table=table, splits=json.dumps([split[:2] for split in splits]), pushdown=where is not None)
+    if where is None:
+        return reader.load()
+    with temporary_settings(spark, _PUSHDOWN):
+        return store(reader.load().filter(where))
 
 
-def inspect_sqlite(spark: SparkSession, paths: Sequence[str], rows_per_split: int = 1_000_000) -> DataFrame:
-    """``(path, table_name, columns, classes, predicates, problem)`` for every table in the files, found on executors.
+def find_splits(files: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """``(path, table_name, columns, predicate, problem)`` for every key range of every table in the ``files``.
 
-    ``columns`` are ``(column_name, declared_type, is_primary_key)``. SQLite lets any column hold any value, so
-    ``classes`` has for each a bit set of the storage classes in it. ``predicates`` cut the table into splits. A file
-    that cannot be read has one row, with the ``problem``. Views and SQLite's own tables are passed over.
+    ``columns`` are ``(column_name, declared_type, is_primary_key)``. A file that cannot be read has one row, with the
+    ``problem``. Views and SQLite's own tables are passed over.
     """
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            try:
-                with _open(path) as connection:
-                    names = [name for (name,) in connection.execute(_USER_TABLES)]
-                    found = [{"path": path, **_inspect_table(connection, name, rows_per_split)} for name in names]
-            except (sqlite3.DatabaseError, FileNotFoundError) as error:
-                found = [{"path": path, "problem": str(error)}]
-            yield pa.RecordBatch.from_pylist(found, arrow_schema)
+    def tables(connection: sqlite3.Connection, file: dict) -> Iterator[dict]:
+        for (table,) in connection.execute(_USER_TABLES).fetchall():
+            listed = connection.execute("SELECT name, type, pk FROM pragma_table_xinfo(?) WHERE hidden != 1", (table,))
+            columns = [(name, declared_type, key_place > 0) for name, declared_type, key_place in listed]
+            for predicate in key_ranges(connection, file["path"], table, rows_per_split):
+                yield {"table_name": table, "columns": columns, "predicate": predicate}
+
+    return _for_each(files.select("path"), tables)
+
 
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_FINDINGS))
-    return path_table(spark, paths).mapInArrow(inspect, _FINDINGS)
+def with_classes(splits: DataFrame, split_count: int) -> DataFrame:
+    """SQLite lets any column hold any value, so give each split the ``classes`` in its columns, each as a bit set."""
 
+    def scan(connection: sqlite3.Connection, split: dict) -> list[dict]:
+        bits = (f"ifnull(sum(DISTINCT {_class_of(identifier(own['column_name']))}), 0)" for own in split["columns"])
+        query = f"SELECT {', '.join(bits)} FROM {identifier(split['table_name'])} WHERE {split['predicate']}"
+        return [{"classes": connection.execute(query).fetchone()}]
 
-def read_inspected(parts: DataFrame, split_count: int, table: str, classes: Mapping[str, int]) -> DataFrame:
-    """The rows of a table from its ``parts`` in :func:`inspect_sqlite`, given each column's classes in all of them.
+    return _for_each(splits.repartition(max(split_count, 1)), scan)
 
-    A column gets the narrowest Spark type that holds all its classes: bigint, double, string or binary.
+
+def read_splits(splits: DataFrame, split_count: int, classes: Mapping[str, int]) -> DataFrame:
+    """The rows of one table from its ``splits``, given each column's classes in all of them.
+
+    A column gets the narrowest Spark type that holds all its values exactly: bigint, double, string or binary.
     """
     fields, selected = [], []
     for name, present in classes.items():
-        storage = [*_STORAGE_CLASSES][present.bit_length() - 1] if present else "text"
-        fields.append(StructField(name, _STORAGE_CLASSES[storage]))
-        selected.append(f"CAST({_identifier(name)} AS {storage})")
-    splits = parts.select("path", F.explode("predicates").alias("predicate"))
-    return _fetch(splits, split_count, f"SELECT {', '.join(selected)} FROM {_identifier(table)}", StructType(fields))
+        column, is_numeric = identifier(name), 0 < present < _REAL | _WIDE_INTEGER
+        # A plain cast would keep only fifteen digits of a real.
+        value = column if is_numeric else f"iif(typeof({column}) = 'real', quote({column}), {column})"
+        if is_numeric:
+            storage, spark_type = ("real", DoubleType()) if present & _REAL else ("integer", LongType())
+        else:
+            storage, spark_type = ("blob", BinaryType()) if present & _BLOB else ("text", StringType())
+        fields.append(StructField(name, spark_type))
+        selected.append(f"CAST({value} AS {storage})")
+    arrow_schema = to_arrow_schema(StructType(fields))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            query = f"SELECT {', '.join(selected)} FROM {identifier(split['table_name'])} WHERE {split['predicate']}"
+            with open_database(split["path"]) as connection:
+                yield from fetch(connection, query, arrow_schema)
 
+    return splits.repartition(max(split_count, 1)).mapInArrow(read, StructType(fields))
 
-def _inspect_table(connection: sqlite3.Connection, table: str, rows_per_split: int) -> dict:
-    listed = connection.execute("SELECT name, type, pk FROM pragma_table_xinfo(?) WHERE hidden != 1", (table,))
-    columns = [(name, declared_type, key_place > 0) for name, declared_type, key_place in listed]
-    kinds = ", ".join(f"group_concat(DISTINCT typeof({_identifier(name)}))" for name, _, _ in columns)
-    present = connection.execute(f"SELECT {kinds} FROM {_identifier(table)}").fetchone()
-    classes = [sum(1 << bit for bit, name in enumerate(_STORAGE_CLASSES) if name in (own or "")) for own in present]
-    predicates = _row_ranges(connection, _identifier(table), rows_per_split)
-    return {"table_name": table, "columns": columns, "classes": classes, "predicates": predicates}
 
+def _class_of(column: str) -> str:
+    integer = f"iif({column} BETWEEN {-(2**53)} AND {2**53}, {_INTEGER}, {_WIDE_INTEGER})"
+    others = f"WHEN 'real' THEN {_REAL} WHEN 'text' THEN {_TEXT} WHEN 'blob' THEN {_BLOB}"
+    return f"CASE typeof({column}) WHEN 'integer' THEN {integer} {others} END"
 
-def _fetch(splits: DataFrame, split_count: int, select: str, schema: StructType) -> DataFrame:
-    arrow_schema = to_arrow_schema(schema)
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (split for batch in batches for split in batch.to_pylist()):
-            with _open(split["path"]) as connection:
-                cursor = connection.execute(f"{select} WHERE {split['predicate']}")
-                while rows := cursor.fetchmany(_FETCH_ROWS):
-                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
-
-    return splits.repartition(max(split_count, 1)).mapInArrow(fetch, schema)
-
-
-def _identifier(name: str) -> str:
-    """Backticks, because SQLite takes an unknown name in double quotes for a string."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _is_mounted(path: str) -> bool:
-    return isinstance(task_filesystem(path)[0], pyarrow.fs.LocalFileSystem)
-
-
-def _open(path: str) -> contextlib.closing[sqlite3.Connection]:
-    filesystem, location = task_filesystem(path)
-    found = filesystem.get_file_info(location)
-    if not found.is_file:
-        raise FileNotFoundError("no such file")
-    if _is_mounted(path):
-        return contextlib.closing(sqlite3.connect(f"file:{quote(os.path.abspath(location))}?mode=ro", uri=True))
-    if found.size > _MOST_BYTES_IN_MEMORY:
-        raise sqlite3.NotSupportedError("too large to open in memory; put it on storage that the executors mount")
-    connection = sqlite3.connect(":memory:")
-    with filesystem.open_input_file(location) as stream:
-        connection.deserialize(stream.read())
-    return contextlib.closing(connection)
-
-
-def _row_ranges(connection: sqlite3.Connection, source: str, rows: int) -> list[str]:
-    """Predicates that cut a table into runs of equally many rows, however its ids are spaced."""
-    try:
-        (start,) = connection.execute(f"SELECT min(_rowid_) FROM {source}").fetchone()
-    except sqlite3.OperationalError:
-        start = None
-    if start is None:
-        return ["1"]
-    skip_ahead = f"SELECT _rowid_ FROM {source} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT 1 OFFSET ?"
-    predicates = []
-    while following := connection.execute(skip_ahead, (start, rows)).fetchone():
-        predicates.append(f"_rowid_ >= {start} AND _rowid_ < {following[0]}")
-        (start,) = following
-    return [*predicates, f"_rowid_ >= {start}"]
+def _for_each(rows: DataFrame, examine: Callable[[sqlite3.Connection, dict], Iterator[dict] | list[dict]]) -> DataFrame:
+    """Each row with what ``examine`` finds in the file at its ``path``, or with the ``problem`` that it meets."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_SPLITS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            try:
+                with open_database(row["path"]) as connection:
+                    findings = list(examine(connection, row))
+            except (sqlite3.DatabaseError, FileNotFoundError) as error:
+                findings = [{"problem": str(error)}]
+            yield pa.RecordBatch.from_pylist([row | finding for finding in findings], arrow_schema)
+
+    return rows.mapInArrow(run, _SPLITS)

@@ -33,9 +33,10 @@ def landing(tmp_path):
 
 @pytest.fixture
 def load(spark, folder, landing):
-    def run(reader, schema, **options):
+    def run(reader, schema, files_per_write=100, **options):
         bronze, quarantine = StoredTable(spark, f"{folder}/bronze", **options), StoredTable(spark, f"{folder}/rejects")
-        return ingest.load_new_files(str(landing), ingest.FileSource(reader, schema), bronze, quarantine)
+        source = ingest.FileSource(reader, schema)
+        return ingest.load_new_files(str(landing), source, bronze, quarantine, files_per_write=files_per_write)
 
     return run
 
@@ -231,3 +232,41 @@ def test_unknown_sqlite_files_become_a_database_and_misfits_are_reported(spark,
     with pytest.raises(RefusedStatementError):
         found.sql("SELECT * FROM v")
     assert {path: path.read_bytes() for path in landing.iterdir()} == before
+
+
+def test_many_files_load_in_bounded_chunks_and_a_restart_goes_on_with_the_rest(landing, load):
+    def reader(spark, paths, schema):
+        sizes.append(len(paths))
+        if len(sizes) == 2:
+            raise InterruptedError
+        return files.read_json_lines(spark, paths, schema)
+
+    for number in range(25):
+        (folder := landing / f"_day={number % 2}" / str(number % 3)).mkdir(parents=True, exist_ok=True)
+        (folder / f"{number}.json").write_text(f'{{"id": {number}}}')
+    for unfinished in ("_temporary", ".hidden.json", "26.json._COPYING_"):
+        (landing / unfinished).write_text('{"id": -1}')
+    sizes = []
+    with pytest.raises(InterruptedError):
+        load(reader, "id int", files_per_write=10)
+    for _ in range(2):
+        assert bag(load(reader, "id int", files_per_write=10), "id") == {(number,): 1 for number in range(25)}
+    assert sizes == [10, 10, 10, 5]
+
+
+def test_a_large_csv_file_is_split_unless_it_has_a_quoted_line_break(spark, landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8000"})
+    chance, pieces = random.Random(6), ["a", " ", ",", '"', "\\", "\t", "é", "#", "🔧", "null"]
+    values = [None, "", *("".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(2_000))]
+    plain = [(value, chance.choice(values[:4])) for value in values]
+    for name, rows, line_end in (("a [1]%20.csv", plain, "\r\n"), ("b.csv", [*plain, ("x\ny", "z")], "\n")):
+        with open(landing / name, "w", newline="", encoding="utf-8") as stream:
+            csv.writer(stream, quoting=csv.QUOTE_NOTNULL, lineterminator=line_end).writerows([("a", "b"), *rows])
+        read = files.read_csv(spark, [str(landing / name)], "a string, b string")
+        assert bag(read, "a", "b") == Counter(rows) and (read.rdd.getNumPartitions() > 1) == (rows is plain)
+
+
+def test_a_sound_archive_is_unpacked_only_by_the_load_itself(landing, load, monkeypatch):
+    monkeypatch.setattr(ingest, "damaged_archives", None)
+    (landing / "a.json.gz").write_bytes(gzip.compress(b'{"id": 1}'))
+    assert bag(load(files.read_json_lines, "id int"), "id") == {(1,): 1}
