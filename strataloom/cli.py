@@ -12,8 +12,10 @@ from strataloom.operators.catalog import RefusedStatementError, run_readonly_sql
 from strataloom.operators.lineage import column_lineage, table_lineage
 from strataloom.plans.discovery import open_sqlite_folder
 from strataloom.plans.ingest import ingest_manifests, ingest_text_folder
-from strataloom.plans.knowledge_graph import texts_to_graph
-from strataloom.plans.taxonomies import texts_to_taxonomies
+from strataloom.plans.knowledge_graph import link_mentions, texts_to_graph
+from strataloom.plans.questions import find_joins
+from strataloom.plans.revisions import refresh_graph
+from strataloom.plans.taxonomies import texts_to_subsumption_taxonomy, texts_to_taxonomies
 from strataloom.plans.warehouse import SOURCES, load_warehouse
 from strataloom.queries import chats, database, graph, lineage, taxonomy, warehouse
 from strataloom.session import build_session
@@ -42,6 +44,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_readonly_sql(options.statement, read_tables(spark, options.data_dir, options.tables))
 
 
+def _find_joins(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find from the data how tables of a folder join, on one column or several."""
+    joins = find_joins(read_tables(spark, options.data_dir, options.tables))
+    schema = "table_name string, columns array<string>, key_table string, key_columns array<string>, overlap double"
+    return spark.createDataFrame([(join.table, join.columns, *join.key, join.overlap) for join in joins], schema)
+
+
 def _load_warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run or resume the warehouse load; the input folder has one subfolder per raw source."""
     sources = {name: f"{options.input_folder}/{name}" for name in SOURCES}
@@ -53,6 +62,23 @@ def _build_graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return texts_to_graph(ingest_text_folder(spark, options.input_folder, options.output_folder), options.output_folder)
 
 
+def _refresh_graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load a Parquet delivery of graph documents, withdrawing the facts that their new editions no longer give."""
+    return refresh_graph(spark.read.parquet(options.input_folder), options.output_folder)
+
+
+def _link_mentions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find the entities of a Parquet table of graph documents in a folder of text files."""
+    texts = ingest_text_folder(spark, options.input_folder, options.output_folder)
+    return link_mentions(texts, spark.read.parquet(options.graph_documents), options.output_folder)
+
+
+def _build_term_tree(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn a folder of text files into one nested taxonomy, by which terms occur together."""
+    texts = ingest_text_folder(spark, options.input_folder, options.output_folder)
+    return texts_to_subsumption_taxonomy(texts, options.output_folder)
+
+
 def _build_taxonomies(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn each text file of a folder into a taxonomy."""
     texts = ingest_text_folder(spark, options.input_folder, options.output_folder)
@@ -92,10 +118,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the command 'list'")
     query.add_argument("data_dir")
     add("sql", _sql, "statement", "data_dir").add_argument("tables", nargs="+")
+    add("find-joins", _find_joins, "data_dir").add_argument("tables", nargs="+")
     folders = ("input_folder", "output_folder")
     load = add("load-warehouse", _load_warehouse, *folders)
     load.add_argument("--run-time", type=datetime.fromisoformat, help="in ISO 8601, by default now; UTC unless stated")
     add("build-graph", _build_graph, *folders)
+    add("refresh-graph", _refresh_graph, *folders)
+    add("link-mentions", _link_mentions, "input_folder", "graph_documents", "output_folder")
+    add("build-term-tree", _build_term_tree, *folders)
     add("build-taxonomies", _build_taxonomies, *folders)
     add("build-lineage", _build_lineage, *folders)
     add("open-sqlite", _open_sqlite, *folders).add_argument("statement", nargs="?")

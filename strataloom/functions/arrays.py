@@ -11,6 +11,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def stretch(array: Column, start: Column, length: Column) -> Column:
+    """``length`` elements from index ``start``. Inside a lambda, Spark's ``slice`` copies the whole array each time."""
+    return F.transform(F.array_repeat(F.lit(0), length), lambda _, step: array[start + step])
+
+
 def only_fields(array: str, *fields: str) -> Column:
     """An array of structs cut down to ``fields``, so that a scan skips the others. A null element gets null fields."""
     return F.arrays_zip(*(F.col(array)[name].alias(name) for name in fields))

@@ -2,13 +2,20 @@
 
 Spark's JSON functions are lenient in ways that matter for dirty input: they ignore text after the first value, pass
 numbers through a double and cannot tell ``42`` from ``"42"``, while the variant type refuses repeated member names.
-They also give null, as if for malformed text, where their parser meets one of its limits. Such rows take a slower way.
+They also give null, as if for malformed text, where their parser meets one of its limits. The rare texts that come
+near a limit, and no others, are therefore sent to Python's parser, which reads them whole.
 """
 
+from collections.abc import Callable
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from strataloom.functions.arrays import bind
+from strataloom.functions.deep_json import encodable, load_json
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
@@ -17,82 +24,46 @@ _DECIMAL_TEXT = r"\A *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9
 _STRING_MARK = "s"
 
 # The parser refuses 1,000 levels, numbers of 1,000 digits, names of 50,000 characters and strings of 20 million.
-_SHORTEST_REFUSED = 1_000
-_LONGEST_STRING = 20_000_000
-_LEVELS_KEPT = 100
-_LONG_DIGITS = f"({_STRING_TOKEN})|([0-9]{{300}})[0-9]++"
-_LONG_NAME = rf'"((?:[^"\\]|\\u....|\\.){{10000}}+)(?:[^"\\]++|\\.)*+"(?=\s*+:)|{_STRING_TOKEN}'
+_ALWAYS_SAFE_BYTES = 990
+_NEVER_SAFE_BYTES = 49_000
+_MANY_BRACKETS_OR_DIGITS = r"\A(?:[^\[{]*+[\[{]){990}+|(?<![0-9])[0-9]{300}"
 
-# The grammar of RFC 8259, for an array or object that holds no other.
-_GAP = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_SCALAR = rf'{_GAP}(?:""|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null){_GAP}'
-_MEMBER = f'{_GAP}""{_GAP}:{_SCALAR}'
-_FLAT = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_GAP})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_GAP})\}}"
+_MEMBER = {"name": pa.string(), "text": pa.string()}
+_MEMBERS = pa.list_(pa.struct({**_MEMBER, "members": pa.list_(pa.struct(_MEMBER))}))
+_MALFORMED = ...
 
 
 def is_json(text: Column) -> Column:
     """True if the whole text is exactly one well-formed JSON value, however deep or long."""
-    return _parses(text) | F.when(F.octet_length(text) > _SHORTEST_REFUSED, _fits_grammar(text)).otherwise(False)
-
-
-def _parses(text: Column) -> Column:
-    """The text is the first of two array elements. The second, its hash, is reached only if nothing trails."""
-    seal = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    return _by_either_parser(text, _parses, lambda whole: _load(whole) is not _MALFORMED, pa.bool_())
 
 
-def _fits_grammar(text: Column) -> Column:
-    """Empty all strings, then turn the innermost arrays and objects into nulls until only a scalar is left."""
+def is_json_object(text: Column) -> Column:
+    """True if the whole text is exactly one well-formed JSON object."""
+    return is_json(text) & text.rlike(r"\A\s*\{")
 
-    def reduce(rest: Column, _: Column) -> Column:
-        stuck = F.when(rest.rlike(rf"\A{_SCALAR}\z"), "null")
-        return F.when(rest.rlike(_FLAT), F.regexp_replace(rest, _FLAT, " null ")).otherwise(stuck)
 
-    levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\]}]")))
-    return F.aggregate(levels, F.regexp_replace(text, _STRING, '""'), reduce).isNotNull()
+def salvage_json(text: Column) -> Column:
+    """The text if it is JSON, else its span from the first ``{`` to the last ``}`` if that is, else null."""
+    return _by_either_parser(text, _salvaged, lambda whole: _salvage(whole)[0], pa.string())
 
 
-def within_parser_limits(document: Column) -> Column:
-    """Well-formed JSON that Spark's parser can read, for looking up members near the top.
+def salvage_members(text: Column) -> Column:
+    """The members of the object that :func:`salvage_json` finds, repeated names included; null if it finds none.
 
-    A document that it reads anyway is unchanged. In another, containers below level 100 are emptied, and digits and
-    member names of absurd length are shortened. A string value that the parser cannot hold fails the job.
+    A member is ``(name, text, members)``: its value if that is a string, or else the value's own ``(name, text)`` if it
+    is an object.
     """
 
-    def keep_shallow(state: Column, token: Column) -> Column:
-        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        kept = F.when(F.least(depth, state["depth"]) < _LEVELS_KEPT, F.concat(state["kept"], token))
-        return F.struct(depth.alias("depth"), kept.otherwise(state["kept"]).alias("kept"))
-
-    def fitted(text: Column) -> Column:
-        shortened = F.regexp_replace(F.regexp_replace(text, _LONG_DIGITS, "$1$3"), _LONG_NAME, '"$1$2"')
-        tokens = F.regexp_extract_all(shortened, F.lit(rf'[\[\]{{}}]|(?:[^\[\]{{}}"]++|{_STRING_TOKEN})++'), 0)
-        shallow = F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS kept)"), keep_shallow)["kept"]
-        has_huge_string = F.exists(
-            F.regexp_extract_all(text, F.lit(_STRING_TOKEN), 1), lambda one: F.octet_length(one) >= _LONGEST_STRING
-        )
-        too_long = F.raise_error(f"Spark cannot read a JSON string of {_LONGEST_STRING} bytes or more.")
-        return (
-            F.when(F.octet_length(text) <= _SHORTEST_REFUSED, text)
-            .when((F.octet_length(text) > _LONGEST_STRING) & has_huge_string, too_long)
-            .when(_parses(text), text)
-            .otherwise(shallow)
-        )
-
-    return bind(document, fitted)
-
+    def in_spark(whole: Column) -> Column:
+        return _marked_members(F.regexp_replace(_salvaged(whole), _STRING_TOKEN, f'"{_STRING_MARK}$1"'), levels=2)
 
-def is_json_object(text: Column) -> Column:
-    """True if the whole text is exactly one well-formed JSON object."""
-    return is_json(text) & text.rlike(r"\A\s*\{")
+    return _by_either_parser(text, in_spark, lambda whole: _loaded_members(_salvage(whole)[1], levels=2), _MEMBERS)
 
 
-def salvage_json(text: Column) -> Column:
-    """The text if it is JSON, else its span from the first ``{`` to the last ``}`` if that is, else null."""
-    span = F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1)
-    return F.when(is_json(text), text).when(is_json(span), span)
+def last_member(members: Column, name: str) -> Column:
+    """The last of the members with that name, or null."""
+    return F.try_element_at(F.filter(members, lambda member: member["name"] == name), F.lit(-1))
 
 
 def json_decimal(text: Column, member: str, data_type: str = "decimal(10,2)") -> Column:
@@ -100,41 +71,99 @@ def json_decimal(text: Column, member: str, data_type: str = "decimal(10,2)") ->
 
     Halves go away from zero. Malformed JSON and missing, non-numeric or oversized values give null.
     """
-    numbers_quoted = F.regexp_replace(text, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
-    document = within_parser_limits(F.when(is_json(text), numbers_quoted))
-    return bind(F.from_json(document, "map<string,string>")[member], _short_decimal).try_cast(data_type)
 
+    def in_spark(whole: Column) -> Column:
+        numbers_quoted = F.regexp_replace(whole, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
+        return F.from_json(F.when(_parses(whole), numbers_quoted), "map<string,string>")[member]
 
-def _short_decimal(number: Column) -> Column:
-    """A number of any length and exponent as ``0.<digits>e<power>``, which rounds alike in every decimal type."""
-    sign, whole, fraction, exponent = (F.regexp_extract(number, _DECIMAL_TEXT, group) for group in range(1, 5))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    power = F.coalesce(exponent.try_cast("double"), F.lit(0)) + F.length(digits) - F.length(fraction)
-    bounded = F.when(digits == "", 0).otherwise(F.greatest(F.lit(-50), F.least(F.lit(50), power)).cast("int"))
-    return F.when(number.rlike(_DECIMAL_TEXT), F.concat(sign, F.lit("0."), digits.substr(1, 40), F.lit("0e"), bounded))
+    def in_python(whole: str) -> str | None:
+        pairs = loaded if isinstance(loaded := _load(whole), tuple) else ()
+        value = next((value for name, value in pairs if name == member), None)
+        return value.decode() if isinstance(value, bytes) else encodable(value) if isinstance(value, str) else None
+
+    return bind(_by_either_parser(text, in_spark, in_python, pa.string()), _short_decimal).try_cast(data_type)
 
 
-def mark_strings(document: Column) -> Column:
-    """Prefix every string of well-formed JSON, so that :func:`members` and :func:`string_value` can tell its type."""
-    return within_parser_limits(F.regexp_replace(document, _STRING_TOKEN, f'"{_STRING_MARK}$1"'))
+def json_string(text: Column) -> Column:
+    """The text as a quoted and escaped JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
 
+def _by_either_parser(
+    text: Column, in_spark: Callable[[Column], Column], in_python: Callable[[str], Any], kind: pa.DataType
+) -> Column:
+    def is_unusual(whole: Column) -> Column:
+        size = F.octet_length(whole)
+        return (size > _ALWAYS_SAFE_BYTES) & ((size > _NEVER_SAFE_BYTES) | whole.rlike(_MANY_BRACKETS_OR_DIGITS))
 
-def members(marked: Column) -> Column:
-    """The ``(name, value)`` pairs of a marked JSON object, values still marked; null for any other value."""
-    entries = F.map_entries(F.from_json(marked, "map<string,string>"))
-    return F.transform(entries, lambda e: F.struct(string_value(e["key"]).alias("name"), e["value"].alias("value")))
+    @F.arrow_udf(from_arrow_type(kind))
+    def read_unusual(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), kind)
+        return pa.array([whole and in_python(whole) for whole in texts.to_pylist()], kind)
 
+    unusual = read_unusual(bind(text, lambda whole: F.when(is_unusual(whole), F.make_valid_utf8(whole))))
+    return F.coalesce(unusual, bind(text, lambda whole: F.when(is_unusual(whole), None).otherwise(in_spark(whole))))
 
-def last_member(pairs: Column, name: str) -> Column:
-    """The last of the :func:`members` with that name, or null."""
-    return F.try_element_at(F.filter(pairs, lambda pair: pair["name"] == name), F.lit(-1))
+
+def _parses(text: Column) -> Column:
+    """The text is the first of two array elements. The second, its hash, is reached only if nothing trails."""
+    seal = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
+    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
-def string_value(marked: Column) -> Column:
-    """The text of a marked member value if it is a JSON string, else null."""
-    return F.when(marked.startswith(_STRING_MARK), F.substr(marked, F.lit(len(_STRING_MARK) + 1)))
+def _salvaged(text: Column) -> Column:
+    span = F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1)
+    return F.when(_parses(text), text).when(_parses(span), span)
 
 
-def json_string(text: Column) -> Column:
-    """The text as a quoted and escaped JSON string."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def _marked_members(marked: Column, levels: int) -> Column:
+    """Every string of the JSON begins with a mark, which tells it from other values once all are read as text."""
+
+    def unmarked(value: Column) -> Column:
+        return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(len(_STRING_MARK) + 1)))
+
+    def member(entry: Column) -> Column:
+        inner = F.when(entry["value"].startswith("{"), entry["value"])
+        below = [_marked_members(inner, levels - 1).alias("members")] if levels > 1 else []
+        return F.struct(unmarked(entry["key"]).alias("name"), unmarked(entry["value"]).alias("text"), *below)
+
+    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>")), member)
+
+
+def _short_decimal(number: Column) -> Column:
+    """A number of any length and exponent as ``0.<digits>e<power>``, which rounds alike in every decimal type."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _DECIMAL_TEXT, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.coalesce(exponent.try_cast("double"), F.lit(0)) + F.length(digits) - F.length(fraction)
+    bounded = F.when(digits == "", 0).otherwise(F.greatest(F.lit(-50), F.least(F.lit(50), power)).cast("int"))
+    return F.when(number.rlike(_DECIMAL_TEXT), F.concat(sign, F.lit("0."), digits.substr(1, 40), F.lit("0e"), bounded))
+
+
+def _load(text: str) -> Any:
+    """Objects become tuples of pairs, and numbers the bytes of their spelling."""
+    try:
+        return load_json(text, object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode)
+    except ValueError:
+        return _MALFORMED
+
+
+def _salvage(text: str) -> tuple[str | None, Any]:
+    for candidate in (text, text[text.find("{") : text.rfind("}") + 1]):
+        if (loaded := _load(candidate)) is not _MALFORMED:
+            return candidate, loaded
+    return None, None
+
+
+def _loaded_members(loaded: Any, levels: int) -> list[dict] | None:
+    if not levels or not isinstance(loaded, tuple):
+        return None
+    return [
+        {
+            "name": encodable(name),
+            "text": encodable(value) if isinstance(value, str) else None,
+            "members": _loaded_members(value, levels - 1),
+        }
+        for name, value in loaded
+    ]

@@ -4,8 +4,6 @@ A category is ``(path, depth, terms)``. Its path is a JSON pointer (RFC 6901): `
 down, with ``~`` written ``~0`` and ``/`` written ``~1``.
 """
 
-import json
-import re
 from typing import Any
 
 import pyarrow as pa
@@ -13,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strataloom.functions.arrays import bind
+from strataloom.functions.deep_json import encodable, load_json
 from strataloom.functions.json_text import json_string
 
 _TREE_TYPE = "struct<categories: array<struct<path: string, depth: int, terms: array<string>>>, problem: string>"
 _CATEGORY = pa.struct([("path", pa.string()), ("depth", pa.int32()), ("terms", pa.list_(pa.string()))])
 _TREE = pa.struct([("categories", pa.list_(_CATEGORY)), ("problem", pa.string())])
-_TOKEN = re.compile(r'[\[\]{}]|"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++', re.DOTALL)
 
 
 def read_tree(reply: Column) -> Column:
@@ -39,7 +37,7 @@ def _read(reply: str | None) -> dict[str, Any]:
     if reply is None:
         return {"problem": "no_reply"}
     try:
-        tree = _load(reply)
+        tree = load_json(reply, parse_int=float)
     except ValueError:
         return {"problem": "not_json"}
     if not isinstance(tree, dict) or len(tree) != 1:
@@ -49,53 +47,21 @@ def _read(reply: str | None) -> dict[str, Any]:
     while unvisited:
         parent, depth, children = unvisited.pop()
         for name, value in children.items():
-            path = f"{parent}/{_encodable(name).replace('~', '~0').replace('/', '~1')}"
+            path = f"{parent}/{encodable(name).replace('~', '~0').replace('/', '~1')}"
             if isinstance(value, dict):
                 categories.append((path, depth, []))
                 unvisited.append((path, depth + 1, value))
             elif isinstance(value, list) and all(isinstance(term, str) for term in value):
-                categories.append((path, depth, [_encodable(term) for term in value]))
+                categories.append((path, depth, [encodable(term) for term in value]))
             else:
                 return {"problem": "bad_value"}
     return {"categories": categories}
 
 
-def _load(text: str) -> Any:
-    try:
-        return json.loads(text, parse_int=float, parse_constant=_refuse_constant)
-    except RecursionError:
-        return _load_level_by_level(text)
-
-
-def _load_level_by_level(text: str) -> Any:
-    """Load each array and object alone, innermost first, with ``NaN`` holding the places of those inside it."""
-
-    def load(parts: list[str], inner: list[Any]) -> Any:
-        def fill(name: str) -> Any:
-            return inner.pop() if inner else _refuse_constant(name)
-
-        inner.reverse()
-        return json.loads("".join(parts), parse_int=float, parse_constant=fill)
-
-    levels = [([], [])]
-    for token in _TOKEN.findall(text):
-        if token in "[{":
-            levels.append(([], []))
-        levels[-1][0].append(token)
-        if token in "]}" and len(levels) > 1:
-            value = load(*levels.pop())
-            levels[-1][0].append(" NaN ")
-            levels[-1][1].append(value)
-    return load(*levels[-1])
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _encodable(text: str) -> str:
-    """JSON can escape half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
+def path_of(names: Column) -> Column:
+    """The path through an array of category names, from the root down."""
+    escaped = F.transform(names, lambda name: F.regexp_replace(F.regexp_replace(name, "~", "~0"), "/", "~1"))
+    return F.concat(F.lit("/"), F.array_join(escaped, "/"))
 
 
 def path_names(path: Column) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.arrays import bind
-from strataloom.functions.json_text import salvage_json, within_parser_limits
+from strataloom.functions.json_text import salvage_json
 from strataloom.functions.trees import read_tree
-from strataloom.models.calls import Model, ModelStep
+from strataloom.models.calls import ModelStep
+from strataloom.models.services import Model
 from strataloom.operators.extraction import Extractor
 from strataloom.operators.taxonomy import Organizer, tree_fault
 from strataloom.sources import schemas
@@ -56,8 +57,9 @@ def model_organizer(model: Model, reply_folder: str, domain: str = "one subject"
 
 
 def _read_graph(reply: Column) -> Column:
+    """A reply that is too deep for Spark's parser, or has too long a number, is a misfit like one of another shape."""
     schema = f"nodes {schemas.NODES}, relationships {schemas.RELATIONSHIPS}, misfit string"
-    return F.from_json(within_parser_limits(salvage_json(reply)), schema, {"columnNameOfCorruptRecord": "misfit"})
+    return F.from_json(salvage_json(reply), schema, {"columnNameOfCorruptRecord": "misfit"})
 
 
 def _graph_fault(_text: Column, reply: Column) -> Column:

@@ -94,13 +94,14 @@ def _describe(name: str, table: DataFrame, sample_rows: int) -> DataFrame:
         F.lit(name.lower()).alias("table_name"),
         F.lit([column.lower() for column in table.columns])[index].alias("column_name"),
         (index + 1).alias("column_pos"),
-        F.lit([_kind(field.dataType) for field in table.schema])[index].alias("kind"),
+        F.lit([column_kind(field.dataType) for field in table.schema])[index].alias("kind"),
         "null_count",
         values[index].alias("sample_values"),
     )
 
 
-def _kind(data_type: T.DataType) -> str:
+def column_kind(data_type: T.DataType) -> str:
+    """A type without its width: ``integer``, ``decimal``, ``float``, ``text``, ``timestamp`` or its own name."""
     return next((kind for kind, types in _KINDS.items() if isinstance(data_type, types)), data_type.typeName())
 
 
@@ -126,7 +127,7 @@ def join_keys(database: Database) -> DataFrame:
         cells = []
         for field in table.schema:
             values = {"integer": "bigint({}), string(NULL)", "text": "bigint(NULL), string({})"}
-            if (kind := _kind(field.dataType)) in values:
+            if (kind := column_kind(field.dataType)) in values:
                 cells.append(f"{len(columns)}, {values[kind].format(quoted(field.name))}")
                 columns.append([name.lower(), field.name.lower()])
         if cells:

@@ -7,9 +7,10 @@ the blocks that hold it. The blocks stay where they are, cached over a checkpoin
 Figures per centre are arrays with one *cell* for each start and cluster.
 """
 
+import functools
 import math
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from strataloom.operators.relational import first_rows
+from strataloom.operators.seeding import Seeds, Vector, oversample
 from strataloom.operators.terms import tfidf_terms
 from strataloom.runtime import materialize, materialize_counted, materialize_measured
 
@@ -35,7 +36,7 @@ _COUNTER = ""
 
 @dataclass(frozen=True)
 class KMeans:
-    """Lloyd's algorithm from ``starts`` random choices of vectors, keeping the start of lowest cost.
+    """Lloyd's algorithm from ``starts`` seedings of ``seeding_passes`` each, keeping the start of lowest cost.
 
     It stops when another iteration would lower no start's mean squared distance by more than ``tolerance``. If that
     takes over ``max_iterations``, or a cluster runs empty in all starts of ``attempts`` draws, it raises an error.
@@ -47,6 +48,7 @@ class KMeans:
     tolerance: float = 5e-6
     max_iterations: int = 300
     attempts: int = 10
+    seeding_passes: int = 3
 
 
 class ClusteringError(RuntimeError):
@@ -79,7 +81,7 @@ def _pack_block(entries: pa.Table) -> pa.Table:
 class _Block:
     """A packed block as a sparse matrix of terms by tokens; ``shape`` is starts by clusters."""
 
-    def __init__(self, packed: pa.Table, shape: tuple[int, int]):
+    def __init__(self, packed: pa.Table, shape: tuple[int, int] = (1, 1)):
         terms, tokens, weights = pa.ipc.open_stream(packed["entries"][0].as_py()).read_next_batch().columns
         self.terms, self._rows = terms.dictionary, terms.indices.to_numpy()
         self._tokens, self._columns = tokens.dictionary, tokens.indices.to_numpy()
@@ -87,14 +89,28 @@ class _Block:
         self._number = packed["block"][0]
         self._starts, self._clusters = shape
 
-    def picked(self, picks: Mapping[tuple[int, int], str]) -> np.ndarray:
-        """The cluster that each term was picked to found in each start, or -1."""
-        assigned = np.full((len(self.terms), self._starts), -1)
-        rows = pc.index_in(list(picks.values()), self.terms).to_pylist()
-        for (start, cluster), row in zip(picks, rows, strict=True):
-            if row is not None:
-                assigned[row, start] = cluster
-        return assigned
+    def vector(self, row: int) -> Vector:
+        """The vector of one term."""
+        own = np.flatnonzero(self._rows == row)
+        entries = zip(self._tokens.take(self._columns[own]).to_pylist(), self._weights[own].tolist(), strict=True)
+        return tuple(sorted(entry for entry in entries if entry[0] != _COUNTER))
+
+    def distances(self, vector: Vector) -> np.ndarray:
+        """Every term's squared distance from a vector, exactly zero for the terms that have it."""
+        distances = self._squared_lengths + sum(weight**2 for _, weight in vector)
+        for token, weight in vector:
+            own = self._entries_by_token.get(token, [])
+            distances[self._rows[own]] -= 2 * weight * self._weights[own]
+        return distances
+
+    @functools.cached_property
+    def _squared_lengths(self) -> np.ndarray:
+        return np.bincount(self._rows, self._weights**2) - 1
+
+    @functools.cached_property
+    def _entries_by_token(self) -> dict[str, np.ndarray]:
+        entries = np.split(np.argsort(self._columns), np.cumsum(np.bincount(self._columns))[:-1])
+        return dict(zip(self._tokens.to_pylist(), entries, strict=True))
 
     def nearest(self, totals: pa.Table, sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The nearest cluster of each term in each start."""
@@ -140,21 +156,22 @@ def _partition(entries: DataFrame, blocks: int, settings: KMeans) -> DataFrame:
     in_place = packed.repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block").cache()
     try:
         in_place.count()
-        for attempt in range(settings.attempts):
-            picks = _random_picks(entries, replace(settings, seed=settings.seed + attempt))
-            if (chosen := _iterate(in_place.groupBy("block"), blocks, picks, settings)) is not None:
+        by_block = in_place.groupBy("block")
+        for seed in range(settings.seed, settings.seed + settings.attempts):
+            seeds = oversample(by_block, _Block, settings.clusters, settings.starts, settings.seeding_passes, seed)
+            if (chosen := _iterate(by_block, blocks, seeds, settings)) is not None:
                 return chosen
     finally:
         in_place.unpersist()
     raise ClusteringError(f"A cluster ran empty in every start of {settings.attempts} attempts.")
 
 
-def _iterate(by_block: GroupedData, blocks: int, picks: Mapping, settings: KMeans) -> DataFrame | None:
-    shape = settings.starts, len(picks) // settings.starts
+def _iterate(by_block: GroupedData, blocks: int, seeds: Seeds, settings: KMeans) -> DataFrame | None:
+    shape = seeds.shape
 
-    def sums_of_picks(rows: pa.Table) -> pa.Table:
+    def first_sums(rows: pa.Table) -> pa.Table:
         block = _Block(rows, shape)
-        return block.sums(block.picked(picks))
+        return block.sums(seeds.assign(block))
 
     def with_nearest(centres: _Centres, report: Callable[[_Block, np.ndarray], pa.Table], schema: str) -> DataFrame:
         sizes, lengths = centres.sizes, centres.lengths
@@ -166,7 +183,7 @@ def _iterate(by_block: GroupedData, blocks: int, picks: Mapping, settings: KMean
         return by_block.cogroup(centres.totals.groupBy("block")).applyInArrow(assign, schema)
 
     # The result is the assignment to ``deciding``. Its means are ``resulting``, and ``following`` shows it has settled.
-    deciding = _add_up(by_block.applyInArrow(sums_of_picks, _SUMS), blocks, shape)
+    deciding = _add_up(by_block.applyInArrow(first_sums, _SUMS), blocks, shape)
     resulting = _add_up(with_nearest(deciding, _Block.sums, _SUMS), blocks, shape)
     for step in range(1, settings.max_iterations):
         following = _add_up(with_nearest(resulting, _Block.sums, _SUMS), blocks, shape, step)
@@ -187,16 +204,6 @@ def _iterate(by_block: GroupedData, blocks: int, picks: Mapping, settings: KMean
     return materialize(with_nearest(deciding, best_clusters, "term string, cluster bigint"))
 
 
-def _random_picks(entries: DataFrame, settings: KMeans) -> Mapping[tuple[int, int], str]:
-    """A term for each ``(start, cluster)``, those of one start having different vectors."""
-    fingerprints = entries.groupBy("term").agg(F.bit_xor(F.xxhash64("token", "weight")).alias("vector"))
-    vectors = fingerprints.groupBy("vector").agg(F.min("term").alias("term"))
-    per_start = vectors.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(settings.starts - 1))))
-    draws = per_start.withColumn("lot", F.xxhash64(F.lit(settings.seed), "start", "vector"))
-    picks = first_rows(draws, ["start"], ["lot", "vector"], settings.clusters, "place")
-    return {(pick.start, pick.place - 1): pick.term for pick in picks.collect()}
-
-
 def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1) -> _Centres:
     """Replace each block's sums by the token's totals over all blocks, and measure the means on the way.
 

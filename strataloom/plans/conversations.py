@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.text import is_blank, words
-from strataloom.models.calls import Model, ModelStep
+from strataloom.models.calls import ModelStep
+from strataloom.models.services import Model
 from strataloom.operators import chats
 from strataloom.runtime import materialize
 from strataloom.sources.tables import write_table

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.text import is_blank
-from strataloom.models.calls import Model, ModelStep
+from strataloom.models.calls import ModelStep
+from strataloom.models.services import Model
 from strataloom.operators import chats
 from strataloom.operators.extraction import Extractor, drop_blank_documents, extract_by_patterns
 from strataloom.operators.graph import (
@@ -17,6 +18,7 @@ from strataloom.operators.graph import (
     spelling_variants,
     tally_merged_triples,
 )
+from strataloom.operators.mentions import entity_dictionary, find_mentions
 from strataloom.operators.relational import union_all
 from strataloom.operators.triples import (
     TRIPLE,
@@ -27,8 +29,8 @@ from strataloom.operators.triples import (
     with_datatypes,
 )
 from strataloom.runtime import materialize, materialize_measured, side_by_side
-from strataloom.sources.resumable import fill_missing
-from strataloom.sources.tables import KeyedTable, StoredTable, write_table, write_tables
+from strataloom.sources.resumable import ResultFolder
+from strataloom.sources.tables import StoredTable, write_table, write_tables
 
 
 class GraphTool(NamedTuple):
@@ -47,8 +49,6 @@ CALLING_INSTRUCTION = (
 )
 DEFAULT_EXTRACTOR = "default"
 
-_TEXTS_PER_CORE = 2_000
-
 
 def write_turtle(statements: DataFrame, output_folder: str) -> DataFrame:
     """Write the result of ``turtle_statements`` as UTF-8 files that each parse on their own, and read them back."""
@@ -74,34 +74,31 @@ def store_graph(documents: DataFrame, output_folder: str) -> DataFrame:
     return side_by_side(documents.sparkSession, graph, quarantine)[0]
 
 
-def extract_documents(
-    texts: DataFrame, extractor: Extractor, output_folder: str, texts_per_instalment: int | None = None
-) -> DataFrame:
+def extract_documents(texts: DataFrame, extractor: Extractor, output_folder: str) -> DataFrame:
     """Store and return a graph document per text, listing blank texts and failed extractions in ``rejected_texts``.
 
-    Progress is stored every ``texts_per_instalment`` texts, by default 2,000 per core, and an extractor that calls a
-    model saves each reply besides. A rerun on the same folder extracts only texts that are new, edited or have failed,
-    and returns nothing for those that are gone.
+    The corpus takes one pass, in which each task saves its own documents; an extractor that calls a model saves each
+    reply besides. A rerun on the same folder extracts only texts that are new, edited, unfinished or have failed, and
+    returns nothing for those that are gone.
     """
-    spark = texts.sparkSession
-    store = KeyedTable(spark, f"{output_folder}/graph_documents", ["doc_id", "text_hash"])
+    stored = ResultFolder(texts.sparkSession, f"{output_folder}/graph_documents", ["doc_id", "text_hash"])
     inputs = drop_blank_documents(texts.select("doc_id", "text", F.xxhash64("text").alias("text_hash")))
-    instalment = texts_per_instalment or _TEXTS_PER_CORE * spark.sparkContext.defaultParallelism
-    results = fill_missing(store, inputs, extractor, instalment)
+    results = stored.fill(inputs, extractor)
     blank = texts.filter(is_blank(F.col("text"))).select("doc_id", F.lit("blank_text").alias("reason"))
     failed = results.filter("error IS NOT NULL").select("doc_id", "error")
     write_table(blank.union(failed).hint("rebalance"), f"{output_folder}/rejected_texts")
     return results.filter("error IS NULL").select("doc_id", "nodes", "relationships")
 
 
-def texts_to_graph(
-    texts: DataFrame,
-    output_folder: str,
-    extractor: Extractor = extract_by_patterns,
-    texts_per_instalment: int | None = None,
-) -> DataFrame:
+def texts_to_graph(texts: DataFrame, output_folder: str, extractor: Extractor = extract_by_patterns) -> DataFrame:
     """Turn texts ``(doc_id, text)`` into one stored RDF graph and return its triples."""
-    return store_graph(extract_documents(texts, extractor, output_folder, texts_per_instalment), output_folder)
+    return store_graph(extract_documents(texts, extractor, output_folder), output_folder)
+
+
+def link_mentions(texts: DataFrame, documents: DataFrame, output_folder: str) -> DataFrame:
+    """Store and return the ``mentions`` in ``texts`` of the graph documents' entities, and their ``dictionary``."""
+    dictionary = write_table(entity_dictionary(documents), f"{output_folder}/dictionary")
+    return write_table(find_mentions(texts, dictionary), f"{output_folder}/mentions")
 
 
 def clean_texts_to_graph(

@@ -2,7 +2,7 @@
 
 import functools
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataloom.models.calls import Model
+from strataloom.models.services import Client, Model, open_model
 from strataloom.operators import catalog
 from strataloom.operators.catalog import SAMPLE_ROWS, Database, RefusedStatementError
+from strataloom.operators.composite_keys import Key, Reference, find_composite_keys
 from strataloom.operators.relational import union_all
 from strataloom.runtime import materialize, side_by_side
 
@@ -21,6 +22,11 @@ SQL_INSTRUCTION = (
     "It may only read. Reply with the query alone."
 )
 
+JOINS_INSTRUCTION = (
+    "These joins were found in the data. Each leads to a unique key. An overlap near 1 marks a real relation, and one "
+    "near 0 is probably chance."
+)
+
 _FENCED = re.compile(r"```(?:sql)?\s*(.*?)```", re.DOTALL | re.IGNORECASE)
 
 
@@ -48,15 +54,51 @@ def answer_question(question: str, database: Database, model: Model, attempts: i
     return answer_questions([question], database, model, attempts)[0]
 
 
-def answer_questions(questions: Sequence[str], database: Database, model: Model, attempts: int = 2) -> list[Answer]:
-    """:func:`answer_question` for several questions at once, describing the database only once."""
-    instruction = f"{SQL_INSTRUCTION}\n\n{describe_for_model(database)}"
+def find_joins(database: Database, composite_only: Collection[str] = ()) -> list[Reference]:
+    """How the tables join, from the data alone and best first.
+
+    These are the references to keys of several columns, and each column that shares a value with a one-column key. The
+    tables in ``composite_only`` take part in the former alone.
+    """
+
+    def single_columns() -> list[Reference]:
+        tables = {name: table for name, table in database.items() if name not in composite_only}
+        found = catalog.join_keys(tables).collect()
+        return [Reference(r.table_name, (r.column_name,), Key(r.key_table, (r.key_column,)), r.overlap) for r in found]
+
+    searches = single_columns, lambda: find_composite_keys(database)[1]
+    single, composite = side_by_side(catalog.session_of(database), *searches)
+    return sorted([*single, *composite], key=lambda join: (-join.overlap, join))
+
+
+def describe_joins(joins: Sequence[Reference]) -> str:
+    """A line for each join, under a sentence that tells a model how to weigh them."""
+
+    def columns_of(side: Key | Reference) -> str:
+        return f"{side.table} ({', '.join(side.columns)})".lower()
+
+    lines = [f"Join {columns_of(join)} to {columns_of(join.key)}, overlap {join.overlap!r}" for join in joins]
+    return "\n".join([JOINS_INSTRUCTION, *lines]) if lines else ""
+
+
+def answer_across_tables(
+    questions: Sequence[str], database: Database, model: Model, attempts: int = 2, composite_only: Collection[str] = ()
+) -> list[Answer]:
+    """:func:`answer_questions` for a database without declared keys, with the result of :func:`find_joins`."""
+    return answer_questions(questions, database, model, attempts, find_joins(database, composite_only))
+
+
+def answer_questions(
+    questions: Sequence[str], database: Database, model: Model, attempts: int = 2, joins: Sequence[Reference] = ()
+) -> list[Answer]:
+    """:func:`answer_question` for several questions at once, describing the database and its ``joins`` only once."""
+    instruction = "\n\n".join(filter(None, [SQL_INSTRUCTION, describe_for_model(database), describe_joins(joins)]))
 
-    def answer(question: str) -> Answer:
+    def answer(client: Client, question: str) -> Answer:
         result, request = Answer(question, None), question
         for _ in range(attempts):
             try:
-                reply = model(instruction, request)
+                reply = client(instruction, request)
             except Exception as failure:
                 return result._replace(error=result.error or f"The model failed: {failure!r}")
             statement = (fenced[1] if (fenced := _FENCED.search(reply)) else reply).strip()
@@ -67,7 +109,9 @@ def answer_questions(questions: Sequence[str], database: Database, model: Model,
                 request = f"{question}\n\nThis query failed:\n{statement}\n\n{result.error}"
         return result
 
-    return side_by_side(catalog.session_of(database), *(functools.partial(answer, question) for question in questions))
+    with open_model(model) as client:
+        steps = (functools.partial(answer, client, question) for question in questions)
+        return side_by_side(catalog.session_of(database), *steps)
 
 
 def answers_as_table(spark: SparkSession, answers: Sequence[Answer]) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.functions.phrases import PhraseFinder, stop_word_phrases
-from strataloom.functions.trees import path_names, tree_json
+from strataloom.functions.trees import ancestor_path, path_names, tree_json
 from strataloom.operators import taxonomy
 from strataloom.operators.clustering import KMeans, cluster_terms
-from strataloom.operators.relational import number_within
+from strataloom.operators.relational import number_rows, number_within
+from strataloom.operators.subsumption import broader_terms, term_tree
 from strataloom.operators.terms import TOP_TERM_COUNT, frequency_order, most_frequent, term_frequencies
 from strataloom.runtime import materialize, side_by_side
 from strataloom.sources.tables import write_table, write_tables
@@ -96,6 +97,26 @@ def texts_to_corpus_taxonomy(
     return placed.select("term", "freq", "cluster_id", "group_no", category, "path", "pos")
 
 
+def texts_to_subsumption_taxonomy(
+    texts: DataFrame, output_folder: str, find_phrases: PhraseFinder = stop_word_phrases, leaves_per_record: int = 1_000
+) -> DataFrame:
+    """File every term under a broader one that its documents also hold, to any depth and without a model.
+
+    Stores and returns the ``hierarchy``: ``(term, doc_count, parent, shared_docs, path, depth, descendants)``. The
+    ``taxonomy`` is written as nested JSON in which every term is a name and a leaf's value is ``[]``. Each record has
+    the branches of a run of leaves, and merging the records' objects gives the whole tree.
+    """
+    hierarchy = write_table(term_tree(broader_terms(texts, find_phrases)), f"{output_folder}/hierarchy")
+    leaves = number_rows(hierarchy.filter("descendants = 0").select("path", "depth"), ["path"], "place", start=0)
+    levels = leaves.withColumn("level", F.explode(F.sequence(F.lit(1), F.col("depth") + 1)))
+    no_terms = F.array().cast("array<string>").alias("terms")
+    category = F.struct(ancestor_path(F.col("path"), F.col("level")).alias("path"), no_terms)
+    records = levels.groupBy(F.expr(f"place DIV {leaves_per_record} AS taxonomy_id"))
+    trees = records.agg(tree_json(F.collect_set(category)).alias("taxonomy_json"))
+    write_json_records(trees, f"{output_folder}/taxonomy")
+    return hierarchy
+
+
 def _organized(requests: DataFrame, organizer: taxonomy.Organizer) -> DataFrame:
     """Add the organizer's ``reply``, its ``categories``, and the ``reason`` if it cannot be used."""
     trees = taxonomy.parse_replies(organizer(requests))

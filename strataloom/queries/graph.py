@@ -7,6 +7,7 @@ from strataloom.functions.rdf import NAMESPACE, RDF_TYPE, RDFS_LABEL, object_ter
 from strataloom.models import offline
 from strataloom.models.adapters import model_extractor
 from strataloom.models.calls import ModelStep
+from strataloom.models.services import ModelService
 from strataloom.operators import components, estimates, extraction, graph, paths, ranking, traversal, triples
 from strataloom.plans import knowledge_graph
 from strataloom.runtime import materialize, scratch_folder, side_by_side
@@ -16,6 +17,8 @@ from strataloom.sources.tables import StoredTable, write_table
 # The properties whose datatype is known, where the form of a value would suggest another.
 DATATYPES = {f"{NAMESPACE}birth_year": "gYear"}
 
+CALLS_PER_SECOND = 20_000
+
 # What the exploring queries look for.
 NODE_TYPES = ("Organization", "City")
 EDGE_LABELS = ("FOUNDED_BY", "SUPPLIES")
@@ -48,6 +51,19 @@ def model_text_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return step.apply(_texts(spark, data_dir), "text").drop("text")
 
 
+def rate_limited_text_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text as cleaned through a stand-in service that throttles, with one client per task and a shared rate."""
+    service = ModelService(lambda: offline.BusyClient(offline.tidy_white_space), CALLS_PER_SECOND, first_pause=0.01)
+    step = ModelStep(knowledge_graph.CLEANING_INSTRUCTION, service, scratch_folder(spark, "replies"), concurrency=4)
+    return step.apply(_texts(spark, data_dir), "text").drop("text")
+
+
+def link_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a text names an entity of the graph, with that entity and its type."""
+    texts, folder = spread(_texts(spark, data_dir), "doc_id"), scratch_folder(spark, "mentions")
+    return knowledge_graph.link_mentions(texts, _documents(spark, data_dir), folder)
+
+
 def extract_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed relations that each text states in one of the known sentence patterns."""
     return extraction.extract_relations(spread(_texts(spark, data_dir), "doc_id"))

@@ -71,7 +71,7 @@ SELECT routed.*,
 FROM routed LEFT JOIN triples USING (doc_id) GROUP BY routed.doc_id, cleaned_text, route, model_name
 """
 
-_STATED = f"""
+STATED_TRIPLES = f"""
 WITH nodes AS (SELECT unnest(nodes) AS n, doc_id, extracted_at FROM graph_documents),
 links AS (SELECT unnest(relationships) AS r, doc_id, extracted_at FROM graph_documents),
 stated(subject, predicate, object, is_literal, kind, doc_id, extracted_at) AS (
@@ -89,7 +89,7 @@ FROM stated WHERE subject || predicate || object IS NOT NULL
 
 DATED_TRIPLES = f"""
 SELECT subject, predicate, object, is_literal, make_timestamp(epoch_us(min(extracted_at))) AS first_seen
-FROM ({_STATED}) GROUP BY ALL
+FROM ({STATED_TRIPLES}) GROUP BY ALL
 """
 
 TRIPLES = f"SELECT * EXCLUDE (first_seen) FROM ({DATED_TRIPLES})"
@@ -196,7 +196,7 @@ CONSOLIDATED_TRIPLES = f"""
 WITH usual AS (SELECT {_EX} || entity AS spelt, {_EX} || usual_spelling AS iri FROM ({SPELLING_VARIANTS})),
 merged AS (
     SELECT coalesce(s.iri, subject) AS subject, predicate, coalesce(o.iri, object) AS object, is_literal, kind, doc_id
-    FROM ({_STATED}) LEFT JOIN usual s ON s.spelt = subject
+    FROM ({STATED_TRIPLES}) LEFT JOIN usual s ON s.spelt = subject
     LEFT JOIN usual o ON o.spelt = if(kind = 'link', object, NULL)),
 winners AS (
     SELECT subject, predicate, first(object ORDER BY votes DESC, object) AS winner
@@ -263,3 +263,35 @@ rank_0 AS (
 {",".join(_RANK_STEP.format(last=step, next=step + 1) for step in range(10))}
 FROM rank_10
 """
+
+_TOKEN = rf"[\pL\pM\pN]+|[^_{WHITE_SPACE}]"
+
+ENTITY_MENTIONS = f"""
+WITH RECURSIVE listed AS (
+    SELECT doc_id, replace(node.id, ' ', '_') AS entity, nullif(node.type, '') AS entity_type
+    FROM (SELECT doc_id, unnest(nodes) AS node FROM graph_documents) WHERE node.id != ''),
+types AS (
+    SELECT entity, entity_type FROM listed WHERE entity_type IS NOT NULL GROUP BY entity, entity_type
+    QUALIFY row_number() OVER (PARTITION BY entity ORDER BY count(DISTINCT doc_id) DESC, entity_type) = 1),
+names AS (
+    SELECT entity, regexp_extract_all(entity, '{_TOKEN}') AS name FROM listed GROUP BY entity
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(DISTINCT doc_id) DESC, entity) = 1),
+tokens AS (
+    SELECT doc_id, place, piece, regexp_extract(piece, '{_TOKEN}') AS token,
+           sum(length(piece)) OVER (PARTITION BY doc_id ORDER BY place) - length(token) + 1 AS start_pos
+    FROM (SELECT doc_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
+          FROM (SELECT doc_id, regexp_extract_all(text, '[_{WHITE_SPACE}]*(?:{_TOKEN})') AS pieces FROM source_texts))),
+matches AS MATERIALIZED (
+    SELECT doc_id, place - step AS opens, opens + size AS stop, entity, min(start_pos) AS start_pos,
+           string_agg(if(step = 1, token, piece), '' ORDER BY place) AS mention
+    FROM tokens JOIN (SELECT entity, len(name) AS size, unnest(name) AS token, generate_subscripts(name, 1) AS step
+                      FROM names) USING (token)
+    GROUP BY doc_id, opens, entity, size HAVING count(*) = size),
+taken AS (
+    SELECT doc_id, CAST(-1 AS BIGINT) AS opens, CAST(0 AS BIGINT) AS stop FROM source_texts
+    UNION ALL
+    SELECT m.doc_id, m.opens, m.stop FROM taken t JOIN matches m ON m.doc_id = t.doc_id AND m.opens >= t.stop
+    QUALIFY row_number() OVER (PARTITION BY m.doc_id ORDER BY m.opens, m.stop DESC) = 1)
+SELECT doc_id, CAST(start_pos AS INTEGER) AS start_pos, mention, entity, entity_type
+FROM matches JOIN taken USING (doc_id, opens, stop) LEFT JOIN types USING (entity)
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strataloom.functions.phrases import noun_phrases
 from strataloom.models import offline
 from strataloom.models.adapters import model_organizer
-from strataloom.operators import clustering, estimates, taxonomy, terms
+from strataloom.operators import clustering, estimates, taxonomy, termhood, terms
 from strataloom.operators.classification import predict_labels
 from strataloom.plans import taxonomies
 from strataloom.runtime import materialize, scratch_folder
@@ -53,6 +53,11 @@ def top_terms_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.top_terms_per_document(_texts(spark, data_dir))
 
 
+def score_nested_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored vocabulary of all runs of two to five words in phrases, scored by how far each stands on its own."""
+    return write_table(termhood.nested_terms(_texts(spark, data_dir)), scratch_folder(spark, "vocabulary"))
+
+
 def parsed_noun_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent grammatical noun phrases of each document. Executors need spaCy and its English model."""
     return terms.top_terms_per_document(_texts(spark, data_dir), find_phrases=noun_phrases())
@@ -84,6 +89,11 @@ def corpus_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(taxonomy.head_word_hierarchy(_vocabulary(spark, data_dir)), scratch_folder(spark, "hierarchy"))
 
 
+def subsumption_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every phrase under the narrowest broader one that four fifths of its documents hold, also written as JSON."""
+    return taxonomies.texts_to_subsumption_taxonomy(_texts(spark, data_dir), scratch_folder(spark, "taxonomy"))
+
+
 def texts_to_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's top phrases filed by head word, as the nested JSON that was written."""
     return taxonomies.texts_to_taxonomies(_texts(spark, data_dir), scratch_folder(spark, "taxonomies"))

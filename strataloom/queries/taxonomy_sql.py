@@ -138,3 +138,36 @@ SELECT term, known_category FROM (SELECT DISTINCT term FROM ({PHRASES})) FULL JO
     WHERE term != '' GROUP BY term, name
     QUALIFY row_number() OVER (PARTITION BY term ORDER BY count(DISTINCT taxonomy_id) DESC, name) = 1) USING (term)
 """
+
+NESTED_TERM_SCORES = f"""
+WITH starts AS (
+    SELECT words, generate_subscripts(words, 1) AS start
+    FROM (SELECT string_split(term, ' ') AS words FROM ({PHRASES}))),
+candidates AS (
+    SELECT array_to_string(words[start : start + word_count - 1], ' ') AS term, word_count, count(*) AS freq,
+           count(*) FILTER (word_count = len(words)) AS standalone_freq
+    FROM starts, (VALUES (2), (3), (4), (5)) lengths(word_count) WHERE start + word_count - 1 <= len(words)
+    GROUP BY ALL),
+containers AS (SELECT DISTINCT term, freq, unnest(string_split(term, ' ')) AS word FROM candidates)
+SELECT c.*, count(o.term) AS container_count, log2(c.word_count) * (c.freq - coalesce(avg(o.freq), 0)) AS c_value
+FROM candidates c LEFT JOIN containers o ON o.word = split_part(c.term, ' ', 2) AND o.term != c.term
+    AND contains(' ' || o.term || ' ', ' ' || c.term || ' ')
+GROUP BY 1, 2, 3, 4
+"""
+
+SUBSUMPTION_HIERARCHY = f"""
+WITH RECURSIVE held AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY term) AS doc_count FROM (SELECT DISTINCT doc_id, term FROM ({PHRASES}))),
+parents AS (
+    SELECT t.term, p.term AS parent, count(*) AS shared_docs
+    FROM held t JOIN held p ON t.doc_id = p.doc_id AND p.doc_count > t.doc_count
+    GROUP BY t.term, t.doc_count, p.term, p.doc_count HAVING 5 * count(*) >= 4 * t.doc_count
+    QUALIFY row_number() OVER (PARTITION BY t.term ORDER BY p.doc_count, count(*) DESC, p.term) = 1),
+terms AS MATERIALIZED (FROM (SELECT DISTINCT term, doc_count FROM held) LEFT JOIN parents USING (term)),
+lines AS (
+    SELECT term, [term] AS line FROM terms WHERE parent IS NULL
+    UNION ALL SELECT t.term, list_append(line, t.term) FROM terms t JOIN lines l ON t.parent = l.term)
+SELECT terms.*, '/taxonomy/' || array_to_string(line, '/') AS path, CAST(len(line) AS INTEGER) AS depth, descendants
+FROM terms JOIN lines USING (term)
+JOIN (SELECT term, count(*) - 1 AS descendants FROM (SELECT unnest(line) AS term FROM lines) GROUP BY ALL) USING (term)
+"""

@@ -1,36 +1,45 @@
 """Costly per-row work whose finished results survive a restart."""
 
-import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from strataloom.runtime import workspace
-from strataloom.sources.tables import KeyedTable
-
-
-def unfinished(results: KeyedTable, inputs: DataFrame) -> DataFrame:
-    """The inputs whose key has no result yet, or only one with an ``error``."""
-    return inputs.join(results.read().filter("error IS NULL"), results.key, "left_anti") if results.exists() else inputs
-
-
-def fill_missing(
-    results: KeyedTable, inputs: DataFrame, compute: Callable[[DataFrame], DataFrame], rows_per_instalment: int
-) -> DataFrame:
-    """Store ``compute`` of the :func:`unfinished` inputs, and return the results of these inputs and no others.
-
-    Results are published in parts of about ``rows_per_instalment``, and a crash loses at most one.
-    """
-    is_first_run, pending = not results.exists(), unfinished(results, inputs)
-    parts = max(math.ceil(pending.count() / rows_per_instalment), int(is_first_run))
-    if parts == 1:
-        results.upsert(compute(pending))
-    elif parts:
-        with workspace(results.spark, "instalments") as folder:
-            dealt = pending.withColumn("_part", F.pmod(F.xxhash64(*results.key), F.lit(parts)))
-            dealt.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{folder}/pending")
-            stored = results.spark.read.schema(dealt.schema).parquet(f"{folder}/pending")
-            for part in range(parts):
-                results.upsert(compute(stored.filter(F.col("_part") == part).drop("_part")))
-    return results.read() if is_first_run else results.read().join(inputs, results.key, "left_semi")
+from strataloom.operators.relational import deduplicate
+from strataloom.sources.filesystem import Folder
+
+# With this committer a task's file is in place as soon as the task ends, and stays there if the job fails.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+class ResultFolder:
+    """Results with a ``key`` and an ``error``, which is null on success, as one Parquet subfolder per run."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self._spark, self._folder, self._key = spark, Folder(spark, path), list(key)
+
+    def fill(self, inputs: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store ``compute`` of the inputs that have no success yet; return the results of these inputs and no others.
+
+        The work is one pass however many the inputs are. Every task saves its own part, so a crash loses only what the
+        running tasks had done.
+        """
+        is_first_run, pending = not self._folder.children(), inputs
+        if not is_first_run:
+            known = inputs.select(*self._key, F.lit("").alias("error")).schema
+            finished = self._reader().schema(known).parquet(self._folder.path).filter("error IS NULL")
+            pending = inputs.join(finished, self._key, "left_anti")
+        results, run = compute(pending), f"{self._folder.path}/run-{uuid.uuid4().hex}"
+        results.write.options(**_COMMIT_BY_TASK).parquet(run)
+        if is_first_run:
+            return self._spark.read.schema(results.schema).parquet(run)
+        return self.read().join(inputs, self._key, "left_semi")
+
+    def read(self) -> DataFrame:
+        """One result per key: its success, or else its latest failure."""
+        rows = self._reader().parquet(self._folder.path).withColumn("_at", F.col("_metadata.file_modification_time"))
+        return deduplicate(rows, self._key, [F.col("error").isNotNull(), F.desc("_at")]).drop("_at")
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")

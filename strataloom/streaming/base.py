@@ -23,6 +23,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_LABEL_PREFIX = "batch-"
 _start_lock = threading.Lock()
 
 
@@ -36,6 +37,11 @@ def read_arrivals(
     return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, timeZone="UTC").load(folder)
 
 
+def batch_number(label: str) -> int:
+    """The number, from 0, of the micro-batch with this label."""
+    return int(label.removeprefix(_LABEL_PREFIX))
+
+
 class StreamJob(ABC):
     """A stream that writes to stored tables.
 
@@ -64,8 +70,8 @@ class StreamJob(ABC):
         if partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.prepare(stream).writeStream.foreachBatch(lambda rows, number: self.store(rows, f"batch-{number}"))
-        writer = writer.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = writer.foreachBatch(lambda rows, number: self.store(rows, f"{_LABEL_PREFIX}{number}"))
         # A query copies the session's settings when it starts.
         with _start_lock, temporary_settings(stream.sparkSession, settings):
             return writer.option("checkpointLocation", self.checkpoint_folder).start()

@@ -154,3 +154,15 @@ def test_a_price_may_have_any_exponent_and_any_number_of_digits(spark):
     numbers[f"-1.004{'9' * 2_000}"] = -1
     documents = [f'{{"price": {number}}}' for number in numbers]
     assert evaluate(spark, lambda text: json_text.json_decimal(text, "price"), documents) == [*numbers.values()]
+
+
+def test_both_parsers_salvage_the_same_members(spark):
+    pieces = ["{", "}", '{"a":', '"a"', '"\\ud800"', ',"b":', "1", "[]", "null", " x ", '{"a":"s","a":{"c":"d","e":2}}']
+    texts = random_texts(pieces, 300, 7)
+    for read in (json_text.salvage_members, json_text.is_json):
+        assert evaluate(spark, read, [text + " " * 50_000 for text in texts]) == evaluate(spark, read, texts)
+
+
+def test_very_deep_json_takes_linear_time(spark):
+    deep = f'{{"other": {"[" * 200_000}{"]" * 200_000}, "price": 2}}'
+    assert evaluate(spark, lambda text: json_text.json_decimal(text, "price"), [deep, deep[1:]]) == [2, None]

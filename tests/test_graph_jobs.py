@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from strataloom.functions.rdf import NAMESPACE as EX
 from strataloom.functions.rdf import RDF_TYPE, RDFS_LABEL, XSD
 from strataloom.models import offline
+from strataloom.models.adapters import model_extractor
 from strataloom.operators.extraction import extract_by_patterns
 from strataloom.plans import knowledge_graph
 from strataloom.queries import graph as queries
 from strataloom.sources import schemas
+from strataloom.sources.resumable import ResultFolder
 from strataloom.sources.tables import StoredTable
-from tests.support import at, bag, table
+from tests.support import at, bag, measured, table
 
 TEXTS = "doc_id bigint, text string"
 
@@ -91,19 +93,43 @@ def test_edited_blanked_and_removed_texts_leave_no_stale_triples(spark, folder):
     assert bag(triples.filter("is_literal"), "object") == Counter([("Al",), ("Lima",)])
 
 
+def births(spark, count, tasks):
+    return spark.range(0, count, 1, tasks).selectExpr("id AS doc_id", "'P' || id || ' was born in Oslo.' AS text")
+
+
 def test_a_restart_extracts_no_stored_document_again(spark, folder):
-    texts, sizes = table(spark, TEXTS, [(number, f"P{number} was born in Oslo.") for number in range(30)]), []
-
-    def crashing_once(part):
-        if len(sizes) == 2:
-            sizes.append(0)
-            raise InterruptedError
-        sizes.append(part.count())
-        return extract_by_patterns(part)
-
-    with pytest.raises(InterruptedError):
-        knowledge_graph.extract_documents(texts, crashing_once, folder, texts_per_instalment=10)
-    assert knowledge_graph.extract_documents(texts, crashing_once, folder).count() == 30 == sum(sizes)
+    def crashing_in_the_last_task(texts):
+        return extract_by_patterns(texts.withColumn("text", F.expr("if(doc_id = 119, raise_error('made up'), text)")))
+
+    def counting(texts):
+        sizes.append(texts.count())
+        return extract_by_patterns(texts)
+
+    with pytest.raises(Exception, match="made up"):
+        knowledge_graph.extract_documents(births(spark, 120, 40), crashing_in_the_last_task, folder)
+    sizes, saved = [], ResultFolder(spark, f"{folder}/graph_documents", ["doc_id"]).read().count()
+    for _ in range(2):
+        assert knowledge_graph.extract_documents(births(spark, 120, 2), counting, folder).count() == 120
+    assert saved >= 60 and 0 < sizes[0] <= 120 - saved and sizes[1] == 0
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_corpus(spark, folder):
+    jobs = []
+    for count in (10, 20_000):
+        extractor = model_extractor(offline.graph_from_cues, f"{folder}/{count}/replies")
+        with measured(spark, folder) as cost:
+            assert knowledge_graph.extract_documents(births(spark, count, 2), extractor, f"{folder}/{count}").count()
+        jobs.append(cost.jobs)
+    assert jobs[1] <= jobs[0] + 1
+
+
+def test_a_reply_beyond_the_parser_is_rejected_and_never_shortened(spark, folder):
+    def model(instruction, text):
+        return '{"nodes": [{"id": "Al", "type": "Person", "properties": {"size": %s}}]}' % ("7" * int(text))
+
+    found = model_extractor(model, folder)(table(spark, TEXTS, [(1, "400"), (2, "1200")]))
+    sizes = found.selectExpr("doc_id", "nodes[0].properties.size", "error")
+    assert bag(sizes) == {(1, "7" * 400, None): 1, (2, None, "unreadable_reply"): 1}
 
 
 def test_each_text_falls_back_or_is_quarantined_on_its_way_through_two_models(spark, folder):

@@ -109,3 +109,13 @@ def test_held_out_predictions_halve_the_errors_of_guessing_the_commonest_label(s
 def test_clusters_that_have_not_settled_are_an_error(spark):
     with pytest.raises(ClusteringError, match="not settled"):
         cluster_terms(table(spark, "term string", [("red pump",), ("old valve",)]), KMeans(max_iterations=1))
+
+
+def test_one_start_finds_a_small_cluster_beside_two_large_ones(spark):
+    def spellings(words, count):
+        return [f"{words} {' '.join(str(number))}" for number in range(count)]
+
+    terms = [*spellings("red pump", 1_500), *spellings("old valve", 1_500), *spellings("rare gem", 4)]
+    terms += [f"{words} {words} {words} odd{number}" for words in ("red pump", "old valve") for number in range(2)]
+    clustered = cluster_terms(term_table(spark, terms), KMeans(clusters=3, starts=1))
+    assert bag(clustered, "cluster_id", "cluster_size") == {(0, 1_502): 1_502, (1, 4): 4, (2, 1_502): 1_502}

@@ -8,14 +8,15 @@ from pathlib import Path
 
 import pytest
 
-from strataloom.operators import conform, reports
+from strataloom.operators import conform, reports, sessions
 from strataloom.sources import schemas
 from strataloom.streaming.base import read_arrivals
 from strataloom.streaming.clickstream import PageViewStream, SessionStream
 from strataloom.streaming.conversations import ConversationStream
+from strataloom.streaming.corrections import SESSION, CorrectedSessionStream
 from strataloom.streaming.sales import DailySalesStream, order_events
 from strataloom.streaming.upserts import CustomerMasterStream, TripleStream
-from tests.support import at, bag, table
+from tests.support import at, bag, final_plan, table
 from tests.test_sessions import random_clicks, sessions_by_hand
 
 
@@ -150,3 +151,24 @@ def test_a_job_with_an_interval_keeps_running(spark, folder):
         assert query.isActive and bag(job.hourly_traffic()) == Counter([(at(0), 1, 1)])
     finally:
         query.stop()
+
+
+def test_sessions_are_corrected_in_place_and_the_log_tells_every_difference(spark, folder, feed):
+    around_midnight = [("night", at(minutes), page, at(0)) for minutes, page in [(-20, "/a"), (40, "/a"), (10, None)]]
+    chance = random.Random(4)
+    times = [at(10 * chance.randrange(-200, 200), microseconds=chance.randrange(2)) for _ in range(600)]
+    clicks = [(chance.choice("aab"), time, chance.choice(["/a", "/b", "", None]), at(0)) for time in times]
+    strays = [("a", at(days=-30_000), "/", at(0)), (None, at(0), "/", at(0)), ("a", None, "/", at(0))]
+    deliveries = [around_midnight[:2] + clicks[:300], [*clicks[200:], *strays], around_midnight[1:] + clicks[:50], []]
+    job = feed(CorrectedSessionStream(spark, folder), {schemas.CLICKSTREAM: deliveries})
+
+    before, expected = Counter(), Counter()
+    for number in (1, 2, 3):
+        so_far = table(spark, schemas.CLICKSTREAM, [row for rows in deliveries[:number] for row in rows])
+        after = bag(sessions.summarize_sessions(so_far), *SESSION)
+        expected.update((number, "insert", *session) for session in after - before)
+        expected.update((number, "retract", *session) for session in before - after)
+        before = after
+    assert bag(job.changes.read()) == expected and bag(job.sessions.read(), *SESSION) == after
+    assert sorted(row[1] for row in expected if row[0] == 3) == ["insert", "retract", "retract"]
+    assert job.quarantine.read().count() == 2 and "Exchange" not in final_plan(job.sessions.read())
