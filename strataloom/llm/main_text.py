@@ -1,15 +1,17 @@
 """The main text of web pages, by labelling their blocks with a minimum cut.
 
-A block's log odds of being content are its capacity to the source or the sink. They are the sum of what a logistic
-classifier makes of its text and what the markup around it says. Neighbouring blocks, and blocks under one parent, are
-joined by edges that are stronger the closer they are in the tree. The cut therefore keeps a short line in the midst of
-an article and drops a long one among menus, which no threshold on single blocks can.
+A logistic classifier weighs each block's text, its place in the page and the tags, roles and names around it. No sign
+decides alone. The resulting log odds of being content are the block's capacity to the source or the sink. Neighbouring
+blocks, and blocks under one parent, are joined by edges that are stronger the closer they are in the tree. The cut
+therefore keeps a link in the midst of an article and drops a sentence among menus, which no threshold on single blocks
+can.
 
 The classifier needs no labelled pages: it learns from those whose markup names the article, and carries that over to
 those whose markup does not.
 """
 
-import math
+import dataclasses
+import operator
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,21 +20,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataloom.llm.batches import map_texts, text_of
+from strataloom.llm.block_features import Features, block_features, meeting_point
 from strataloom.llm.min_cut import cheapest_labels
-from strataloom.llm.page_blocks import ARTICLE, BOILERPLATE, CONTAINER, NEUTRAL, Block, Element, read_blocks
+from strataloom.llm.page_blocks import NEUTRAL, Block, Element, read_blocks
+
+# The weights before any training, which stay where the training pages give no reason to move them.
+PRIOR_WEIGHTS = Features(
+    constant=-4.5,
+    log_length=0.6,
+    link_share=-3.5,
+    full_stop=0.8,
+    headline=14.0,
+    region=4.5,
+    article=5.0,
+    container=2.0,
+    elsewhere=-7.0,
+    teaser=-9.0,
+    furniture=-10.0,
+    hinted=-3.0,
+)
 
-# Before any training: weights of a constant, the log of the length, the share of link text and a closing full stop.
-PRIOR_WEIGHTS = (-3.5, 0.9, -4.0, 1.0)
-
-_MOST_TEXT_ODDS = 3.0
-_BOILERPLATE_ODDS = -12.0
-# Log odds inside and outside the page's content region, by how that region was recognized.
-_REGION_ODDS = {ARTICLE: (5.0, -6.0), CONTAINER: (3.5, -4.5), NEUTRAL: (2.5, -3.0)}
 _NEIGHBOUR_TIE = 2.0
 _SIBLING_TIE = 1.0
+# What is left of an edge that crosses into furniture.
+_BORDER_FACTOR = 0.1
 _PRIOR_STRENGTH = 20.0
 _NEWTON_STEPS = 25
-_PARAGRAPH_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS) -> DataFrame:
@@ -52,8 +65,9 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
 def train_block_classifier(pages: DataFrame, most_pages: int = 2_000, most_blocks: int = 200_000) -> tuple[float, ...]:
     """Fit the classifier on about ``most_pages`` pages chosen by hash, and at most ``most_blocks`` of their blocks.
 
-    Blocks are labelled by the markup, on pages where it names the article. The fit is drawn towards
-    ``PRIOR_WEIGHTS``, which is also the result if there is no such page.
+    Blocks are labelled by the markup, on pages where it names the article. Each is shown a second time with those
+    names removed, so that the other features learn to do without them. The fit is drawn towards ``PRIOR_WEIGHTS``,
+    which is also the result if there is no such page.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,125 +92,48 @@ def train_block_classifier(pages: DataFrame, most_pages: int = 2_000, most_block
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     """The main text of one page."""
     blocks, elements = read_blocks(html)
-    gains = []
-    for block, markup_odds in zip(blocks, _markup_odds(blocks, elements)[1], strict=True):
-        text_odds = sum(weight * value for weight, value in zip(weights, _features(block), strict=True))
-        # The content region vouches for its prose, and much less for its links.
-        vouched = markup_odds * (1 - block.link_share * 0.6) if markup_odds > 0 else markup_odds
-        gains.append(vouched + max(-_MOST_TEXT_ODDS, min(_MOST_TEXT_ODDS, text_odds)))
-    labels = cheapest_labels(gains, _ties(blocks, elements, gains))
-    return " ".join(block.text for block, is_content in zip(blocks, labels, strict=True) if is_content)
-
-
-def _features(block: Block) -> tuple[float, ...]:
-    return 1.0, math.log(len(block.text)), block.link_share, float(block.text[-1] in ".!?。")
+    features = block_features(blocks, elements)
+    gains = [sum(map(operator.mul, weights, own)) for own in features]
+    labels = cheapest_labels(gains, _ties(blocks, elements, features))
+    kept = (numbered for numbered in enumerate(blocks) if labels[numbered[0]])
+    return "".join(" " * (not block.is_glued or not labels[at - 1]) + block.text for at, block in kept).lstrip(" ")
 
 
 def _examples(html: str) -> list[tuple[float, ...]]:
+    """Blocks that the markup leaves in doubt are no examples."""
     blocks, elements = read_blocks(html)
-    sign, odds = _markup_odds(blocks, elements)
-    pairs = zip(blocks, odds, strict=True)
-    return [(*_features(block), float(value > 0)) for block, value in pairs] if sign == ARTICLE else []
-
-
-def _markup_odds(blocks: list[Block], elements: list[Element]) -> tuple[int, list[float]]:
-    """The sign by which the content region was recognized, and each block's log odds from the markup alone.
-
-    The region is what the most exact sign covers, provided that this is a fair part of the text that is not plainly
-    boilerplate. Failing that, it is the element whose own paragraphs hold the most text.
-    """
-    is_boilerplate = _boilerplate_elements(blocks, elements)
-    prose = [0.0] * len(elements)
-    for block in blocks:
-        prose[block.element] += 0 if is_boilerplate[block.element] else _prose_length(block)
-
-    signs = [
-        (ARTICLE, [element.tag == "article" for element in elements], 0.02),
-        (ARTICLE, [element.cue == ARTICLE for element in elements], 0.2),
-        (CONTAINER, [element.cue == CONTAINER for element in elements], 0.2),
-    ]
-    for sign, is_marked, fair_share in signs:
-        is_inside = _inherited(is_marked, elements)
-        if sum(length for length, inside in zip(prose, is_inside, strict=True) if inside) > fair_share * sum(prose):
-            break
-    else:
-        sign, is_inside = NEUTRAL, _inherited(_densest_elements(prose, elements), elements)
-    places = [block.element for block in blocks]
-    _include_headline([at for at in places if not is_boilerplate[at]], elements, is_inside)
-    inside, outside = _REGION_ODDS[sign]
-    return sign, [_BOILERPLATE_ODDS if is_boilerplate[at] else inside if is_inside[at] else outside for at in places]
-
-
-def _include_headline(places: list[int], elements: list[Element], is_inside: list[bool]) -> None:
-    """A region without a top heading takes the last one before it, if that shares a wrapper with it."""
-    headings = [at for at in places if elements[at].tag == "h1"]
-    first = next((at for at in places if is_inside[at]), 0)
-    before = [at for at in headings if at < first]
-    if before and not any(is_inside[at] for at in headings):
-        is_inside[before[-1]] = elements[_meeting_point(before[-1], first, elements)].tag not in ("", "html", "body")
-
-
-def _boilerplate_elements(blocks: list[Block], elements: list[Element]) -> list[bool]:
-    """A mark counts for all that is below it, unless its element wraps the page: a form around everything, say."""
-    held, has_main, has_heading = [0.0] * len(elements), set(), set()
-    for block in blocks:
-        held[block.element] += _prose_length(block)
-    for number in range(len(elements) - 1, 0, -1):
-        element = elements[number]
-        held[element.parent] += held[number]
-        if element.tag == "main" or number in has_main:
-            has_main |= {number, element.parent}
-        if element.tag == "h1" or number in has_heading:
-            has_heading.add(element.parent)
-    is_marked = [element.cue == BOILERPLATE and number not in has_main for number, element in enumerate(elements)]
-    for number in has_heading:
-        is_marked[number] &= elements[number].tag in ("header", "nav") or held[number] <= 0.8 * held[0]
-    return _inherited(is_marked, elements)
-
-
-def _densest_elements(prose: list[float], elements: list[Element]) -> list[bool]:
-    """The element whose paragraphs hold the most text, and those of its siblings that hold at least half as much."""
-    held, parents = list(prose), {element.parent for element in elements}
-    for number in range(len(elements) - 1, 0, -1):
-        if elements[number].tag in _PARAGRAPH_TAGS or number not in parents:
-            held[elements[number].parent] += held[number]
-            held[number] = 0.0
-    best = held.index(max(held))
-    pairs = zip(elements, held, strict=True)
-    return [element.parent == elements[best].parent and 2 * length >= held[best] for element, length in pairs]
-
-
-def _inherited(is_marked: list[bool], elements: list[Element]) -> list[bool]:
-    for number, element in enumerate(elements):
-        is_marked[number] |= is_marked[element.parent]
-    return is_marked
-
-
-def _prose_length(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _ties(blocks: list[Block], elements: list[Element], gains: list[float]) -> list[tuple[int, int, float]]:
+    features = block_features(blocks, elements)
+    if not any(own.article > 0.75 for own in features):
+        return []
+    unmarked = block_features(blocks, [dataclasses.replace(element, cue=NEUTRAL) for element in elements])
+    examples = []
+    for own, bare in zip(features, unmarked, strict=True):
+        is_content = own.headline or (own.article > 0.75 and not own.hinted and not own.teaser)
+        if is_content or own.furniture or own.elsewhere > 0.75:
+            examples += [(*own, float(is_content)), (*bare, float(is_content))]
+    return examples
+
+
+def _ties(blocks: list[Block], elements: list[Element], features: list[Features]) -> list[tuple[int, int, float]]:
     """Edges between neighbours in page order and between successive blocks under one parent.
 
-    Plain boilerplate is stepped over, so that an advert does not part the paragraphs around it.
+    Edges into furniture are weak, and a block is also tied to the last one on its own side, so that an advert does not
+    part the paragraphs around it.
     """
-    ties, previous, last_under = [], None, {}
-    for number, block in enumerate(blocks):
-        if gains[number] <= _BOILERPLATE_ODDS + _MOST_TEXT_ODDS:
-            continue
-        if previous is not None:
-            ends = blocks[previous].element, block.element
-            steps = sum(elements[end].depth for end in ends) - 2 * elements[_meeting_point(*ends, elements)].depth
-            ties.append((previous, number, _NEIGHBOUR_TIE / max(1, steps - 1) ** 2))
-        parent = elements[block.element].parent
-        if parent in last_under:
-            ties.append((last_under[parent], number, _SIBLING_TIE))
-        previous = last_under[parent] = number
-    return ties
 
-
-def _meeting_point(one: int, other: int, elements: list[Element]) -> int:
-    while one != other:
-        one, other = elements[max(one, other)].parent, min(one, other)
-    return one
+    def closeness(one: int, other: int) -> float:
+        ends = blocks[one].element, blocks[other].element
+        steps = sum(elements[end].depth for end in ends) - 2 * elements[meeting_point(*ends, elements)].depth
+        return _NEIGHBOUR_TIE / max(1, steps - 1) ** 2
+
+    ties, last_on_side, last_under = [], {}, {}
+    for number, (block, own) in enumerate(zip(blocks, features, strict=True)):
+        if own.furniture in last_on_side:
+            ties.append((last_on_side[own.furniture], number, closeness(last_on_side[own.furniture], number)))
+        if number and features[number - 1].furniture != own.furniture:
+            ties.append((number - 1, number, _BORDER_FACTOR * closeness(number - 1, number)))
+        family = elements[block.element].parent, own.furniture
+        if family in last_under:
+            ties.append((last_under[family], number, _SIBLING_TIE))
+        last_on_side[own.furniture] = last_under[family] = number
+    return ties

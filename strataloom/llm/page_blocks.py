@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-# What an element's markup says of its content. A higher value is a more exact sign of the article.
-BOILERPLATE, NEUTRAL, CONTAINER, ARTICLE = -1, 0, 1, 2
+# What an element's markup says of its content. Forms and most names mark furniture, but may also wrap a whole page.
+FURNITURE, MAYBE_WRAPPER, HINTED, NEUTRAL, CONTAINER, ARTICLE = range(-3, 3)
 
 # HTML elements by their effect on text.
 _INLINE = frozenset(
@@ -23,19 +23,27 @@ _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td":
 _ENDED_BY_SIBLING["tr"] = {"td", "th", "tr"}
 
 # Elements, ARIA roles and words of class names and ids that mark the parts around an article.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_BOILERPLATE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 _BOILERPLATE_WORDS = frozenset(
-    """ad adbox ads adsbygoogle adslot adunit alert banner consent copyright disqus foot gdpr header login masthead
-    modal notice pager pagination popup promo recommended related replies reply respond share sharing side signup social
-    subscribe toolbar topbar widget""".split()
+    """alert banner consent copyright foot header login modal notice popup recommended related replies reply respond
+    share sharing side signup social subscribe widget""".split()
 )
-# These tell even when they are run together with other words, as in "mainnav" and "cookiebar".
+# Words that say only where or how something is shown. Beside any other word, as in "side-effects", those above hint.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box btn button buttons col column container content form global icons
+    inline inner item items left link links list main media news outer page panel post posts right row section site slot
+    stories this tools top wrap wrapper""".split()
+)
+# These tell whatever stands beside them, and the longer ones even when run together, as in "mainnav" and "cookiebar".
 _BOILERPLATE_PARTS = re.compile(
-    r"advert|breadcrumb|comment(?!ar)|cookie|footer|menu|nav(?:bar|igation|\b)|newsletter|sidebar|sponsor"
+    r"""advert|breadcrumb|cookie|footer|menu|nav(?:bar|igation|\b)|newsletter|sidebar|sponsor
+    |\b(?:ad|adbox|ads|adsbygoogle|adslot|adunit|gdpr|masthead|pager|pagination|promo|toolbar|topbar)\b""",
+    re.VERBOSE,
 )
+_DISCUSSION_PARTS = re.compile("comment(?!ar)|disqus")
 # A class name with one of these words describes a layout or a topic, as in "has-sidebar" and "tag-cookies".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
@@ -70,11 +78,15 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, the number of its element, and the share of it that is link text."""
+    """A run of text between block-level tags, the number of its element, and the share of it that is link text.
+
+    An inline element that is named as furniture is a block too. ``is_glued`` says that no space comes before a block.
+    """
 
     text: str
     element: int
     link_share: float
+    is_glued: bool
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
@@ -110,6 +122,7 @@ class _BlockReader:
         self._current, self._open_tags = 0, Counter()
         self._hidden_from_depth = None
         self._parts, self._link_characters, self._in_link = [], 0, False
+        self._is_mid_word = False
 
     def open(self, tag: str, inside: str) -> None:
         if tag in _VOID:
@@ -126,10 +139,12 @@ class _BlockReader:
             self._in_link = "href" in attributes
         is_inline = tag in _INLINE or tag in _UNSHOWN
         # Inline elements need a place in the tree only if they, or one of the same name around them, set text apart.
-        if is_inline and not (is_hidden or cue == BOILERPLATE or self._open_tags[tag]):
-            return
-        if not is_inline and self._hidden_from_depth is None:
-            self.end_block()
+        if is_inline:
+            cue = cue if cue < HINTED and not is_hidden else NEUTRAL
+            if not (is_hidden or cue or self._open_tags[tag]):
+                return
+        if (cue or not is_inline) and self._hidden_from_depth is None:
+            self.end_block(is_inline)
         while not is_inline and self.elements[self._current].tag in {"p", *_ENDED_BY_SIBLING.get(tag, ())}:
             self._leave()
 
@@ -137,7 +152,7 @@ class _BlockReader:
         self.elements.append(Element(tag, self._current, parent.depth + 1, cue, parent.in_article or cue == ARTICLE))
         self._current = len(self.elements) - 1
         self._open_tags[tag] += 1
-        if (is_hidden or is_inline) and self._hidden_from_depth is None and tag not in ("html", "body"):
+        if is_hidden and self._hidden_from_depth is None and tag not in ("html", "body"):
             self._hidden_from_depth = parent.depth + 1
 
     def close(self, tag: str) -> None:
@@ -156,15 +171,19 @@ class _BlockReader:
             if self._in_link:
                 self._link_characters += len(" ".join(data.split()))
 
-    def end_block(self) -> None:
-        if self._parts:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, self._current, min(1.0, self._link_characters / len(text))))
-                self._in_link = False
-            self._parts, self._link_characters = [], 0
+    def end_block(self, is_inline: bool = False) -> None:
+        if raw := "".join(self._parts):
+            if text := " ".join(raw.split()):
+                is_glued = self._is_mid_word and not raw[0].isspace()
+                self.blocks.append(Block(text, self._current, min(1.0, self._link_characters / len(text)), is_glued))
+                self._in_link &= is_inline
+            self._parts, self._link_characters, self._is_mid_word = [], 0, not raw[-1].isspace()
+        self._is_mid_word &= is_inline
 
     def _leave(self) -> str:
         element = self.elements[self._current]
+        if element.cue and element.tag in _INLINE and self._hidden_from_depth is None:
+            self.end_block(is_inline=True)
         self._current = element.parent
         self._open_tags[element.tag] -= 1
         if element.depth == self._hidden_from_depth:
@@ -175,20 +194,31 @@ class _BlockReader:
 def _cue(tag: str, attributes: dict[str, str], in_article: bool) -> int:
     """An article's own header holds its headline, so only the other headers are boilerplate.
 
-    The id of a heading is made from its words and says nothing of its role.
+    The id of a heading is made from its words and says nothing of its role, and that of a section often is.
     """
-    words, role = set(), attributes.get("role", "").lower()
+    names, role = [], attributes.get("role", "").lower()
     if attributes and tag not in ("html", "body"):
         for attribute in ("class", "itemprop") if tag in _HEADINGS else ("class", "id", "itemprop"):
             for name in attributes.get(attribute, "").split():
-                parts = [word.lower() for word in _NAME_WORD.findall(name)]
-                words.update(parts if _QUALIFIERS.isdisjoint(parts) else ())
-    if in_article or words & _ARTICLE_WORDS:
-        words.discard("header")
-    if tag in _BOILERPLATE_TAGS and not (in_article and tag == "header"):
-        return BOILERPLATE
-    if role in _BOILERPLATE_ROLES or words & _BOILERPLATE_WORDS or _BOILERPLATE_PARTS.search(" ".join(words)):
-        return BOILERPLATE
+                if _QUALIFIERS.isdisjoint(parts := {word.lower() for word in _NAME_WORD.findall(name)}):
+                    names.append((parts, (tag, attribute) == ("section", "id")))
+    if role in _BOILERPLATE_ROLES or (tag in _BOILERPLATE_TAGS and not (in_article and tag == "header")):
+        return FURNITURE
+    words = set().union(*(parts for parts, _ in names))
+    harmless = {"header"} if in_article or words & _ARTICLE_WORDS else set()
+    cues = [_name_cue(parts - harmless, may_be_topic) for parts, may_be_topic in names]
+    worst = min([*cues, MAYBE_WRAPPER if tag == "form" else NEUTRAL])
+    if worst < HINTED or (worst == HINTED and tag not in ("article", "main")):
+        return worst
     if "article" in (tag, role) or words & _ARTICLE_WORDS:
         return ARTICLE
     return CONTAINER if "main" in (tag, role) or words & _CONTAINER_WORDS else NEUTRAL
+
+
+def _name_cue(words: set[str], may_be_topic: bool) -> int:
+    discussion, telling = ({*filter(parts.search, words)} for parts in (_DISCUSSION_PARTS, _BOILERPLATE_PARTS))
+    if not (marks := discussion | telling | (words & _BOILERPLATE_WORDS)):
+        return NEUTRAL
+    if words - marks - _LAYOUT_WORDS and (may_be_topic or not discussion | telling):
+        return HINTED
+    return FURNITURE if discussion else MAYBE_WRAPPER

@@ -16,6 +16,7 @@ from tests.support import bag
 PAGES = "page_id bigint, url string, html string"
 FIRST, SECOND, NOISE = (f"{prose(seed, 40)}." for seed in range(3))
 BODY = f"<h1>A title</h1><p>{FIRST}</p><p>Yes</p><h2>More</h2><ul><li>one<li>two</ul><p>{SECOND}"
+SUBTITLED = BODY.replace("h1>", "h2>")
 ARTICLE = f"A title {FIRST} Yes More one two {SECOND}"
 LINKS = "<ul>" + '<li><a href="/x">Some other page</a>' * 6 + "</ul>"
 LAYOUTS = {
@@ -30,6 +31,16 @@ LAYOUTS = {
     "no names": f"<div>{LINKS}</div><div>Sign in</div><div><div>{BODY}</div></div><div>{LINKS}<p>© Someone</div>",
     "tables": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved</table>",
     "one form": f"<form><div id=menu>{LINKS}</div><div id=content>{BODY}</div></form>",
+    "named wrapper": f'<div class="content-sidebar-wrap"><article>{SUBTITLED}</article><aside>{NOISE}</aside></div>',
+    "form around an article": f"<form>{LINKS}<article>{SUBTITLED}</article></form>",
+    "teaser below": f"<main>{BODY}</main><article><p>Read on: one more story, told in few words.</article>",
+    "teaser inside": f"<main>{BODY}</p><article><p>Read on: one more story, told in few words.</article></main>",
+    "sections named by topic": f"""<article><h1>A title</h1><section id="side-effects"><p>{FIRST}</section>
+        <section id="related-work"><p>Yes</section><section id="cookie-recipes"><h2>More</h2></section>
+        <ul class="side-by-side"><li>one<li>two</ul><div class="related-posts">{NOISE}</div><p>{SECOND}""",
+    "unnamed advert": f"<main><div>{NOISE * 2}</div><article>{BODY}</article></main>",
+    "headline above": f"<main><h1>A title</h1><article>{BODY[16:]}</article></main>",
+    "long discussion": f"<div>{BODY}</div><div id=comments><h2>Replies</h2>{f'<p>{NOISE}' * 40}</div>",
     "inside the article": f"""<article><header><h1>A title</h1></header><aside>{NOISE}</aside>{BODY[16:]}
         <form><label>Name</label><input><button>Send</button></form><div>{LINKS}</div><p hidden>{NOISE}
         <div style="display: none">{NOISE}</div><footer>{NOISE}</footer></article><div>{NOISE}</div>""",
@@ -60,6 +71,24 @@ def test_neighbours_decide_a_block_that_its_own_text_cannot():
     assert main_text(f"<div><p>{FIRST}</p><p>{SECOND}</p>{link * 4}</div>") == f"{FIRST} {SECOND}"
 
 
+def test_mixed_layouts_need_both_the_classifier_and_the_edges(monkeypatch):
+    def is_all_right(weights=PRIOR_WEIGHTS) -> bool:
+        return all(main_text(page, weights) == text for page, text in pages.items())
+
+    pages = dict.fromkeys(LAYOUTS.values(), ARTICLE)
+    pages[f'<div><p>{FIRST}<p><a href="/x">the report</a><p>{SECOND}</div>'] = f"{FIRST} the report {SECOND}"
+    assert is_all_right() and not is_all_right([0.0] * len(PRIOR_WEIGHTS))
+    assert not is_all_right(PRIOR_WEIGHTS._replace(log_length=0.0, link_share=0.0, full_stop=0.0))
+    monkeypatch.setattr("strataloom.llm.main_text._ties", lambda *page: [])
+    assert not is_all_right()
+
+
+def test_a_name_on_an_inline_element_takes_no_words_out_of_a_sentence():
+    page = '<article><p>It rose to <span class="share-price">42 euros</span>, un<i class="ad">heard</i> of.</article>'
+    assert main_text(page) == "It rose to 42 euros, un of."
+    assert main_text(page, PRIOR_WEIGHTS._replace(furniture=10.0)) == "It rose to 42 euros, unheard of."
+
+
 def test_markup_references_and_white_space():
     page = """<title>No</title><script>a="<p>no</p>"</script><article><p> un<b>brok</b>en&nbsp;&amp;lt; &#x1F527;
         <!-- no --><br>next<span class="ad">no <span>no</span> no</span> word<style>p{}</style></i></div><p>1 < 2"""
@@ -76,6 +105,7 @@ def test_no_markup_is_too_broken(parts):
 def test_odd_rows_each_get_a_result_from_a_trained_classifier(spark):
     cases = [(None, None, ""), (1, "", ""), (2, f"<nav>{LINKS}</nav>", ""), (3, "<div>" * 20_000 + FIRST, FIRST)]
     cases += [(4, "<article>" + f"<p>{FIRST}" * 5_000, " ".join([FIRST] * 5_000))]
+    cases += [(6, f"<article></article><div class=sidebar><h3>Popular</h3><p>{NOISE}</div>", "")]
     cases += [(5, page, ARTICLE) for page in LAYOUTS.values()] * 2
     pages = documents(spark, [(page_id, None, page) for page_id, page, _ in cases], PAGES)
     weights = train_block_classifier(pages)
