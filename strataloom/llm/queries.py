@@ -89,9 +89,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's toxicity, learned from two thirds of them. Labels of 0 serve only to estimate the prior."""
+    """Every document's toxicity, learned from two thirds of them. Labels of 0 serve only to estimate the prior.
+
+    A document with several labels counts once, as toxic if any of them says so.
+    """
     docs, held_out = _documents(spark, sf_dir), _fold(3) == 1
-    labels = read_table(spark, sf_dir, "labels").filter(~held_out)
+    labels = read_table(spark, sf_dir, "labels").filter(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     toxic_count, labelled_count = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     confirmed = broadcast_if_small(labels.filter("toxic = 1").select("doc_id"), toxic_count)
     model = toxicity.train_toxicity_model(

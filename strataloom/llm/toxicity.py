@@ -8,44 +8,56 @@ The classifier is linear in the presence of terms, which are words, word stems (
 again (``idiot+``). Presence is not divided by length, so one insult counts as much in a long text as in a short one.
 """
 
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataloom.llm.batches import lists_of, map_texts, offsets_of, slabs, text_of
-from strataloom.runtime import store_counted, workspace
+from strataloom.llm.batches import map_texts, slabs, text_of
+from strataloom.llm.hashed_terms import TermSet, count_terms, features_by_text, hash_terms
+from strataloom.runtime import store_counted, store_measured, workspace
 
-_STEM_LETTERS = (5, 7)
 _COUNTING_BYTES = 1 << 23
 _FEWEST_EXAMPLES = 3
 # The log-likelihood ratio and the implied share of toxic texts that a term needs to be considered.
 _LEAST_EVIDENCE = 5.0
 _LEAST_PRECISION = 0.5
-_STEPS = 300
 _STEP_SIZE = 0.1
 # The price of a unit of weight, in misjudged examples.
 _SPARSITY = 0.002
+# Scores and their slopes are multiples of one over this, so that their sums do not depend on the order of the rows.
+_GRID = float(2**30)
+_MOST_ENTRIES_IN_ONE_TASK = 2_000_000
+
+Sums = Callable[[np.ndarray], np.ndarray]
+"""For some rows and given parameters: the summed slopes of their scores, then their summed scores and their number."""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of toxicity: ``bias`` plus the weights of the terms that a text has."""
+    """The log odds of toxicity: ``bias`` plus the ``weights`` of the features of the ``terms`` that a text has."""
 
-    weights: dict[str, float]
+    terms: TermSet
+    weights: np.ndarray
     bias: float
 
+    @classmethod
+    def of_terms(cls, weights: Mapping[str, float], bias: float) -> "ToxicityModel":
+        """A model written by hand."""
+        hashes = hash_terms(list(weights))
+        terms = TermSet.of_hashes(hashes)
+        return cls(terms, np.bincount(terms.features(hashes), list(weights.values())), bias)
+
     def score(self, text: str | Column = "text") -> Column:
         """A score from 0 to 1. A null or empty text has no terms and gets the lowest one."""
-        terms, weights, bias = pa.array(self.weights.keys(), pa.string()), np.array([*self.weights.values()]), self.bias
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(_Presence(_terms_by_text(texts, terms)[0]).times(weights) + bias))
+            return pa.array(_sigmoid(FeatureRows(features_by_text(texts, self.terms)).times(self.weights) + self.bias))
 
         return map_texts(scores, "double", text)
 
@@ -61,18 +73,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def train_toxicity_model(
-    toxic: DataFrame,
-    unlabelled: DataFrame,
-    prior: float,
-    most_examples: int = 50_000,
-    most_terms: int = 4096,
-    rows_per_fit: int = 100_000,
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, most_examples: int = 50_000, steps: int = 300
 ) -> ToxicityModel:
     """Learn from the ``text`` of confirmed ``toxic`` rows and of ``unlabelled`` ones, a share ``prior`` of them toxic.
 
-    Terms are counted in all rows, and the ``most_terms`` that set the examples apart best become the features. The
-    unlabelled rows are then dealt into shards of about ``rows_per_fit``. Each shard fits a classifier against the same
-    sample of at most ``most_examples`` examples, and the classifiers are averaged.
+    Terms are counted in all rows, and every term that sets the examples apart becomes a feature. One risk is then
+    minimized, over all unlabelled rows and a sample of at most ``most_examples`` examples.
 
     Null texts count as empty and repeated rows count each time. Without examples, without unlabelled rows or without
     a telling term, every text gets the prior as its score.
@@ -80,69 +86,97 @@ def train_toxicity_model(
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share from 0 to 1.")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    uninformed = ToxicityModel({}, math.log(prior / (1 - prior)))
+    uninformed = ToxicityModel.of_terms({}, math.log(prior / (1 - prior)))
     unlabelled = unlabelled.select("doc_id", text_of().alias("text"))
     corpus_size = unlabelled.count()
     with workspace(toxic.sparkSession, "toxicity") as folder:
         toxic, example_count = store_counted(toxic.select("doc_id", text_of().alias("text")), f"{folder}/examples")
         if not example_count or not corpus_size:
             return uninformed
-        counts = _term_counts(toxic, unlabelled)
-        terms = _telling_terms(counts, example_count / corpus_size, prior, most_terms)
-        if not len(terms):
+        terms = TermSet.of_table(_telling_terms(_term_counts(toxic, unlabelled), example_count / corpus_size, prior))
+        if not terms.feature_count:
             return uninformed
-        features = map_texts(lambda texts: _terms_by_text(texts, terms)[0], "array<int>").alias("features")
+        features = map_texts(lambda texts: features_by_text(texts, terms), "array<int>").alias("features")
         draw = F.xxhash64("doc_id", "text").alias("draw")
         sampled = toxic.filter(F.pmod(draw, F.lit(example_count)) < most_examples).select(draw, features)
-        sample = sampled.orderBy("draw").limit(most_examples).toArrow()["features"]
-    examples = toxic.sparkSession.sparkContext.broadcast(sample.combine_chunks())
+        examples = FeatureRows(sampled.orderBy("draw").limit(most_examples).toArrow()["features"].combine_chunks())
 
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        fitted = fit_non_negative(examples.value, shard.sort_by("draw")["features"].combine_chunks(), len(terms), prior)
-        return pa.table({"index": np.arange(len(fitted)), "share": fitted * len(shard) / corpus_size})
+        alike = unlabelled.select(features).groupBy(F.sort_array("features").alias("features")).count()
+        alike, entries = store_measured(alike, F.sum(F.size("features") + 1), f"{folder}/unlabelled")
+        fit = functools.partial(fit_non_negative, examples.sums, width=terms.feature_count, prior=prior, steps=steps)
+        *weights, bias = _fit_over(alike, entries, fit)
+    return ToxicityModel(terms, np.array(weights), float(bias))
 
-    shards = unlabelled.select(draw, features).groupBy(F.pmod("draw", F.lit(math.ceil(corpus_size / rows_per_fit))))
-    averaged = shards.applyInArrow(fit_shard, "index bigint, share double").groupBy("index").agg(F.sum("share"))
-    *weights, bias = (weight for _, weight in sorted(averaged.collect()))
-    return ToxicityModel({terms[index].as_py(): weight for index, weight in enumerate(weights) if weight}, bias)
 
+def fit_non_negative(toxic: Sums, unlabelled: Sums, width: int, prior: float, steps: int) -> np.ndarray:
+    """The ``width`` weights and then the bias that minimize the non-negative risk under the sigmoid loss, by Adam.
 
-def fit_non_negative(toxic: pa.ListArray, unlabelled: pa.ListArray, term_count: int, prior: float) -> np.ndarray:
-    """The weights and then the bias that minimize the non-negative risk under the sigmoid loss, by Adam.
-
-    Rows are lists of term numbers. Weights are kept at zero or above, as every term was chosen as a sign of toxicity.
+    Weights are kept at zero or above, as every term was chosen as a sign of toxicity.
     """
-    positive, mixed = _Presence(toxic), _Presence(unlabelled)
-    parameters = np.append(np.zeros(term_count), math.log(prior / (1 - prior)))
-    penalty = np.append(np.full(term_count, _SPARSITY * prior / max(1, positive.rows)), 0)
-    momentum, variance = np.zeros((2, term_count + 1))
-    for step in range(1, _STEPS + 1) if positive.rows else ():
-        on_toxic, on_mixed = (_sigmoid(rows.times(parameters) + parameters[-1]) for rows in (positive, mixed))
-        toxic_slope = -prior * positive.mean(on_toxic * (1 - on_toxic), term_count)
-        clean_risk = on_mixed.mean() - prior * on_toxic.mean()
-        clean_slope = mixed.mean(on_mixed * (1 - on_mixed), term_count) + toxic_slope
-        slope = toxic_slope + clean_slope + penalty if clean_risk >= 0 else -clean_slope
+    parameters = np.append(np.zeros(width), math.log(prior / (1 - prior)))
+    momentum, variance = np.zeros((2, width + 1))
+    for step in range(1, steps + 1):
+        on_toxic, on_mixed = toxic(parameters), unlabelled(parameters)
+        penalty = np.append(np.full(width, _SPARSITY * prior / on_toxic[-1]), 0)
+        toxic_share = prior * on_toxic / on_toxic[-1]
+        clean_share = on_mixed / on_mixed[-1] - toxic_share
+        clean_slope, clean_risk = clean_share[:-2], clean_share[-2]
+        slope = clean_slope - toxic_share[:-2] + penalty if clean_risk >= 0 else -clean_slope
         momentum += 0.1 * (slope - momentum)
         variance += 0.01 * (slope**2 - variance)
         parameters -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
+        parameters[:-1] = _on_grid(np.maximum(parameters[:-1], 0))
     return parameters
 
 
-class _Presence:
-    """A sparse matrix of zeros and ones, from the lists of its rows' columns."""
+class FeatureRows:
+    """A sparse matrix of zeros and ones, from the lists of its rows' features and how often each row occurs."""
 
-    def __init__(self, lists: pa.ListArray):
-        self.rows = len(lists)
-        self._owners = np.repeat(np.arange(self.rows), lists.value_lengths().to_numpy())
+    def __init__(self, lists: pa.ListArray, counts: np.ndarray | None = None):
+        self._counts = np.ones(len(lists)) if counts is None else counts
+        self._owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
         self._columns = lists.flatten().to_numpy().astype(np.intp)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._owners, weights[self._columns], self.rows)
+        """Every row's summed weights."""
+        return np.bincount(self._owners, weights[self._columns], len(self._counts))
+
+    def sums(self, parameters: np.ndarray) -> np.ndarray:
+        """The :data:`Sums` of these rows."""
+        scores = _sigmoid(self.times(parameters) + parameters[-1])
+        slopes, total = self._counts * _on_grid(scores * (1 - scores)), (self._counts * _on_grid(scores)).sum()
+        by_feature = np.bincount(self._columns, slopes[self._owners], len(parameters) - 1)
+        return np.append(by_feature, [slopes.sum(), total, self._counts.sum()])
+
+
+def _fit_over(alike: DataFrame, entries: int, fit: Callable[[Sums], np.ndarray]) -> np.ndarray:
+    """Run ``fit`` on stored rows ``(features, count)``, each step adding up the sums of all their partitions.
+
+    While the rows are few enough for one task, all steps run there instead, with the same sums and the same result.
+    """
+
+    def rows_of(batch: pa.RecordBatch) -> FeatureRows:
+        return FeatureRows(batch["features"], batch["count"].to_numpy())
+
+    def added_up(rows: DataFrame, compute: Callable[[Iterator[FeatureRows]], np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            values = np.atleast_1d(compute(map(rows_of, batches))).astype(float)
+            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+
+        totals = rows.mapInArrow(run, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value"))
+        return totals.toArrow().sort_by("place")["value"].to_numpy()
+
+    def all_steps(parts: Iterator[FeatureRows]) -> np.ndarray:
+        held = list(parts)
+        return fit(lambda parameters: sum(part.sums(parameters) for part in held))
+
+    if entries <= _MOST_ENTRIES_IN_ONE_TASK:
+        return added_up(alike.coalesce(1), all_steps)
+    return fit(lambda parameters: added_up(alike, lambda parts: sum(part.sums(parameters) for part in parts)))
+
 
-    def mean(self, factors: np.ndarray, width: int) -> np.ndarray:
-        """The mean of the rows, each scaled by its factor, with a last column of ones."""
-        return np.append(np.bincount(self._columns, factors[self._owners], width), factors.sum()) / self.rows
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * _GRID) / _GRID
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -154,47 +188,16 @@ def _term_counts(toxic: DataFrame, unlabelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, _COUNTING_BYTES):
-            numbers, terms = _terms_by_text(slab["text"].combine_chunks())
-            yield pa.record_batch({"term": terms, "rows": np.bincount(numbers.values.to_numpy(), minlength=len(terms))})
+            yield pa.record_batch(list(count_terms(slab["text"].combine_chunks())), ["term", "rows"])
 
-    in_toxic, in_mixed = (rows.mapInArrow(count, "term string, rows bigint") for rows in (toxic, unlabelled))
+    in_toxic, in_mixed = (rows.mapInArrow(count, "term bigint, rows bigint") for rows in (toxic, unlabelled))
     both = in_toxic.selectExpr("term", "rows AS toxic", "0 AS mixed").union(in_mixed.selectExpr("term", "0", "rows"))
     return both.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("mixed").alias("mixed"))
 
 
-def _telling_terms(counts: DataFrame, size_ratio: float, prior: float, most_terms: int) -> pa.Array:
+def _telling_terms(counts: DataFrame, size_ratio: float, prior: float) -> DataFrame:
     """The terms that the examples have more often than chance allows, by a Poisson likelihood ratio."""
     seen, expected = F.col("toxic"), F.greatest("mixed", F.lit(1)) * size_ratio
     evidence = seen * F.log(seen / expected) - (seen - expected)
     is_frequent = (seen >= _FEWEST_EXAMPLES) & (seen > expected) & (seen * prior >= expected * _LEAST_PRECISION)
-    ranked = counts.filter(is_frequent & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "term")
-    return ranked.limit(most_terms).toArrow()["term"].combine_chunks()
-
-
-def _terms_by_text(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.ListArray, pa.Array]:
-    """Each text's distinct terms as numbers, and the vocabulary, which by default holds all terms of these texts."""
-    chunks = pc.ascii_split_whitespace(texts.cast(pa.string()))
-    distinct = chunks.flatten().dictionary_encode()
-    words = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), r"[^\pL\pM\pN]+")
-    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.values, 0, n), "*", "") for n in _STEM_LETTERS]
-    is_long_enough = pc.utf8_length(words.values).to_numpy() >= np.array([1, *_STEM_LETTERS])[:, None]
-    terms = pc.if_else(is_long_enough.ravel(), pa.concat_arrays([words.values, *stems]), None)
-    single = pc.unique(terms.drop_null() if vocabulary is None else pc.utf8_rtrim(vocabulary, "+"))
-
-    by_word = pc.index_in(terms, single).fill_null(-1).to_numpy().reshape(is_long_enough.shape).T
-    occurrences = _without_unknown(by_word.ravel(), by_word.shape[1] * words.offsets.to_numpy()).take(distinct.indices)
-    offsets = occurrences.offsets.to_numpy()[chunks.offsets.to_numpy()]
-    cells = np.sort(np.repeat(np.arange(len(texts)) << 32, np.diff(offsets)) + occurrences.values.to_numpy())
-    is_first = np.diff(cells, prepend=-1) != 0
-    is_second = np.roll(is_first, 1) & ~is_first
-    repeated = pc.binary_join_element_wise(single.take(cells[is_second].astype(np.int32)), "+", "")
-    vocabulary = pa.concat_arrays([single, pc.unique(repeated)]) if vocabulary is None else vocabulary
-
-    numbers = np.full(len(cells), -1, np.int32)
-    numbers[is_first] = pc.index_in(single, vocabulary).fill_null(-1).to_numpy()[cells[is_first].astype(np.int32)]
-    numbers[is_second] = pc.index_in(repeated, vocabulary).fill_null(-1).to_numpy()
-    return _without_unknown(numbers, offsets), vocabulary
-
-
-def _without_unknown(numbers: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return lists_of(numbers[numbers >= 0], offsets_of(numbers >= 0)[offsets])
+    return counts.filter(is_frequent & (evidence >= _LEAST_EVIDENCE))

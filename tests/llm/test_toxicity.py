@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from strataloom.llm import queries
-from strataloom.llm.toxicity import ToxicityModel, fit_non_negative, score_toxicity, train_toxicity_model
+from strataloom.llm import queries, toxicity
+from strataloom.llm.hashed_terms import TermSet, count_terms, hash_terms
+from strataloom.llm.toxicity import FeatureRows, ToxicityModel, fit_non_negative, score_toxicity, train_toxicity_model
 from tests.llm.support import documents, larger_tables, odd_rows, prose, records, stored_records
 from tests.support import bag
 
@@ -23,7 +24,7 @@ def is_held_out(doc_id: int) -> bool:
 
 def test_toxic_texts_hidden_among_the_unlabelled_are_found_and_odd_rows_are_scored(spark):
     toxic, corpus = documents(spark, [*CORPUS[:300:5], (None, None)]), documents(spark, [*CORPUS, (None, None)])
-    model = train_toxicity_model(toxic, corpus, prior=0.2, rows_per_fit=400)
+    model = train_toxicity_model(toxic, corpus, prior=0.2)
     flagged = score_toxicity(corpus, model).filter("predicted = 1")
     assert bag(flagged, "doc_id") == Counter((n,) for n in range(0, 900, 5))
     found = records(score_toxicity(documents(spark, [*odd_rows(), (8, f"{prose(8, 50_000)} ZORKWIT")]), model))
@@ -32,7 +33,7 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found_and_odd_rows_are_scor
 
 def test_the_risk_of_clean_text_is_not_driven_below_zero_by_memorizing_examples():
     toxic, unlabelled = pa.array([[number] for number in range(20)]), pa.array([[]] * 200, pa.list_(pa.int64()))
-    *weights, bias = fit_non_negative(toxic, unlabelled, 20, prior=0.3)
+    *weights, bias = fit_non_negative(FeatureRows(toxic).sums, FeatureRows(unlabelled).sums, 20, prior=0.3, steps=300)
     assert 1 / (1 + np.exp(-bias)) - 0.3 * np.mean(1 / (1 + np.exp(-np.add(weights, bias)))) > -0.05
 
 
@@ -46,15 +47,50 @@ def test_without_examples_or_without_a_corpus_every_text_gets_the_prior(spark):
 
 def test_a_score_on_the_threshold_is_predicted_and_a_term_counts_once(spark):
     docs = documents(spark, [(1, "zorkwits, zorkwitted")])
-    assert bag(score_toxicity(docs, ToxicityModel({"zorkw*": 2.0}, -2.0), threshold=0.5)) == {(1, 0.5, 1): 1}
-
-
-def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path):
+    assert bag(score_toxicity(docs, ToxicityModel.of_terms({"zorkw*": 2.0}, -2.0), threshold=0.5)) == {(1, 0.5, 1): 1}
+
+
+def test_terms_are_counted_once_per_text_and_a_set_of_them_keeps_every_member():
+    counted = dict(zip(*count_terms(pa.array(["Blug blug BLUG, zorkwit", "", "blug"])), strict=True))
+    assert counted == dict(zip(hash_terms(["blug", "blug+", "zorkwit", "zorkw*", "zorkwit*"]), [2, 1, 1, 1, 1]))
+    members, others = (hash_terms([f"{word}{number}" for number in range(50_000)]) for word in ("in", "out"))
+    terms = TermSet.of_hashes(members)
+    assert (terms.features(members) >= 0).all() and (terms.features(others) >= 0).sum() < 10
+
+
+def test_the_fit_equals_a_dense_version():
+    chance, prior = np.random.default_rng(3), 0.3
+    dense = [chance.random((rows, 12)) < share * chance.random(12) for rows, share in ((40, 0.8), (300, 0.1))]
+    toxic, mixed = (np.column_stack([rows, np.ones(len(rows))]) for rows in dense)
+    weights, momentum, variance, risks = np.append(np.zeros(12), np.log(prior / (1 - prior))), 0, 0, []
+    for step in range(1, 41):
+        on_toxic, on_mixed = (1 / (1 + np.exp(-rows @ weights)) for rows in (toxic, mixed))
+        missed = -prior * on_toxic * (1 - on_toxic) @ toxic / 40
+        accused = on_mixed * (1 - on_mixed) @ mixed / 300 + missed
+        risks.append(on_mixed.mean() - prior * on_toxic.mean())
+        slope = missed + accused + np.append(np.full(12, 0.002 * prior / 40), 0) if risks[-1] >= 0 else -accused
+        momentum, variance = 0.9 * momentum + 0.1 * slope, 0.99 * variance + 0.01 * slope**2
+        weights -= 0.1 * momentum / (1 - 0.9**step) / np.sqrt(variance / (1 - 0.99**step))
+        weights[:-1] = weights[:-1].clip(0)
+    sparse = (FeatureRows(pa.array([*map(np.flatnonzero, rows)])).sums for rows in dense)
+    assert min(risks) < 0 and fit_non_negative(*sparse, 12, prior, steps=40) == pytest.approx(weights, abs=1e-5)
+
+
+def test_the_model_is_the_same_whether_one_task_or_many_hold_the_rows(spark, monkeypatch, many_partitions):
+    toxic, corpus = documents(spark, CORPUS[:300:5]), documents(spark, CORPUS)
+    in_one_task = train_toxicity_model(toxic, corpus, prior=0.2, steps=5)
+    monkeypatch.setattr(toxicity, "_MOST_ENTRIES_IN_ONE_TASK", 0)
+    spread = train_toxicity_model(toxic, corpus.repartition(5), prior=0.2, steps=5)
+    assert spread.weights.any() and [*spread.weights, spread.bias] == [*in_one_task.weights, in_one_task.bias]
+
+
+def test_held_out_and_repeated_labels_do_not_reach_the_scores(spark, tmp_path):
     results = []
     for lie in (False, True):
         folder = tmp_path / str(lie)
         folder.mkdir()
         labels = [{"doc_id": n, "toxic": int((n % 5 == 0) != (lie and is_held_out(n)))} for n in range(400)]
+        labels += [{"doc_id": n, "toxic": 0} for n in range(400)] * lie
         pq.write_table(pa.Table.from_pylist(labels), folder / "labels.parquet")
         pq.write_table(pa.table([*zip(*CORPUS, strict=True)], ["doc_id", "text"]), folder / "documents.parquet")
         results.append(bag(queries.document_toxicity(spark, str(folder))))
