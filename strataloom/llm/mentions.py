@@ -6,6 +6,8 @@ from typing import NamedTuple
 import regex
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = len(KINDS)
+ALL_KINDS = (*KINDS, "secret")
 
 # A match that fails at the start of a run fails everywhere in it, so (*SKIP) only keeps the search linear.
 _RULES = {
@@ -14,6 +16,26 @@ _RULES = {
     "card": regex.compile(r"[0-9](?:[\x20-]?[0-9]++)++"),
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+# The value assigned to a name that ends in one of the usual words for a credential.
+_ASSIGNED_SECRET = regex.compile(
+    r"""[:=](?<=(?i:key|passwd|password|secret|token)["']?[ \t]{0,4}.)[ \t]{0,4}["']?\K[\w/+=-]++(?:\.[\w/+=-]++)*+""",
+    regex.ASCII,
+)
+_SHORTEST_SECRET = 12
+# What an identifier of each kind may look like where no rule accepts it, and what dates, times and amounts look like.
+_SHAPES = {
+    "email": regex.compile(r"[^@]++@.+"),
+    "ip": regex.compile(r"[0-9]++(?:\[?\.\]?[0-9]++){3}(?::[0-9]++)?|(?:[0-9a-fA-F]{0,4}:){3,7}[0-9a-fA-F]{1,4}"),
+    "card": regex.compile(r"[0-9](?:[\x20.-]?[0-9]){11,18}"),
+    "phone": regex.compile(r"(?:[\x20().+-]{0,3}[0-9]){6,15}"),
+    "secret": regex.compile(r"(?=.*?[A-Za-z])[\w.+-]{16,}+", regex.ASCII),
+}
+_HARMLESS_SHAPE = regex.compile(
+    r"""(?: (?:19|20)[0-9]{2} ([.-]) [01]?[0-9] \1 [0-3]?[0-9] | [0-3]?[0-9] ([.-]) [0-3]?[0-9] \2 (?:19|20)[0-9]{2} )
+        (?: [T\x20][0-9:.+Z-]++ )?
+      | (?:19|20)[0-9]{2} [\x20-] (?:19|20)[0-9]{2} | [0-9]++ \. [0-9]{1,2}""",
+    regex.VERBOSE,
+)
 _TOKEN_CHARACTER = r"[\w@.:%+()\[\]-]"
 _TRIGGER_TO_END = regex.compile(rf"[0-9@]{_TOKEN_CHARACTER}*+")
 _BACK_TO_START = regex.compile(rf"(?r){_TOKEN_CHARACTER}*+")
@@ -26,7 +48,7 @@ _FEWEST_DIGITS = 6
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``, of the kind at this index of ``KINDS``."""
+    """Code points from ``start`` up to ``end``, of the kind at this index of ``ALL_KINDS``."""
 
     start: int
     kind: int
@@ -46,6 +68,20 @@ def rule_kind(value: str) -> int | None:
     return next((span.kind for span in rule_spans(value) if span.end - span.start == len(value)), None)
 
 
+def secret_spans(text: str) -> list[Span]:
+    """Keys, tokens and passwords where they are assigned, if they have a digit and twelve characters or more."""
+    found = _ASSIGNED_SECRET.finditer(text) if "=" in text or ":" in text else ()
+    long_enough = (hit for hit in found if len(hit[0]) >= _SHORTEST_SECRET)
+    return [Span(hit.start(), SECRET, hit.end()) for hit in long_enough if _NON_DIGITS.sub("", hit[0])]
+
+
+def fitting_kinds(value: str) -> int:
+    """The kinds that a value could be of by its shape, as bits in the order of ``ALL_KINDS``."""
+    if _HARMLESS_SHAPE.fullmatch(value):
+        return 0
+    return sum(1 << number for number, kind in enumerate(ALL_KINDS) if _SHAPES[kind].fullmatch(value))
+
+
 def possible_spans(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
     """What might be an identifier outside the ``taken`` spans: a token with ``@`` or at least six digits.
 

@@ -1,17 +1,20 @@
 """Personal data by bootstrapping, in the manner of Riloff and Jones, 1999, and Pantel and Pennacchiotti, 2006.
 
-Rules find the seeds: e-mail and IP addresses, card and phone numbers. The words around every identifier-like token are
-its patterns, which gives a graph between patterns and distinct values. Confidence then flows back and forth:
+Rules find the seeds: e-mail and IP addresses, card and phone numbers, and assigned secrets. The words around every
+identifier-like token are its patterns, which gives a graph between patterns and distinct values. Confidence then flows
+back and forth until no value is added:
 
-- A pattern's confidence in a kind is the summed confidence of its values of that kind, over the number of all its
-  values plus a smoothing term. A pattern that also introduces dates and order numbers stays low.
-- An unknown value takes the kind and confidence of its best pattern, if that is high enough. From then on it
-  supports its other patterns, and it is marked wherever it occurs.
+- A pattern's confidence in a kind is the weighted mean confidence of its values in that kind, with a smoothing term.
+  An unknown value whose shape fits the kind is unlabelled and weighs little. A *rival* weighs fully: a date, a value of
+  another shape, or one of a crowd that follows some pattern without any seed, as order numbers do.
+- An unknown value takes the kind and confidence of its best pattern, if that is high enough and its shape fits. From
+  then on it supports its other patterns, and it is marked wherever it occurs.
 
 So a local phone number that no rule accepts is found after "call us on". Patterns and values stay distributed tables,
 and values are stored only as hashes.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,10 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from strataloom.llm.batches import map_texts, text_of
-from strataloom.llm.mentions import KINDS, context_patterns, possible_spans, rule_kind, rule_spans
+from strataloom.llm.mentions import (
+    ALL_KINDS,
+    context_patterns,
+    fitting_kinds,
+    possible_spans,
+    rule_kind,
+    rule_spans,
+    secret_spans,
+)
 from strataloom.operators.relational import broadcast_if_small, lookup
-from strataloom.runtime import store, store_measured
+from strataloom.runtime import store, store_counted, store_measured
 
+_SMALLEST_CROWD = 3
 _MENTION = pa.struct(
     {
         "start": pa.int32(),
@@ -33,6 +45,7 @@ _MENTION = pa.struct(
         "end": pa.int32(),
         "is_seed": pa.bool_(),
         "value": pa.binary(),
+        "fits": pa.int32(),
         "patterns": pa.list_(pa.string()),
     }
 )
@@ -40,21 +53,23 @@ _MENTION = pa.struct(
 
 @dataclass(frozen=True)
 class PersonalDataFinder:
-    """Finds and masks personal data. ``iterations`` limits how far confidence may travel from the seeds.
+    """Finds and masks personal data. Confidence travels as far from the seeds as it can, or for ``iterations`` steps.
 
     A null or empty text has no spans. Every row gets its own result, also if its id is null or repeated. Copies of a
-    text add no weight, as a pattern counts each value once. Where kinds tie, the first of ``KINDS`` wins. No rows give
-    no rows. Long texts are read whole, and other columns are ignored.
+    text add no weight, as a pattern counts each value once. Where kinds tie, the first of ``ALL_KINDS`` wins. No rows
+    give no rows. Long texts are read whole, and other columns are ignored.
     """
 
     min_confidence: float = 0.7
     smoothing: float = 2.0
-    iterations: int = 4
+    unlabelled_weight: float = 0.1
+    iterations: int | None = None
 
     def find(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, spans)``, each span being ``(kind, start, end, is_seed)`` in code points with the end excluded.
 
-        Spans are ordered by start and then by kind. Seeds of different kinds may overlap; added spans overlap nothing.
+        ``is_seed`` marks what the four base rules found. Spans are ordered by start and then by kind. Those of rules of
+        different kinds may overlap; learned spans overlap nothing.
         """
         return self._spans(docs).select("key.doc_id", "spans")
 
@@ -69,41 +84,56 @@ class PersonalDataFinder:
         return marked.select(rewritten.alias("whole")).select("whole.*")
 
     def learn(self, edges: DataFrame) -> DataFrame:
-        """``(value, kind, confidence)`` for the values that the graph ``(pattern, value, kind)`` reveals.
+        """``(value, kind, confidence)`` for the values that the graph ``(pattern, value, kind, fits)`` reveals.
 
-        The edges are distinct, and ``kind`` is null where a value is not a seed.
+        The edges are distinct. ``kind`` is null where a value is not a seed, and ``fits`` has a bit for each kind that
+        its shape allows.
         """
-        unknown = edges.filter("kind IS NULL").select("pattern", "value")
-        seeds = edges.filter("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
-        learned, before = seeds.select("value", "kind", "confidence").limit(0), None
-        for _ in range(self.iterations):
-            patterns = self._trusted_patterns(seeds.unionByName(unknown.join(learned, "value", "left")))
-            best = lookup(unknown, patterns, "pattern", "inner").groupBy("value").agg(F.max("best").alias("best"))
-            learned, total = store_measured(best.select("value", "best.kind", "best.confidence"), _total_confidence())
-            if total == before:
+        seeds = edges.filter("kind IS NOT NULL").withColumns({"confidence": F.lit(1.0), "weighs_fully": F.lit(True)})
+        sizes = edges.groupBy("pattern").agg(F.expr(f"count(kind) = 0 AND count(*) >= {_SMALLEST_CROWD} AS is_barren"))
+        unknown = edges.filter("kind IS NULL").drop("kind")
+        rivals = lookup(unknown, sizes, "pattern").groupBy("value").agg(F.bool_or("is_barren").alias("weighs_fully"))
+        unknown = store(lookup(unknown, rivals, "value"))
+
+        learned, count = seeds.select("value", "kind", "confidence").limit(0), 0
+        for _ in itertools.islice(itertools.count(), self.iterations):
+            believed = unknown.join(learned, "value", "left")
+            patterns = self._trusted_patterns(seeds.unionByName(believed))
+            offers = lookup(believed.filter("kind IS NULL"), patterns, "pattern", "inner")
+            best = offers.filter("getbit(fits, offer.kind) = 1").groupBy("value").agg(F.max("offer").alias("best"))
+            before = count
+            learned, count = store_counted(learned.union(best.select("value", "best.kind", "best.confidence")))
+            if count == before:
                 break
-            before = total
         return learned
 
     def _trusted_patterns(self, beliefs: DataFrame) -> DataFrame:
-        def score(kind: int) -> Column:
-            confidence = _total_confidence(F.col("kind") == kind) / (F.count("*") + F.lit(float(self.smoothing)))
+        """``(pattern, offer)`` for every kind in which a pattern is confident enough."""
+
+        def offer(kind: int) -> Column:
+            is_unlabelled = ~F.col("weighs_fully") & (F.getbit("fits", F.lit(kind)) == 1)
+            weight = F.when(is_unlabelled, self.unlabelled_weight).otherwise(1.0)
+            support = _exact_sum(F.when(F.col("kind") == kind, weight * F.col("confidence")))
+            confidence = support / (_exact_sum(weight) + self.smoothing)
             return F.struct(confidence.alias("confidence"), F.lit(-kind).alias("tie"), F.lit(kind).alias("kind"))
 
-        scored = beliefs.groupBy("pattern").agg(F.greatest(*map(score, range(len(KINDS)))).alias("best"))
-        return scored.filter(F.col("best.confidence") >= self.min_confidence)
+        scored = beliefs.groupBy("pattern").agg(F.array(*map(offer, range(len(ALL_KINDS)))).alias("offers"))
+        offers = scored.select("pattern", F.explode("offers").alias("offer"))
+        return offers.filter(F.col("offer.confidence") >= self.min_confidence)
 
     def _spans(self, docs: DataFrame) -> DataFrame:
         mentions_type = from_arrow_type(pa.list_(_MENTION)).simpleString()
         scanned = store(docs.select(_row_key(), map_texts(_scan, mentions_type).alias("mentions")))
         mentions = scanned.select("key", F.inline("mentions"))
-        learned = self.learn(store(mentions.select(F.explode("patterns").alias("pattern"), "value", "kind").distinct()))
+        edges = mentions.select(F.explode("patterns").alias("pattern"), "value", "kind", "fits")
+        learned = self.learn(store(edges.distinct()))
 
         discovered = mentions.filter("kind IS NULL").drop("kind").join(learned, "value")
         added = discovered.groupBy("key").agg(F.collect_set(F.struct("start", "kind", "end", "is_seed")).alias("added"))
         by_rule = F.filter("mentions", lambda found: found["kind"].isNotNull())
         every = F.concat(
-            F.transform(by_rule, lambda found: found.dropFields("value", "patterns")), F.coalesce("added", F.array())
+            F.transform(by_rule, lambda found: found.dropFields("value", "fits", "patterns")),
+            F.coalesce("added", F.array()),
         )
         return lookup(scanned, added, "key").select("key", F.transform(F.sort_array(every), _named).alias("spans"))
 
@@ -113,13 +143,13 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_of()).alias("digest")).alias("key")
 
 
-def _total_confidence(condition: Column | bool = True) -> Column:
+def _exact_sum(values: Column) -> Column:
     """Summed as decimals, so that the order of the rows cannot tip a threshold."""
-    return F.sum(F.when(F.lit(condition), F.col("confidence").cast("decimal(18,9)")))
+    return F.sum(values.cast("decimal(18,9)")).cast("double")
 
 
 def _named(span: Column) -> Column:
-    kind = F.lit(list(KINDS))[span["kind"]].alias("kind")
+    kind = F.lit(list(ALL_KINDS))[span["kind"]].alias("kind")
     return F.struct(kind, *(span[name].alias(name) for name in ("start", "end", "is_seed")))
 
 
@@ -131,12 +161,15 @@ def _scan(texts: pa.Array) -> pa.Array:
 
 def _mentions(text: str) -> list[tuple]:
     """The seeds, and the possible identifiers. One that a rule missed only for the digits beside it gets its kind."""
-    seeds = rule_spans(text)
-    spans = [(*seed, True) for seed in seeds]
-    spans += [(start, rule_kind(text[start:end]), end, False) for start, end in possible_spans(text, seeds)]
-    values = [xxhash.xxh3_128_digest(text[start:end].encode()) for start, _, end, _ in spans]
-    patterns = [context_patterns(text, start, end) for start, _, end, _ in spans]
-    return [(*span, *more) for span, *more in zip(spans, values, patterns, strict=True)]
+    seeds, secrets = rule_spans(text), secret_spans(text)
+    others = [(start, rule_kind(text[start:end]), end) for start, end in possible_spans(text, sorted(seeds + secrets))]
+
+    def described(start: int, kind: int | None, end: int, is_seed: bool) -> tuple:
+        value, patterns = text[start:end], context_patterns(text, start, end)
+        fits = fitting_kinds(value) if kind is None else 0
+        return start, kind, end, is_seed, xxhash.xxh3_128_digest(value.encode()), fits, patterns
+
+    return [*(described(*span, True) for span in seeds), *(described(*span, False) for span in secrets + others)]
 
 
 def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:

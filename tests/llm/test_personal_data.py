@@ -1,16 +1,18 @@
-"""Every address, number and card in this module is made up for the test."""
+"""Every address, number, card and credential in this module is made up for the test."""
 
 import hashlib
 import random
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from strataloom.llm import queries
 from strataloom.llm.mentions import KINDS, context_patterns, possible_spans, rule_spans
 from strataloom.llm.personal_data import PersonalDataFinder
 from tests.llm.support import documents, odd_rows, prose, records, stored_records
-from tests.support import bag
+from tests.support import bag, table
 
 PLAIN_RULES = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -78,6 +80,52 @@ def test_confidence_travels_from_seeds_through_patterns_to_unseen_identifiers(sp
     assert added(spark, texts) == first_step | {("phone", "(030) 123 4567")}
 
 
+def test_as_many_unseen_phones_as_seeds_are_found_and_dates_in_their_place_are_not(spark):
+    local, dates = [f"555-0{number:03d}" for number in range(200)], [f"2024-01-{day}" for day in range(10, 30)]
+    values = [*(f"+1 202 555 {number:04d}" for number in range(200)), *local, *dates, "31.12.2023", "1234567.50"]
+    assert added(spark, [f"Please call us on {value}" for value in values]) == {("phone", number) for number in local}
+
+
+def plain_learning(edges: set[tuple], least: float) -> dict[int, tuple[int, float]]:
+    members, learned = defaultdict(list), {}
+    for pattern, *member in edges:
+        members[pattern].append(member)
+    crowds = (own for own in members.values() if len(own) >= 3 and all(kind is None for _, kind, _ in own))
+    rivals = {value for own in crowds for value, _, _ in own}
+    while True:
+        offers = []
+        for own, wanted in ((own, wanted) for own in members.values() for wanted in range(5)):
+            weights = [0.1 if kind is None and fits >> wanted & 1 and v not in rivals else 1 for v, kind, fits in own]
+            beliefs = [learned.get(value, (kind, 1)) for value, kind, _ in own]
+            support = sum(w * sure for w, (kind, sure) in zip(weights, beliefs, strict=True) if kind == wanted)
+            if (confidence := round(support / (sum(weights) + 2), 9)) >= least:
+                open_values = (v for v, kind, fits in own if kind is None and v not in learned and fits >> wanted & 1)
+                offers += [(confidence, -wanted, value) for value in open_values]
+        if not offers:
+            return learned
+        learned |= {value: (-tie, confidence) for confidence, tie, value in sorted(offers)}
+
+
+def test_learning_runs_to_the_fixed_point_of_a_plain_version_and_ties_go_to_the_first_kind(spark):
+    chance = random.Random(1)
+    values = [(number, chance.choice([2, 3, 3, 3, 3]), 0) for number in range(40)]
+    values += [(number, None, chance.choice([8, 8, 12])) for number in range(40, 200)]
+    edges = {(f"step {start}", *value) for start in range(0, 200, 10) for value in values[start : start + 50]}
+    for kind in (2, 3):
+        edges |= {(f"tie {kind}", 999, None, 12), *((f"tie {kind}", 300 * kind + n, kind, 0) for n in range(9))}
+    graph = table(spark, "pattern string, value int, kind int, fits int", list(edges))
+    expected, found = plain_learning(edges, 0.45), bag(PersonalDataFinder(min_confidence=0.45).learn(graph))
+    assert {row[:2]: row[2] for row in found} == pytest.approx({(v, own[0]): own[1] for v, own in expected.items()})
+    assert expected[999][0] == 2 and len(set(expected.values())) > 4
+
+
+def test_assigned_secrets_are_masked_and_teach_patterns_of_their_own(spark):
+    keys = [hashlib.sha1(b"%d" % number).hexdigest() for number in range(12)]
+    texts = [*(f'use token = "{key}" here' for key in keys[:10]), f"use token {keys[10]}", f"commit {keys[11]}"]
+    texts += ["API_KEY: ab/cd+0123456.ef==.", "The key: understanding it", "token = 1"]
+    assert added(spark, texts) == {("secret", key) for key in [*keys[:11], "ab/cd+0123456.ef=="]}
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern_trusted(spark):
     assert added(spark, ["see ann@example.com"] * 500 + ["see 1234567"]) == set()
 
