@@ -1,7 +1,9 @@
 """Approximate search for the largest inner products, by collision counting (Gan et al., 2012; Huang et al., 2015).
 
-Vectors are dealt into shards by id, so copies of one vector spread evenly, and queries into blocks. A task indexes one
-shard and answers one block. Each query's best results per shard are then merged under a rank limit.
+Vectors lie in regions, and a large region is dealt into shards by id, so copies of one vector spread evenly. A task
+indexes one shard and answers one block of the queries that visit it. A query first visits one shard of its most
+promising region. The last score that it finds there is a floor: it goes on only to the regions that could reach the
+floor, and searches them at the one radius that the floor stands for. Results are merged under a rank limit.
 
 Inside a shard, an extra coordinate gives all vectors the same length, after which the largest inner product is the
 smallest distance (Neyshabur and Srebro, 2015). The vectors are kept sorted along each of many random directions. For a
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strataloom.llm.regions import Regions
 from strataloom.operators.relational import deduplicate, first_rows, lookup
 from strataloom.runtime import side_by_side, store, store_measured
 
@@ -32,6 +35,7 @@ _PAGES = 128
 _QUERIES_AT_ONCE = 64
 _PARTITIONS_PER_TILE = 7
 _MOST_PARTITIONS = 200_000
+_SHARD = ["width", "region", "shard"]
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ class SearchSettings:
     """Each true neighbour is found with a probability of about ``recall`` or more, whatever the data.
 
     More ``projections`` make counting dearer and leave fewer vectors to verify. ``shard_rows`` vectors and
-    ``block_rows`` queries bound a task's memory.
+    ``block_rows`` queries bound a task's memory. There is one region per ``region_rows``, up to ``most_regions``.
     """
 
     recall: float = 0.92
@@ -47,6 +51,8 @@ class SearchSettings:
     shard_rows: int = 16_384
     block_rows: int = 16_384
     seed: int = 7
+    region_rows: int = 4_096
+    most_regions: int = 4_096
 
     @property
     def collision_threshold(self) -> int:
@@ -72,35 +78,56 @@ def nearest_neighbours(
     if count < 1:
         raise ValueError("At least one neighbour must be asked for.")
     indexed, asked = side_by_side(vectors.sparkSession, lambda: _usable(vectors), lambda: _usable(queries))
-    shards = indexed.groupBy("width").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards"))
-    grid = shards.join(asked.groupBy("width").agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks")), "width")
-    grid, tile_count = store_measured(grid, F.sum(F.col("shards") * F.col("blocks")))
-    indexed = lookup(indexed, grid, "width", "inner").selectExpr(
-        "*", "pmod(xxhash64(vec_id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
-    )
-    asked = lookup(asked, grid, "width", "inner").selectExpr(
-        "*", "explode(sequence(0, shards - 1)) AS shard", "pmod(xxhash64(vec_id), blocks) AS block"
-    )
-    tiles = indexed.withColumn("is_query", F.lit(False)).union(asked.withColumn("is_query", F.lit(True)))
-    # A tile is small in bytes but long in work, so Spark must not be left to merge partitions by their size.
-    tile = ["width", "shard", "block"]
-    by_tile = tiles.repartition(min(_PARTITIONS_PER_TILE * (tile_count or 1), _MOST_PARTITIONS), *tile).groupBy(tile)
-    found = by_tile.applyInArrow(
-        lambda rows: _search_tile(rows, count, settings), "query_id bigint, vec_id bigint, score double"
+    regions = Regions.around(indexed, min(indexed.count() // settings.region_rows, settings.most_regions))
+    sizes = regions.vectors.groupBy("width", "region").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards"))
+    sizes, own_shard = store(sizes), F.pmod(F.xxhash64("vec_id"), "shards")
+    sharded = regions.vectors.join(sizes, ["width", "region"]).withColumn("shard", own_shard)
+
+    home = regions.most_promising(least_size=count + 1)
+    homes = store(asked.withColumn("region", home).join(sizes, ["width", "region"]))
+    homes = homes.withColumns({"shard": own_shard, "floor": F.lit(-math.inf)})
+    first_found = store(_visit(sharded, homes, count, settings))
+
+    last_score = F.when(F.count("*") == count, F.min("score")).alias("last")
+    floors = first_found.groupBy(F.col("query_id").alias("vec_id")).agg(last_score)
+    floored = homes.join(floors, "vec_id", "left").select(
+        "vec_id", "embedding", "width", F.struct("region", "shard").alias("home"), F.nvl("last", "floor").alias("floor")
     )
+    reachable = floored.withColumn("regions", regions.reaching(F.col("floor")))
+    onward = store(reachable).withColumn("region", F.explode("regions")).join(sizes, ["width", "region"])
+    onward = onward.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    found = first_found.union(_visit(sharded, onward.filter("struct(region, shard) != home"), count, settings))
     ranked = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _visit(sharded: DataFrame, visits: DataFrame, count: int, settings: SearchSettings) -> DataFrame:
+    """``(query_id, vec_id, score)``: for each visit of a query to a shard, the best vectors that reach its floor."""
+    grid = visits.groupBy(_SHARD).agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks"))
+    grid, tile_count = store_measured(grid, F.sum("blocks"))
+    shared = [*_SHARD, "vec_id", "embedding"]
+    indexed = lookup(sharded, grid, _SHARD, "inner")
+    indexed = indexed.selectExpr(*shared, "double(NULL) AS floor", "explode(sequence(0, blocks - 1)) AS block")
+    asked = lookup(visits, grid, _SHARD, "inner").selectExpr(*shared, "floor", "pmod(hash(vec_id), blocks) AS block")
+    # A tile is small in bytes but long in work, so Spark must not be left to merge partitions by their size.
+    tile, partitions = [*_SHARD, "block"], min(_PARTITIONS_PER_TILE * (tile_count or 1), _MOST_PARTITIONS)
+    return (
+        indexed.union(asked)
+        .repartition(partitions, *tile)
+        .groupBy(tile)
+        .applyInArrow(lambda rows: _search_tile(rows, count, settings), "query_id bigint, vec_id bigint, score double")
+    )
+
+
 def _search_tile(tile: pa.Table, count: int, settings: SearchSettings) -> pa.Table:
     tile = tile.sort_by("vec_id")
-    ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
+    ids, floors, is_query = tile["vec_id"].to_numpy(), tile["floor"].to_numpy(), tile["floor"].is_valid().to_numpy()
     matrix = tile["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     results = [(ids[:0], ids[:0], np.zeros(0))]
     if is_query.any() and not is_query.all():
         shard = ShardIndex(ids[~is_query], matrix[~is_query], settings)
         for rows in np.array_split(np.flatnonzero(is_query), math.ceil(is_query.sum() / _QUERIES_AT_ONCE)):
-            answers = zip(ids[rows], shard.search(ids[rows], matrix[rows], count), strict=True)
+            answers = zip(ids[rows], shard.search(ids[rows], matrix[rows], count, floors[rows]), strict=True)
             results += [(np.full(len(found), query_id), found, scores) for query_id, (found, scores) in answers]
     return pa.table([*map(np.concatenate, zip(*results, strict=True))], ["query_id", "vec_id", "score"])
 
@@ -115,8 +142,8 @@ class ShardIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings):
         self._ids, self._vectors, self._threshold = ids, vectors, settings.collision_threshold
         self.verified_count = 0
-        scaled = vectors / np.abs(vectors).max()
-        scaled /= np.linalg.norm(scaled, axis=1).max()
+        self._longest = _lengths(vectors).max()
+        scaled = vectors / self._longest
         self._lifted = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
         self._centre = self._lifted.mean(axis=0)
         self._directions = _random_directions(settings.projections, self._lifted.shape[1], settings.seed)
@@ -132,14 +159,16 @@ class ShardIndex:
             np.add.at(bitmaps, (page_of_rank + 1, rows >> 6), np.uint64(1) << (rows & 63).astype(np.uint64))
         self._before_page = np.bitwise_or.accumulate(pages, axis=1, out=pages)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids and scores of each query's best vectors, best first."""
-        units = np.pad(queries / np.abs(queries).max(axis=1, keepdims=True), [(0, 0), (0, 1)])
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        radii = np.maximum(_distance(units @ self._centre) / 2, 1e-3)
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, count: int, floors: np.ndarray | float = -np.inf
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids and scores of each query's best vectors, best first, leaving out those below its floor."""
+        lengths, floors = _lengths(queries), np.broadcast_to(floors, len(queries))
+        units, has_floor = np.pad(queries / lengths[:, None], [(0, 0), (0, 1)]), np.isfinite(floors)
+        needed = np.where(has_floor, _distance(floors / lengths / self._longest), np.inf)
+        radii = np.maximum(np.where(has_floor, needed, _distance(units @ self._centre) / 2), 1e-3)
         is_verified = query_ids[:, None] == self._ids
         best = [(np.zeros(0, np.intp), np.zeros(0))] * len(queries)
-        needed = np.full(len(queries), np.inf)
         active = np.arange(len(queries))
         while len(active):
             for query, is_frequent in zip(active, self._frequent(units[active], radii[active]), strict=True):
@@ -152,7 +181,8 @@ class ShardIndex:
                     needed[query] = _distance(self._lifted[best[query][0][-1]] @ units[query])
             active = active[needed[active] > radii[active]]
             radii = np.minimum(radii * _GROWTH, needed)
-        return [(self._ids[rows], scores) for rows, scores in best]
+        kept = (~(scores < floor) for (_, scores), floor in zip(best, floors, strict=True))
+        return [(self._ids[rows[reaches]], scores[reaches]) for (rows, scores), reaches in zip(best, kept, strict=True)]
 
     def _frequent(self, units: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """For each query, which vectors reach the collision threshold.
@@ -199,6 +229,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return store(deduplicate(valid, ["vec_id"], ["embedding"]).withColumn("width", F.size("embedding")))
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Components are scaled first, so that their squares neither overflow nor vanish."""
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
 def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * cosine))
 

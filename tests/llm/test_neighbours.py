@@ -7,7 +7,7 @@ import pytest
 from strataloom.llm import queries
 from strataloom.llm.neighbours import SearchSettings, ShardIndex, nearest_neighbours
 from tests.llm.support import documents, larger_tables, records, stored_records
-from tests.support import bag
+from tests.support import bag, measured
 
 VECTORS = "vec_id bigint, embedding array<double>"
 RANDOM = np.random.default_rng(1)
@@ -59,6 +59,29 @@ def test_ties_go_to_the_smaller_id_across_shards_and_blocks(spark):
     assert sorted(bag(found, "query_id", "rank", "vec_id").elements()) == ranked
 
 
+def test_on_clustered_vectors_the_work_follows_the_rows_and_recall_holds_over_many_shards(spark, folder):
+    shuffled = []
+    for clusters in (10, 40):
+        matrix = SHAPES["clustered"][: 100 * clusters]
+        vectors = documents(spark, [*enumerate(matrix.tolist())], VECTORS)
+        with measured(spark, folder) as cost:
+            found = nearest_neighbours(vectors, vectors, 10, SearchSettings(region_rows=50, shard_rows=80))
+            pairs = bag(found, "query_id", "vec_id")
+        hits = sum((query, other) in pairs for query in range(200) for other in true_neighbours(matrix, query, 10))
+        assert pairs.total() == 10 * len(matrix) and hits >= 0.92 * 10 * 200
+        shuffled.append(cost.rows_shuffled)
+    assert shuffled[1] < 6 * shuffled[0], shuffled
+
+
+def test_recall_holds_over_many_shards_where_no_region_can_be_left_out(spark):
+    matrix = SHAPES["isotropic"]
+    vectors = documents(spark, [*enumerate(matrix.tolist()), (-1, [1.0]), (-20, [2.0])], VECTORS)
+    found = nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), 10, SearchSettings(region_rows=200))
+    pairs, asked = bag(found, "query_id", "vec_id"), range(0, 4_000, 20)
+    hits = sum((query, other) in pairs for query in asked for other in true_neighbours(matrix, query, 10))
+    assert pairs.total() == 10 * len(asked) + 1 and hits >= 0.92 * 10 * len(asked)
+
+
 def test_an_empty_table_finds_nothing(spark):
     nothing, one = documents(spark, [], VECTORS), documents(spark, [(1, [1.0])], VECTORS)
     assert all(records(nearest_neighbours(*pair, 5)) == [] for pair in [(nothing, one), (one, nothing), (one, one)])
