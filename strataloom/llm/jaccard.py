@@ -38,6 +38,9 @@ _ENTRIES_PER_SIGNATURE = 64
 # A block holds about this many shingles, with the second number added for each set.
 _BLOCK_SHINGLES = 1 << 19
 _SET_OVERHEAD = 4096
+# An unsettled set travels to every block of its cell, so those blocks take many more sets.
+_TRAVELLING_SET_OVERHEAD = 128
+_SKETCH_BITS = 512
 _VERIFIED = "anchor bigint, src bigint, dst bigint, similarity double"
 
 
@@ -191,6 +194,7 @@ class JaccardJoin:
     def _other_blocks(self, cells: DataFrame, settled: DataFrame) -> DataFrame:
         """Tiles in which each unsettled set of a large cell meets all the others; two settled sets never meet."""
         large = cells.filter("blocks > 1 AND set_id != anchor")
+        large = large.withColumn("weight", F.col("weight") - _SET_OVERHEAD + _TRAVELLING_SET_OVERHEAD)
         marked = large.join(settled.withColumn("settled", F.lit(True)), ["anchor", "set_id"], "left").fillna(False)
         counts = marked.groupBy("anchor").agg(
             F.expr(f"ceil(sum(if(settled, 0, weight)) / {self.block_shingles}) AS open_blocks"),
@@ -286,11 +290,13 @@ def _scan_tile(tile: pa.Table, ratio: Fraction, every_link: bool) -> pa.Table:
     """Scan the inverted lists of each probing set's signatures and verify the sets found there.
 
     The result is every link, or else an edge from each set to the head of its group, for which sets that are connected
-    already need not be compared. The anchor is the head of the settled sets.
+    already need not be compared. The anchor is the head of the settled sets. Two sets differ in at least as many
+    shingles as their sketches do in bits, which rules out most candidates before their shingles are touched.
     """
     anchor, ids, sizes = tile["anchor"][0].as_py(), tile["set_id"].to_numpy(), tile["size"].to_numpy().astype(np.int64)
     shingles, signatures = _Rows.of_codes(tile["shared"]), _Rows.of_codes(tile["signatures"])
-    lists = signatures.inverted()
+    lists, sketches = signatures.inverted(), shingles.parities()
+    unshared = sizes - np.diff(shingles.offsets)
     is_listed = tile["is_listed"].to_numpy().copy()
     heads = np.where(tile["settled"].to_numpy(), anchor, ids)
     in_probe = np.zeros(len(shingles.values), bool)
@@ -303,6 +309,9 @@ def _scan_tile(tile: pa.Table, ratio: Fraction, every_link: bool) -> pa.Table:
             continue
         is_met = np.bincount(lists.gather(signatures.row(probe))[0], minlength=len(ids)) > 0
         found = np.flatnonzero(is_wanted & is_met)
+        apart = np.bitwise_count(sketches[found] ^ sketches[probe]).sum(axis=1, dtype=np.int64)
+        apart, total = apart + unshared[found] + unshared[probe], sizes[found] + sizes[probe]
+        found = found[(total - apart) * ratio.denominator >= (total + apart) * ratio.numerator]
         theirs, offsets = shingles.gather(found)
         in_probe[shingles.row(probe)] = True
         overlaps = np.add.reduceat(in_probe[theirs], offsets[:-1], dtype=np.int64)
@@ -344,3 +353,10 @@ class _Rows(NamedTuple):
     def inverted(self) -> "_Rows":
         owners = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
         return _Rows(owners[np.argsort(self.values)], offsets_of(np.bincount(self.values)))
+
+    def parities(self) -> np.ndarray:
+        """A sketch of each row: for each remainder of its values, whether it occurs an odd number of times."""
+        height = len(self.offsets) - 1
+        cells = np.repeat(np.arange(height) * _SKETCH_BITS, np.diff(self.offsets)) + self.values % _SKETCH_BITS
+        is_odd = np.bincount(cells, minlength=height * _SKETCH_BITS).astype(np.uint8) & 1
+        return np.packbits(is_odd).view(np.uint64).reshape(height, -1)

@@ -118,3 +118,19 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_query_agrees_with_comparing_all_pairs(spark, data_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored_records(data_dir, "documents")]
     assert bag(queries.similar_document_groups(spark, data_dir)) == brute_force(rows, 4, 85)[0]
+
+
+def test_a_large_cell_of_near_misses_loses_no_link_and_copies_each_set_few_times(spark, monkeypatch):
+    chance, template, rows = random.Random(9), prose(9, 300).split(), []
+    for doc_id in range(1_000):
+        fillers = {place: chance.choice("xyz") for place in chance.sample(range(300), 6 if doc_id % 10 else 3)}
+        rows.append((doc_id, " ".join(fillers.get(place, word) for place, word in enumerate(template))))
+    verify, copies = JaccardJoin._verify, []
+
+    def counting(join, tiles, *more):
+        copies.append(tiles.count())
+        return verify(join, tiles, *more)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    assert bag(JaccardJoin(4, 0.85).groups(documents(spark, rows))) == brute_force(rows, 4, 85)[0]
+    assert copies[1] < 4 * len(rows), copies
