@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from strataloom.functions.arrays import bind
 from strataloom.llm.batches import text_of
+from strataloom.operators.relational import first_rows
 
 
 class Rule(NamedTuple):
@@ -53,6 +54,7 @@ RULES = (
     Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", high=0.3),
 )
 
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 # Frequent function words of English, German, French and Spanish, one language per line.
 STOP_WORDS = frozenset(
     """
@@ -89,6 +91,18 @@ def keep_good_quality(
     return docs.filter(bind(measures, lambda found: F.size(failed_rules(found, rules)) == 0))
 
 
+def learn_stop_words(docs: DataFrame, per_language: int = 25) -> frozenset[str]:
+    """``STOP_WORDS``, and for every other value of ``lang`` the words that most of its documents have.
+
+    Rows without a language or a text teach nothing, repeated rows count each time, and ties go to the smaller word.
+    """
+    others = docs.filter(~F.col("lang").isin(*STOP_WORD_LANGUAGES))
+    words = others.select("lang", F.explode(F.array_distinct(F.split(text_of(), f"[{_WHITE}]+"))).alias("word"))
+    counts = words.filter(F.col("word").rlike(r"\A[\p{L}\p{M}]{1,12}\z")).groupBy("lang", "word").count()
+    commonest = first_rows(counts, ["lang"], [F.desc("count"), "word"], per_language, "place")
+    return STOP_WORDS.union(word for (word,) in commonest.select("word").collect())
+
+
 def failed_rules(measures: Column, rules: Sequence[Rule]) -> Column:
     """The names of the rules that a struct of measures breaks. Ratios are compared in exact decimal arithmetic."""
 

@@ -90,6 +90,8 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``(doc_id, text)`` for every row ``(doc_id, ids)``.
 
     Null among the ids is skipped, and a null list gives the empty text. An id outside the vocabulary fails the job.
+    Nothing is shuffled, so null ids, repeated rows and an empty table pass through as they are. Long lists are decoded
+    whole, and other columns are ignored.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
