@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given. Null and empty texts leave at the first stage, and an empty table passes through them all.
+columns that they were given, and hand on any further ones untouched, whatever their names. Every stage reads long texts
+whole. Null and empty texts leave at the first stage, and an empty table passes through them all.
 """
 
 import argparse
@@ -27,36 +28,47 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the documents' own labels, and drop the texts that are not clearly in one of them.
 
     A row whose ``lang`` is null is judged by its text like any other. If no row has a label, only the texts without
-    a letter go.
+    a letter go. Repeated rows are judged alike, and a tie between two languages drops no text. Long texts are read
+    whole, and other columns pass through.
     """
     docs = _shared_out(spark, docs)
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that break a quality rule, as null and empty ones do."""
-    return quality.keep_good_quality(docs)
+    """Drop the texts that break a quality rule, as null and empty ones do. A value on a threshold passes.
+
+    Each language of ``lang`` that has no built-in stop words gets its commonest words as such. Repeated rows are judged
+    alike, long texts are read whole, and other columns pass through.
+    """
+    return quality.keep_good_quality(docs, stop_words=quality.learn_stop_words(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that shares 80% of its five-word shingles, and one of any repeated rows.
 
-    Rows without an id or without words are in no group and stay.
+    Rows without an id or without words are in no group and stay. Long texts are read whole, and other columns pass
+    through.
     """
     return JaccardJoin(width=5, threshold=0.8).deduplicate(_shared_out(spark, docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and bring ``n_chars`` up to date. Every row stays, and null texts stay null."""
+    """Replace personal data and secrets by tags, and bring ``n_chars`` up to date if it is there.
+
+    Every row stays, repeated ones too, and null texts stay null. Overlapping spans get the tag of the first. Long texts
+    are read whole, and other columns pass through.
+    """
     masked = PersonalDataFinder().redact(_shared_out(spark, docs))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset)`` for the pieces of every row.
 
     ``ids`` holds little-endian unsigned 32-bit integers; :func:`packing.assemble_sequences` joins them up. A null or
-    empty text is the end id alone.
+    empty text is the end id alone, a long one is cut into pieces, and a repeated row is packed each time. Pieces of
+    equal length may take each other's places. Other columns are ignored.
     """
     docs = _shared_out(spark, docs)
     pieces = packing.cut_documents(docs, vocabulary_file(TOKENIZER), END_ID, SEQUENCE_TOKENS, as_bytes=True)
