@@ -1,4 +1,4 @@
-"""The e-mail address in this module is made up for the test."""
+"""The e-mail address and the tokens in this module are made up for the test."""
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -45,3 +45,14 @@ def test_each_stage_takes_effect_and_the_packed_ids_spell_what_is_left(spark):
 def test_an_empty_table_passes_through_all_stages(spark, folder):
     documents(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert records(corpus_pipeline.run(spark, folder)) == []
+
+
+def test_a_learned_language_passes_the_quality_rules_and_its_secrets_are_masked(spark):
+    cyrillic = str.maketrans("abcdefghilmnoprstu", "абцдефгхилмнопрсту")
+    rows = [(n, f'{prose(n, 80).translate(cyrillic)} token = "{n}0123456789abcdef"', "ru") for n in range(3)]
+    docs = documents(spark, [*rows, (9, prose(9, 80), "en")], "doc_id bigint, text string, lang string")
+    cleaned = docs
+    for name in ("language_id", "quality_rules", "personal_data"):
+        cleaned = store(dict(corpus_pipeline.STAGES)[name](spark, cleaned, ""))
+    assert cleaned.dtypes == docs.dtypes
+    assert sorted(row["text"].endswith('token = "[SECRET]"') for row in records(cleaned)) == [False, True, True, True]
