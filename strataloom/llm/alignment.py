@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strataloom.llm.batches import lists_of, offsets_of, slabs, text_of
 from strataloom.llm.sparse import Incidence
 from strataloom.llm.token_links import OVERLAP, SHARED_GROUP, Alignment, TokenizerPair
-from strataloom.llm.tokenizing import broadcast_tokenizer
+from strataloom.llm.tokenizing import read_vocabulary
 from strataloom.runtime import store
 
 MOST_BROADCAST_PAIRS = 1_000_000
@@ -43,7 +43,7 @@ class TokenAligner:
     def __init__(self, spark: SparkSession, a_file: str, b_file: str, linking: str = OVERLAP):
         if linking not in (OVERLAP, SHARED_GROUP):
             raise ValueError(f"Tokens are linked by {OVERLAP!r} or {SHARED_GROUP!r}.")
-        self._definitions = broadcast_tokenizer(spark, a_file), broadcast_tokenizer(spark, b_file)
+        self._tokenizers = spark.sparkContext.broadcast(TokenizerPair(read_vocabulary(a_file), read_vocabulary(b_file)))
         self._linking = linking
 
     def align(self, docs: DataFrame) -> DataFrame:
@@ -133,13 +133,11 @@ class TokenAligner:
         return _add_rare_pairs(store(measured), counts)
 
     def _map_slabs(self, docs: DataFrame, step: SlabStep, schema: str) -> DataFrame:
-        definitions = self._definitions
+        tokenizers = self._tokenizers
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizers = None
             for slab in slabs(batches):
-                tokenizers = tokenizers or TokenizerPair(*(definition.value for definition in definitions))
-                yield from map(pa.record_batch, step(tokenizers, slab))
+                yield from map(pa.record_batch, step(tokenizers.value, slab))
 
         return docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).mapInArrow(run, schema)
 

@@ -55,9 +55,6 @@ class ByteLevelTokenizer(ByteTokenizer):
     """
 
     def __init__(self, content: bytes):
-        definition = json.loads(content)
-        if (definition.get("decoder") or {}).get("type") != "ByteLevel":
-            raise ValueError("The first tokenizer must be a byte-level one.")
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.encode_special_tokens = True
@@ -68,7 +65,7 @@ class ByteLevelTokenizer(ByteTokenizer):
         shifted = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), start=0x100))
         spelt = {number: entry.translate(shifted).encode("latin-1", "replace") for entry, number in vocabulary.items()}
         super().__init__([spelt.get(number, b"") for number in range(max(spelt) + 1)])
-        ranks = {spelt[number]: number for number in self._ids_as_ranks(definition, vocabulary)}
+        ranks = {spelt[number]: number for number in self._ids_as_ranks(json.loads(content), vocabulary)}
         self._merger = ranks and tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def _ids_as_ranks(self, definition: dict, vocabulary: dict[str, int]) -> list[int]:

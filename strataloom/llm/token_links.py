@@ -4,6 +4,8 @@ Neither tokenizer lets a token run from a word into the space after it, so texts
 of a slab is tokenized and linked once. A matrix of texts by words then carries the findings back to the texts.
 """
 
+import functools
+import json
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -56,11 +58,24 @@ class Alignment(NamedTuple):
 
 
 class TokenizerPair:
-    """A byte-level ``tokenizers`` vocabulary A and a SentencePiece model B. Special tokens are plain text to both."""
+    """A byte-level ``tokenizers`` vocabulary A and a SentencePiece model B. Special tokens are plain text to both.
+
+    They are loaded at first use, so a broadcast pair is loaded once per worker and not once per task.
+    """
 
     def __init__(self, a_definition: bytes, b_model: bytes):
-        self._sides = ByteLevelTokenizer(a_definition), PieceTokenizer(b_model)
-        self.works_by_word = all(side.ends_tokens_with_words() for side in self._sides)
+        if (json.loads(a_definition).get("decoder") or {}).get("type") != "ByteLevel":
+            raise ValueError("The first tokenizer must be a byte-level one.")
+        self._a_definition, self._b_model = a_definition, b_model
+
+    @functools.cached_property
+    def works_by_word(self) -> bool:
+        """Whether texts may be cut into words. Otherwise a whole text is one word."""
+        return all(side.ends_tokens_with_words() for side in self._sides)
+
+    @functools.cached_property
+    def _sides(self) -> tuple[ByteLevelTokenizer, PieceTokenizer]:
+        return ByteLevelTokenizer(self._a_definition), PieceTokenizer(self._b_model)
 
     def split(self, texts: pa.ChunkedArray) -> tuple[list[pa.ListArray], Iterator[tuple[slice, Incidence]]]:
         """The A and B ids of the distinct words of ``texts``, and for slices of the texts the matrix of their words.
