@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataloom.operators.relational import broadcast_if_small, deduplicate, lookup, number_rows, union_all
+from strataloom.operators.relational import broadcast_if_small, lookup, number_rows, union_all
 from strataloom.runtime import store, store_measured, workspace
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -57,8 +57,8 @@ class Manifest:
 
         Only the root has to be trusted. A changed or added row fails, and so does one whose proof was altered.
         """
-        proofs = deduplicate(self.proofs.select("leaf", "proof"), ["leaf"], [F.size("proof")])
-        proven = proofs.filter(fold_proof("leaf", "proof") == F.lit(self.root)).select("leaf", F.lit(True).alias("ok"))
+        sound = self.proofs.filter(fold_proof("leaf", "proof") == F.lit(self.root))
+        proven = sound.groupBy("leaf").agg(F.lit(True).alias("ok"))
         presented = docs.select("doc_id", leaf_hash(self.fields).alias("leaf"))
         return lookup(presented, proven, "leaf").select("doc_id", F.col("ok").isNotNull().alias("verified"))
 
