@@ -56,16 +56,19 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: str, **options:
     Spark rewrites the line breaks inside values unless it is told how lines end, so that is read off each header. A
     file larger than one split is shared among tasks if each of its lines is one record; any other file is one task.
     """
-    groups, split_bytes = defaultdict(list), spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
-    def inspect(path: str) -> str:
+    def is_worth_splitting(path: str) -> bool:
         filesystem, location = task_filesystem(path)
-        is_large = filesystem.get_file_info(location).size > split_bytes and not path.endswith(".gz")
-        return f"{int(is_large)}{_line_ending(path)}"
-
-    for path, finding in _inspect_files(spark, paths, inspect).collect():
-        groups[finding[0] == "1" and options.keys() <= _SPLITTABLE_OPTIONS, finding[1:]].append(path)
-    parts = []
+        is_large = filesystem.get_file_info(location).size > split_bytes
+        return is_large and not path.endswith(".gz") and options.keys() <= _SPLITTABLE_OPTIONS
+
+    files = path_table(spark, paths).select(
+        "path", _per_file(is_worth_splitting, "boolean").alias("may_split"), _per_file(_line_ending).alias("ending")
+    )
+    groups, parts = defaultdict(list), []
+    for file in files.collect():
+        groups[file.may_split, file.ending].append(file.path)
     for (may_split, ending), own in groups.items():
         for is_splittable, chosen in _by_splittability(spark, own, ending) if may_split else [(False, own)]:
             settings = {**_CSV_OPTIONS, "multiLine": str(not is_splittable), "lineSep": ending, **options}
@@ -158,12 +161,15 @@ def _line_ending(path: str) -> str:
 
 def _inspect_files(spark: SparkSession, paths: Sequence[str], inspect: Callable[[str], str | None]) -> DataFrame:
     """``(path, finding)``, with the files shared out among the executors."""
+    return path_table(spark, paths).withColumn("finding", _per_file(inspect))
+
 
-    @F.pandas_udf("string")
+def _per_file(inspect: Callable[[str], object], result_type: str = "string") -> Column:
+    @F.pandas_udf(result_type)
     def findings(batch: pd.Series) -> pd.Series:
         return batch.map(inspect)
 
-    return path_table(spark, paths).withColumn("finding", findings.asNondeterministic()("path"))
+    return findings.asNondeterministic()("path")
 
 
 def damaged_archives(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:

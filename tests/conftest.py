@@ -19,7 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules["tests"])
 
 # These only cut the fixed costs per task and query, which are all that tables of a few rows cause.
 FEW_ROWS = {"spark.buffer.pageSize": "1m", "spark.default.parallelism": "3"}
-os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Djdk.lang.Process.launchMechanism=VFORK"
+os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_JVM)
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from strataloom import cli
+from tests.test_graph_jobs import documents, node
 
 
 @pytest.fixture
@@ -39,6 +40,7 @@ def test_a_mistake_ends_with_one_message(run, tmp_path):
     [
         ("build-graph", "Bo was born in Oslo.", "ontology/BORN_IN"),
         ("build-taxonomies", "Red pump and old pump.", '{"taxonomy":{"pump":["red pump","old pump"]}}'),
+        ("build-term-tree", "Red pump and old pump.", "/taxonomy/old pump"),
         ("build-lineage", json.dumps({"lineage": [{"source_name": "raw", "target_name": "mart"}]}), "mart"),
     ],
 )
@@ -46,3 +48,12 @@ def test_a_folder_of_files_goes_through_a_whole_job(run, tmp_path, command, cont
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "file").write_text(content)
     assert expected in run(command, tmp_path / "in", tmp_path / "out")
+
+
+def test_joins_mentions_and_revisions_have_commands(spark, run, data_dir, tmp_path):
+    assert "[s_nationkey]" in run("find-joins", data_dir, "supplier", "customer")
+    documents(spark, (1, [node("Bo Ek", "Person")], None)).write.parquet(str(graph := tmp_path / "extracted"))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "7.txt").write_text("We met Bo Ek.")
+    assert "Bo_Ek|" in run("link-mentions", tmp_path / "in", graph, tmp_path / "mentions")
+    assert "ontology/Person" in run("refresh-graph", graph, tmp_path / "graph")

@@ -84,3 +84,13 @@ def test_side_by_side_finishes_the_other_steps_before_raising(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_a_salted_join_equals_a_plain_one_and_deals_a_hot_key_over_all_tasks(spark, configure, many_partitions):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    values = table(spark, "key bigint, value string", [(0, "hot"), (0, "again"), (4, "cold"), (None, "null")])
+    joined = relational.salted_join(rows, values, "key", ["id"], "left").withColumn("task", F.spark_partition_id())
+    found = bag(joined, "key", "id", "value", "task")
+    assert Counter(row[:3] for row in found.elements()) == bag(rows.join(values, "key", "left"))
+    assert len({task for key, _, _, task in found if key == 0}) >= 6
