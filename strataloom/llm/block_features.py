@@ -77,7 +77,7 @@ def meeting_point(one: int, other: int, elements: list[Element]) -> int:
 def _furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
     """A mark counts for all that is below it, unless its element wraps the story: a form around everything, say.
 
-    Such an element holds ``<main>``, or a heading and far more prose than is left outside all marks.
+    Such an element holds ``<main>``, or an article or heading and more prose than is left outside all marks.
     """
     is_marked = [element.cue in (FURNITURE, MAYBE_WRAPPER) for element in elements]
     is_open = [not marked for marked in is_marked].__getitem__
@@ -90,7 +90,8 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
 
     def may_wrap(number: int) -> bool:
         element = elements[number]
-        if not is_marked[number] or is_titled or own[number] <= 4 * own[0]:
+        lead = 1 if element.cue == MAYBE_WRAPPER and has_story[number] + has_title[number] else 4
+        if not is_marked[number] or is_titled or own[number] <= lead * own[0]:
             return False
         if has_title[number]:
             return element.tag not in ("header", "nav")

@@ -33,6 +33,7 @@ LAYOUTS = {
     "one form": f"<form><div id=menu>{LINKS}</div><div id=content>{BODY}</div></form>",
     "named wrapper": f'<div class="content-sidebar-wrap"><article>{SUBTITLED}</article><aside>{NOISE}</aside></div>',
     "form around an article": f"<form>{LINKS}<article>{SUBTITLED}</article></form>",
+    "wrapper and an unnamed note": f'<div class="sidebar-layout"><article>{BODY}</article></div><div>{NOISE}</div>',
     "teaser below": f"<main>{BODY}</main><article><p>Read on: one more story, told in few words.</article>",
     "teaser inside": f"<main>{BODY}</p><article><p>Read on: one more story, told in few words.</article></main>",
     "sections named by topic": f"""<article><h1>A title</h1><section id="side-effects"><p>{FIRST}</section>
