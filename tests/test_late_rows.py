@@ -71,8 +71,9 @@ def test_a_batch_reads_as_little_of_a_ledger_after_thirty_batches_as_after_three
         keys = BatchKeys(ledger.read_labelled(f"batch-{number}"), "id")
         with measured(spark, folder) as cost:
             found = bag(ledger.earlier(f"batch-{number}", keys))
-        own_keys, a_page_each = BATCH + LATE, 100 * LATE
-        assert len(found) == LATE and cost.rows_read <= own_keys + a_page_each
+        # A late key costs its own page, and at most the page with that file's late rows, which spans the history.
+        own_keys, two_pages_each = BATCH + LATE, 2 * 100 * LATE
+        assert len(found) == LATE and cost.rows_read <= own_keys + two_pages_each
     assert ledger.read().count() == 30 * BATCH + 29 * LATE and len(ledger.data_folders()) == 15
 
 
