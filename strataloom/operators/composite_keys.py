@@ -4,21 +4,29 @@ Both searches go level by level, one column more at a time, and both have far to
 tables. But one counterexample settles a candidate, and a few rows hold one for most (Papenbrock and Naumann, 2017).
 Such rows only ever rule out: whatever is reported has been proven over all rows.
 
+A candidate key that those rows let through is tried on the whole table by shuffling one 64-bit fingerprint per row. If
+it fails, it usually fails in few rows. Only these can also agree in more columns (Huhtala et al., 1999), so they settle
+every larger candidate around it without another pass.
+
 Integer, text and timestamp columns take part. Values are compared as short codes without commas, so that a combination
 of any columns is one string and one pass can try many candidates.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+import itertools
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
 from strataloom.operators.catalog import Database, column_kind, for_each_table, quoted, session_of
-from strataloom.operators.relational import lookup, union_all
+from strataloom.operators.relational import first_rows, lookup, union_all
+from strataloom.sources.datasets import spread
 
 _WITNESS_ROWS = 20_000
 _PROBES_PER_COLUMN = 20
@@ -26,6 +34,10 @@ _CANDIDATES_PER_PASS = 16
 # In a large table, a candidate is first tried on the combinations in one of this many hash slices.
 _SLICES = 64
 _LARGE_TABLE_ROWS = 5_000_000
+_FINGERPRINT_BITS = 64
+# How many repeated fingerprints of a failed candidate are fetched, and how many rows of each.
+_MOST_CLASHES = 1_000
+_ROWS_PER_CLASH = 4
 
 
 class Key(NamedTuple):
@@ -56,6 +68,8 @@ class _Table:
         self.complete = [name for name in self.kinds if filled[name] == self.row_count]
         codes = rows.select(F.lit(0), *(coded[name].alias(name) for name in self.kinds))
         self.witnesses = codes.limit(_WITNESS_ROWS).toArrow()
+        if self.complete and self.row_count > _WITNESS_ROWS:
+            self._rows = spread(rows, quoted(max(self.complete, key=lambda name: len(self.witnesses[name].unique()))))
 
     def combinations(self, numbered: Collection[tuple[int, Sequence[str]]]) -> DataFrame:
         """``(number, value)`` for every row and numbered list of columns in which the row has no null."""
@@ -65,6 +79,23 @@ class _Table:
         )
         return self._rows.select(F.inline(F.array(*values))).dropna()
 
+    def fingerprints(self, candidates: Sequence[frozenset[str]]) -> DataFrame:
+        """``(codes, number, fingerprint)``: every row's complete columns, with its hash in each numbered candidate."""
+
+        def numbered(number: int, names: frozenset[str]) -> Column:
+            fingerprint = F.shiftright(F.xxhash64(*map(quoted, sorted(names))), 64 - _FINGERPRINT_BITS)
+            return F.struct(F.lit(number).alias("number"), fingerprint.alias("fingerprint"))
+
+        codes = F.array(*(self._codes[name] for name in self.complete)).alias("codes")
+        return self._rows.select(codes, F.inline(F.array(*itertools.starmap(numbered, enumerate(candidates)))))
+
+
+class _Clashes(NamedTuple):
+    """Different rows that share fingerprints, as :func:`_numbered` codes, and whether they are all such rows."""
+
+    codes: np.ndarray
+    is_exhaustive: bool
+
 
 class _Lead(NamedTuple):
     """Columns that may refer to the first ones of a key."""
@@ -110,18 +141,26 @@ def composite_keys(database: Database) -> DataFrame:
 
 
 def _minimal_keys(table: _Table) -> set[frozenset[str]]:
-    """``frontier`` holds the smallest sets of columns on which no two rows are known to agree."""
-    columns, keys, has_tried_all = frozenset(table.complete), set(), False
+    """``frontier`` holds the smallest sets of columns on which no two rows are known to agree.
+
+    All rows that agree in a set of ``exhausted`` are among the witnesses, so a larger set that they let pass is a key.
+    """
+    columns, keys, exhausted, has_tried_all = frozenset(table.complete), set(), set(), False
     frontier = {frozenset([name]) for name in columns}
-    codes = np.array([table.witnesses[name].combine_chunks().dictionary_encode().indices for name in table.complete])
+    witnesses = [_numbered(table.witnesses[name] for name in table.complete)]
     while frontier:
         size = min(map(len, frontier))
         level = {candidate for candidate in frontier if len(candidate) == size}
-        agreements = {_widest_agreement(codes, table.complete, candidate) for candidate in level} - {frozenset()}
-        if not agreements:
-            # If even all other columns together are no key, the search ends here instead of climbing every level.
-            trials = level if size == 1 or has_tried_all else level | {columns.difference(*keys)}
-            has_tried_all, agreements = size > 1, _with_repeats(table, trials)
+        agreements = {_widest_agreement(codes, table.complete, candidate) for candidate in level for codes in witnesses}
+        if not (agreements := agreements - {frozenset()}):
+            trials = {candidate for candidate in level if not any(known <= candidate for known in exhausted)}
+            if size > 1 and not has_tried_all:
+                # If even all other columns together are no key, the search ends here instead of climbing every level.
+                trials, has_tried_all = trials | {columns.difference(*keys)}, True
+            failures = _failures(table, trials)
+            witnesses += [clashes.codes for clashes in failures.values()]
+            exhausted |= {candidate for candidate, clashes in failures.items() if clashes.is_exhaustive}
+            agreements = set(failures)
             keys |= level - agreements
             frontier -= keys
         for agreed in agreements:
@@ -141,15 +180,46 @@ def _widest_agreement(codes: np.ndarray, names: list[str], candidate: frozenset[
     return frozenset(names[place] for place in widest)
 
 
-def _with_repeats(table: _Table, candidates: set[frozenset[str]]) -> set[frozenset[str]]:
-    """The candidates in which two rows agree. Equal combinations share a slice, so a slice exposes most cheaply."""
-    failed = set()
+def _numbered(columns: Iterable[pa.ChunkedArray]) -> np.ndarray:
+    """A line of integers per column, equal where its values are."""
+    return np.array([column.combine_chunks().dictionary_encode().indices for column in columns])
+
+
+def _failures(table: _Table, candidates: set[frozenset[str]]) -> dict[frozenset[str], _Clashes]:
+    """The candidates in which two rows agree. Equal combinations share a slice, so a slice exposes most cheaply.
+
+    Equal fingerprints prove nothing. Where the fetched ones all stand for different values and more are left, as in a
+    table of hundreds of billions of rows, the values themselves are counted.
+    """
+    failures = {}
     for slices in (_SLICES, 1) if table.row_count > _LARGE_TABLE_ROWS else (1,):
-        for some in _in_passes(list(candidates - failed)):
-            values = table.combinations([(number, sorted(names)) for number, names in enumerate(some)])
-            counted = values.filter(F.xxhash64("value") % slices == 0).groupBy("number", "value").count()
-            failed |= {some[number] for (number,) in counted.filter("count > 1").select("number").distinct().collect()}
-    return failed
+        for some in _in_passes(sorted(candidates - failures.keys(), key=sorted)):
+            for candidate, clashes in _clashes(table, some, slices):
+                is_refuted = bool(_widest_agreement(clashes.codes, table.complete, candidate))
+                if is_refuted or (slices == 1 and not clashes.is_exhaustive and _has_repeats(table, candidate)):
+                    failures[candidate] = clashes
+    return failures
+
+
+def _clashes(table: _Table, candidates: list[frozenset[str]], slices: int) -> Iterator[tuple[frozenset[str], _Clashes]]:
+    """Each candidate that repeats a fingerprint in the first of so many slices, with a bounded number of those rows."""
+    both = ["number", "fingerprint"]
+    rows = table.fingerprints(candidates).filter(F.col("fingerprint") % slices == 0)
+    repeated = rows.groupBy(both).count().filter("count > 1")
+    suspects = first_rows(repeated, ["number"], ["fingerprint"], _MOST_CLASHES, "place").select(both).toArrow()
+    if not len(suspects):
+        return
+    suspected = rows.join(F.broadcast(rows.sparkSession.createDataFrame(suspects)), both, "left_semi")
+    fetched = first_rows(suspected, both, ["codes"], _ROWS_PER_CLASH, "place").toArrow()
+    for number, count in Counter(suspects["number"].to_pylist()).items():
+        own = fetched.filter(pc.field("number") == number)
+        codes = _numbered(pc.list_element(own["codes"], place) for place in range(len(table.complete)))
+        is_within_bounds = count < _MOST_CLASHES and pc.max(own["place"]).as_py() < _ROWS_PER_CLASH
+        yield candidates[number], _Clashes(codes, slices == 1 and is_within_bounds)
+
+
+def _has_repeats(table: _Table, candidate: frozenset[str]) -> bool:
+    return not table.combinations([(0, sorted(candidate))]).groupBy("value").count().filter("count > 1").isEmpty()
 
 
 def _unrefuted_leads(tables: dict[str, _Table], keys: list[Key]) -> list[_Lead]:

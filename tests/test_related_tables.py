@@ -11,7 +11,7 @@ import pytest
 from strataloom.models import offline
 from strataloom.operators import composite_keys
 from strataloom.plans.questions import answer_across_tables
-from tests.support import at, bag, table
+from tests.support import at, bag, measured, table
 
 
 def keys_by_hand(database: dict[str, pa.Table]) -> Counter:
@@ -65,6 +65,26 @@ def test_keys_and_references_equal_trying_everything_however_few_rows_rule_out(s
     assert {row[1:4] for row in expected if row[0] == "stock"} >= {("shop,item", "sales", "place,what")}
 
 
+@pytest.mark.parametrize("most_clashes", [1, 1_000])
+def test_colliding_fingerprints_neither_hide_a_key_nor_make_one(spark, monkeypatch, most_clashes):
+    for name, value in {"_WITNESS_ROWS": 1, "_FINGERPRINT_BITS": 5, "_MOST_CLASHES": most_clashes}.items():
+        monkeypatch.setattr(composite_keys, name, value)
+    rows = [(n % 5, n // 5, str(min(n, 28))) for n in range(30)]
+    database = {"grid": table(spark, "number int, fingerprint int, codes string", rows)}
+    expected = keys_by_hand({"grid": database["grid"].toArrow()})
+    assert len(expected) == 2 and bag(composite_keys.composite_keys(database)) == expected
+
+
+def test_the_few_rows_in_which_a_candidate_fails_settle_all_larger_ones(spark, folder, monkeypatch):
+    monkeypatch.setattr(composite_keys, "_WITNESS_ROWS", 200)
+    flags = [f"if(id = 4999 AND {n} < 6, 7, id DIV 2 % 2) AS flag{n}" for n in range(8)]
+    tickets = spark.range(5_000).selectExpr("least(id, 4998) AS ticket", *flags)
+    with measured(spark, folder) as cost:
+        keys, _ = composite_keys.find_composite_keys({"tickets": tickets})
+    assert [key.columns for key in keys] == [("ticket", f"flag{n}") for n in range(6)]
+    assert cost.rows_shuffled < 3 * 5_000
+
+
 def test_the_model_is_told_the_joins_and_each_question_gets_its_own_outcome(shops):
     def model(instruction, text):
         assert "Join sales (place, what) to stock (shop, item), overlap 0.41" in instruction
