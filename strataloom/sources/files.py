@@ -8,7 +8,7 @@ import gzip
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote
 
 import pandas as pd
@@ -30,6 +30,9 @@ UNREADABLE = "unreadable"
 
 _MISFITS_SHOWN = 10
 _CHUNK_BYTES = 1 << 20
+# When text files are shared out, opening one counts as much as reading this many bytes.
+_OPENING_BYTES = 1 << 16
+_CONTENTS = pa.schema({"path": pa.string(), "content": pa.binary()})
 
 # RFC 4180 with a header that must match the schema. Spark reads a quoted empty field as null unless some other text
 # stands for null, so a sequence of Unicode non-characters takes that role and only unquoted empty fields are null.
@@ -56,7 +59,7 @@ def read_csv(spark: SparkSession, paths: Sequence[str], schema: str, **options:
     Spark rewrites the line breaks inside values unless it is told how lines end, so that is read off each header. A
     file larger than one split is shared among tasks if each of its lines is one record; any other file is one task.
     """
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = _split_bytes(spark)
 
     def is_worth_splitting(path: str) -> bool:
         filesystem, location = task_filesystem(path)
@@ -103,12 +106,32 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` as ``(source_file, text)``. The text is exact, or null if it is not UTF-8."""
-    # Spark's file sources skip files of no bytes.
-    empty = list_folder(spark, folder).filter("size = 0").select("path", F.lit(""))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    texts = files.select("path", F.try_validate_utf8(F.col("content").cast("string")))
-    return texts.union(empty).toDF(SOURCE_FILE, "text")
+    """Every file under ``folder`` as ``(source_file, text)``. The text is exact, or null if it is not UTF-8.
+
+    Spark's own file sources keep every name in one process and skip files of no bytes. Here the listing stays a table,
+    and each task reads about one split's worth of it.
+    """
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, size = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            filesystem, location = task_filesystem(path)
+            with filesystem.open_input_stream(location, compression=None) as stream:
+                files.append({"path": path, "content": stream.read()})
+            if (size := size + len(path) + len(files[-1]["content"])) >= _CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(files, _CONTENTS)
+                files, size = [], 0
+        yield pa.RecordBatch.from_pylist(files, _CONTENTS)
+
+    listed = list_folder(spark, folder)
+    (work,) = listed.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // _split_bytes(spark))
+    contents = listed.select("path").repartition(tasks, "path").mapInArrow(read_all, "path string, content binary")
+    return contents.select("path", F.try_validate_utf8(F.col("content").cast("string"))).toDF(SOURCE_FILE, "text")
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def _read_records(

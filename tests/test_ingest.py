@@ -117,6 +117,17 @@ def test_text_files_are_read_whole_and_blank_ones_listed(spark, folder, landing)
     assert reasons == [("2.txt", "blank"), ("3.txt", "blank"), ("4.txt", "not_utf8")]
 
 
+def test_text_files_are_shared_out_by_size_and_no_plan_holds_their_names(spark, landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    assert not bag(files.read_text_files(spark, str(landing)))
+    texts = {f"{n} [é]%20#?.txt": "word " * 1_000 * n for n in range(40)} | {"plain.gz": "x" * 2_000_000}
+    for name, text in texts.items():
+        (landing / name).write_text(text)
+    read = files.read_text_files(spark, str(landing))
+    assert not read.inputFiles() and read.rdd.getNumPartitions() == 8
+    assert bag(read) == Counter((f"file:{landing}/{name}", text) for name, text in texts.items())
+
+
 def test_a_missing_folder_is_named(spark, folder):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         ingest.ingest_text_folder(spark, f"{folder}/nowhere", folder)
