@@ -8,7 +8,7 @@ import base64
 import hashlib
 import json
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 from urllib.parse import quote
 
@@ -79,6 +79,19 @@ def parse_record(record: bytes) -> dict[str, Any]:
     }
 
 
+def record_spans(content: bytes) -> Iterator[tuple[int, int]]:
+    """The offset and length of each of consecutive records. Stated lengths lead the way, never a payload's text."""
+    offset = 0
+    while offset < len(content):
+        head_end = content.find(_BLANK_LINE, offset)
+        stated = _named_fields(content[offset:head_end]).get("content-length", "") if head_end >= 0 else ""
+        if not stated.isdecimal():
+            raise DamagedBundleError(f"No WARC record begins at offset {offset}.")
+        length = head_end - offset + int(stated) + 2 * len(_BLANK_LINE)
+        yield offset, length
+        offset += length
+
+
 def _named_fields(head: bytes) -> dict[str, str]:
     lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in lines}

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strataloom.llm.batches import text_of
+from strataloom.llm.bundle_scan import FRAMES_PER_TASK, scan_bundles
 from strataloom.llm.seekable import SeekableReader, SeekableWriter
 from strataloom.llm.warc_records import format_record, parse_record, payload_digest
 from strataloom.operators.relational import deduplicate, salted_join
@@ -82,6 +83,25 @@ class WebArchive:
         parts = (f"{self.path}/index/{part}" for part in ("firsts", "repeats"))
         return self._spark.read.schema(_INDEX).parquet(*parts).drop("payload_key")
 
+    def rebuild_index(self, frames_per_task: int = FRAMES_PER_TASK) -> DataFrame:
+        """Index bundles that came without their index, and return ``(bundle, frame, damage)`` for what is amiss.
+
+        Every sound frame is indexed, and a record that several task attempts wrote counts once. Reported are damaged
+        frames, files without a seek table, which lost attempts leave too, and revisits whose response is gone. An
+        archive that has an index, or no folder of bundles, is refused.
+        """
+        if Folder(self._spark, self.path).exists("index"):
+            raise FileExistsError(f"The archive has an index: {self.path}")
+        findings = store(scan_bundles(self._spark, f"{self.path}/bundles", frames_per_task))
+        sound, is_response = findings.filter("damage IS NULL").drop("damage"), F.col("refers_to_record").isNull()
+        responses = store(deduplicate(sound.filter(is_response), ["record_id"], _PLACE), f"{self.path}/index/firsts")
+        revisits = store(deduplicate(sound.filter(~is_response), ["record_id"], _PLACE), f"{self.path}/index/repeats")
+
+        known = responses.selectExpr("record_id AS refers_to_record")
+        stranded = salted_join(revisits, known, "refers_to_record", ["record_id"], "left_anti")
+        lost = stranded.select("bundle", "frame", F.format_string("The response to %s is gone.", "record_id"))
+        return findings.filter("damage IS NOT NULL").select("bundle", "frame", "damage").union(lost)
+
     def records(self, where: Column | str = "true", with_payloads: bool = False) -> DataFrame:
         """What the bundles say in the records whose rows of :meth:`index` meet ``where``.
 

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import re
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -94,6 +95,36 @@ def test_a_lookup_unpacks_only_its_own_frame_and_damage_is_noticed(spark, folder
         archive.records().count()
 
 
+def test_an_index_rebuilt_from_the_bundles_counts_repeated_attempts_once_and_loses_only_damaged_frames(spark, folder):
+    written = WebArchive(spark, f"{folder}/written", SMALL_PARTS).write(documents(spark, ROWS, PAGES))
+    with pytest.raises(FileExistsError):
+        written.rebuild_index()
+    entries = records(written.index())
+    (hit,) = (entry for entry in entries if entry["page_id"] == 1_001)
+    content = Path(folder, "written", "bundles", hit["bundle"]).read_bytes()
+
+    def rebuilt(name: str, files: dict[str, bytes]) -> tuple[WebArchive, Counter]:
+        bundles = shutil.copytree(Path(folder, "written", "bundles"), Path(folder, name, "bundles"))
+        for bundle, data in files.items():
+            (bundles / bundle).write_bytes(data)
+        archive = WebArchive(spark, f"{folder}/{name}")
+        return archive, bag(archive.rebuild_index(frames_per_task=16), "bundle", "frame")
+
+    archive, damage = rebuilt("retried", {"repeated.warc.zst": content, "lost.warc.zst": content[:-20]})
+    assert bag(archive.index()) == bag(written.index()) and damage == {("lost.warc.zst", None): 1}
+    assert bag(archive.records(), *SUMMARY) == plain_summary(ROWS, 0)
+
+    # The footer has 9 bytes, and each frame's entry of 12 bytes before it ends in the checksum.
+    altered = bytearray(content)
+    altered[-10 - 12 * (len(SeekableReader(pa.BufferReader(content))) - 1 - hit["frame"])] ^= 1
+    archive, damage = rebuilt("damaged", {hit["bundle"]: altered})
+    place = hit["bundle"], hit["frame"]
+    kept = {entry["record_id"]: entry for entry in entries if (entry["bundle"], entry["frame"]) != place}
+    stranded = [entry for entry in kept.values() if entry["refers_to_record"] and entry["refers_to_record"] not in kept]
+    assert bag(archive.index(), "record_id") == Counter((record_id,) for record_id in kept) and len(stranded) >= 899
+    assert damage == Counter([place, *((entry["bundle"], entry["frame"]) for entry in stranded)])
+
+
 def test_no_pages_give_no_bundles_and_a_used_folder_is_refused(spark, folder):
     archive = WebArchive(spark, folder).write(documents(spark, [], PAGES))
     assert not bag(archive.records()) and not bag(archive.pages()) and not Path(folder, "bundles").exists()
