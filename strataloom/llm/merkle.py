@@ -57,11 +57,29 @@ class Manifest:
 
         Only the root has to be trusted. A changed or added row fails, and so does one whose proof was altered.
         """
-        sound = self.proofs.filter(fold_proof("leaf", "proof") == F.lit(self.root))
-        proven = sound.groupBy("leaf").agg(F.lit(True).alias("ok"))
+        proven = self._sound_proofs().groupBy("leaf").agg(F.lit(True).alias("ok"))
         presented = docs.select("doc_id", leaf_hash(self.fields).alias("leaf"))
         return lookup(presented, proven, "leaf").select("doc_id", F.col("ok").isNotNull().alias("verified"))
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """``(doc_id, change, missing_rows, added_rows)`` for every id whose rows in ``docs`` are not the proven ones.
+
+        Unlike :meth:`verify`, this notices rows that were left out or doubled, provided that no proof was. ``change``
+        is ``missing``, ``added``, or ``changed`` for both. Null is an id like any other, and a true copy gives no rows.
+        Only hashes are shuffled, and repeated rows are counted before that.
+        """
+        presented = docs.select("doc_id", leaf_hash(self.fields).alias("leaf"), F.lit(1).alias("copies"))
+        both = presented.union(self._sound_proofs().select("doc_id", "leaf", F.lit(-1)))
+        surplus = both.groupBy("doc_id", "leaf").agg(F.sum("copies").alias("surplus")).filter("surplus != 0")
+        counted = surplus.groupBy("doc_id").agg(
+            F.expr("sum(greatest(-surplus, 0)) AS missing_rows"), F.expr("sum(greatest(surplus, 0)) AS added_rows")
+        )
+        change = F.when(F.col("added_rows") == 0, "missing").when(F.col("missing_rows") == 0, "added")
+        return counted.select("doc_id", change.otherwise("changed").alias("change"), "missing_rows", "added_rows")
+
+    def _sound_proofs(self) -> DataFrame:
+        return self.proofs.filter(fold_proof("leaf", "proof") == F.lit(self.root))
+
 
 def build_manifest(
     docs: DataFrame,

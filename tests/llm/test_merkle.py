@@ -93,6 +93,17 @@ def test_changed_and_added_rows_and_forged_proofs_do_not_verify(spark, folder):
     assert bag(forged.verify(delivered), "verified") == {(False,): 5}
 
 
+def test_rows_that_were_left_out_doubled_or_changed_are_told_apart(spark):
+    rows = [(doc_id, "a", None, None, text) for doc_id, text in [(1, "x"), (1, "x"), (2, ""), (3, "y"), (None, None)]]
+    manifest = build_manifest(documents(spark, rows, DOCUMENTS), arity=5)
+    delivered = [rows[0], (2, "a", None, None, None), *[rows[3]] * 3, (4, "a", None, None, "z")]
+    expected = [(1, "missing", 1, 0), (2, "changed", 1, 1), (3, "added", 0, 2), (4, "added", 0, 1)]
+    found = manifest.differences(documents(spark, delivered, DOCUMENTS))
+    assert bag(found) == Counter([*expected, (None, "missing", 1, 0)])
+    assert not bag(manifest.differences(documents(spark, rows[::-1], DOCUMENTS)))
+    assert bag(manifest.differences(documents(spark, [], DOCUMENTS)), "change") == {("missing",): 4}
+
+
 def test_the_query_tells_which_texts_lost_their_line_breaks(spark, data_dir):
     rows = [tuple(row[name] for name in FIELDS) for row in stored_records(data_dir, "documents")]
     (root, proofs), expected = plain_manifest(rows, 3), Counter()
