@@ -96,3 +96,14 @@ def test_held_out_documents_are_identified(spark, data_dir):
     judged = [(row, docs[row["doc_id"]]) for row in found if row["held_out"]]
     is_right = [row["lang_pred"] == doc["lang"] for row, doc in judged if doc["text"] and doc["lang"]]
     assert sum(is_right) >= 0.98 * len(is_right)
+
+
+def test_the_labels_of_held_out_documents_cannot_reach_the_result(spark, folder):
+    def predictions(held_out_label: str) -> Counter:
+        lessons = enumerate(LESSONS * 8)
+        rows = [(n, text, held_out_label if zlib.crc32(b"%d" % n) % 4 == 2 else lang) for n, (_, text, lang) in lessons]
+        documents(spark, rows, LABELLED).write.parquet(f"{folder}/{held_out_label}/documents.parquet")
+        return bag(queries.document_languages(spark, f"{folder}/{held_out_label}"))
+
+    found = predictions("xx")
+    assert found == predictions("en") and any(held_out for _, held_out, _, _ in found)
