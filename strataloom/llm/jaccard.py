@@ -9,6 +9,8 @@
    per shingle. Cells are cut into blocks of bounded size, in which lists are scanned and candidates verified.
 5. For grouping, blocks of one cell are compared only for the sets that their own block did not connect to the anchor.
    A huge group of near copies thus costs work in proportion to its size, not to its square.
+6. Those blocks first meet as sketches of about one bit per shingle. A set's shingles then travel only to the blocks in
+   which it has a partner that neither its length nor its sketch rules out.
 
 Shingles are compared by 64-bit hashes and sets by 128-bit fingerprints; nothing else is approximate.
 """
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from strataloom.llm.batches import lists_of, map_texts, offsets_of, ranges, text_of
 from strataloom.llm.shingles import shingle_sets
+from strataloom.llm.sketches import blocks_to_visit
 from strataloom.operators.components import lowest_connected_ids
 from strataloom.operators.relational import broadcast_if_small, deduplicate, lookup
 from strataloom.runtime import store, store_counted, store_measured, workspace
@@ -38,7 +41,7 @@ _ENTRIES_PER_SIGNATURE = 64
 # A block holds about this many shingles, with the second number added for each set.
 _BLOCK_SHINGLES = 1 << 19
 _SET_OVERHEAD = 4096
-# An unsettled set travels to every block of its cell, so those blocks take many more sets.
+# An unsettled set may have to visit every block of its cell, so those blocks take many more sets.
 _TRAVELLING_SET_OVERHEAD = 128
 _SKETCH_BITS = 512
 _VERIFIED = "anchor bigint, src bigint, dst bigint, similarity double"
@@ -129,8 +132,11 @@ class JaccardJoin:
             verified = store(self._verify(_own_blocks(cells), ranked, every_link))
             if (most_blocks or 0) > 1:
                 settled = verified.filter(F.lit(not every_link) & (F.col("dst") == F.col("anchor")))
-                tiles = self._other_blocks(cells, settled.select("anchor", F.col("src").alias("set_id")))
-                verified = verified.union(store(self._verify(tiles, ranked, every_link)))
+                dealt = self._deal_again(cells, settled.select("anchor", F.col("src").alias("set_id")))
+                dealt, count = store_counted(dealt, f"{folder}/dealt")
+                if count:
+                    tiles = _other_blocks(dealt, blocks_to_visit(dealt.join(ranked, "set_id"), self._ratio, count))
+                    verified = verified.union(store(self._verify(tiles, ranked, every_link)))
         return members, verified
 
     def _rarest_first(self, sets: DataFrame) -> DataFrame:
@@ -191,29 +197,27 @@ class JaccardJoin:
         blocks = F.ceil(F.sum("weight") / self.block_shingles).alias("blocks")
         return lookup(cells, cells.groupBy("anchor").agg(blocks), "anchor")
 
-    def _other_blocks(self, cells: DataFrame, settled: DataFrame) -> DataFrame:
-        """Tiles in which each unsettled set of a large cell meets all the others; two settled sets never meet."""
+    def _deal_again(self, cells: DataFrame, settled: DataFrame) -> DataFrame:
+        """The sets of large cells that have unsettled ones, each with its ``own`` block and the ``last`` it must meet.
+
+        The blocks of unsettled sets come first, and two settled sets never meet.
+        """
         large = cells.filter("blocks > 1 AND set_id != anchor")
         large = large.withColumn("weight", F.col("weight") - _SET_OVERHEAD + _TRAVELLING_SET_OVERHEAD)
         marked = large.join(settled.withColumn("settled", F.lit(True)), ["anchor", "set_id"], "left").fillna(False)
         counts = marked.groupBy("anchor").agg(
             F.expr(f"ceil(sum(if(settled, 0, weight)) / {self.block_shingles}) AS open_blocks"),
             F.expr(f"ceil(sum(if(settled, weight, 0)) / {self.block_shingles}) AS settled_blocks"),
+            F.expr("ceil(sum(weight) / count(*) / 64) AS sketch_words"),
         )
-        placed = lookup(marked, counts.filter("open_blocks > 0"), "anchor", "inner").selectExpr(
-            "*",
-            "if(settled, open_blocks, 0) + pmod(hash(set_id), if(settled, settled_blocks, open_blocks)) AS own",
-            "explode(sequence(0, open_blocks + if(settled, 0, settled_blocks) - 1)) AS other",
-        )
-        return placed.selectExpr(
+        return lookup(marked, counts.filter("open_blocks > 0"), "anchor", "inner").selectExpr(
             "anchor",
             "set_id",
             "signatures",
             "settled",
-            "least(own, other) AS probing_block",
-            "greatest(own, other) AS listed_block",
-            "own <= other AS probes",
-            "own >= other AS is_listed",
+            "sketch_words",
+            "if(settled, open_blocks, 0) + pmod(hash(set_id), if(settled, settled_blocks, open_blocks)) AS own",
+            "open_blocks + if(settled, 0, settled_blocks) - 1 AS last",
         )
 
     def _verify(self, tiles: DataFrame, ranked: DataFrame, every_link: bool) -> DataFrame:
@@ -286,6 +290,20 @@ def _own_blocks(cells: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "listed_block AS probing_block", "true AS probes", "true AS is_listed")
 
 
+def _other_blocks(dealt: DataFrame, visits: DataFrame) -> DataFrame:
+    """One tile per two blocks of a cell, with the sets of each that visit the other."""
+    return dealt.join(visits, ["anchor", "set_id"]).selectExpr(
+        "anchor",
+        "set_id",
+        "signatures",
+        "settled",
+        "least(own, other) AS probing_block",
+        "greatest(own, other) AS listed_block",
+        "own <= other AS probes",
+        "own >= other AS is_listed",
+    )
+
+
 def _scan_tile(tile: pa.Table, ratio: Fraction, every_link: bool) -> pa.Table:
     """Scan the inverted lists of each probing set's signatures and verify the sets found there.
 

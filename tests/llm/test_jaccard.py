@@ -3,9 +3,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from strataloom.llm import queries
+from strataloom.llm import queries, sketches
 from strataloom.llm.jaccard import JaccardJoin
 from tests.llm.support import awkward_texts, documents, odd_rows, prose, records, stored_records
 from tests.support import bag, table
@@ -134,3 +136,34 @@ def test_a_large_cell_of_near_misses_loses_no_link_and_copies_each_set_few_times
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
     assert bag(JaccardJoin(4, 0.85).groups(documents(spark, rows))) == brute_force(rows, 4, 85)[0]
     assert copies[1] < 4 * len(rows), copies
+
+
+def filled_forms(count: int) -> list[tuple[int, str]]:
+    """One text of 300 words, with six of them replaced in each document: nearly all pairs are near misses."""
+    chance, template, rows = random.Random(5), prose(9, 300).split(), []
+    for doc_id in range(count):
+        fillers = {place: chance.choice("xyz") for place in chance.sample(range(300), 6)}
+        rows.append((doc_id, " ".join(fillers.get(place, word) for place, word in enumerate(template))))
+    return rows
+
+
+@pytest.mark.parametrize("blocks_per_band", [3, 64])
+def test_shingles_travel_only_to_the_blocks_of_possible_partners(spark, tile_rows, monkeypatch, blocks_per_band):
+    monkeypatch.setattr(sketches, "_BLOCKS_PER_BAND", blocks_per_band)
+    rows = filled_forms(700)
+    rows += [(1_000 + doc_id, f"{text} again") for doc_id, text in rows[:40]]
+    groups, pairs = brute_force(rows, 4, 85)
+    assert bag(JaccardJoin(4, 0.85, block_shingles=20_000).groups(documents(spark, rows))) == groups
+    assert 40 <= tile_rows[1] < len(rows) and len(pairs) >= 40, (tile_rows, len(pairs))
+
+
+def test_sketches_of_any_width_differ_in_no_more_bits_than_their_sets_do_in_shingles():
+    chance = random.Random(3)
+    pool = [chance.getrandbits(64) - 2**63 for _ in range(400)]
+    sets = [set(), *(set(chance.sample(pool, chance.randint(1, 400))) for _ in range(20))]
+    lists, widths = pa.array([[*one_set] for one_set in sets for _ in range(2)]), np.tile([1, 9], len(sets))
+    bits = [int.from_bytes(sketch) for sketch in sketches.parity_sketches(lists, widths).to_pylist()]
+    for same_width in (bits[::2], bits[1::2]):
+        for (ours, our_bits), (theirs, their_bits) in itertools.combinations(zip(sets, same_width, strict=True), 2):
+            spare = len(ours ^ theirs) - (our_bits ^ their_bits).bit_count()
+            assert spare >= 0 and spare % 2 == 0
