@@ -6,12 +6,16 @@ Bloom filter rules out the row groups that lack them all, and in the others, whi
 leads to one small page per key.
 """
 
+import functools
 import itertools
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strataloom.runtime import scratch_folder, side_by_side
+
 _PAGE_ROWS = 100
 _QUANTILES = 256
 _FEWEST_KEYS_PER_RANGE = 16
@@ -19,9 +23,14 @@ _FEWEST_KEYS_PER_RANGE = 16
 _DENSE_GAP = 16
 _MOST_LISTS = 64
 _KEYS_PER_LIST = 256
+# One more scan with full lists is taken to cost as much as reading this many rows.
+_ROWS_PER_SCAN = 50_000_000
+_SCANS_AT_ONCE = 8
 # Parquet looks up only the lowest and highest value of a longer list in its page index.
 _LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
+Range = tuple[int, int]
+
 
 def lookup_layout(key: str) -> dict[str, str]:
     """Parquet's write options for files that are sorted by ``key`` and searched with :class:`BatchKeys`."""
@@ -40,18 +49,23 @@ def lookup_layout(key: str) -> dict[str, str]:
 class BatchKeys:
     """The values of the integer ``key`` in the stored ``rows``, as ``ranges`` and a list of ``scattered`` ones.
 
-    The keys are cut into equally large groups, and the most widely spread groups are listed, up to about 16,000 keys.
-    A batch with more scattered keys than that finds the same rows through wider ranges.
+    The keys are cut into equally large groups, and the most widely spread groups are listed, up to the 16,000 or so
+    keys that one scan takes. A batch with more scattered keys gets as many scans as it needs, if the table is large
+    enough to repay them. Otherwise it finds the same rows through wider ranges.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         self._key, self._keys = key, rows.select(key).dropna().distinct()
         quantiles = F.percentile_approx(key, F.expr(f"array({_listed(n / _QUANTILES for n in range(_QUANTILES + 1))})"))
         count, bounds = self._keys.agg(F.count("*"), quantiles).first()
-        self.ranges, has_others = _dense_ranges(bounds or [], count)
-        self._in_ranges = " OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in self.ranges) or "false"
-        others = self._keys.filter(f"NOT ({self._in_ranges})")
-        self.scattered = sorted(value for (value,) in others.collect()) if has_others else []
+        sparse, self._dense = _groups(bounds or [], count)
+        keys_each = max(1, count / max(1, len(sparse) + len(self._dense)))
+        listed = min(len(sparse), int(_keys_per_scan() / keys_each))
+        self._scans_needed = math.ceil(len(sparse) * keys_each / _keys_per_scan())
+        self.ranges = _merged([*sparse[listed:], *self._dense])
+        # Quantiles pass through a double, which rounds integers beyond 2**53.
+        has_others = listed > 0 or any(abs(bound) >= 2**53 for bound in bounds or [])
+        self.scattered = sorted(value for (value,) in self._outside(self.ranges).collect()) if has_others else []
 
     def select(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys.
@@ -61,25 +75,62 @@ class BatchKeys:
         conf = table.sparkSession.conf
         if conf.get(_LIST_LENGTH_SETTING, None) is None:
             conf.set(_LIST_LENGTH_SETTING, str(_KEYS_PER_LIST))
-        lists = (self.scattered[at : at + _KEYS_PER_LIST] for at in range(0, len(self.scattered), _KEYS_PER_LIST))
-        is_listed = " OR ".join(f"`{self._key}` IN ({_listed(keys)})" for keys in lists) or "false"
-        in_ranges = table.filter(self._in_ranges).join(self._keys, self._key, "left_semi")
-        return table.filter(is_listed).unionByName(in_ranges)
+        if self._scans_needed > 1 and table.count() > self._scans_needed * _ROWS_PER_SCAN:
+            ranges = _merged(self._dense)
+            listed = self._in_several_scans(table, self._outside(ranges))
+        else:
+            ranges, listed = self.ranges, table.filter(self._is_one_of(self.scattered))
+        return listed.unionByName(table.filter(self._is_within(ranges)).join(self._keys, self._key, "left_semi"))
+
+    def _in_several_scans(self, table: DataFrame, keys: DataFrame) -> DataFrame:
+        """Keys leave the executors in order and a few scans' worth at a time, so each scan has its own row groups."""
+        spark = table.sparkSession
+        folder, numbers = scratch_folder(spark, "lookup"), itertools.count()
+
+        def scan(number: int, some: list[int]) -> None:
+            table.filter(self._is_one_of(some)).hint("rebalance").write.parquet(f"{folder}/{number}")
+
+        in_order = keys.repartitionByRange(self._scans_needed, self._key).sortWithinPartitions(self._key)
+        scans = _in_runs((value for (value,) in in_order.toLocalIterator()), _keys_per_scan())
+        for together in _in_runs(scans, _SCANS_AT_ONCE):
+            side_by_side(spark, *(functools.partial(scan, next(numbers), some) for some in together))
+        reader = spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        return reader.parquet(folder) if next(numbers) else table.limit(0)
+
+    def _outside(self, ranges: list[Range]) -> DataFrame:
+        return self._keys.filter(f"NOT ({self._is_within(ranges)})")
+
+    def _is_within(self, ranges: list[Range]) -> str:
+        return " OR ".join(f"`{self._key}` >= {low} AND `{self._key}` <= {high}" for low, high in ranges) or "false"
 
+    def _is_one_of(self, keys: list[int]) -> str:
+        return " OR ".join(f"`{self._key}` IN ({_listed(some)})" for some in _in_runs(keys, _KEYS_PER_LIST)) or "false"
 
-def _dense_ranges(bounds: list[int], count: int) -> tuple[list[tuple[int, int]], bool]:
-    """The ranges between quantiles whose keys are not to be listed, and whether any key may lie outside them."""
+
+def _groups(bounds: list[int], count: int) -> tuple[list[Range], list[Range]]:
+    """The ranges between quantiles: those whose keys lie far apart, widest first, and the others."""
     while len(bounds) > 2 and count < _FEWEST_KEYS_PER_RANGE * (len(bounds) - 1):
         bounds = bounds[::2]
     groups = sorted(itertools.pairwise(bounds), key=lambda group: group[0] - group[1])
-    keys_each = count / max(1, len(groups))
-    sparse = sum(high - low > _DENSE_GAP * keys_each for low, high in groups)
-    listed = min(sparse, int(_MOST_LISTS * _KEYS_PER_LIST / max(1, keys_each)))
+    sparse = sum((high - low) * len(groups) > _DENSE_GAP * count for low, high in groups)
+    return groups[:sparse], groups[sparse:]
+
+
+def _merged(groups: list[Range]) -> list[Range]:
     ranges = []
-    for low, high in sorted(groups[listed:]):
+    for low, high in sorted(groups):
         ranges.append((ranges.pop()[0] if ranges and ranges[-1][1] >= low else low, high))
-    # Quantiles pass through a double, which rounds integers beyond 2**53.
-    return ranges, listed > 0 or any(abs(bound) >= 2**53 for bound in bounds)
+    return ranges
+
+
+def _keys_per_scan() -> int:
+    return max(1, _MOST_LISTS * _KEYS_PER_LIST)
+
+
+def _in_runs(values: Iterable, length: int) -> Iterator[list]:
+    rest = iter(values)
+    while run := list(itertools.islice(rest, length)):
+        yield run
 
 
 def _listed(values: Iterable[float]) -> str:

@@ -87,9 +87,25 @@ def test_bloom_filters_skip_files_whose_range_holds_keys_that_they_lack(spark, f
     assert cost.rows_read <= 10_000
 
 
-@pytest.mark.parametrize("most_lists", [0, 1, 64])
-def test_extreme_dense_and_scattered_keys_are_found_however_few_may_be_listed(spark, monkeypatch, most_lists):
+def test_more_late_keys_than_one_scan_takes_still_cost_a_page_each(spark, folder, monkeypatch):
+    monkeypatch.setattr(key_lookup, "_MOST_LISTS", 1)
+    monkeypatch.setattr(key_lookup, "_ROWS_PER_SCAN", 100_000)
+    history, ledger = 1_000_000, Ledger(spark, f"{folder}/ledger", "id")
+    late = [(key,) for key in random.Random(1).sample(range(history), 900)]
+    ledger.append(spark.range(history, numPartitions=4), "old")
+    ledger.append(spark.range(history, history + 9_000).union(table(spark, "id bigint", late)), "new")
+    keys = BatchKeys(ledger.read_labelled("new"), "id")
+    with measured(spark, folder) as cost:
+        assert bag(ledger.earlier("new", keys)) == Counter(late)
+    # Counting the table opens only its footers, but Spark reports all its rows as read.
+    pages, own_keys = 100 * len(late), 3 * (9_000 + len(late))
+    assert len(keys.scattered) < 300 and cost.rows_read - history <= pages + own_keys
+
+
+@pytest.mark.parametrize(("most_lists", "scan_cost"), [(0, 10**6), (1, 10**6), (1, 0), (64, 10**6)])
+def test_extreme_dense_and_scattered_keys_are_found_however_few_are_listed(spark, monkeypatch, most_lists, scan_cost):
     monkeypatch.setattr(key_lookup, "_MOST_LISTS", most_lists)
+    monkeypatch.setattr(key_lookup, "_ROWS_PER_SCAN", scan_cost)
     wanted = [-(2**63), -7, 2**53 + 1, 2**63 - 1, *range(500), *(10**6 * n for n in range(1, 700))]
     keys = table(spark, "id bigint", [(key,) for key in [*wanted, None, 5]])
     stored = table(spark, "id bigint", [(key,) for key in [*wanted, 3, None, -8, 2**53, 10**6 + 1]])
