@@ -17,6 +17,7 @@ from strataloom.operators.relational import deduplicate, lookup
 _SEPARATORS = r"_\p{IsWhite_Space}"
 _TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}]++|[^{_SEPARATORS}]"
 _SPACED_TOKEN = rf"\G[{_SEPARATORS}]*+(?:{_TOKEN})"
+_MATCHES_PER_STRETCH = 256
 
 
 def entity_dictionary(documents: DataFrame) -> DataFrame:
@@ -93,7 +94,10 @@ def _spell_hits(tokens: Column) -> Column:
 
 
 def _leftmost_longest(matches: DataFrame) -> DataFrame:
-    """Only matches that overlap compete, so a text falls into chains of them, nearly all short, each read in turn."""
+    """Only matches that overlap compete, so a text falls into chains of them, nearly all short, each read in turn.
+
+    Appending to an array copies it, so a long chain is read in stretches. Each begins with the last match taken before.
+    """
     in_order = Window.partitionBy("doc_id").orderBy("first", F.desc("stop"))
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = matches.withColumn("is_free", F.col("first") >= F.coalesce(reach, F.lit(0)))
@@ -104,7 +108,16 @@ def _leftmost_longest(matches: DataFrame) -> DataFrame:
     def take_if_free(taken: Column, found: Column) -> Column:
         return F.when(found["first"] >= F.element_at(taken, -1)["stop"], F.array_append(taken, found)).otherwise(taken)
 
-    return chains.select("doc_id", F.inline(F.aggregate("matches", F.array(F.get("matches", 0)), take_if_free)))
+    def read_stretch(stretches: Column, start: Column) -> Column:
+        some = stretch(F.col("matches"), start, F.least(step, F.size("matches") - start))
+        last = F.element_at(F.element_at(stretches, -1), -1)
+        return F.array_append(stretches, F.aggregate(some, F.array(last), take_if_free))
+
+    first, step = F.get("matches", 0), F.lit(_MATCHES_PER_STRETCH)
+    starts = F.sequence(F.lit(0), F.size("matches") - 1, step)
+    stretches = F.aggregate(starts, F.array(F.array(first, first)), read_stretch)
+    taken = F.flatten(F.transform(stretches, lambda some: F.filter(some, lambda _, place: place > 0)))
+    return chains.select("doc_id", F.inline(taken))
 
 
 def _matches(text: str, pattern: str) -> Column:

@@ -36,6 +36,13 @@ def test_mentions_equal_a_plain_left_to_right_search_without_any_broadcast(spark
     assert bag(found.drop("entity_type")) == mentions_by_hand(texts, entities)
 
 
+def test_a_text_that_is_one_long_chain_of_overlapping_matches_is_read_from_the_left(spark, folder):
+    entities, texts = ["la_la_la", "la_di"], ["la " * size + "di" for size in (1, 255, 256, 257, 258, 513, 100_000)]
+    graph = documents(spark, (1, [node(entity) for entity in entities], None))
+    found = link_mentions(table(spark, TEXTS, list(enumerate(texts))), graph, folder)
+    assert bag(found.drop("entity_type")) == mentions_by_hand(texts, entities)
+
+
 def test_spellings_and_types_are_chosen_by_distinct_documents(spark, folder):
     graph = documents(
         spark,
