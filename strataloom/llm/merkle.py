@@ -25,6 +25,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _LEVELS = 128
 _TOP = 64
 _LEAVES_PER_COPY = 256
+_DIGEST_BYTES = 32
 
 
 def leaf_hash(fields: Sequence[str | Column] = FIELDS) -> Column:
@@ -64,9 +65,9 @@ class Manifest:
     def differences(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, change, missing_rows, added_rows)`` for every id whose rows in ``docs`` are not the proven ones.
 
-        Unlike :meth:`verify`, this notices rows that were left out or doubled, provided that no proof was. ``change``
-        is ``missing``, ``added``, or ``changed`` for both. Null is an id like any other, and a true copy gives no rows.
-        Only hashes are shuffled, and repeated rows are counted before that.
+        Unlike :meth:`verify`, this notices rows that were left out or doubled, provided that no proof was; :meth:`gaps`
+        tells whether proofs are absent. ``change`` is ``missing``, ``added``, or ``changed`` for both. Null is an id
+        like any other, and a true copy gives no rows. Only hashes are shuffled, and repeated rows are counted first.
         """
         presented = docs.select("doc_id", leaf_hash(self.fields).alias("leaf"), F.lit(1).alias("copies"))
         both = presented.union(self._sound_proofs().select("doc_id", "leaf", F.lit(-1)))
@@ -77,6 +78,26 @@ class Manifest:
         change = F.when(F.col("added_rows") == 0, "missing").when(F.col("missing_rows") == 0, "added")
         return counted.select("doc_id", change.otherwise("changed").alias("change"), "missing_rows", "added_rows")
 
+    def gaps(self) -> DataFrame:
+        """``(doc_id, source, leaf)`` of the last proven row before each stretch of leaves that have no sound proof.
+
+        This notices rows that were removed together with their proofs, and again only the root has to be trusted. The
+        numbers of siblings in a proof spell its leaf's place in the tree, and so the place at which the next leaf must
+        begin. A gap before the first proven row gives a row of nulls. Whole proofs, or those of no rows, give no rows.
+        """
+        places = F.transform("proof", lambda step: F.length(step.before))
+
+        def from_first_step_with(side: str, shift: int) -> Column:
+            level = F.array_position(F.transform("proof", lambda step: F.length(step[side]) > 0), True).cast("int")
+            rest = F.array_prepend(F.slice(places, level + 1, F.size("proof")), F.element_at(places, level) + shift)
+            return F.when(level > 0, F.array_join(rest.cast("array<string>"), "."))
+
+        sound = self._sound_proofs()
+        begun = sound.select(F.coalesce(from_first_step_with("before", 0), F.lit("")).alias("place"))
+        awaited = sound.select("doc_id", "source", "leaf", from_first_step_with("after", _DIGEST_BYTES).alias("place"))
+        very_first = sound.sparkSession.range(int(self.root is not None)).select(F.lit("").alias("place"))
+        return union_all([awaited.dropna(subset="place"), very_first]).join(begun, "place", "left_anti").drop("place")
+
     def _sound_proofs(self) -> DataFrame:
         return self.proofs.filter(fold_proof("leaf", "proof") == F.lit(self.root))
 

@@ -104,6 +104,20 @@ def test_rows_that_were_left_out_doubled_or_changed_are_told_apart(spark):
     assert bag(manifest.differences(documents(spark, [], DOCUMENTS)), "change") == {("missing",): 4}
 
 
+def test_rows_that_were_removed_together_with_their_proofs_leave_gaps(spark):
+    rows = [(doc_id, "abcd"[(doc_id > 0) + (doc_id > 19) + (doc_id > 29)], None, None, "same") for doc_id in range(32)]
+    manifest = build_manifest(documents(spark, rows, DOCUMENTS), arity=3)
+
+    def gaps_without(*removed: int) -> set:
+        rest = manifest.proofs.filter(~F.col("doc_id").isin(*removed))
+        return {doc_id for (doc_id,) in bag(Manifest(manifest.root, rest).gaps(), "doc_id")}
+
+    assert gaps_without(-1) == set() and gaps_without(*range(32)) == {None}
+    assert gaps_without(0, 2, 4, 5, 6, 19, 31) == {None, 1, 3, 18, 30}
+    assert gaps_without(1, 10, *range(20, 30)) == {0, 9, 19}
+    assert not bag(Manifest(None, manifest.proofs.limit(0)).gaps())
+
+
 def test_the_query_tells_which_texts_lost_their_line_breaks(spark, data_dir):
     rows = [tuple(row[name] for name in FIELDS) for row in stored_records(data_dir, "documents")]
     (root, proofs), expected = plain_manifest(rows, 3), Counter()
