@@ -22,7 +22,8 @@ from strataloom.operators.seeding import Seeds, Vector, oversample
 from strataloom.operators.terms import tfidf_terms
 from strataloom.runtime import materialize, materialize_counted, materialize_measured
 
-_ENTRIES_PER_BLOCK = 200_000
+# A worker holds a number for every token of a block and every cell, and seldom gives that memory back.
+_ENTRIES_PER_BLOCK = 60_000
 _PACKED_BLOCK = "block bigint, entries binary"
 _SUMS = "block bigint, token string, sums binary"
 
@@ -113,18 +114,24 @@ class _Block:
         return dict(zip(self._tokens.to_pylist(), entries, strict=True))
 
     def nearest(self, totals: pa.Table, sizes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The nearest cluster of each term in each start."""
-        totals = totals.filter(pc.not_equal(totals["token"], _COUNTER))
-        means = _matrix(totals["sums"], sizes.size) / np.maximum(sizes.ravel(), 1)
-        centres = np.zeros((len(self._tokens), sizes.size))
-        centres[pc.index_in(totals["token"], self._tokens).to_numpy()] = np.rint(means * _GRID) / _GRID
-        dots = _sum_by(self._rows, (self._weights * centre[self._columns] for centre in centres.T))
-        return (lengths - 2 * dots.reshape(-1, self._starts, self._clusters)).argmin(axis=2)
+        """The nearest cluster of each term in each start. Only one centre is laid out at a time."""
+        sums = _matrix(totals["sums"], sizes.size).reshape(-1, *sizes.shape)
+        places = pc.index_in(totals["token"], self._tokens).to_numpy()
+        is_word = pc.not_equal(totals["token"], _COUNTER).to_numpy()
+
+        def distances(start: int, cluster: int) -> np.ndarray:
+            mean, centre = sums[:, start, cluster] / max(sizes[start, cluster], 1), np.zeros(len(self._tokens))
+            centre[places] = is_word * np.rint(mean * _GRID) / _GRID
+            return lengths[start, cluster] - 2 * np.bincount(self._rows, self._weights * centre[self._columns])
+
+        per_start = ([distances(start, own) for own in range(self._clusters)] for start in range(self._starts))
+        return np.column_stack([np.argmin(to_centres, axis=0) for to_centres in per_start])
 
     def sums(self, assigned: np.ndarray) -> pa.Table:
         """Per token, the summed weights of the terms that are ``assigned`` to each cell."""
         membership = (assigned[:, :, None] == np.arange(self._clusters)).reshape(len(assigned), -1)
-        sums = _sum_by(self._columns, (self._weights * is_member[self._rows] for is_member in membership.T))
+        weights = (self._weights * is_member[self._rows] for is_member in membership.T)
+        sums = _sum_by(self._columns, weights, membership.shape[1])
         return pa.table({"block": pa.repeat(self._number, len(sums)), "token": self._tokens, "sums": _packed(sums)})
 
 
@@ -213,7 +220,7 @@ def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1
 
     def add_bucket(rows: pa.Table) -> pa.Table:
         tokens = rows["token"].combine_chunks().dictionary_encode()
-        totals = _sum_by(tokens.indices.to_numpy(), _matrix(rows["sums"], cells).T)
+        totals = _sum_by(tokens.indices.to_numpy(), _matrix(rows["sums"], cells).T, cells)
         is_counter = pc.equal(tokens.dictionary, _COUNTER).to_numpy(zero_copy_only=False)
         figures = [*totals[is_counter].sum(axis=0), *(totals[~is_counter] ** 2).sum(axis=0)]
         reported_once = pa.concat_arrays([pa.array([figures]), pa.nulls(len(rows) - 1, pa.list_(pa.float64()))])
@@ -228,9 +235,12 @@ def _add_up(sums: DataFrame, buckets: int, shape: tuple[int, int], step: int = 1
     return _Centres(totals.drop("figures"), sizes, np.around(squares / np.maximum(sizes, 1) ** 2, 10))
 
 
-def _sum_by(groups: np.ndarray, columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A matrix with each column's sums over the elements of group 0, 1, 2 and so on."""
-    return np.column_stack([np.bincount(groups, column) for column in columns])
+def _sum_by(groups: np.ndarray, columns: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """A matrix with the sums of each of ``width`` columns over the elements of group 0, 1, 2 and so on."""
+    sums = np.empty((groups.max() + 1, width))
+    for place, column in enumerate(columns):
+        sums[:, place] = np.bincount(groups, column)
+    return sums
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
@@ -240,4 +250,8 @@ def _packed(matrix: np.ndarray) -> pa.Array:
 
 
 def _matrix(packed: pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist())).reshape(-1, width)
+    """The rows of :func:`_packed`, read from Arrow's buffer without an object per row."""
+    rows = packed.chunk(0) if packed.num_chunks == 1 else packed.combine_chunks()
+    _, offsets, data = rows.buffers()
+    first = np.frombuffer(offsets, np.int64 if pa.types.is_large_binary(rows.type) else np.int32, rows.offset + 1)[-1]
+    return np.frombuffer(data, count=len(rows) * width, offset=first).reshape(-1, width)
