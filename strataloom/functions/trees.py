@@ -17,6 +17,7 @@ from strataloom.functions.json_text import json_string
 _TREE_TYPE = "struct<categories: array<struct<path: string, depth: int, terms: array<string>>>, problem: string>"
 _CATEGORY = pa.struct([("path", pa.string()), ("depth", pa.int32()), ("terms", pa.list_(pa.string()))])
 _TREE = pa.struct([("categories", pa.list_(_CATEGORY)), ("problem", pa.string())])
+_TREES_AT_ONCE = 100
 
 
 def read_tree(reply: Column) -> Column:
@@ -25,12 +26,14 @@ def read_tree(reply: Column) -> Column:
     A valid tree is one object with a single root, every value below being an object or a list of strings. Spark's
     types cannot recurse, so the walk is the one step in Python; it needs one pass whatever the depth.
     """
+    # Declared non-deterministic only so that a filter on the result is not turned into a second parse.
+    return F.arrow_udf(_read_batch, _TREE_TYPE).asNondeterministic()(reply)
 
-    def read_batch(replies: pa.Array) -> pa.Array:
-        return pa.array([_read(text) for text in replies.to_pylist()], _TREE)
 
-    # Declared non-deterministic only so that a filter on the result is not turned into a second parse.
-    return F.arrow_udf(read_batch, _TREE_TYPE).asNondeterministic()(reply)
+def _read_batch(replies: pa.Array) -> pa.Array:
+    """As Python objects a tree is many times larger than its text, so only a few are in that form at a time."""
+    slices = (replies.slice(start, _TREES_AT_ONCE) for start in range(0, max(len(replies), 1), _TREES_AT_ONCE))
+    return pa.concat_arrays([pa.array([_read(text) for text in some.to_pylist()], _TREE) for some in slices])
 
 
 def _read(reply: str | None) -> dict[str, Any]:

@@ -15,6 +15,7 @@ from strataloom.functions.phrases import head_word
 from strataloom.functions.trees import ancestor_path, path_names, read_tree, tree_json
 from strataloom.operators.relational import lookup, most_supported, number_rows, union_all
 from strataloom.operators.terms import frequency_order
+from strataloom.session import limit_python_batches
 
 Organizer = Callable[[DataFrame], DataFrame]
 """Adds to each row's array of ``terms`` a ``reply`` that is meant to be their taxonomy as nested JSON.
@@ -50,6 +51,7 @@ def head_word_hierarchy(vocabulary: DataFrame, root: str = ROOT) -> DataFrame:
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Add the ``categories`` of each valid ``reply``, and the ``problem`` of each other one."""
+    limit_python_batches(replies.sparkSession)
     return replies.withColumn("tree", read_tree(F.col("reply"))).select(*replies.columns, "tree.*")
 
 
