@@ -3,10 +3,10 @@
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataloom.functions.dates import microseconds, utc_date, utc_hour
+from strataloom.functions.dates import microseconds, time_slot, utc_date, utc_hour
 from strataloom.operators.relational import union_all
 from strataloom.operators.sessions import SESSION_GAP, is_attributable, measure_spans, summarize_sessions
 from strataloom.runtime import materialize_measured, side_by_side
@@ -17,6 +17,7 @@ _SPAN = ["cookie_id", "session_start_utc", "session_end_utc"]
 _COMPLETE_UNTIL = "complete_until"
 # Spark's watermark starts at 1970 and would drop all that is earlier, so windows run on a clock this far ahead.
 _CLOCK_SHIFT = microseconds(timedelta(days=2000 * 365))
+_MOST_BROADCAST_SLOTS = 100_000
 
 
 class PageViewStream(StreamJob):
@@ -99,14 +100,15 @@ class SessionStream(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         view_time = F.when(F.col("kind") == "view", F.unix_micros("timestamp_utc"))
-        extremes = F.struct(F.min(F.unix_micros("session_start_utc")), F.min(view_time), F.max(view_time))
-        batch, (earliest, first_view, last_view) = materialize_measured(batch.hint("rebalance"), extremes)
+        extremes = F.struct(*self._extent(), F.min(view_time), F.max(view_time))
+        batch, (earliest, slots, first_view, last_view) = materialize_measured(batch.hint("rebalance"), extremes)
 
         def views_and_sessions() -> None:
             if not self.views.has(label):
                 self._store_views(batch.filter("kind = 'view'").select(_VIEW), first_view, last_view, label)
             if earliest is not None:
-                self.sessions.append(self._measure(batch.filter("kind = 'session'").select(_SPAN), earliest), label)
+                closed = batch.filter("kind = 'session'").select(_SPAN)
+                self.sessions.append(self._measure(closed, earliest, slots), label)
 
         rejects = batch.filter("kind = 'reject'").select(*_VIEW, "received_at")
         side_by_side(batch.sparkSession, views_and_sessions, lambda: self.quarantine.append(rejects, label))
@@ -126,8 +128,8 @@ class SessionStream(StreamJob):
         state = self.spark.read.format("statestore").load(self.checkpoint_folder).select("value.*")
         start, end = (F.unix_micros(f"session_window.{bound}") - _CLOCK_SHIFT for bound in ("start", "end"))
         spans = state.select("cookie_id", F.timestamp_micros(start), F.timestamp_micros(end - microseconds(self._gap)))
-        spans, earliest = materialize_measured(spans.toDF(*_SPAN), F.min(F.unix_micros("session_start_utc")))
-        still_open = self._measure(spans, earliest)
+        spans, extent = materialize_measured(spans.toDF(*_SPAN), F.struct(*self._extent()))
+        still_open = self._measure(spans, *extent)
         sessions = self.sessions.read().unionByName(still_open) if self.sessions.exists() else still_open
         if not self.out_of_order.exists():
             return sessions
@@ -135,7 +137,14 @@ class SessionStream(StreamJob):
         rebuilt = summarize_sessions(self.views.read().join(disturbed, "cookie_id", "left_semi"), gap=self._gap)
         return sessions.join(disturbed, "cookie_id", "left_anti").unionByName(rebuilt.select(sessions.columns))
 
-    def _measure(self, spans: DataFrame, earliest_micros: int | None) -> DataFrame:
+    def _extent(self) -> tuple[Column, Column]:
+        """Aggregates over sessions: their earliest start, and the number of slots that they cover."""
+        first, last = (time_slot(F.col(bound), self._gap) for bound in _SPAN[1:])
+        return F.min(F.unix_micros("session_start_utc")), F.sum(last - first + 1)
+
+    def _measure(self, spans: DataFrame, earliest_micros: int | None, slots: int | None) -> DataFrame:
+        """The counted ``slots`` choose the join: Spark underrates a batch's size and would broadcast large ones too."""
+        spans = spans.hint("broadcast" if (slots or 0) <= _MOST_BROADCAST_SLOTS else "merge")
         earliest = F.timestamp_micros(F.lit(earliest_micros or 0))
         is_recent = (F.col("view_date") >= utc_date(earliest)) & (F.col("timestamp_utc") >= earliest)
         return measure_spans(spans, self.views.read().filter(is_recent), self._gap)
