@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import math
 import operator
 from datetime import timedelta
 
@@ -21,6 +22,14 @@ SESSION = ["cookie_id", "session_start_utc", "session_end_utc", "total_pages_vie
 _START, _END = "session_start_utc", "session_end_utc"
 _CELLS_PER_SLOT = 64
 _MOST_DAY_RANGES = 32
+_MOST_BROADCAST_COOKIES = 100_000
+_VIEWS_PER_TASK = 500_000
+_COOKIE_BUCKETS = 4_096
+# A bucket of cookies with this many times its share of the views, and at least this many, may hold a crawler.
+_BUSY_FACTOR, _FEWEST_BUSY_VIEWS = 8, 10_000
+_PARTS_PER_BUSY_COOKIE = 64
+# A stretch is a run of 64 slots: most sessions lie inside one, and a cookie has at most that many in it.
+_STRETCH_BITS = 6
 _DAY = timedelta(days=1)
 
 
@@ -33,25 +42,22 @@ class CorrectedSessionStream(StreamJob):
     rewritten. Rows without cookie or time go to ``quarantine``.
 
     Views shrink to one row per cookie, slot and page, and windows see one row per cookie and slot, so a crawler is no
-    hot key. Pages are counted again only for changed sessions, from their own slots of ``views``.
+    hot key. Pages are counted again only for changed sessions, from their own slots of ``views``, in the task in which
+    views and sessions meet.
     """
 
     def __init__(self, spark: SparkSession, output_folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, output_folder)
-        self.views = Ledger(spark, f"{output_folder}/views", "cell")
+        self.views = Ledger(spark, f"{output_folder}/views", "cell", then_by=["cookie_id"])
         self.changes = self.growing_table("changes")
         self.sessions = self.growing_table("sessions", "end_day")
         self.quarantine = self.growing_table("quarantine")
         self._gap = gap
 
     def store(self, batch: DataFrame, label: str) -> None:
-        slotted = batch.filter(is_attributable()).withColumn("slot", time_slot(F.col("timestamp_utc"), self._gap))
-        views = slotted.groupBy("cookie_id", "slot", "page_url").agg(
-            F.min("timestamp_utc").alias(_START), F.max("timestamp_utc").alias(_END)
-        )
         side_by_side(
             batch.sparkSession,
-            lambda: self.views.append(views.withColumn("cell", _cell()), label),
+            lambda: self._store_views(batch.filter(is_attributable()), label),
             lambda: self.quarantine.append(batch.filter(~is_attributable()), label),
         )
         if not self.changes.has(label):
@@ -62,6 +68,17 @@ class CorrectedSessionStream(StreamJob):
         if not self.sessions.has(label):
             self._apply(self.changes.read_labelled(label), label)
 
+    def _store_views(self, clicks: DataFrame, label: str) -> None:
+        """A cookie's views of one slot stay together, which shrinks files and shuffles. Busy cookies go by page."""
+        if self.views.has(label):
+            return
+        tasks, is_busy = _workload(clicks)
+        slotted = clicks.withColumn("slot", time_slot(F.col("timestamp_utc"), self._gap))
+        parts = slotted.filter(is_busy), slotted.filter(~is_busy).repartition(tasks, "cookie_id", "slot")
+        bounds = F.min("timestamp_utc").alias(_START), F.max("timestamp_utc").alias(_END)
+        views = union_all(part.groupBy("cookie_id", "slot", "page_url").agg(*bounds) for part in parts)
+        self.views.append(views.withColumn("cell", _cell()), label)
+
     def _touched_spans(self, views: DataFrame) -> DataFrame:
         """The sessions that have one of the new views, each with the stored sessions that it has ``replaced``."""
         slots = views.groupBy("cookie_id", "slot").agg(F.min(_START).alias(_START), F.max(_END).alias(_END))
@@ -80,27 +97,30 @@ class CorrectedSessionStream(StreamJob):
         return spans.filter("new_slots > 0").drop("run", "new_slots")
 
     def _sessions_near(self, views: DataFrame) -> DataFrame:
-        """The same cookies' sessions around the views' days. Partitions and row groups of other days are skipped."""
+        """The sessions around the views' days. Partitions and row groups of other days are skipped.
+
+        Other cookies' sessions are left out where that takes no shuffle, which would cost more than it saves.
+        """
         if not self.sessions.exists():
             return views.limit(0).withColumns(dict.fromkeys(SESSION[3:], F.lit(0).cast("bigint")))
-        days = sorted(day for (day,) in views.select(time_slot(F.col(_START), _DAY)).distinct().collect())
+        figures = F.collect_set(time_slot(F.col(_START), _DAY)), F.approx_count_distinct("cookie_id")
+        days, cookies = views.agg(*figures).first()
         margin = 2 * self._gap // _DAY + 1
-        ranges = _covering_ranges(days, _MOST_DAY_RANGES)
+        ranges = _covering_ranges(sorted(days), _MOST_DAY_RANGES)
         overlaps = ((F.col("end_day") >= low - margin) & (F.col("start_day") <= high + margin) for low, high in ranges)
         near = self.sessions.read().filter(functools.reduce(operator.or_, overlaps, F.lit(False)))
-        return near.join(views.select("cookie_id").distinct(), "cookie_id", "left_semi")
+        if cookies > _MOST_BROADCAST_COOKIES:
+            return near
+        return near.join(F.broadcast(views.select("cookie_id").distinct()), "cookie_id", "left_semi")
 
     def _with_pages(self, spans: DataFrame, label: str) -> DataFrame:
-        def slots_of(sessions: DataFrame) -> DataFrame:
-            slots = F.sequence(*(time_slot(F.col(bound), self._gap) for bound in (_START, _END)))
-            return sessions.select("cookie_id", _START, F.explode(slots).alias("slot"))
-
-        cells = BatchKeys(slots_of(spans.select(F.inline("replaced"))).withColumn("cell", _cell()), "cell")
+        first, last = (time_slot(F.col(bound), self._gap) for bound in (_START, _END))
+        earlier_slots = spans.select(F.inline("replaced")).withColumn("slot", F.explode(F.sequence(first, last)))
+        cells = BatchKeys(earlier_slots.withColumn("cell", _cell()), "cell")
         views = self.views.read_labelled(label).unionByName(self.views.earlier(label, cells))
-        inside = views.select("cookie_id", "slot", "page_url").join(slots_of(spans), ["cookie_id", "slot"])
-        pages = inside.groupBy("cookie_id", _START).agg(F.count_distinct("page_url").alias("total_pages_viewed"))
-        duration = duration_seconds(F.col(_START), F.col(_END))
-        return spans.join(pages, ["cookie_id", _START]).withColumn("session_duration_sec", duration)
+        slotted = spans.withColumns({"first_slot": first, "last_slot": last})
+        counted = slotted.drop("last_slot").join(_count_pages(slotted, views), ["cookie_id", "first_slot"])
+        return counted.withColumn("session_duration_sec", duration_seconds(F.col(_START), F.col(_END)))
 
     def _apply(self, changes: DataFrame, label: str) -> None:
         days = {"start_day": time_slot(F.col(_START), _DAY), "end_day": time_slot(F.col(_END), _DAY)}
@@ -112,6 +132,35 @@ class CorrectedSessionStream(StreamJob):
         self.sessions.replace_partitions(union_all(parts), touched, label)
 
 
+def _workload(views: DataFrame) -> tuple[int, Column]:
+    """How many tasks hold the views without spilling, and whether a row's cookie is too busy to go to one of them."""
+    bucket = F.pmod(F.xxhash64("cookie_id"), F.lit(_COOKIE_BUCKETS))
+    sizes = dict(views.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    most = max(_BUSY_FACTOR * total / _COOKIE_BUCKETS, _FEWEST_BUSY_VIEWS)
+    tasks = max(views.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _VIEWS_PER_TASK))
+    return tasks, bucket.isin([number for number, size in sizes.items() if size > most])
+
+
+def _count_pages(spans: DataFrame, views: DataFrame) -> DataFrame:
+    """The distinct pages of each session, which its cookie and ``first_slot`` identify.
+
+    Views are shuffled once, by cookie and stretch, and a busy cookie's also in parts that share no page. Only the pages
+    of sessions in several stretches travel further.
+    """
+    first, last, own = (F.shiftright(slot, _STRETCH_BITS) for slot in ("first_slot", "last_slot", "slot"))
+    session, place = ["cookie_id", "first_slot"], ["cookie_id", "stretch", "part"]
+    tasks, is_busy = _workload(views)
+    parts = F.when(is_busy, _PARTS_PER_BUSY_COOKIE).otherwise(1)
+    covered = spans.select(*session, "last_slot", F.explode(F.sequence(first, last)).alias("stretch"))
+    covered = covered.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).repartition(tasks, *place)
+    dealt = views.withColumns({"stretch": own, "part": F.pmod(F.hash("page_url"), parts)}).repartition(tasks, *place)
+    inside = dealt.join(covered.hint("merge"), place).filter("slot BETWEEN first_slot AND last_slot")
+    groups = inside.groupBy(*place, "first_slot", F.when(first < last, F.col("page_url")).alias("page"))
+    counts = groups.agg(F.count_distinct("page_url").alias("pages")).drop("stretch").distinct()
+    return counts.groupBy(session).agg(F.sum("pages").alias("total_pages_viewed"))
+
+
 def _differences(sessions: DataFrame) -> DataFrame:
     """A session that its new views left as it was is neither retracted nor inserted."""
     now = F.struct(*SESSION)
