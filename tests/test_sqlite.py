@@ -9,7 +9,7 @@ import pytest
 from strataloom.plans.discovery import open_sqlite_folder
 from strataloom.sources import sqlite_files
 from strataloom.sources.sqlite import SqliteSourceError, read_sqlite
-from tests.support import bag, measured, table
+from tests.support import bag, final_plan, measured, table
 
 SCHEMA = "shop string, n bigint, day string, amount double"
 SHOPS = ["", "a", "B", "it's", "zero\0byte", "zeros\0\0", "é", "🔧"]
@@ -72,3 +72,16 @@ def test_discovery_stops_at_a_file_that_is_too_large_to_open(spark, tmp_path, sa
     monkeypatch.setattr(sqlite_files, "_MOST_BYTES_IN_MEMORY", 100)
     with pytest.raises(SqliteSourceError, match="sales.db: too large"):
         open_sqlite_folder(spark, str(tmp_path), str(tmp_path / "copy"))
+
+
+def test_many_small_files_share_tasks_and_are_profiled_without_widening_every_cell(spark, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    script = "CREATE TABLE sales (shop TEXT, n INTEGER, day TEXT, amount); CREATE TABLE notes (note TEXT)"
+    for number in range(20):
+        rows = [("a", number, None, 0.0), ("A", number, None, -0.0), ("", None, None, 1.5)]
+        database(landing / f"{number}.db", script, rows)
+    found = open_sqlite_folder(spark, str(landing), str(tmp_path / "copy"))
+    expected = [("shop", 60, 0, 3), ("n", 60, 20, 20), ("day", 60, 60, 0), ("amount", 60, 0, 2), ("note", 0, 0, 0)]
+    assert bag(found.profile(), "column_name", "row_count", "null_count", "distinct_count") == Counter(expected)
+    assert len(found.tables["sales"].inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert "Expand" not in final_plan(found.profile())
